@@ -1,8 +1,8 @@
 """Strict reading of dates in many layouts.
 
-A text is matched against a layout's shape and rewritten to ISO form before it is cast. So results
-do not depend on the session's time zone or parser policy or on today's date, and a text in another
-layout costs a failed match instead of a thrown exception.
+A text is parsed only by a layout whose shape it has, so trying the other layouts costs a failed match
+each instead of a thrown exception. Two-digit years get their century before they are parsed, so
+results depend neither on today's date nor on the session's parser policy.
 """
 
 import re
@@ -12,36 +12,39 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
-MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
 _FIELD_SHAPES = {
     "yyyy": "(?!0000)[0-9]{4}",
     "yy": "[0-9]{2}",
-    "MMM": f"(?i:{'|'.join(MONTH_NAMES)})",
-    "MM": "0[1-9]|1[0-2]",
-    "M": "0?[1-9]|1[0-2]",
-    "dd": "0[1-9]|[12][0-9]|3[01]",
-    "d": "0?[1-9]|[12][0-9]|3[01]",
+    "MMMM": "[A-Za-z]{3,9}",
+    "MMM": "[A-Za-z]{3}",
+    "MM": "(?:0[1-9]|1[0-2])",
+    "M": "(?:0?[1-9]|1[0-2])",
+    "dd": "(?:0[1-9]|[12][0-9]|3[01])",
+    "d": "(?:0?[1-9]|[12][0-9]|3[01])",
 }
 
 
-def parse_layout(text: Column, pattern: str, year_pivot: int = 50) -> Column:
-    """The date that the whole text spells in one layout, such as ``d-MMM-yy``; otherwise null."""
-    parts = re.split("(y+|M+|d+)", pattern)
+def layout_shape(pattern: str) -> str:
+    """The regular expression for whole texts in a layout such as ``d-MMM-yy``."""
+    parts = re.split("(y+|M+|d+|[A-Za-z])", pattern)
     fields = parts[1::2]
     if sorted(field[0] for field in fields) != ["M", "d", "y"] or not set(fields) <= set(_FIELD_SHAPES):
         raise ValueError(f"date pattern {pattern!r} needs a year, a month and a day out of {', '.join(_FIELD_SHAPES)}")
-    shape = r"\A" + "".join(f"({_FIELD_SHAPES[p]})" if p in fields else re.escape(p) for p in parts) + r"\z"
-    group = {field[0]: position for position, field in enumerate(fields, start=1)}
-
-    year, month, day = (F.lit(f"${group[letter]}") for letter in "yMd")
-    if "yy" in fields:
-        last_century = F.regexp_extract(text, shape, group["y"]).cast("int") >= year_pivot
-        year = F.when(last_century, f"19${group['y']}").otherwise(f"20${group['y']}")
-    if "MMM" in fields:
-        month = F.find_in_set(F.upper(F.regexp_extract(text, shape, group["M"])), F.lit(",".join(MONTH_NAMES)))
-    iso = F.regexp_replace(text, F.lit(shape), F.concat_ws("-", year, month, day))
-    return F.when(text.rlike(shape), iso.try_cast("date"))
+    if "yy" in fields and "yy" not in (pattern[:2], pattern[-2:]):
+        raise ValueError(f"date pattern {pattern!r} must have its two-digit year first or last")
+    return r"\A" + "".join(_FIELD_SHAPES.get(part, re.escape(part)) for part in parts) + r"\z"
+
+
+def parse_layout(text: Column, pattern: str, year_pivot: int = 50) -> Column:
+    """The date that the whole text spells in one layout; otherwise null."""
+    has_shape = text.rlike(layout_shape(pattern))
+    if "yyyy" in pattern:
+        return F.when(has_shape, F.try_to_date(text, pattern))
+    year_first = pattern.startswith("yy")
+    century = F.when(F.substring(text, 1 if year_first else -2, 2) >= f"{year_pivot:02d}", "19").otherwise("20")
+    with_century = F.overlay(text, century, 1 if year_first else F.length(text) - 1, 0)
+    return F.when(has_shape, F.try_to_date(with_century, pattern.replace("yy", "yyyy")))
 
 
 def in_order(patterns: Sequence[str], date_order: str) -> list[str]:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 def blank_to_null(text: Column | str, tokens: Sequence[str] = ()) -> Column:
     """Strip surrounding spaces; null if nothing is left or what is left is one of ``tokens``."""
     value = F.trim(text)
-    return F.when(~value.isin("", *tokens), value)
+    for absent in ("", *tokens):
+        value = F.nullif(value, F.lit(absent))
+    return value
 
 
 def lookup_key(text: Column | str) -> Column:

@@ -56,9 +56,15 @@ def deduplicate(records: DataFrame, rules: DedupRules = DedupRules()) -> DataFra
 
 
 def _keep_best(records: DataFrame, keys: Sequence[str], has_key: Column, keep: str) -> DataFrame:
-    """Records without a key bypass the shuffle, where they would all meet in one task."""
-    best = best_per_group(records.where(has_key), keys, preference(records, keep))
-    return best.unionByName(records.where(~has_key).withColumn("group_rows", F.lit(1).cast("bigint")))
+    """The best record per key, and every record without a key, in one scan and one shuffle.
+
+    Records without a key would all meet in one task. So each is grouped only with its identical
+    copies in the same input partition, and such a group is expanded again afterwards.
+    """
+    copies = F.when(~has_key, F.struct(F.spark_partition_id(), "*"))
+    best = best_per_group(records.withColumn("_copies", copies), [*keys, "_copies"], preference(records, keep))
+    repeats = F.expr("explode(array_repeat(true, if(_copies IS NULL, 1, int(group_rows))))")
+    return best.withColumn("_repeat", repeats).withColumn("group_rows", F.expr("if(_copies IS NULL, group_rows, 1)"))
 
 
 def _composite(records: DataFrame, rules: DedupRules) -> DataFrame:

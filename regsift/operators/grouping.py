@@ -18,12 +18,8 @@ def best_per_group(
     the order or partitioning of the input. Null is a key like any other.
     """
     carried = [name for name in columns or rows.columns if name not in keys]
-    groups = (
-        rows.select(*keys, sort_key(criteria, carried).alias("_order"))
-        .groupBy(*keys)
-        .agg(F.min("_order").alias("_best"), F.count("*").alias("group_rows"))
-    )
-    return groups.select(*keys, *[f"_best.record.`{name}`" for name in carried], "group_rows")
+    groups = rows.groupBy(*keys).agg(F.min(sort_key(criteria, carried)).alias("_best"), F.count("*").alias("group_rows"))
+    return groups.selectExpr(*[f"`{name}`" for name in keys], *[f"_best.record.`{name}`" for name in carried], "group_rows")
 
 
 def combine_totals(*totals: DataFrame) -> DataFrame:

@@ -116,6 +116,8 @@ class CleansingRules:
         require_choice("date_order", self.date_order, ("month_first", "day_first"))
         if set(self.date_patterns) != set(DATE_PATTERNS) or not all(self.date_patterns.values()):
             raise ValueError(f"date_patterns needs patterns for exactly {' and '.join(DATE_PATTERNS)}")
+        if not 0 <= self.year_pivot <= 99:
+            raise ValueError("year_pivot must be a two-digit year")
 
 
 @dataclass(frozen=True)
