@@ -37,3 +37,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application has just made removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from regsift.functions.numbers import count_true
-from regsift.functions.text import is_filled
 from regsift.schema import BUSINESS_COLUMNS, DATE_COLUMNS
 
 
@@ -16,6 +14,14 @@ def company_key(number: Column | str = "registration_number", name: Column | str
     return F.coalesce(F.concat(F.lit("R"), number), F.concat(F.lit("N"), name))
 
 
+def spelling_key(number: str, name: str) -> Column:
+    """Number and name as one text that equals no company key; null if either is missing.
+
+    The number's length comes last, so no two pairs give the same text and sorting starts with the number.
+    """
+    return F.expr(f"concat('S', {number}, {name}, ':', octet_length({number}))")
+
+
 def key_kind(key: str = "company") -> Column:
     """What a company key was made from: 'registration' or 'name'."""
     return F.when(F.col(key).startswith("R"), "registration").otherwise("name")
@@ -28,8 +34,10 @@ def key_value(key: str = "company") -> Column:
 
 def completeness() -> Column:
     """0 to 10: a point for each date that is present and each business text that is not empty."""
-    return count_true(F.isnotnull(name) if name in DATE_COLUMNS else is_filled(name) for name in BUSINESS_COLUMNS)
+    filled = [f"{name} IS NOT NULL" if name in DATE_COLUMNS else f"{name} != ''" for name in BUSINESS_COLUMNS]
+    return F.expr(" + ".join(f"if({condition}, 1, 0)" for condition in filled))
 
 
 def name_length() -> Column:
+    """The name's length in code points; 0 without a name."""
     return F.coalesce(F.length("entity_name"), F.lit(0))

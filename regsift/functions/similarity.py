@@ -13,7 +13,7 @@ def similarity(left: Column | str, right: Column | str) -> Column:
     return 1 - F.try_divide(F.levenshtein(left, right), longer_length(left, right))
 
 
-def distance_within(left: Column, right: Column, edits: Column) -> Column:
+def distance_within(left: Column | str, right: Column | str, edits: Column) -> Column:
     """The distance if it is at most ``edits``, else -1. Far cheaper than the full distance."""
     return F.call_function("levenshtein", left, right, edits.cast("int"))
 
@@ -33,4 +33,5 @@ def letter_sketch(text: Column) -> Column:
 
 
 def missing_letters(sketch: Column, other: Column) -> Column:
+    """At least this many characters of the first text have no counterpart in the other."""
     return F.bit_count(sketch.bitwiseAND(F.bitwise_not(other)))

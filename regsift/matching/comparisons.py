@@ -42,7 +42,7 @@ def _agreement(column: str) -> Column:
     partial = {}
     if column == "entity_name":
         left, right = _letters_and_digits(left), _letters_and_digits(right)
-        alike = similarity(left, right)
+        alike = F.col("name_similarity")
         partial = {"typo": alike >= 0.9, "similar": alike >= 0.75, "related": alike >= 0.5}
     elif column == "registration_number":
         left, right = _letters_and_digits(real_number(left)), _letters_and_digits(real_number(right))
@@ -64,7 +64,12 @@ def compare(paired: DataFrame) -> DataFrame:
 
     Every level is symmetric, so nothing that is computed from them depends on which side is which.
     """
-    return paired.withColumns({name: _agreement(name) for name in AGREEMENT_LEVELS}).drop("left", "right")
+    names = [_letters_and_digits(F.col(f"{end}.entity_name")) for end in ("left", "right")]
+    return (
+        paired.withColumn("name_similarity", similarity(*names))
+        .withColumns({name: _agreement(name) for name in AGREEMENT_LEVELS})
+        .drop("left", "right", "name_similarity")
+    )
 
 
 def threshold_grid(

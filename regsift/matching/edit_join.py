@@ -53,15 +53,14 @@ def close_pairs(texts: DataFrame) -> DataFrame:
     )
     rows = materialize(rows.withColumn("edits", _edits(F.col("length"))), "texts")
 
-    candidates = _pairs_by_deletion(rows).union(_pairs_by_chunks(rows))
-    pairs = candidates.join(rows.selectExpr("id AS long_id", "row AS long", "edits"), "long_id").join(
-        rows.selectExpr("id AS short_id", "row AS short"), "short_id"
-    )
-    long_first = F.struct("long.side", "long.text") < F.struct("short.side", "short.text")
+    pairs = _pairs_by_deletion(rows).union(_pairs_by_chunks(rows))
+    for end in "ab":
+        pairs = pairs.join(rows.selectExpr(f"id AS {end}_id", f"row AS {end}", f"edits AS {end}_edits"), f"{end}_id")
+    a_first = F.expr("a.side < b.side OR (a.side = b.side AND a.text < b.text)")
     return pairs.select(
-        F.when(long_first, F.col("long")).otherwise(F.col("short")).alias("left"),
-        F.when(long_first, F.col("short")).otherwise(F.col("long")).alias("right"),
-        distance_within(F.col("long.text"), F.col("short.text"), F.col("edits")).alias("distance"),
+        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("left"),
+        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("right"),
+        distance_within("a.text", "b.text", F.greatest("a_edits", "b_edits")).alias("distance"),
     ).where("distance >= 0 AND left.scope <=> right.scope")
 
 
@@ -74,40 +73,51 @@ def _first_long_length() -> Column:
     return F.least(F.ceil((SHORT_EDITS + 1) / F.col("tolerance")), F.lit(SHORT_LENGTH + 1)).cast("int")
 
 
-def _in_length_order() -> Column:
-    """Of the two ways in which rows aliased ``long`` and ``short`` can meet, the one that fits the names."""
-    return F.expr("long.length > short.length OR (long.length = short.length AND long.id > short.id)")
+def _deletion_keys(rows: DataFrame) -> DataFrame:
+    """A ``key`` for each way of deleting up to ``edits`` characters from a text."""
+    variants = rows.selectExpr("*", "text AS rest", "1 AS cut")
+    for depth in range(SHORT_EDITS):
+        # Cuts go from left to right; a cut beyond the end deletes nothing, and neither do those after it.
+        first = f"if(edits > {depth}, cut, length(rest) + 1)"
+        variants = (
+            variants.withColumn("first", F.expr(first))
+            .withColumn("cut", F.expr("explode(sequence(first, length(rest) + 1))"))
+            # Deleting any one of several equal characters in a row gives the same key.
+            .where("cut = first OR substr(rest, cut, 1) != substr(rest, cut - 1, 1)")
+            .withColumn("rest", F.expr("overlay(rest, '', cut, 1)"))
+        )
+    return variants.selectExpr("xxhash64(scope, rest) AS key", "id", "side")
 
 
 def _pairs_by_deletion(rows: DataFrame) -> DataFrame:
-    """The close pairs in which both texts are short."""
-    variants = rows.where(F.col("length") < _first_long_length()).withColumns({"rest": F.col("text"), "cut": F.lit(1)})
-    for depth in range(SHORT_EDITS):
-        # Cuts go from left to right; a cut beyond the end deletes nothing, and neither do those after it.
-        end = F.length("rest") + 1
-        places = F.sequence(F.when(F.col("edits") > depth, F.col("cut")).otherwise(end), end)
-        variants = variants.withColumn("cut", F.explode(places)).withColumn("rest", F.overlay("rest", F.lit(""), "cut", 1))
-    keys = variants.select(F.xxhash64("scope", "rest").alias("key"), "id", "side", "text", "length", "edits")
-    # The planner does not see that the keys far outnumber the texts, and would broadcast them.
+    """Candidates that include all close pairs in which both texts are short."""
+    keys = _deletion_keys(rows.where(F.col("length") < _first_long_length()))
+    # Both sides are the same, so they share one shuffle. The planner does not see that the keys far
+    # outnumber the texts, and would broadcast them.
     return (
-        keys.alias("long")
-        .join(keys.alias("short").hint("merge"), "key")
-        .where(_in_length_order() & F.expr("long.side + short.side = 0"))
-        .where(distance_within(F.col("long.text"), F.col("short.text"), F.col("long.edits")) >= 0)
-        .selectExpr("long.id AS long_id", "short.id AS short_id")
+        keys.alias("a")
+        .join(keys.alias("b").hint("merge"), "key")
+        .where("a.id < b.id AND a.side + b.side = 0")
+        .selectExpr("a.id AS a_id", "b.id AS b_id")
         .distinct()
     )
 
 
+def _chunk_width() -> Column:
+    """The greatest width at which every long text has more chunks than allowed edits.
+
+    It is tightest for the shortest long text, or for the first one that is allowed a further edit.
+    """
+    shortest = _first_long_length()
+    chunks = _edits(shortest) + 1
+    return F.floor(F.least(shortest / chunks, F.ceil(chunks / F.col("tolerance")) / (chunks + 1))).cast("int")
+
+
 def _pairs_by_chunks(rows: DataFrame) -> DataFrame:
     """Candidates that include all close pairs in which the longer text is long."""
     length, width, shortest = F.col("length"), F.col("width"), _first_long_length()
     partners = rows.where(length >= shortest - _edits(shortest)).withColumns(
-        {
-            # The greatest width at which every long text has more chunks than allowed edits.
-            "width": F.floor(shortest / (shortest * F.col("tolerance") + 1)).cast("int"),
-            "sketch": letter_sketch(F.col("text")),
-        }
+        {"width": _chunk_width(), "sketch": letter_sketch(F.col("text"))}
     )
 
     def pieces(texts: DataFrame, starts: Column, side: Column) -> DataFrame:
@@ -136,10 +146,11 @@ def _pairs_by_chunks(rows: DataFrame) -> DataFrame:
     gap = F.expr("long.length - short.length")
     return (
         tiled_join(materialize(probes, "probes").alias("long"), windows.alias("short"), ["key"])
-        .where(_in_length_order() & (F.abs(shift) + F.abs(gap - shift) <= edits))
+        .where("long.length > short.length OR (long.length = short.length AND long.id > short.id)")
+        .where(F.abs(shift) + F.abs(gap - shift) <= edits)
         .where(missing_letters(F.col("long.sketch"), F.col("short.sketch")) <= edits)
         .where(missing_letters(F.col("short.sketch"), F.col("long.sketch")) <= edits - gap)
-        .groupBy(F.col("long.id").alias("long_id"), F.col("short.id").alias("short_id"))
+        .groupBy(F.expr("long.id AS a_id"), F.expr("short.id AS b_id"))
         .agg((F.count("*") > F.max("spare")).alias("enough_hits"))
         .where("enough_hits")
         .drop("enough_hits")

@@ -11,7 +11,7 @@ from math import lcm
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regsift.functions.similarity import longer_length, similarity
+from regsift.functions.similarity import distance_within, longer_length
 from regsift.functions.text import lookup_key, real_number
 from regsift.matching.components import describe_components
 from regsift.matching.edit_join import close_pairs
@@ -71,21 +71,33 @@ def similar_spellings(spellings: DataFrame, rules: MatchRules = MatchRules()) ->
         number_loss = number_weight * F.col("distance") / longer_length("left.number", "right.number")
         scopes = number_pairs.where(crowded).withColumn("tolerance", (allowed - number_loss) / name_weight)
         candidates = candidates.union(_close_names(spellings, scopes))
+    return _scored(candidates, rules)
 
-    name_length, number_length = longer_length("left_name", "right_name"), longer_length("left_number", "right_number")
-    loss = (
-        name_weight * number_length * F.levenshtein("left_name", "right_name")
-        + number_weight * name_length * F.levenshtein("left_number", "right_number")
+
+def _scored(candidates: DataFrame, rules: MatchRules) -> DataFrame:
+    """The distinct candidates that reach the threshold. Names are measured only as far as they can matter."""
+    name_weight, number_weight, allowed = _whole_weights(rules)
+    name_budget = F.expr(
+        f"({allowed} * number_length - {number_weight} * number_edits) * name_length"
+        f" DIV ({name_weight} * number_length)"
     )
+    measures = {
+        "name_length": longer_length("left_name", "right_name"),
+        "number_length": longer_length("left_number", "right_number"),
+        "number_edits": F.levenshtein("left_number", "right_number"),
+    }
     return (
-        candidates.where(loss <= allowed * name_length * number_length)
+        candidates.withColumns(measures)
+        .withColumn("name_edits", distance_within("left_name", "right_name", name_budget))
+        .where("name_edits >= 0")
         .distinct()
-        .select(
-            F.expr("struct(left_number AS number, left_name AS name)").alias("left"),
-            F.expr("struct(right_number AS number, right_name AS name)").alias("right"),
-            similarity("left_name", "right_name").alias("name_similarity"),
-            similarity("left_number", "right_number").alias("number_similarity"),
-            (loss / (name_length * number_length)).alias("loss"),
+        .selectExpr(
+            "struct(left_number AS number, left_name AS name) AS left",
+            "struct(right_number AS number, right_name AS name) AS right",
+            "1 - name_edits / name_length AS name_similarity",
+            "1 - number_edits / number_length AS number_similarity",
+            f"({name_weight} * number_length * name_edits + {number_weight} * name_length * number_edits)"
+            " / (name_length * number_length) AS loss",
         )
         .withColumn(
             "score", rules.name_weight * F.col("name_similarity") + rules.number_weight * F.col("number_similarity")

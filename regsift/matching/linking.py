@@ -31,3 +31,20 @@ def link_by_shared_keys(records: DataFrame) -> DataFrame:
         "node", "smallest AS cluster_tag", "total_weight AS cluster_rows"
     )
     return spread_join(tagged, clusters, ["node"], "inner").drop("node")
+
+
+def suggest_numbers(records: DataFrame) -> DataFrame:
+    """For names that occur both without a real number and with exactly one: that number.
+
+    Names and numbers are compared upper-cased. ``rows_lacking`` counts the records that would gain
+    the number, and ``rows_with`` those that vouch for it. Namesakes with several numbers get none.
+    """
+    spellings = records.select(
+        F.upper("entity_name").alias("name_key"), F.upper(real_number("registration_number")).alias("number")
+    )
+    names = spellings.groupBy("name_key").agg(
+        F.when(F.min("number") == F.max("number"), F.min("number")).alias("suggested_number"),
+        F.count_if(F.isnull("number")).alias("rows_lacking"),
+        F.count("number").alias("rows_with"),
+    )
+    return names.dropna().where("rows_lacking > 0")

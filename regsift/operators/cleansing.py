@@ -20,10 +20,11 @@ def trim_columns(records: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, to
 
 def with_raw_copies(records: DataFrame) -> DataFrame:
     """Copy each source column, so that its value before cleansing stays at hand as ``raw(column)``."""
-    return records.selectExpr("*", *[f"{name} AS raw_{name}" for name in SOURCE_COLUMNS])
+    return records.selectExpr("*", *[f"string({name}) AS raw_{name}" for name in SOURCE_COLUMNS])
 
 
 def raw(column: str) -> Column:
+    """A column's value before cleansing, in records that went through ``with_raw_copies``."""
     return F.col(f"raw_{column}")
 
 

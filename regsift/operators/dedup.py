@@ -1,18 +1,19 @@
 """Keeping one record per company."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from regsift.functions.entity import company_key, completeness
+from regsift.functions.entity import company_key, completeness, spelling_key
 from regsift.functions.ordering import greatest_first, greatest_text_first, smallest_first
 from regsift.functions.text import real_number
 from regsift.matching.fuzzy import match_groups, with_spelling
 from regsift.operators.grouping import best_per_group
 from regsift.operators.joins import spread_join
-from regsift.rules import DedupRules
+from regsift.rules import DedupRules, MatchRules
 from regsift.workspace import materialize
 
 
@@ -41,7 +42,7 @@ def preference(records: DataFrame, keep: str = "most_complete") -> list[Column]:
     return most_complete
 
 
-def deduplicate(records: DataFrame, rules: DedupRules = DedupRules()) -> DataFrame:
+def deduplicate(records: DataFrame, rules: DedupRules = DedupRules(), summed: Sequence[str] = ()) -> DataFrame:
     """The surviving records, unchanged, with the number of records each stands for as ``group_rows``.
 
     composite: one record per number; among records without a number, one per name.
@@ -50,58 +51,51 @@ def deduplicate(records: DataFrame, rules: DedupRules = DedupRules()) -> DataFra
     fuzzy_match: one per group of similar spellings; placeholder numbers count as missing.
     surviving_ids: the exact_match survivors whose source id is also that of a composite survivor.
 
-    Records that the strategy has no key for are never merged.
+    Records that the strategy has no key for are never merged. The ``summed`` columns hold whole
+    numbers, and are added up over the records that a survivor stands for.
     """
-    return _STRATEGIES[rules.strategy](records, rules).select(*records.columns, "group_rows")
-
-
-def _keep_best(records: DataFrame, keys: Sequence[str], has_key: Column, keep: str) -> DataFrame:
-    """The best record per key, and every record without a key, in one scan and one shuffle.
-
-    Records without a key would all meet in one task. So each is grouped only with its identical
-    copies in the same input partition, and such a group is expanded again afterwards.
-    """
-    copies = F.when(~has_key, F.struct(F.spark_partition_id(), "*"))
-    best = best_per_group(records.withColumn("_copies", copies), [*keys, "_copies"], preference(records, keep))
-    repeats = F.expr("explode(array_repeat(true, if(_copies IS NULL, 1, int(group_rows))))")
-    return best.withColumn("_repeat", repeats).withColumn("group_rows", F.expr("if(_copies IS NULL, group_rows, 1)"))
-
+    if rules.strategy == "surviving_ids":
+        survivors = _by_surviving_ids(records, rules, summed)
+    elif rules.strategy == "fuzzy_match":
+        survivors = _keep_best(_with_fuzzy_group(records, rules.match), rules.keep, summed)
+    else:
+        survivors = _keep_best(records.withColumn("_group", _exact_group(rules.strategy)), rules.keep, summed)
+    return survivors.selectExpr(*[f"`{name}`" for name in records.columns], "group_rows")
 
-def _composite(records: DataFrame, rules: DedupRules) -> DataFrame:
-    return _keep_best(records.withColumn("_company", company_key()), ["_company"], F.isnotnull("_company"), rules.keep)
 
+def _exact_group(strategy: str) -> Column:
+    """The text that a strategy's duplicates share; null for records that it never merges."""
+    if strategy == "composite":
+        return company_key()
+    both = spelling_key("registration_number", "entity_name")
+    return both if strategy == "exact_match" else F.coalesce(both, company_key())
 
-def _exact_match(records: DataFrame, rules: DedupRules) -> DataFrame:
-    has_both = F.isnotnull("registration_number") & F.isnotnull("entity_name")
-    return _keep_best(records, ["registration_number", "entity_name"], has_both, rules.keep)
 
+def _with_fuzzy_group(records: DataFrame, rules: MatchRules) -> DataFrame:
+    groups = match_groups(records, rules).select("spelling", spelling_key("group.number", "group.name").alias("_group"))
+    return spread_join(with_spelling(records), groups, ["spelling"]).select(
+        *records.columns, F.coalesce("_group", company_key(real_number("registration_number"))).alias("_group")
+    )
 
-def _number_and_name(records: DataFrame, rules: DedupRules) -> DataFrame:
-    has_either = F.isnotnull("registration_number") | F.isnotnull("entity_name")
-    return _keep_best(records, ["registration_number", "entity_name"], has_either, rules.keep)
 
+def _keep_best(records: DataFrame, keep: str, summed: Sequence[str]) -> DataFrame:
+    """The best record of each ``_group``, and every record without one, in one scan and one shuffle.
 
-def _fuzzy_match(records: DataFrame, rules: DedupRules) -> DataFrame:
-    groups = match_groups(records, rules.match).select("spelling", "group")
-    matched = spread_join(with_spelling(records), groups, ["spelling"]).select(
-        *records.columns,
-        F.coalesce("group.number", company_key(real_number("registration_number"))).alias("_company"),
-        F.col("group.name").alias("_group_name"),
+    Records without a group would all meet in one task. So each is grouped only with its identical
+    copies in the same input partition, and such a group is expanded again afterwards.
+    """
+    copies = F.expr("if(_group IS NULL, struct(spark_partition_id(), *), NULL)")
+    best = best_per_group(
+        records.withColumn("_copies", copies), ["_group", "_copies"], preference(records, keep), summed=summed
     )
-    return _keep_best(matched, ["_company", "_group_name"], F.isnotnull("_company"), rules.keep)
+    repeats = "if(_copies IS NULL, 1, int(group_rows))"
+    shares = {name: F.expr(f"`{name}` DIV {repeats}") for name in (*summed, "group_rows")}
+    return best.selectExpr("*", f"explode(array_repeat(true, {repeats})) AS _repeat").withColumns(shares)
 
 
-def _surviving_ids(records: DataFrame, rules: DedupRules) -> DataFrame:
+def _by_surviving_ids(records: DataFrame, rules: DedupRules, summed: Sequence[str]) -> DataFrame:
     # A company's best record is also the best of its own spelling, so it is among the candidates.
-    candidates = materialize(_exact_match(records, rules), "exact-survivors")
-    winning_ids = _composite(candidates.select(*records.columns), rules).select("entity_id").distinct()
-    return spread_join(candidates.where(F.isnotnull("entity_id")), winning_ids, ["entity_id"], "left_semi")
-
-
-_STRATEGIES = {
-    "composite": _composite,
-    "exact_match": _exact_match,
-    "number_and_name": _number_and_name,
-    "fuzzy_match": _fuzzy_match,
-    "surviving_ids": _surviving_ids,
-}
+    candidates = materialize(deduplicate(records, replace(rules, strategy="exact_match"), summed), "candidates")
+    winners = deduplicate(candidates.drop("group_rows", *summed), replace(rules, strategy="composite"))
+    with_id = candidates.where("entity_id IS NOT NULL")
+    return spread_join(with_id, winners.select("entity_id").distinct(), ["entity_id"], "left_semi")

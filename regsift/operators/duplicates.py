@@ -13,6 +13,8 @@ from regsift.operators.dedup import preference
 from regsift.operators.grouping import as_rows, best_per_group, ensure_row_id
 from regsift.operators.joins import spread_join
 from regsift.operators.slices import rank_within, sort_into_slices
+from regsift.operators.validation import rejection_reasons
+from regsift.rules import ValidationRules
 from regsift.schema import BUSINESS_COLUMNS, LABEL_COLUMNS, SOURCE_COLUMNS
 from regsift.workspace import materialize
 
@@ -207,3 +209,22 @@ def field_conflicts(records: DataFrame) -> DataFrame:
         F.col("count").alias("commonest_rows"),
         "kept_value",
     )
+
+
+def rescuable_companies(validated: DataFrame, rules: ValidationRules = ValidationRules()) -> DataFrame:
+    """For each company whose survivor is rejected although it has a valid record: the best valid one.
+
+    ``rejected_id`` and ``rejection_reasons`` tell which record it would stand in for, and why.
+    """
+    entry = F.struct("standing", rejection_reasons(rules))
+    companies = (
+        _with_standing(validated)
+        .groupBy("company")
+        .agg(F.min(entry).alias("survivor"), F.min(F.when(F.col("is_valid"), F.col("standing"))).alias("stand_in"))
+        .where("company IS NOT NULL AND survivor.rejection_reasons IS NOT NULL AND stand_in IS NOT NULL")
+    )
+    return companies.selectExpr(
+        *[f"stand_in.record.{name}" for name in ("entity_id", *BUSINESS_COLUMNS)],
+        "survivor.standing.record.entity_id AS rejected_id",
+        "survivor.rejection_reasons",
+    )

@@ -1,4 +1,4 @@
-"""General reshaping steps: the best row of each group, rows from columns, and row identity."""
+"""General reshaping steps: the best row of each group, rows from columns, total order and row identity."""
 
 from collections.abc import Sequence
 
@@ -10,16 +10,29 @@ from regsift.workspace import materialize
 
 
 def best_per_group(
-    rows: DataFrame, keys: Sequence[str], criteria: Sequence[Column], columns: Sequence[str] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    criteria: Sequence[Column],
+    columns: Sequence[str] | None = None,
+    summed: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group: its keys, the ``columns`` of its best row, and its size as ``group_rows``.
 
-    Ties on the criteria are decided by the columns themselves, so the result does not depend on
-    the order or partitioning of the input. Null is a key like any other.
+    The ``summed`` columns are added up over the group instead. Ties on the criteria are decided by
+    the columns themselves, so the result does not depend on the order or partitioning of the input.
+    Null is a key like any other. Each task reduces its own rows before the shuffle.
     """
-    carried = [name for name in columns or rows.columns if name not in keys]
-    groups = rows.groupBy(*keys).agg(F.min(sort_key(criteria, carried)).alias("_best"), F.count("*").alias("group_rows"))
-    return groups.selectExpr(*[f"`{name}`" for name in keys], *[f"_best.record.`{name}`" for name in carried], "group_rows")
+    carried = [name for name in columns or rows.columns if name not in (*keys, *summed)]
+    groups = rows.groupBy(*keys).agg(
+        F.min(sort_key(criteria, carried)).alias("_best"),
+        F.expr("count(*) AS group_rows"),
+        *[F.expr(f"sum(`{name}`) AS `{name}`") for name in summed],
+    )
+    return groups.selectExpr(
+        *[f"`{name}`" for name in keys],
+        *[f"_best.record.`{name}`" for name in carried],
+        *[f"`{name}`" for name in (*summed, "group_rows")],
+    )
 
 
 def combine_totals(*totals: DataFrame) -> DataFrame:
@@ -31,8 +44,19 @@ def combine_totals(*totals: DataFrame) -> DataFrame:
 
 
 def as_rows(*rows: dict[str, Column]) -> Column:
-    """A generator that turns each input row into the given rows, which all have the same fields."""
-    return F.inline(F.array(*[F.struct(*[value.alias(name) for name, value in row.items()]) for row in rows]))
+    """A generator that turns each input row into the given rows, which all have the same fields and types."""
+    fields = list(rows[0])
+    return F.stack(F.lit(len(rows)), *[row[name] for row in rows for name in fields]).alias(*fields)
+
+
+def sort_across_tasks(rows: DataFrame, *columns: str) -> DataFrame:
+    """Like ``orderBy``, but rows that tie may go to several tasks, so a frequent value overloads none."""
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*columns, "_origin")
+        .sortWithinPartitions(*columns)
+        .drop("_origin")
+    )
 
 
 def ensure_row_id(rows: DataFrame) -> DataFrame:

@@ -131,9 +131,11 @@ def uncovered_values(records: DataFrame, entries: DataFrame) -> DataFrame:
     )
     # One row per mapped field.
     totals = F.broadcast(values.groupBy("field_name").agg(F.sum("row_count").alias("field_rows")))
-    keys = entries.selectExpr("field_name", "lookup_key AS value").distinct()
+    keys = entries.selectExpr("field_name", "lookup_key AS value", "true AS covered").distinct()
+    # An anti join would be moved before the counting, and the totals would then need a scan of their own.
     return (
-        values.join(keys, ["field_name", "value"], "left_anti")
+        values.join(keys, ["field_name", "value"], "left")
+        .where("covered IS NULL")
         .join(totals, "field_name")
         .selectExpr("field_name", "value", "row_count", "row_count / field_rows AS share")
     )

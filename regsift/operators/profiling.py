@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regsift.functions.dates import in_order, matching_pattern
+from regsift.functions.numbers import total
 from regsift.functions.text import blank_to_null
 from regsift.operators.cleansing import read_date
-from regsift.operators.grouping import as_rows, combine_totals
+from regsift.operators.grouping import as_rows, best_per_group
+from regsift.operators.joins import spread_join
 from regsift.operators.validation import fits_lengths
 from regsift.rules import CleansingRules, ValidationRules
 from regsift.schema import DATE_COLUMNS, LENGTH_LIMITS
+from regsift.workspace import materialize
 
 HLL_PRECISION_BITS = 15
 QUANTILE_ACCURACY = 1_000
@@ -137,13 +140,26 @@ def length_overflows(records: DataFrame, limits: Mapping[str, int] = LENGTH_LIMI
 
 def integrity_checks(table: DataFrame, rules: ValidationRules = ValidationRules()) -> DataFrame:
     """What a relational table would refuse: repeated ids, null required values, over-long values."""
-    ids = table.where(F.isnotnull("entity_id")).groupBy("entity_id").count()
     has_null = F.array_contains(F.array(F.lit(False), *map(F.isnull, rules.required)), True)
-    counts = combine_totals(
-        ids.agg(F.count_if(F.col("count") > 1).alias("repeated_id")),
-        table.agg(
-            F.count_if(has_null).alias("null_required"),
-            F.count_if(~fits_lengths(rules.max_lengths)).alias("over_length"),
-        ),
+    ids = table.groupBy("entity_id").agg(
+        F.count("entity_id").alias("rows"),
+        F.count_if(has_null).alias("null_required"),
+        F.count_if(~fits_lengths(rules.max_lengths)).alias("over_length"),
+    )
+    counts = ids.agg(
+        F.count_if(F.col("rows") > 1).alias("repeated_id"),
+        *[total(name).alias(name) for name in ("null_required", "over_length")],
     )
     return counts.unpivot([], None, "check_name", "violations").withColumn("passed", F.col("violations") == 0)
+
+
+def misplaced_states(records: DataFrame) -> DataFrame:
+    """The pairs of state and country code in which the country is not the one that the state usually has.
+
+    The usual country is the commonest, ties going to the smallest code.
+    """
+    pairs = records.groupBy("state_code", "country_code").agg(F.count("*").alias("row_count")).dropna()
+    pairs = materialize(pairs, "places")
+    usual = best_per_group(pairs, ["state_code"], [-F.col("row_count")]).where("group_rows > 1")
+    usual = usual.selectExpr("state_code", "country_code AS usual_country", "row_count AS usual_rows")
+    return spread_join(pairs, usual, ["state_code"], "inner").where("country_code != usual_country")

@@ -1,16 +1,16 @@
 """The figures of a migration.
 
-Everything is derived from one row of *counters*. They are plain aggregates and not accumulators,
-which count twice when a stage is repeated after the loss of an executor.
+Every source record is *tallied*: it gets columns that say what it adds to each figure. Deduplication
+adds them up along with its own work, so the source is read only once, and all reports derive from
+one row of *counters*. Accumulators would be simpler, but they count twice when a stage is repeated
+after the loss of an executor.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regsift.functions.entity import completeness
-from regsift.functions.numbers import count_true, percentage, total
-from regsift.functions.text import blank_to_null, is_filled
-from regsift.operators.cleansing import raw
+from regsift.functions.numbers import percentage, total
 from regsift.operators.grouping import as_rows, combine_totals
 from regsift.operators.validation import checks
 from regsift.rules import ValidationRules
@@ -25,30 +25,40 @@ STANDARDIZATIONS = {
 }
 FIXES = ("null_handling_count", "date_format_fixes", *STANDARDIZATIONS)
 COMPARED_METRICS = ("total_records", *MONITORED_COLUMNS)
+TALLIES = (*[f"before_{name}" for name in COMPARED_METRICS], *FIXES)
 REPORT_SCHEMA = "section string, metric string, value double"
 
 
-def run_counters(cleaned: DataFrame, survivors: DataFrame, rules: ValidationRules = ValidationRules()) -> DataFrame:
-    """The counters of a run, from its cleaned records (with their raw values) and validated survivors."""
-    blanks = count_true(F.trim(raw(name)).eqNullSafe("") for name in SOURCE_COLUMNS)
-    read = cleaned.agg(
-        F.count("*").alias("before_total_records"),
-        *[F.count_if(is_filled(raw(name))).alias(f"before_{name}") for name in MONITORED_COLUMNS],
-        total(blanks).alias("null_handling_count"),
-        F.count(F.coalesce(*DATE_COLUMNS)).alias("date_format_fixes"),
-        *[
-            F.count_if(~F.col(name).eqNullSafe(blank_to_null(raw(name)))).alias(metric)
-            for metric, name in STANDARDIZATIONS.items()
-        ],
+def tally(cleaned: DataFrame) -> DataFrame:
+    """Replace the raw copies of cleaned records by their ``TALLIES``."""
+    blanks = " + ".join(f"int(trim(raw_{name}) <=> '')" for name in SOURCE_COLUMNS)
+    return cleaned.selectExpr(
+        *SOURCE_COLUMNS,
+        "1 AS before_total_records",
+        *[f"if(raw_{name} != '', 1, 0) AS before_{name}" for name in MONITORED_COLUMNS],
+        f"{blanks} AS null_handling_count",
+        f"int(coalesce({', '.join(DATE_COLUMNS)}) IS NOT NULL) AS date_format_fixes",
+        *[f"int(NOT {name} <=> nullif(trim(raw_{name}), '')) AS {fix}" for fix, name in STANDARDIZATIONS.items()],
     )
-    valid = F.col("is_valid")
-    kept = survivors.agg(
-        F.count_if(valid).alias("after_total_records"),
-        *[F.count_if(valid & F.isnotnull(name)).alias(f"after_{name}") for name in MONITORED_COLUMNS],
-        F.count_if(~valid).alias("rejected_records"),
-        *[F.count_if(~valid & check.failed).alias(check.counter) for check in checks(rules)],
-    )
-    return combine_totals(read, kept)
+
+
+def run_counters(
+    survivors: DataFrame, rules: ValidationRules = ValidationRules(), source: DataFrame | None = None
+) -> DataFrame:
+    """The counters of a run, from validated survivors that carry the tallies of their groups.
+
+    If the survivors do not stand for all records, give the tallied ``source`` as well.
+    """
+    read = [f"coalesce(sum({name}), 0) AS {name}" for name in TALLIES]
+    kept = [
+        "count_if(is_valid) AS after_total_records",
+        *[f"count_if(is_valid AND {name} IS NOT NULL) AS after_{name}" for name in MONITORED_COLUMNS],
+        "count_if(NOT is_valid) AS rejected_records",
+        *[f"count_if(NOT is_valid AND NOT {check.flag}) AS {check.counter}" for check in checks(rules)],
+    ]
+    if source is None:
+        return survivors.selectExpr(*read, *kept)
+    return combine_totals(source.selectExpr(*read), survivors.selectExpr(*kept))
 
 
 def _headline() -> dict[str, Column]:
@@ -81,19 +91,24 @@ def before_and_after(counters: DataFrame) -> DataFrame:
 
 def report_rows(counters: DataFrame, rules: ValidationRules = ValidationRules()) -> DataFrame:
     """The whole quality report as ``section``, ``metric`` and ``value``."""
+    headline = _headline()
     sections = {
-        "summary": _headline(),
-        "fixes": {name: F.col(name) for name in FIXES},
-        "reasons": {check.reason: F.col(check.counter) for check in checks(rules)},
-        "before": {name: F.col(f"before_{name}") for name in COMPARED_METRICS},
-        "after": {name: F.col(f"after_{name}") for name in COMPARED_METRICS},
+        "summary": {name: name for name in headline},
+        "fixes": {name: name for name in FIXES},
+        "reasons": {check.reason: check.counter for check in checks(rules)},
+        "before": {name: f"before_{name}" for name in COMPARED_METRICS},
+        "after": {name: f"after_{name}" for name in COMPARED_METRICS},
     }
     rows = [
-        {"section": F.lit(section), "metric": F.lit(metric), "value": value.cast("double")}
+        f"'{section}', '{metric}', double({counter})"
         for section, metrics in sections.items()
-        for metric, value in metrics.items()
+        for metric, counter in metrics.items()
     ]
-    return counters.select(as_rows(*rows)).where("section != 'reasons' OR value > 0")
+    return (
+        counters.withColumns(headline)
+        .selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (section, metric, value)")
+        .where("section != 'reasons' OR value > 0")
+    )
 
 
 def outcome_by_country_and_type(cleaned: DataFrame, survivors: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regsift.operators.grouping import sort_across_tasks
 from regsift.operators.joins import lookup_join
 from regsift.workspace import materialize
 
@@ -19,12 +20,7 @@ def sort_into_slices(rows: DataFrame, group: str, order: Column, columns: Sequen
 
     The result is stored because slice borders come from a sample and would move if computed again.
     """
-    ordered = (
-        rows.select(group, *columns, order.alias("_order"), F.spark_partition_id().alias("_origin"))
-        # The origin lets a border fall between identical rows.
-        .repartitionByRange(group, "_order", "_origin")
-        .sortWithinPartitions(group, "_order")
-    )
+    ordered = sort_across_tasks(rows.select(group, *columns, order.alias("_order")), group, "_order")
     placed = {"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
     return materialize(ordered.select(group, *columns).withColumns(placed), "slices")
 

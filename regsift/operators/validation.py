@@ -26,7 +26,7 @@ class Check:
     @property
     def failed(self) -> Column:
         """True where the flag is false. A null flag means that there was nothing to judge."""
-        return F.col(self.flag).eqNullSafe(False)
+        return F.expr(f"`{self.flag}` IS FALSE")
 
 
 REQUIRED = Check("valid_required_fields", "Missing required fields", "missing_required_count")
@@ -53,7 +53,8 @@ def _all(conditions: Iterable[Column]) -> Column:
 
 def fits_lengths(limits: Mapping[str, int] = LENGTH_LIMITS) -> Column:
     """True unless some value is longer than its limit; never null."""
-    return F.coalesce(_all(F.length(name) <= limit for name, limit in limits.items()), F.lit(True))
+    fits = " AND ".join(["true", *[f"length(`{name}`) <= {limit:d}" for name, limit in limits.items()]])
+    return F.expr(f"coalesce({fits}, true)")
 
 
 def _flags(rules: ValidationRules) -> dict[str, Column]:
@@ -70,11 +71,9 @@ def _flags(rules: ValidationRules) -> dict[str, Column]:
 
 
 def _is_valid(rules: ValidationRules) -> Column:
-    passed = {check: ~check.failed for check in checks(rules)}
-    if rules.advisory_lengths:
-        enforced = {name: limit for name, limit in rules.max_lengths.items() if name not in rules.advisory_lengths}
-        passed[LENGTHS] = fits_lengths(enforced)
-    return _all(passed.values())
+    binding = [check for check in checks(rules) if not (check == LENGTHS and rules.advisory_lengths)]
+    passed = F.expr(" AND ".join(f"`{check.flag}` IS NOT FALSE" for check in binding))
+    return passed & fits_lengths(rules.enforced_lengths) if rules.advisory_lengths else passed
 
 
 def validate(records: DataFrame, rules: ValidationRules = ValidationRules()) -> DataFrame:
@@ -93,7 +92,7 @@ def rejection_reasons(rules: ValidationRules = ValidationRules()) -> Column:
 
 def accepted(validated: DataFrame, *extra: str) -> DataFrame:
     """The valid records, in the register's business columns."""
-    return validated.where("is_valid").select(*extra, *BUSINESS_COLUMNS)
+    return validated.where("is_valid").selectExpr(*extra, *BUSINESS_COLUMNS)
 
 
 def rejected(validated: DataFrame, *extra: str, rules: ValidationRules = ValidationRules()) -> DataFrame:

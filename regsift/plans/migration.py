@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regsift import files
 from regsift.operators.register import unknown_companies
-from regsift.operators.reporting import report_rows, run_counters
+from regsift.operators.reporting import TALLIES, report_rows
 from regsift.operators.validation import accepted, checks, rejected
 from regsift.plans.stages import Stages
 from regsift.schema import CLEAN_SCHEMA, SOURCE_COLUMNS
@@ -27,24 +27,26 @@ STEPS = ("process", "load", "quarantine", "report")
 
 
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
+    """The raw records that a migration starts from."""
     if source.format == "csv":
         return ExportFolder(spark, source.path, source.csv, source.in_parts).records()
     return spark.read.format(source.format).load(source.path)
 
 
 def open_register(spark: SparkSession, settings: MigrationSettings) -> Register:
-    limits = {} if settings.compat else settings.rules.validation.max_lengths
+    """The register that the settings name, with the length limits that validation enforces."""
+    limits = {} if settings.compat else settings.rules.validation.enforced_lengths
     if settings.database:
         return JdbcRegister(spark, settings.database, limits)
-    return FolderRegister(spark, f"{settings.output}/register", limits)
+    return FolderRegister(spark, settings.folder("register"), limits)
 
 
 class Migration:
     """One run of the migration. Run it again under the same id and it goes on where it stopped.
 
-    The first step stores the validated survivors, so the costly shuffle happens once and every
-    output, in every attempt, comes from the same rows. ``<output>/runs/<run id>`` keeps a mark for
-    each finished step. A step that was stopped between its write and its mark is safe to repeat.
+    The first step stores the validated survivors, so the source is read and shuffled once and
+    every output, in every attempt, comes from the same rows. ``<output>/runs/<run id>`` keeps a mark
+    for each finished step. A step that was stopped between its write and its mark is safe to repeat.
     """
 
     def __init__(self, spark: SparkSession, settings: MigrationSettings, run_id: str | None = None) -> None:
@@ -53,23 +55,26 @@ class Migration:
         self.rules = settings.effective_rules
         self.run_id = run_id or uuid.uuid4().hex
         require_tag(self.run_id)
-        self.folder = f"{settings.output}/runs/{self.run_id}"
+        self.folder = f"{settings.folder('runs')}/{self.run_id}"
         self.register = open_register(spark, settings)
-        flags = "".join(f"{check.flag} boolean, " for check in checks(self.rules.validation))
-        self.processed = FolderTable(spark, f"{self.folder}/processed", f"{CLEAN_SCHEMA}, {flags}is_valid boolean")
+        flags = [f"{check.flag} boolean" for check in checks(self.rules.validation)]
+        schema = ", ".join([CLEAN_SCHEMA, *flags, "is_valid boolean", *[f"{name} bigint" for name in TALLIES]])
+        self.survivors = FolderTable(spark, f"{self.folder}/survivors", schema)
 
     def run(self, until: str = STEPS[-1]) -> list[str]:
         """Do the open steps up to and including ``until``, and return them. Any failure is raised."""
         actions = {"process": self._process, "load": self._load, "quarantine": self._quarantine, "report": self._report}
         finished = self.finished_steps()
         open_steps = [step for step in STEPS[: STEPS.index(until) + 1] if step not in finished]
+        started = self.run_time
         for step in open_steps:
-            log.info("run %s of %s: %s", self.run_id, self.run_time, step)
+            log.info("run %s, started %s: %s", self.run_id, started, step)
             actions[step]()
             files.write_text(self.spark, f"{self.folder}/{step}.done", datetime.now(UTC).isoformat())
         return open_steps
 
     def finished_steps(self) -> list[str]:
+        """The steps that this or an earlier attempt has finished."""
         marks = files.list_names(self.spark, self.folder)
         return [step for step in STEPS if f"{step}.done" in marks]
 
@@ -88,32 +93,33 @@ class Migration:
 
     @property
     def quarantine(self) -> CsvCopy:
-        return quarantine_copy(self.spark, f"{self.settings.output}/quarantine", self.run_time)
+        """The run's rejected records."""
+        return quarantine_copy(self.spark, self.settings.folder("quarantine"), self.run_time)
 
     def report_page(self) -> str:
         """The quality report of a complete run, as text."""
-        return files.read_text(self.spark, report_page_path(f"{self.settings.output}/reports", self.run_time))
+        return files.read_text(self.spark, report_page_path(self.settings.folder("reports"), self.run_time))
 
     @cached_property
     def _stages(self) -> Stages:
         return Stages(read_source(self.spark, self.settings.source), self.rules)
 
     def _process(self) -> None:
-        self.processed.replace(self._stages.validated, "validated")
+        self.survivors.replace(self._stages.tallied, "validated")
         if self.settings.audit_copy:
-            copy = audit_copy(self.spark, f"{self.settings.output}/processed", self.run_time)
-            copy.write(self.processed.read().select(*SOURCE_COLUMNS, "is_valid"))
+            copy = audit_copy(self.spark, self.settings.folder("processed"), self.run_time)
+            copy.write(self.survivors.read().select(*SOURCE_COLUMNS, "is_valid"))
 
     def _load(self) -> None:
         self.register.create()
-        rows = accepted(self.processed.read())
+        rows = accepted(self.survivors.read())
         if self.settings.load == "new_only":
             rows = unknown_companies(rows, self.register.read())
         self.register.append(rows, self.run_id)
 
     def _quarantine(self) -> None:
-        self.quarantine.write(rejected(self.processed.read(), rules=self.rules.validation))
+        self.quarantine.write(rejected(self.survivors.read(), rules=self.rules.validation))
 
     def _report(self) -> None:
-        counters = run_counters(self._stages.cleaned_with_raw, self.processed.read(), self.rules.validation)
-        store_report(report_rows(counters, self.rules.validation), f"{self.settings.output}/reports", self.run_time)
+        report = report_rows(self._stages.counters(self.survivors.read()), self.rules.validation)
+        store_report(report, self.settings.folder("reports"), self.run_time)

@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame
 
 from regsift.operators.cleansing import cleanse, with_raw_copies
 from regsift.operators.dedup import deduplicate
-from regsift.operators.reporting import run_counters
+from regsift.operators.reporting import TALLIES, run_counters, tally
 from regsift.operators.validation import accepted, rejected, validate
 from regsift.rules import Rules
-from regsift.schema import SOURCE_COLUMNS, SOURCE_HEADERS
+from regsift.schema import SOURCE_HEADERS
 
 
 def source_columns(table: DataFrame) -> DataFrame:
-    """A table's 13 source columns, which may also be spelt as in a CSV header. Fails if any is absent."""
-    renamed = table.withColumnsRenamed({header: name for name, header in SOURCE_HEADERS.items()})
-    if missing := [name for name in SOURCE_COLUMNS if name not in renamed.columns]:
+    """A table's 13 source columns. They may also be spelt as in a CSV header; none may be absent."""
+    present = set(table.columns)
+    found = {name: name if name in present else header for name, header in SOURCE_HEADERS.items()}
+    if missing := [name for name, spelling in found.items() if spelling not in present]:
         raise ValueError(f"the source lacks the columns {', '.join(missing)}")
-    return renamed.select(*SOURCE_COLUMNS)
+    return table.selectExpr(*[f"{spelling} AS {name}" for name, spelling in found.items()])
 
 
 @dataclass(frozen=True)
@@ -34,13 +35,13 @@ class Stages:
     cleansing: bool = True
 
     @cached_property
-    def cleaned_with_raw(self) -> DataFrame:
-        records = with_raw_copies(source_columns(self.raw))
-        return cleanse(records, self.rules.cleansing) if self.cleansing else records
+    def cleaned(self) -> DataFrame:
+        return self._clean(source_columns(self.raw))
 
     @cached_property
-    def cleaned(self) -> DataFrame:
-        return self.cleaned_with_raw.select(*SOURCE_COLUMNS)
+    def cleaned_with_raw(self) -> DataFrame:
+        """The cleaned records, each beside its values before cleansing."""
+        return self._clean(with_raw_copies(source_columns(self.raw)))
 
     @cached_property
     def survivors(self) -> DataFrame:
@@ -50,6 +51,12 @@ class Stages:
     def validated(self) -> DataFrame:
         return validate(self.survivors, self.rules.validation)
 
+    @cached_property
+    def tallied(self) -> DataFrame:
+        """The validated survivors, each with the tallies of the records that it stands for."""
+        survivors = deduplicate(tally(self.cleaned_with_raw), self.rules.dedup, summed=TALLIES)
+        return validate(survivors.drop("group_rows"), self.rules.validation)
+
     @property
     def accepted(self) -> DataFrame:
         return accepted(self.validated)
@@ -58,6 +65,10 @@ class Stages:
     def rejected(self) -> DataFrame:
         return rejected(self.validated, rules=self.rules.validation)
 
-    @property
-    def counters(self) -> DataFrame:
-        return run_counters(self.cleaned_with_raw, self.validated, self.rules.validation)
+    def counters(self, stored: DataFrame | None = None) -> DataFrame:
+        """The one row that all reports derive from. Pass a ``stored`` copy of ``tallied`` to spare computing it."""
+        source = tally(self.cleaned_with_raw) if self.rules.dedup.drops_whole_groups else None
+        return run_counters(self.tallied if stored is None else stored, self.rules.validation, source)
+
+    def _clean(self, records: DataFrame) -> DataFrame:
+        return cleanse(records, self.rules.cleansing) if self.cleansing else records

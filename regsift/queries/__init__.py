@@ -1,7 +1,9 @@
-"""Ready-made jobs over a data folder (see ``regsift.sources.tables``), run with the default rules.
+"""Ready-made jobs over a data folder (see ``regsift.sources.tables``).
 
-Each takes ``(spark, folder)`` and returns a DataFrame. Those that write also take an ``output``
-folder; without one they use a new folder under ``spark.checkpoint.dir``.
+Each takes ``(spark, folder)`` and returns a DataFrame. Its rules come from the file that the session's
+``spark.regsift.rules`` names, or are the defaults. Jobs that write also take an ``output`` folder;
+without one they use a new folder under ``spark.checkpoint.dir``.
 
-Beside each module, ``<module>_sql`` states the same results in DuckDB SQL, which the tests compare with.
+Beside each module, ``<module>_sql`` states its results under the default rules in DuckDB SQL, which
+the tests compare with.
 """

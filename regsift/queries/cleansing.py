@@ -15,13 +15,13 @@ from regsift.operators.cleansing import (
     trim_columns,
 )
 from regsift.queries.inputs import cleaned, legacy, stages
-from regsift.rules import CleansingRules
+from regsift.settings import session_rules
 from regsift.workspace import new_folder, store
 
 
 def clean_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Every record after the whole chain: blanks, dates, country, state, status, industry and email."""
-    return cleanse(legacy(spark, folder), CleansingRules())
+    return cleanse(legacy(spark, folder), session_rules(spark).cleansing)
 
 
 def blanks_and_tokens_to_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def parse_entity_dates(spark: SparkSession, folder: str) -> DataFrame:
 def parse_dates_day_first(spark: SparkSession, folder: str) -> DataFrame:
     """Incorporation dates read day first, marking the records for which that choice matters."""
     day_first, month_first = (
-        read_date(F.trim("incorporation_text"), "incorporation_date", CleansingRules(date_order=order))
+        read_date(F.trim("incorporation_text"), "incorporation_date", session_rules(spark).cleansing, order)
         for order in ("day_first", "month_first")
     )
     return (
@@ -56,7 +56,7 @@ def parse_dates_day_first(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_date_order_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Incorporation dates read in the order that each country's unambiguous dates show to be its habit."""
-    return read_dates_by_country(legacy(spark, folder)).select(
+    return read_dates_by_country(legacy(spark, folder), session_rules(spark).cleansing).select(
         raw("entity_id").alias("entity_id"),
         "country_code",
         raw("incorporation_date").alias("incorporation_text"),
@@ -83,7 +83,19 @@ def standardize_state_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_codes_first_filled(spark: SparkSession, folder: str) -> DataFrame:
     """Country and state codes where the code is trusted over the name, and the name fills in for a blank."""
-    return codes_from_first_filled(legacy(spark, folder)).select("entity_id", "country_code", "state_code")
+    coded = codes_from_first_filled(legacy(spark, folder), session_rules(spark).cleansing)
+    return coded.select("entity_id", "country_code", "state_code")
+
+
+def standardize_status_and_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's status and industry in their standard spelling, beside the texts they came from."""
+    return stages(spark, folder).cleaned_with_raw.select(
+        raw("entity_id").alias("entity_id"),
+        raw("status").alias("status_text"),
+        "status",
+        raw("industry").alias("industry_text"),
+        "industry",
+    )
 
 
 def clean_contact_emails(spark: SparkSession, folder: str) -> DataFrame:

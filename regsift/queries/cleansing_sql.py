@@ -117,6 +117,10 @@ FROM (
         coalesce({trimmed("state_code")}, {trimmed("state")}) AS s
     FROM legacy_entities)"""
 
+STANDARDIZE_STATUS_AND_INDUSTRY = f"""
+SELECT raw_entity_id AS entity_id, raw_status AS status_text, status, raw_industry AS industry_text, industry
+FROM ({CLEAN_WITH_RAW})"""
+
 CLEAN_CONTACT_EMAILS = f"""
 SELECT raw_entity_id AS entity_id, raw_contact_email AS email_text, contact_email,
     CASE WHEN {trimmed("raw_contact_email")} IS NULL THEN 'missing'

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from regsift.functions.entity import completeness, name_length
 from regsift.functions.numbers import count_true
 from regsift.functions.text import is_filled
-from regsift.operators.cleansing import cleanse, raw
+from regsift.operators.cleansing import raw
 from regsift.operators.dedup import deduplicate
 from regsift.operators.duplicates import (
     audit_trail,
@@ -16,10 +16,10 @@ from regsift.operators.duplicates import (
     rank_in_groups,
     removal_summary,
 )
-from regsift.queries.inputs import cleaned, legacy, stages
+from regsift.operators.grouping import sort_across_tasks
+from regsift.queries.inputs import cleaned, cleaned_with_row_id, stages
 from regsift.rules import DedupRules
 from regsift.schema import BUSINESS_COLUMNS, SOURCE_COLUMNS
-from regsift.sources.tables import with_row_id
 from regsift.workspace import new_folder, store
 
 
@@ -37,7 +37,7 @@ def dedup_by_surviving_ids(spark: SparkSession, folder: str, output: str | None
     """Survivors chosen by source id, as in earlier loads, and stored in id order across all files."""
     output = output or new_folder(spark, "dedup")
     survivors = deduplicate(cleaned(spark, folder), DedupRules("surviving_ids")).drop("group_rows")
-    return store(survivors.orderBy("entity_id"), f"{output}/survivors")
+    return store(sort_across_tasks(survivors, "entity_id"), f"{output}/survivors")
 
 
 def dedup_keep_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def rank_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_audit_trail(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store every removed duplicate with the record that replaced it and the reason."""
     output = output or new_folder(spark, "audit")
-    return store(audit_trail(cleanse(with_row_id(legacy(spark, folder)))), f"{output}/removed_duplicates")
+    return store(audit_trail(cleaned_with_row_id(spark, folder)), f"{output}/removed_duplicates")
 
 
 def dedup_summary(spark: SparkSession, folder: str) -> DataFrame:

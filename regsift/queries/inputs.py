@@ -1,19 +1,34 @@
-"""The starting points that the ready-made jobs share."""
+"""The starting points that the ready-made jobs share, under the session's rules."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regsift.operators.cleansing import cleanse
+from regsift.operators.validation import validate
 from regsift.plans.stages import Stages
-from regsift.sources.tables import read_table
+from regsift.settings import session_rules
+from regsift.sources.tables import read_table, with_row_id
 
 
 def legacy(spark: SparkSession, folder: str) -> DataFrame:
+    """The old system's records as they were typed."""
     return read_table(spark, folder, "legacy_entities")
 
 
-def cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    return cleanse(legacy(spark, folder))
+def cleaned(spark: SparkSession, folder: str, table: str = "legacy_entities") -> DataFrame:
+    """The records of the legacy export, or of another table with the source columns, after cleansing."""
+    return cleanse(read_table(spark, folder, table), session_rules(spark).cleansing)
+
+
+def cleaned_with_row_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned legacy records, with a ``row_id`` that tells identical ones apart."""
+    return cleanse(with_row_id(legacy(spark, folder)), session_rules(spark).cleansing)
+
+
+def flagged(records: DataFrame) -> DataFrame:
+    """Cleaned records with their validation flags."""
+    return validate(records, session_rules(records.sparkSession).validation)
 
 
 def stages(spark: SparkSession, folder: str) -> Stages:
-    return Stages(legacy(spark, folder))
+    """The stages of migrating the legacy export."""
+    return Stages(legacy(spark, folder), session_rules(spark))

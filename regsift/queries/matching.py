@@ -1,20 +1,22 @@
 """Finding companies across typing errors and missing keys."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from regsift.matching.comparisons import pair_records, threshold_grid
 from regsift.matching.fuzzy import best_matches, match_groups, match_pairs, similar_names
-from regsift.matching.linking import link_by_shared_keys
+from regsift.matching.linking import link_by_shared_keys, suggest_numbers
 from regsift.operators.dedup import deduplicate
 from regsift.queries.inputs import cleaned
-from regsift.rules import DedupRules
 from regsift.schema import LABEL_COLUMNS
+from regsift.settings import session_rules
 from regsift.sources.tables import read_table
 
 
 def fuzzy_match_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of spellings that are probably one company, by the weighted similarity of name and number."""
-    return match_pairs(cleaned(spark, folder)).selectExpr(
+    return match_pairs(cleaned(spark, folder), session_rules(spark).dedup.match).selectExpr(
         "left.number AS left_number",
         "left.name AS left_name",
         "right.number AS right_number",
@@ -27,7 +29,7 @@ def fuzzy_match_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def fuzzy_match_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Spellings gathered into companies, following chains of fuzzy matches to their end."""
-    return match_groups(cleaned(spark, folder)).selectExpr(
+    return match_groups(cleaned(spark, folder), session_rules(spark).dedup.match).selectExpr(
         "spelling.number AS registration_number",
         "spelling.name AS entity_name",
         "group.number AS group_number",
@@ -39,18 +41,20 @@ def fuzzy_match_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
     """The most complete record of each group of similar records."""
-    return deduplicate(cleaned(spark, folder), DedupRules("fuzzy_match"))
+    return deduplicate(cleaned(spark, folder), replace(session_rules(spark).dedup, strategy="fuzzy_match"))
 
 
 def similar_unregistered_names(spark: SparkSession, folder: str) -> DataFrame:
     """Nearly equal names among records without a number, which exact deduplication leaves apart."""
-    return similar_names(cleaned(spark, folder).where("registration_number IS NULL"))
+    unregistered = cleaned(spark, folder).where("registration_number IS NULL")
+    return similar_names(unregistered, session_rules(spark).dedup.match.threshold)
 
 
 def match_updates_to_loaded(spark: SparkSession, folder: str) -> DataFrame:
     """For each update, the most similar company that the register already holds."""
     updates = read_table(spark, folder, "entity_updates").select("update_id", "entity_name", "registration_number")
-    matches = best_matches(updates.distinct(), read_table(spark, folder, "loaded_entities"))
+    register = read_table(spark, folder, "loaded_entities")
+    matches = best_matches(updates.distinct(), register, session_rules(spark).dedup.match)
     return matches.select("update_id", "loaded_id", "score")
 
 
@@ -59,6 +63,11 @@ def link_records_by_shared_keys(spark: SparkSession, folder: str) -> DataFrame:
     return link_by_shared_keys(cleaned(spark, folder).select(*LABEL_COLUMNS))
 
 
+def suggest_registration_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The number that records without one probably have, where their name occurs with only that number."""
+    return suggest_numbers(cleaned(spark, folder))
+
+
 def tune_match_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Fuzzy matching measured against hand-made verdicts over a grid of settings, to choose among them."""
     pairs = read_table(spark, folder, "reviewed_pairs")

@@ -97,6 +97,12 @@ edges AS (SELECT a, b FROM tagged WHERE a || b IS NOT NULL)
 SELECT {LABELS}, smallest AS cluster_tag, count(*) OVER (PARTITION BY smallest) AS cluster_rows
 FROM tagged JOIN ({_smallest_reachable("tagged", "edges")}) USING (node)"""
 
+SUGGEST_REGISTRATION_NUMBERS = f"""
+SELECT name AS name_key, any_value(number) AS suggested_number, count(*) - count(number) AS rows_lacking,
+    count(number) AS rows_with
+FROM ({_spelt(CLEAN_ENTITIES)}) WHERE name IS NOT NULL
+GROUP BY name HAVING count(DISTINCT number) = 1 AND rows_lacking > 0"""
+
 _JUDGED_PAIRS = f"""
 WITH best AS ({_spelt(CLEAN_ENTITIES)} QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY {BEST_FIRST}) = 1)
 SELECT is_match, l.number AS left_number, l.name AS left_name, r.number AS right_number, r.name AS right_name

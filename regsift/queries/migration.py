@@ -4,12 +4,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regsift.operators.register import load_difference
 from regsift.operators.validation import fits_lengths
 from regsift.plans.migration import Migration
 from regsift.plans.stages import Stages
 from regsift.queries.inputs import legacy, stages
 from regsift.schema import BUSINESS_COLUMNS, SOURCE_COLUMNS
-from regsift.settings import MigrationSettings, Source, session_database
+from regsift.settings import MigrationSettings, Source, session_database, session_rules
 from regsift.sinks.csv_copies import audit_copy
 from regsift.sources.exports import restore_exports
 from regsift.sources.tables import read_table, table_path
@@ -21,7 +22,8 @@ def _legacy_source(folder: str) -> Source:
 
 
 def _settings(spark: SparkSession, source: Source, output: str | None, compat: bool = False) -> MigrationSettings:
-    return MigrationSettings(source, output or new_folder(spark, "migration"), session_database(spark), compat=compat)
+    output = output or new_folder(spark, "migration")
+    return MigrationSettings(source, output, session_database(spark), session_rules(spark), compat=compat)
 
 
 def _migrate(spark: SparkSession, settings: MigrationSettings) -> DataFrame:
@@ -47,9 +49,16 @@ def migrate_entities_compat(spark: SparkSession, folder: str, output: str | None
     return loaded.withColumn("fits_target", fits_lengths())
 
 
+def compare_with_compat_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows by which a load under the rules of earlier loads differs from one under today's rules."""
+    today = stages(spark, folder)
+    earlier = Stages(today.raw, today.rules.compatible_with_earlier_loads())
+    return load_difference(earlier.accepted, today.accepted)
+
+
 def migrate_without_cleansing(spark: SparkSession, folder: str) -> DataFrame:
     """The valid survivors of a table that is taken as it is. ``Stages`` also offers the rejects and counts."""
-    return Stages(legacy(spark, folder), cleansing=False).accepted
+    return Stages(legacy(spark, folder), session_rules(spark), cleansing=False).accepted
 
 
 def resume_interrupted_migration(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

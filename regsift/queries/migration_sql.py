@@ -17,6 +17,13 @@ SELECT {BUSINESS}, {FITS} AS fits_target
 FROM ({flagged(survivors_by_id(cleansed("legacy_entities", keep_empty_industry=True)))})
 WHERE valid_required_fields AND valid_entity_type AND valid_status AND length(entity_name) <= 150"""
 
+COMPARE_WITH_COMPAT_LOAD = f"""
+SELECT {BUSINESS}, count(*) FILTER (is_old) AS old_rows, count(*) FILTER (NOT is_old) AS new_rows
+FROM (
+    SELECT {BUSINESS}, true AS is_old FROM ({MIGRATE_ENTITIES_COMPAT})
+    UNION ALL SELECT *, false FROM ({MIGRATE_ENTITIES}))
+GROUP BY {BUSINESS} HAVING old_rows <> new_rows"""
+
 RESUME_INTERRUPTED_MIGRATION = f"""
 SELECT if(is_valid, 'target', 'quarantine') AS destination, {BUSINESS}, {REASONS} AS rejection_reasons
 FROM ({VALIDATED_SURVIVORS})"""

@@ -1,6 +1,7 @@
 """Getting to know the data before it is migrated."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regsift.operators.profiling import (
     approximate_profile,
@@ -9,9 +10,11 @@ from regsift.operators.profiling import (
     frequent_values,
     integrity_checks,
     length_overflows,
+    misplaced_states,
     repeated_keys,
 )
 from regsift.queries.inputs import cleaned, legacy, stages
+from regsift.settings import session_rules
 from regsift.sources.tables import read_table
 
 
@@ -38,16 +41,25 @@ def duplicate_source_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_format_census(spark: SparkSession, folder: str) -> DataFrame:
     """Which date layouts occur, and how many dates are missing, unreadable or ambiguous."""
-    return date_layouts(legacy(spark, folder))
+    return date_layouts(legacy(spark, folder), session_rules(spark).cleansing)
 
 
 def field_length_overflows(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the register's columns the cleaned records would overflow, how often and how far."""
-    return length_overflows(cleaned(spark, folder))
+    return length_overflows(cleaned(spark, folder), session_rules(spark).validation.max_lengths)
 
 
 def target_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Ids, required values and lengths, checked in the records about to be loaded and in the register."""
-    incoming = integrity_checks(stages(spark, folder).survivors).selectExpr("'incoming' AS data_set", "*")
-    loaded = integrity_checks(read_table(spark, folder, "loaded_entities")).selectExpr("'loaded' AS data_set", "*")
+    run = stages(spark, folder)
+    data_sets = {"incoming": run.survivors, "loaded": read_table(spark, folder, "loaded_entities")}
+    incoming, loaded = (
+        integrity_checks(rows, run.rules.validation).select(F.lit(name).alias("data_set"), "*")
+        for name, rows in data_sets.items()
+    )
     return incoming.union(loaded)
+
+
+def state_country_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """States that are filed under another country than usual, which points to a wrong code on one side."""
+    return misplaced_states(cleaned(spark, folder))

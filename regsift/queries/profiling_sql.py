@@ -50,3 +50,10 @@ UNION ALL SELECT '{{0}}', 'over_length', count(*) FROM {{0}} WHERE NOT {FITS}"""
 TARGET_INTEGRITY_CHECKS = f"""
 WITH incoming AS ({DEDUP_ENTITIES}), loaded AS (FROM loaded_entities)
 SELECT *, violations = 0 AS passed FROM ({each(_INTEGRITY, ["incoming", "loaded"], " UNION ALL ")})"""
+
+STATE_COUNTRY_MISMATCHES = f"""
+SELECT state_code, country_code, count(*) AS row_count, first(country_code) OVER commonest_first AS usual_country,
+    first(count(*)) OVER commonest_first AS usual_rows
+FROM ({CLEAN_ENTITIES}) WHERE state_code IS NOT NULL AND country_code IS NOT NULL GROUP BY state_code, country_code
+WINDOW commonest_first AS (PARTITION BY state_code ORDER BY count(*) DESC, country_code)
+QUALIFY country_code <> usual_country"""

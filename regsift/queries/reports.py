@@ -4,36 +4,34 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regsift.operators.cleansing import cleanse
 from regsift.operators.duplicates import dispositions
 from regsift.operators.feed import fill_rate_drift
 from regsift.operators.reporting import before_and_after, outcome_by_country_and_type, report_rows, summary
-from regsift.operators.validation import validate
-from regsift.queries.inputs import legacy, stages
+from regsift.queries.inputs import cleaned, cleaned_with_row_id, flagged, stages
 from regsift.sinks.reports import store_report
-from regsift.sources.tables import read_table, with_row_id
 from regsift.workspace import new_folder
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The headline numbers: records read, loaded, rejected and removed, and the success rate."""
-    return summary(stages(spark, folder).counters)
+    return summary(stages(spark, folder).counters())
 
 
 def compare_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """The number of records and of filled values before and after the migration."""
-    return before_and_after(stages(spark, folder).counters)
+    return before_and_after(stages(spark, folder).counters())
 
 
 def quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the full report, as rows and as text: totals, fixes, reasons, and before and after."""
-    report = report_rows(stages(spark, folder).counters)
+    run = stages(spark, folder)
+    report = report_rows(run.counters(), run.rules.validation)
     return store_report(report, output or new_folder(spark, "reports"), datetime.now(UTC))
 
 
 def record_dispositions(spark: SparkSession, folder: str) -> DataFrame:
     """An account of every source record, which also shows companies lost with their best record."""
-    return dispositions(validate(cleanse(with_row_id(legacy(spark, folder)))))
+    return dispositions(flagged(cleaned_with_row_id(spark, folder)))
 
 
 def quality_by_country_and_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,4 +42,4 @@ def quality_by_country_and_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_fill_rate_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Each sender's daily share of filled values against its previous week, to catch a feed that breaks."""
-    return fill_rate_drift(cleanse(read_table(spark, folder, "entity_updates")))
+    return fill_rate_drift(cleaned(spark, folder, "entity_updates"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regsift.schema import QUARANTINE_COLUMNS
+from regsift.settings import session_rules
 from regsift.sources.tables import read_table
 from regsift.streaming.job import MAX_BYTES_PER_BATCH, StreamJob
 from regsift.streaming.replay import deliver_exports, replay_feed
@@ -17,7 +18,7 @@ def _replay(job: StreamJob, folder: str) -> None:
 
 def stream_csv_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clean, validate and route each export's records as its file arrives; returns counts per file."""
-    job = ExportRouter(spark, output or new_folder(spark, "stream"))
+    job = ExportRouter(spark, output or new_folder(spark, "stream"), session_rules(spark))
     for inbox in deliver_exports(read_table(spark, folder, "export_lines"), f"{job.folder}/inbox", lots=3):
         job.catch_up(inbox.record_stream(MAX_BYTES_PER_BATCH))
     return job.counts_per_file()
@@ -25,34 +26,35 @@ def stream_csv_exports(spark: SparkSession, folder: str, output: str | None = No
 
 def stream_validate_and_route(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clean and validate the feed as it arrives, sending each update once to staging or to quarantine."""
-    job = UpdateRouter(spark, output or new_folder(spark, "stream"))
+    job = UpdateRouter(spark, output or new_folder(spark, "stream"), session_rules(spark))
     _replay(job, folder)
     return job.routed().select("update_id", "destination", *QUARANTINE_COLUMNS)
 
 
 def stream_best_record_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each company's best record up to date, with the same outcome as batch deduplication."""
-    job = BestRecordKeeper(spark, output or new_folder(spark, "stream"))
+    job = BestRecordKeeper(spark, output or new_folder(spark, "stream"), session_rules(spark))
     _replay(job, folder)
     return job.best.read()
 
 
 def stream_drop_resent_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Pass on each change once, although senders repeat records under new update ids."""
-    job = ResendFilter(spark, output or new_folder(spark, "stream"))
+    job = ResendFilter(spark, output or new_folder(spark, "stream"), session_rules(spark))
     _replay(job, folder)
     return job.changes.read()
 
 
 def stream_quality_windows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep running daily figures per sender: rejected and late updates, and failures per rule."""
-    job = QualityMonitor(spark, output or new_folder(spark, "stream"))
+    job = QualityMonitor(spark, output or new_folder(spark, "stream"), session_rules(spark))
     _replay(job, folder)
     return job.figures.read()
 
 
 def stream_classify_against_loaded(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Tell for each arriving update whether it is new to the register, a change, stale or nothing new."""
-    job = UpdateClassifier(spark, output or new_folder(spark, "stream"), read_table(spark, folder, "loaded_entities"))
+    register = read_table(spark, folder, "loaded_entities")
+    job = UpdateClassifier(spark, output or new_folder(spark, "stream"), register, session_rules(spark))
     _replay(job, folder)
     return job.verdicts.read()

@@ -1,15 +1,17 @@
 """Validating records, and looking after those that are rejected."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regsift.operators.duplicates import rescuable_companies
 from regsift.operators.quarantine import stratified_sample
 from regsift.operators.rule_sets import broken_rules, failure_rates, with_skip_reason
 from regsift.operators.validation import reason_counts, rejection_reasons, validate, validation_stats
-from regsift.queries.inputs import cleaned, stages
-from regsift.rules import ValidationRules
+from regsift.queries.inputs import cleaned, flagged, stages
 from regsift.schema import LABEL_COLUMNS
+from regsift.settings import session_rules
 from regsift.sinks.csv_copies import quarantine_copy
 from regsift.sources.tables import read_table
 from regsift.workspace import new_folder
@@ -17,12 +19,12 @@ from regsift.workspace import new_folder
 
 def flag_validation_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every cleaned record with its flags for required fields, type, status and lengths."""
-    return validate(cleaned(spark, folder), ValidationRules())
+    return validate(cleaned(spark, folder), session_rules(spark).validation)
 
 
 def flag_cross_field_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Survivors judged with both optional rules on: dates in order, and no state without a country."""
-    rules = ValidationRules(check_date_logic=True, check_country_state=True)
+    rules = replace(session_rules(spark).validation, check_date_logic=True, check_country_state=True)
     return validate(stages(spark, folder).survivors, rules).select(
         *LABEL_COLUMNS, "valid_date_logic", "valid_country_state", "is_valid", rejection_reasons(rules)
     )
@@ -43,12 +45,14 @@ def rule_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejection_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Valid and invalid survivors, and the failures of each rule."""
-    return validation_stats(stages(spark, folder).validated)
+    run = stages(spark, folder)
+    return validation_stats(run.validated, run.rules.validation)
 
 
 def rejection_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The rejection reasons, ranked by the number of records they affect."""
-    return reason_counts(stages(spark, folder).validated)
+    run = stages(spark, folder)
+    return reason_counts(run.validated, run.rules.validation)
 
 
 def quarantine_rejected_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -62,3 +66,8 @@ def sample_quarantine_for_review(spark: SparkSession, folder: str, size: int = 2
     """A repeatable random sample of rejected records for each combination of reasons, to check by hand."""
     rejected = stages(spark, folder).rejected.select(*LABEL_COLUMNS, "rejection_reasons")
     return stratified_sample(rejected, ["rejection_reasons"], size, seed)
+
+
+def rescue_lost_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """The best valid record of each company that is not loaded only because its survivor is rejected."""
+    return rescuable_companies(flagged(cleaned(spark, folder)), session_rules(spark).validation)

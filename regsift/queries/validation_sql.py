@@ -1,7 +1,7 @@
 """The results of the validation jobs in DuckDB SQL."""
 
 from regsift.queries.cleansing_sql import BUSINESS, CLEAN_ENTITIES, CLEAN_UPDATES, each, trimmed
-from regsift.queries.dedup_sql import DEDUP_ENTITIES, LABELS
+from regsift.queries.dedup_sql import COMPANY_KEY, DEDUP_ENTITIES, LABELS, survivors
 from regsift.schema import LENGTH_LIMITS, SOURCE_COLUMNS
 
 FITS = "(" + " AND ".join(f"coalesce(length({name}), 0) <= {limit}" for name, limit in LENGTH_LIMITS.items()) + ")"
@@ -81,3 +81,8 @@ FROM ({_RULES})
 LEFT JOIN (SELECT unnest(failed_rules) AS rule_id, len(failed_rules) AS failures FROM ({VALIDATE_WITH_RULE_SETS}))
     USING (rule_id)
 GROUP BY rule_id, rule_set, skipped"""
+
+RESCUE_LOST_COMPANIES = f"""
+WITH lost AS (SELECT {COMPANY_KEY}, entity_id AS rejected_id, rejection_reasons FROM ({QUARANTINE_REJECTED_RECORDS})),
+best_valid AS (SELECT *, {COMPANY_KEY} FROM ({survivors(f"FROM ({FLAG_VALIDATION_RULES}) WHERE is_valid")}))
+SELECT entity_id, {BUSINESS}, rejected_id, rejection_reasons FROM lost JOIN best_valid USING (key_kind, key_value)"""

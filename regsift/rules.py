@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import chain
 
-from regsift.schema import LENGTH_LIMITS
+from regsift.functions.dates import layout_shape
+from regsift.schema import LENGTH_LIMITS, SOURCE_COLUMNS
 
 # The layouts accepted for each date column, in the order in which they are tried.
 DATE_PATTERNS = {
@@ -116,6 +118,8 @@ class CleansingRules:
         require_choice("date_order", self.date_order, ("month_first", "day_first"))
         if set(self.date_patterns) != set(DATE_PATTERNS) or not all(self.date_patterns.values()):
             raise ValueError(f"date_patterns needs patterns for exactly {' and '.join(DATE_PATTERNS)}")
+        for pattern in chain(*self.date_patterns.values()):
+            layout_shape(pattern)
         if not 0 <= self.year_pivot <= 99:
             raise ValueError("year_pivot must be a two-digit year")
 
@@ -148,6 +152,11 @@ class DedupRules:
         require_choice("strategy", self.strategy, strategies)
         require_choice("keep", self.keep, ("most_complete", "first", "last", "latest"))
 
+    @property
+    def drops_whole_groups(self) -> bool:
+        """Whether some records may end up with no survivor that stands for them."""
+        return self.strategy == "surviving_ids"
+
 
 @dataclass(frozen=True)
 class ValidationRules:
@@ -163,6 +172,16 @@ class ValidationRules:
     check_date_logic: bool = False
     check_country_state: bool = False
 
+    def __post_init__(self) -> None:
+        named = {*self.required, *self.allowed_values, *self.max_lengths, *self.advisory_lengths}
+        if unknown := sorted(named - set(SOURCE_COLUMNS)):
+            raise ValueError(f"validation rules name the unknown columns {', '.join(unknown)}")
+
+    @property
+    def enforced_lengths(self) -> dict[str, int]:
+        """The limits that reject a record."""
+        return {name: limit for name, limit in self.max_lengths.items() if name not in self.advisory_lengths}
+
 
 @dataclass(frozen=True)
 class Rules:

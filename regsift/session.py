@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 DEFAULT_CONF = {
     "spark.app.name": "regsift",
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

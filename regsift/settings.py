@@ -1,4 +1,4 @@
-"""The settings of a migration, and reading them from a TOML, JSON or YAML file."""
+"""The settings of a migration, and reading them from a TOML, JSON or YAML file or from the session."""
 
 import json
 import os
@@ -16,6 +16,9 @@ from regsift.rules import Rules, require_choice
 from regsift.sinks.jdbc import Database
 from regsift.sources.exports import CsvFormat
 
+OUTPUT_FOLDERS = ("register", "quarantine", "reports", "processed", "runs")
+RULES_SETTING = "spark.regsift.rules"
+
 
 @dataclass(frozen=True)
 class Source:
@@ -32,10 +35,11 @@ class Source:
 class MigrationSettings:
     """Everything that one migration needs.
 
-    The register is in ``database`` if that is given, and otherwise in ``<output>/register``. With
-    ``load = "new_only"`` companies that it already holds are left out. ``compat`` switches to the
-    rules of earlier loads and to a register without length limits. ``spark`` configures the session
-    that the command line starts.
+    The register is in ``database`` if that is given, and otherwise in ``<output>/register``. The
+    other outputs are subfolders of ``output`` too, unless ``folders`` moves them. With
+    ``load = "new_only"`` companies that the register already holds are left out. ``compat`` switches
+    to the rules of earlier loads and to a register without length limits. ``spark`` configures the
+    session that the command line starts.
     """
 
     source: Source
@@ -45,28 +49,47 @@ class MigrationSettings:
     load: str = "append"
     compat: bool = False
     audit_copy: bool = False
+    folders: Mapping[str, str] = field(default_factory=dict)
     spark: Mapping[str, Any] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         require_choice("load", self.load, ("append", "new_only"))
+        for name in self.folders:
+            require_choice("a key of folders", name, OUTPUT_FOLDERS)
+
+    def folder(self, name: str) -> str:
+        """Where one of the ``OUTPUT_FOLDERS`` is."""
+        return self.folders.get(name, f"{self.output}/{name}")
 
     @property
     def effective_rules(self) -> Rules:
         return self.rules.compatible_with_earlier_loads() if self.compat else self.rules
 
 
+def session_rules(spark: SparkSession) -> Rules:
+    """The rules in the file that the session's ``spark.regsift.rules`` names, or else the defaults."""
+    path = spark.conf.get(RULES_SETTING, None)
+    return load_rules(path) if path else Rules()
+
+
 def session_database(spark: SparkSession, default_url: str | None = None) -> Database | None:
-    """The database in the session's ``spark.regsift.jdbc.url``, ``.table``, ``.user`` and ``.password``.
+    """The database in the session's ``spark.regsift.jdbc.url`` and ``.table``; None if it names none.
 
-    Without a table name each call gets a new one, so that trial runs do not meet.
+    Further ``spark.regsift.jdbc.*`` settings, such as ``user``, go to the connection. Without a table
+    name each call gets a new one, so that trial runs do not meet.
     """
-    url, table, user, password = (
-        spark.conf.get(f"spark.regsift.jdbc.{name}", None) for name in ("url", "table", "user", "password")
-    )
-    if not (url or default_url):
+    prefix = "spark.regsift.jdbc."
+    url = spark.conf.get(f"{prefix}url", default_url)
+    if not url:
         return None
-    properties = {name: value for name, value in {"user": user, "password": password}.items() if value}
-    return Database(url or default_url, table or f"entities_{uuid.uuid4().hex[:12]}", properties)
+    given = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+    properties = {name: value for name, value in given.items() if name not in ("url", "table")}
+    return Database(url, given.get("table", f"entities_{uuid.uuid4().hex[:12]}"), properties)
+
+
+def load_rules(path: str) -> Rules:
+    """Read a file whose sections and keys mirror ``Rules``. What it leaves out keeps its default."""
+    return _build(Rules, _read_file(path))
 
 
 def load_settings(path: str) -> MigrationSettings:
@@ -75,16 +98,7 @@ def load_settings(path: str) -> MigrationSettings:
     In the database's properties, ``${NAME}`` stands for an environment variable, so that passwords
     stay out of the file.
     """
-    text = Path(path).read_text(encoding="utf-8")
-    if path.endswith((".yaml", ".yml")):
-        try:
-            import yaml
-        except ImportError as error:
-            raise ValueError("YAML settings need PyYAML; install it or use TOML") from error
-        values = yaml.safe_load(text)
-    else:
-        values = json.loads(text) if path.endswith(".json") else tomllib.loads(text)
-
+    values = _read_file(path)
     properties = (values.get("database") or {}).get("properties", {})
     for name, value in properties.items():
         try:
@@ -94,7 +108,18 @@ def load_settings(path: str) -> MigrationSettings:
     return _build(MigrationSettings, values)
 
 
-def _build(kind: type, values: Mapping[str, Any]):
+def _read_file(path: str) -> dict[str, Any]:
+    text = Path(path).read_text(encoding="utf-8")
+    if not path.endswith((".yaml", ".yml")):
+        return json.loads(text) if path.endswith(".json") else tomllib.loads(text)
+    try:
+        import yaml
+    except ImportError as error:
+        raise ValueError("YAML settings need PyYAML; install it or use TOML") from error
+    return yaml.safe_load(text) or {}
+
+
+def _build(kind: type, values: Mapping[str, Any]) -> Any:
     """Make a settings class from nested mappings, refusing keys that it does not have."""
     types = {entry.name: entry.type for entry in fields(kind)}
     if unknown := sorted(set(values) - set(types)):

@@ -62,7 +62,9 @@ class ExportFolder:
 
     def file_names(self) -> DataFrame:
         """The ``file_name`` of each export. No content is read."""
-        return self._named(self.spark.read.format("binaryFile").load(self.path)).select("file_name").distinct()
+        schema = self._with_partitions("path string, modificationTime timestamp, length bigint, content binary")
+        listed = self.spark.read.format("binaryFile").schema(schema).load(self.path)
+        return self._named(listed).select("file_name").distinct()
 
     def headers(self, only: Sequence[str] | None = None) -> DataFrame:
         """Each export's ``file_name``, ``header`` and ``record_count``."""

@@ -1,13 +1,17 @@
 """What all streaming jobs share: a checkpoint beside their outputs, and batches that are stored once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from regsift.operators.cleansing import cleanse
+from regsift.operators.validation import validate
 from regsift.rules import Rules
 from regsift.schema import UPDATE_SCHEMA
 from regsift.sinks.folder_table import FolderTable
@@ -23,18 +27,35 @@ STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A job that stops once it has caught up does not leave its state open on the executors.
+CATCH_UP_CONF = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 
 def read_feed(spark: SparkSession, folder: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """The update feed as a stream of the Parquet files that arrive in a folder."""
     return spark.readStream.schema(UPDATE_SCHEMA).option("maxBytesPerTrigger", max_bytes_per_batch).parquet(folder)
 
 
+def drop_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on one row per value of a key that is never null, however late its copies come.
+
+    Spark would send all copies of a key to one task. So each task first drops those that it holds
+    itself, and a sender that repeats one update endlessly overloads no part of the state.
+    """
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(without_local_copies, stream.schema).dropDuplicates([key])
+
+
 @contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so these need not outlast the start."""
-    unset = [key for key in STATE_STORE_CONF if spark.conf.get(key, None) is None]
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_STORE_CONF[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
@@ -62,14 +83,19 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, tag: str) -> bool:
         """Write a batch under a tag. Returns False if there was nothing left to write."""
 
+    def validated(self, stream: DataFrame) -> DataFrame:
+        """The stream's records, cleaned and flagged by the job's rules."""
+        return validate(cleanse(stream, self.rules.cleansing), self.rules.validation)
+
     def table(self, name: str, schema: str) -> FolderTable:
+        """One of the job's output tables."""
         return FolderTable(self.spark, f"{self.folder}/{name}", schema)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as '1 minute', or else until what has arrived is done."""
         writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_store_defaults(self.spark):
+        with _session_defaults(self.spark, STATE_STORE_CONF if every else STATE_STORE_CONF | CATCH_UP_CONF):
             return writer.foreachBatch(self._store_batch).start()
 
     def catch_up(self, stream: DataFrame) -> None:

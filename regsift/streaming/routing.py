@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regsift.operators.cleansing import cleanse
-from regsift.operators.validation import accepted, rejected, validate
+from regsift.operators.validation import accepted, rejected
 from regsift.schema import BUSINESS_SCHEMA, QUARANTINE_SCHEMA
 from regsift.sinks.folder_table import FolderTable
-from regsift.streaming.job import StreamJob
+from regsift.streaming.job import StreamJob, drop_copies
 
 
 class _Router(StreamJob):
+    """Appends valid records to ``staging`` and the others, with their reasons, to ``quarantine``."""
+
     # The columns, with their types, that tell where a record came from.
     origin: dict[str, str]
 
@@ -23,7 +24,7 @@ class _Router(StreamJob):
         return self.table("quarantine", f"{self._origin_schema()}, {QUARANTINE_SCHEMA}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return validate(cleanse(stream, self.rules.cleansing), self.rules.validation)
+        return self.validated(stream)
 
     def store(self, batch: DataFrame, tag: str) -> bool:
         batch.persist()
@@ -50,7 +51,7 @@ class UpdateRouter(_Router):
     origin = {"update_id": "bigint"}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return super().prepare(stream.dropDuplicates(["update_id"]))
+        return self.validated(drop_copies(stream, "update_id"))
 
 
 class ExportRouter(_Router):

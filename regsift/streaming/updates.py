@@ -4,23 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsift.functions.entity import company_key
-from regsift.operators.cleansing import cleanse
 from regsift.operators.dedup import preference
 from regsift.operators.feed import daily_quality
 from regsift.operators.grouping import best_per_group
 from regsift.operators.register import classify_updates, current_rows
-from regsift.operators.validation import checks, validate
+from regsift.operators.validation import checks
 from regsift.rules import Rules
 from regsift.schema import CLEAN_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 from regsift.sinks.folder_table import FolderTable
-from regsift.streaming.job import MergingTable, StreamJob
+from regsift.streaming.job import MergingTable, StreamJob, drop_copies
 from regsift.workspace import materialize
 
 
-def _validated(stream: DataFrame, rules: Rules) -> DataFrame:
-    return validate(cleanse(stream, rules.cleansing), rules.validation)
-
-
 class ResendFilter(StreamJob):
     """Passes on each change once, although senders repeat it under new update ids."""
 
@@ -32,7 +27,7 @@ class ResendFilter(StreamJob):
         # The state holds 32 bytes per change instead of the record. JSON keeps null apart from empty text.
         change = F.struct("source_system", F.unix_micros("changed_at").alias("changed_at"), *SOURCE_COLUMNS)
         digest = F.unhex(F.sha2(F.to_json(change), 256)).alias("digest")
-        return stream.select("source_system", "changed_at", *SOURCE_COLUMNS, digest).dropDuplicates(["digest"])
+        return drop_copies(stream.select("source_system", "changed_at", *SOURCE_COLUMNS, digest), "digest")
 
     def store(self, batch: DataFrame, tag: str) -> bool:
         return self.changes.append(batch.drop("digest"), tag)
@@ -48,7 +43,7 @@ class BestRecordKeeper(StreamJob):
         return MergingTable(self.table("best", f"update_id bigint, {CLEAN_SCHEMA}, is_valid boolean"), self._winners)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _validated(stream, self.rules).where(company_key().isNotNull()).select(*self.columns)
+        return self.validated(stream).where(company_key().isNotNull()).select(*self.columns)
 
     def store(self, batch: DataFrame, tag: str) -> bool:
         return self.best.upsert(batch, tag)
@@ -74,7 +69,7 @@ class QualityMonitor(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Only the verdicts are shuffled to the state, not the records.
-        return _validated(stream, self.rules).drop(*SOURCE_COLUMNS).dropDuplicates(["update_id"])
+        return drop_copies(self.validated(stream).drop(*SOURCE_COLUMNS), "update_id")
 
     def store(self, batch: DataFrame, tag: str) -> bool:
         return self.figures.upsert(daily_quality(batch, self.rules.validation), tag)
@@ -92,7 +87,7 @@ class UpdateClassifier(StreamJob):
         return self.table("verdicts", "update_id bigint, loaded_id bigint, verdict string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _validated(stream.dropDuplicates(["update_id"]), self.rules)
+        return self.validated(drop_copies(stream, "update_id"))
 
     def store(self, batch: DataFrame, tag: str) -> bool:
         batch.persist()

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regsift import files
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
@@ -39,6 +41,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and cut their lineage, by storing them in the shared folder.
 
     Unlike a cache, the copy survives the loss of executors, lets later steps read single columns,
-    and tells the planner its true size.
+    and tells the planner its true size. It lasts as long as the application.
     """
-    return store(rows, new_folder(rows.sparkSession, label))
+    path = new_folder(rows.sparkSession, label)
+    stored = store(rows, path)
+    files.remove_at_exit(rows.sparkSession, path)
+    return stored
