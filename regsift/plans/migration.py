@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regsift import files
 from regsift.operators.register import unknown_companies
-from regsift.operators.reporting import TALLIES, report_rows
+from regsift.operators.reporting import TALLIES, report_rows, run_counters, tally
 from regsift.operators.validation import accepted, checks, rejected
 from regsift.plans.stages import Stages
 from regsift.schema import CLEAN_SCHEMA, SOURCE_COLUMNS
@@ -121,5 +121,6 @@ class Migration:
         self.quarantine.write(rejected(self.survivors.read(), rules=self.rules.validation))
 
     def _report(self) -> None:
-        report = report_rows(self._stages.counters(self.survivors.read()), self.rules.validation)
-        store_report(report, self.settings.folder("reports"), self.run_time)
+        source = tally(self._stages.cleaned_with_raw) if self.rules.dedup.drops_whole_groups else None
+        counters = run_counters(self.survivors.read(), self.rules.validation, source)
+        store_report(report_rows(counters, self.rules.validation), self.settings.folder("reports"), self.run_time)

@@ -36,6 +36,7 @@ class Stages:
 
     @cached_property
     def cleaned(self) -> DataFrame:
+        """Every record after cleansing."""
         return self._clean(source_columns(self.raw))
 
     @cached_property
@@ -45,10 +46,12 @@ class Stages:
 
     @cached_property
     def survivors(self) -> DataFrame:
+        """The cleaned records that deduplication keeps."""
         return deduplicate(self.cleaned, self.rules.dedup).drop("group_rows")
 
     @cached_property
     def validated(self) -> DataFrame:
+        """The survivors with their flags."""
         return validate(self.survivors, self.rules.validation)
 
     @cached_property
@@ -59,16 +62,19 @@ class Stages:
 
     @property
     def accepted(self) -> DataFrame:
+        """The valid survivors, shaped for the register."""
         return accepted(self.validated)
 
     @property
     def rejected(self) -> DataFrame:
+        """The other survivors, with their reasons."""
         return rejected(self.validated, rules=self.rules.validation)
 
-    def counters(self, stored: DataFrame | None = None) -> DataFrame:
-        """The one row that all reports derive from. Pass a ``stored`` copy of ``tallied`` to spare computing it."""
+    @property
+    def counters(self) -> DataFrame:
+        """The one row that all reports derive from."""
         source = tally(self.cleaned_with_raw) if self.rules.dedup.drops_whole_groups else None
-        return run_counters(self.tallied if stored is None else stored, self.rules.validation, source)
+        return run_counters(self.tallied, self.rules.validation, source)
 
     def _clean(self, records: DataFrame) -> DataFrame:
         return cleanse(records, self.rules.cleansing) if self.cleansing else records

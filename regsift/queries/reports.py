@@ -14,18 +14,18 @@ from regsift.workspace import new_folder
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The headline numbers: records read, loaded, rejected and removed, and the success rate."""
-    return summary(stages(spark, folder).counters())
+    return summary(stages(spark, folder).counters)
 
 
 def compare_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """The number of records and of filled values before and after the migration."""
-    return before_and_after(stages(spark, folder).counters())
+    return before_and_after(stages(spark, folder).counters)
 
 
 def quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the full report, as rows and as text: totals, fixes, reasons, and before and after."""
     run = stages(spark, folder)
-    report = report_rows(run.counters(), run.rules.validation)
+    report = report_rows(run.counters, run.rules.validation)
     return store_report(report, output or new_folder(spark, "reports"), datetime.now(UTC))
 
 

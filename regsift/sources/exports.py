@@ -15,21 +15,34 @@ LINES_PER_PART = 50_000
 
 @dataclass(frozen=True)
 class CsvFormat:
+    """How exports are written. A record is one line, and quotes inside quoted fields are doubled."""
+
     header: bool = True
     delimiter: str = ","
     encoding: str = "UTF-8"
 
-    def reader_options(self) -> dict[str, object]:
-        return {
-            "header": self.header,
-            "sep": self.delimiter,
-            "encoding": self.encoding,
-            "escape": '"',
-            "mode": "PERMISSIVE",
-            "columnNameOfCorruptRecord": "_malformed_line",
-            # With pruning, whether a line is malformed would depend on the columns that are asked for.
-            "columnPruning": False,
-        }
+    def line_options(self) -> dict[str, object]:
+        """Options with which Spark's CSV source decodes lines and skips headers and blank ones, but splits none."""
+        return {"header": self.header, "encoding": self.encoding, "sep": "\r", "quote": ""}
+
+
+def parse_lines(lines: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame:
+    """Turn each ``line_text`` into ``file_name``, the source columns and ``malformed``.
+
+    Fields fill the declared columns by position. A line without exactly 13 fields is marked, not dropped.
+    """
+    # Spark would take a quote that opens a field at the very end of a line for that field's value.
+    line, delimiter = F.col("line_text"), rf"\Q{csv.delimiter}\E"
+    whole_field = rf'(?:"(?:[^"]|"")*+"|(?!")(?:(?!{delimiter}).)*+){delimiter}'
+    cut_after_quote = line.endswith('"') & line.rlike(rf'(?s)\A(?:{whole_field})*+"\z')
+    record = F.from_csv(
+        F.when(cut_after_quote, F.concat(line, F.lit('"'))).otherwise(line),
+        f"{SOURCE_SCHEMA}, malformed_line string",
+        {"sep": csv.delimiter, "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed_line"},
+    )
+    return lines.select("file_name", record.alias("record")).selectExpr(
+        "file_name", *[f"record.{name}" for name in SOURCE_COLUMNS], "record.malformed_line IS NOT NULL AS malformed"
+    )
 
 
 @dataclass(frozen=True)
@@ -46,19 +59,15 @@ class ExportFolder:
     in_parts: bool = False
 
     def records(self, only: Sequence[str] | None = None) -> DataFrame:
-        """Every line but the headers and blank ones: ``file_name``, the source columns, and ``malformed``.
-
-        Fields fill the columns by position. A line without exactly 13 fields is marked, not dropped.
-        """
-        lines = self.spark.read.schema(self._record_schema()).options(**self.csv.reader_options()).csv(self.path)
-        return self._as_records(self._named(lines, only))
+        """The records of all exports, or ``only`` of the named ones, as ``parse_lines`` gives them."""
+        reader = self.spark.read.schema(self._with_partitions("line_text string")).options(**self.csv.line_options())
+        return parse_lines(self._named(reader.csv(self.path), only), self.csv)
 
-    def record_stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
+    def record_stream(self, max_bytes_per_batch: int) -> DataFrame:
         """The same as ``records``, as a stream of the files that arrive."""
-        reader = self.spark.readStream.schema(self._record_schema()).options(**self.csv.reader_options())
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return self._as_records(self._named(reader.csv(self.path)))
+        reader = self.spark.readStream.schema(self._with_partitions("line_text string"))
+        lines = reader.options(**self.csv.line_options(), maxBytesPerTrigger=max_bytes_per_batch).csv(self.path)
+        return parse_lines(self._named(lines), self.csv)
 
     def file_names(self) -> DataFrame:
         """The ``file_name`` of each export. No content is read."""
@@ -85,26 +94,12 @@ class ExportFolder:
     def _with_partitions(self, schema: str) -> str:
         return f"{schema}, export string, part bigint" if self.in_parts else schema
 
-    def _record_schema(self) -> str:
-        return self._with_partitions(f"{SOURCE_SCHEMA}, _malformed_line string")
-
     def _named(self, rows: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
         """Add ``file_name``. A filter on it skips the other files without opening them."""
         encoded = F.col("export") if self.in_parts else F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
         named = rows.withColumn("file_name", F.coalesce(F.url_decode(encoded), F.lit("")))
         return named if only is None else named.where(F.col("file_name").isin(list(only)))
 
-    def _as_records(self, lines: DataFrame) -> DataFrame:
-        # Spark reads a line that is cut right after an opening quote as if the quote were the value.
-        line = F.concat(F.lit(self.csv.delimiter), F.col("_malformed_line"))
-        cut_after_quote = line.endswith(self.csv.delimiter + '"')
-        values = []
-        for position, name in enumerate(SOURCE_COLUMNS):
-            later = SOURCE_COLUMNS[position + 1 :]
-            is_cut = cut_after_quote & F.coalesce(*later).isNull() if later else line.isNull()
-            values.append(F.when((F.col(name) == '"') & is_cut, None).otherwise(F.col(name)).alias(name))
-        return lines.select("file_name", *values, line.isNotNull().alias("malformed"))
-
 
 def _first_filled_line() -> Column:
     return F.min(F.when(F.trim("line_text") != "", F.struct("line_no", "line_text")))

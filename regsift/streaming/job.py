@@ -27,9 +27,6 @@ STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A job that stops once it has caught up does not leave its state open on the executors.
-CATCH_UP_CONF = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
-
 
 def read_feed(spark: SparkSession, folder: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """The update feed as a stream of the Parquet files that arrive in a folder."""
@@ -95,7 +92,7 @@ class StreamJob(ABC):
         """Run a batch ``every`` interval, such as '1 minute', or else until what has arrived is done."""
         writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _session_defaults(self.spark, STATE_STORE_CONF if every else STATE_STORE_CONF | CATCH_UP_CONF):
+        with _session_defaults(self.spark, STATE_STORE_CONF):
             return writer.foreachBatch(self._store_batch).start()
 
     def catch_up(self, stream: DataFrame) -> None:

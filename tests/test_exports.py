@@ -30,7 +30,8 @@ def expected_record(name, line):
 
 def test_lines_cut_at_any_place_are_read_like_the_standard_library_reads_them(spark, inbox):
     rng = random.Random(4)
-    fields = ["", "a", " b ", '""', '""""', '"c,d"', '"e""f"', '"""g"""', 'h"i', ' "j"', "k\\", '"l\\"', '" "', "\t", "#"]
+    fields = ["", "a", " b ", "#", "c\t", "d\\", 'e"f', ' "g"']
+    fields += ['""', '""""', '" "', '"\t"', '"h,i"', '"j,"', '"k""l"', '"""m"""', '"n\\"']
     whole = [",".join(rng.choices(fields, k=width)) for width in [13] * 40 + [14] * 10]
     lines = [line[:end] for line in whole for end in range(len(line) + 1)]
     deliver(inbox, "cut.csv", HEADER, *lines)
@@ -39,6 +40,12 @@ def test_lines_cut_at_any_place_are_read_like_the_standard_library_reads_them(sp
     assert (actual - expected, expected - actual) == ({}, {})
 
 
+@pytest.mark.xfail(strict=True, reason="Spark's CSV source takes a line of only tabs for a blank one")
+def test_a_line_of_only_tabs_is_a_record(spark, inbox):
+    deliver(inbox, "a.csv", HEADER, "\t")
+    assert ExportFolder(spark, str(inbox)).records().collect() == [expected_record("a.csv", "\t")]
+
+
 def test_the_first_filled_line_is_the_header_and_later_ones_are_records(spark, inbox):
     deliver(inbox, "a b+%41.csv", "", "  ", csv_line(), HEADER, "", csv_line())
     expected = [expected_record("a b+%41.csv", line) for line in (HEADER, csv_line())]

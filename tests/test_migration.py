@@ -7,7 +7,7 @@ import pytest
 from regsift import files
 from regsift.operators.reporting import summary
 from regsift.plans.migration import STEPS, Migration
-from regsift.plans.stages import Stages
+from regsift.plans.stages import Stages, source_columns
 from regsift.queries.register import EMBEDDED_DATABASE_URL
 from regsift.rules import DedupRules, Rules
 from regsift.schema import SOURCE_HEADERS
@@ -108,9 +108,9 @@ def test_a_callers_table_may_use_header_names_and_skip_cleansing(spark):
     stages = Stages(table, cleansing=False)
     assert column(stages.accepted, "last_update") == ["6/15/22"]
     assert column(stages.rejected, "rejection_reasons") == ["Missing required fields"] * 2
-    assert summary(stages.counters()).collect() == [(4, 1, 2, 1, 25.0)]
+    assert summary(stages.counters).collect() == [(4, 1, 2, 1, 25.0)]
 
 
 def test_missing_source_columns_are_named(spark):
     with pytest.raises(ValueError, match="lacks the columns state, status"):
-        Stages(raw_records(spark, record()).drop("state", "status")).counters()
+        source_columns(raw_records(spark, record()).drop("state", "status"))
