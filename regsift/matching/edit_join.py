@@ -9,22 +9,30 @@ Texts meet only through equal keys, and the keys are chosen so that no close pai
   used, which avoids words like LIMITED (Qin et al., "Efficient exact edit similarity query
   processing with the asymmetric signature scheme").
 
-No key is dropped for being frequent; such keys are spread over many tasks instead.
+No key is dropped for being frequent. Its rows are spread over many tasks, which check the texts on
+the spot, so that only close pairs are passed on.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from regsift.functions.similarity import distance_within, letter_sketch, missing_letters
-from regsift.operators.joins import shuffle_width, spread_join, tiled_join
+from regsift.matching import bit_parallel
+from regsift.operators.joins import lookup_join, shuffle_width, spread_join
 from regsift.workspace import materialize
 
 SHORT_LENGTH = 16
 SHORT_EDITS = 3
+FREQUENT_KEY_ROWS = 500
+ROWS_PER_TILE_SIDE = 2_000
 
 # Keeps 0.15 * 20 from coming out just under 3 edits.
 _FLOAT_SLACK = 1e-13
 
+# Tasks get this helper with their code, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(bit_parallel)
+
 
 def close_pairs(texts: DataFrame) -> DataFrame:
     """The pairs of rows whose texts are close, each once, as structs ``left`` and ``right`` with their ``distance``.
@@ -32,7 +40,7 @@ def close_pairs(texts: DataFrame) -> DataFrame:
     Besides any payload, the input has these columns:
 
     ``text``
-        Not null, and distinct within a scope and side.
+        Not null. Equal texts are close, so a table that is paired with itself should hold each once.
     ``scope``
         Only rows of one scope are paired.
     ``side``
@@ -115,43 +123,83 @@ def _chunk_width() -> Column:
 
 def _pairs_by_chunks(rows: DataFrame) -> DataFrame:
     """Candidates that include all close pairs in which the longer text is long."""
-    length, width, shortest = F.col("length"), F.col("width"), _first_long_length()
-    partners = rows.where(length >= shortest - _edits(shortest)).withColumns(
+    shortest = _first_long_length()
+    partners = rows.where(F.col("length") >= shortest - _edits(shortest)).withColumns(
         {"width": _chunk_width(), "sketch": letter_sketch(F.col("text"))}
     )
+    windows = _pieces(partners, "sequence(0, length - width)", "side")
+    chunks = materialize(_rarest_chunks(partners.where(F.col("length") >= shortest), windows), "chunks")
+
+    frequent = F.col("window_count") > FREQUENT_KEY_ROWS
+    hits = _hits_of_rare_keys(chunks.where(~frequent), windows)
+    if not chunks.where(frequent).isEmpty():
+        hits = hits.union(_hits_of_frequent_keys(chunks.where(frequent), windows))
+    return hits.groupBy("a_id", "b_id", "spare").count().where("count > spare").select("a_id", "b_id")
+
+
+def _pieces(texts: DataFrame, starts: str, side: str, *extra: str) -> DataFrame:
+    """A row for the piece at each of the ``starts``, whose ``key`` it shares with equal pieces for ``side``."""
+    return texts.withColumn("start", F.explode(F.expr(starts))).selectExpr(
+        f"xxhash64(scope, {side}, substr(text, start + 1, width)) AS key",
+        f"if(length <= {bit_parallel.WORD_BITS}, text, NULL) AS text",
+        "id",
+        "length",
+        "start",
+        "sketch",
+        *extra,
+    )
+
 
-    def pieces(texts: DataFrame, starts: Column, side: Column) -> DataFrame:
-        key = F.xxhash64("scope", side, F.substr("text", F.col("start") + 1, width))
-        return texts.withColumn("start", F.explode(starts)).withColumn("key", key)
-
-    windows = pieces(partners, F.sequence(F.lit(0), length - width), F.col("side"))
-    windows = windows.select("key", "id", "length", "start", "sketch")
-    chunk_count = F.coalesce(F.try_divide(length, width).cast("int"), F.col("edits") + 1)
-    chunk_starts = F.transform(F.sequence(F.lit(0), chunk_count - 1), lambda index: index * width)
-    # Very long texts share some chunk by chance, so they offer spare chunks and demand as many more hits.
-    spare = F.least(F.floor(F.col("edits") / 8), chunk_count - F.col("edits") - 1)
-    chunks = pieces(partners.where(length >= shortest), chunk_starts, -F.col("side"))
-    chunks = chunks.select("key", "id", "length", "start", "sketch", "edits", "side", spare.alias("spare"))
-
-    rarest_first = Window.partitionBy("id").orderBy(F.asc_nulls_first("count"), "start")
-    probes = (
-        spread_join(chunks, windows.groupBy("key").count(), ["key"])
+def _rarest_chunks(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each text, chunks of which a close text must have more than ``spare`` among its windows.
+
+    Very long texts share some chunk by chance, so they offer spare chunks and demand as many more hits.
+    """
+    counted = texts.selectExpr("*", "if(width = 0, edits + 1, int(length DIV width)) AS chunks").selectExpr(
+        "*", "least(edits DIV 8, chunks - edits - 1) AS spare"
+    )
+    starts = "transform(sequence(0, chunks - 1), nth -> nth * width)"
+    chunks = _pieces(counted, starts, "-side", "edits", "spare", "side")
+    window_counts = windows.groupBy("key").agg(F.count("*").alias("window_count"))
+    rarest_first = Window.partitionBy("id").orderBy(F.asc_nulls_first("window_count"), "start")
+    return (
+        spread_join(chunks, window_counts, ["key"])
         .withColumn("rarity", F.row_number().over(rarest_first))
         # Within one side, a chunk that occurs once occurs only in its own text.
-        .where("rarity <= edits + 1 + spare AND count > 1 - abs(side)")
-        .drop("rarity", "count", "side")
+        .where("rarity <= edits + 1 + spare AND window_count > 1 - abs(side)")
+        .drop("rarity", "side")
     )
 
-    edits, shift = F.col("long.edits"), F.expr("long.start - short.start")
-    gap = F.expr("long.length - short.length")
+
+def _hits_of_rare_keys(chunks: DataFrame, windows: DataFrame) -> DataFrame:
+    """The chunks and windows that share a key and are aligned, in texts with much the same letters."""
+    edits, shift, gap = map(F.expr, ("long.edits", "long.start - short.start", "long.length - short.length"))
     return (
-        tiled_join(materialize(probes, "probes").alias("long"), windows.alias("short"), ["key"])
+        spread_join(windows.alias("short"), chunks.alias("long").hint("merge"), ["key"], "inner")
         .where("long.length > short.length OR (long.length = short.length AND long.id > short.id)")
         .where(F.abs(shift) + F.abs(gap - shift) <= edits)
         .where(missing_letters(F.col("long.sketch"), F.col("short.sketch")) <= edits)
         .where(missing_letters(F.col("short.sketch"), F.col("long.sketch")) <= edits - gap)
-        .groupBy(F.expr("long.id AS a_id"), F.expr("short.id AS b_id"))
-        .agg((F.count("*") > F.max("spare")).alias("enough_hits"))
-        .where("enough_hits")
-        .drop("enough_hits")
+        .selectExpr("long.id AS a_id", "short.id AS b_id", "spare")
+    )
+
+
+def _hits_of_frequent_keys(chunks: DataFrame, windows: DataFrame) -> DataFrame:
+    """The same for frequent keys. Both sides of a key are cut into strips, and two strips make a tile."""
+    strips = chunks.groupBy("key").agg(
+        F.ceil(F.count("*") / ROWS_PER_TILE_SIDE).alias("chunk_strips"),
+        F.ceil(F.max("window_count") / ROWS_PER_TILE_SIDE).alias("window_strips"),
     )
+    tile = ("key", "chunk_strip", "window_strip")
+
+    def in_tiles(pieces: DataFrame, own: str, other: str) -> GroupedData:
+        placed = lookup_join(pieces.drop("sketch"), strips, ["key"], "inner").selectExpr(
+            "*",
+            f"pmod(xxhash64(id, start), {own}_strips) AS {own}_strip",
+            f"explode(sequence(0, {other}_strips - 1)) AS {other}_strip",
+        )
+        # Tiles are few bytes but much work, so adaptive execution must not merge their partitions.
+        return placed.repartition(shuffle_width(pieces), *tile).groupBy(*tile)
+
+    tiles = in_tiles(chunks, "chunk", "window").cogroup(in_tiles(windows, "window", "chunk"))
+    return tiles.applyInArrow(bit_parallel.close_hits, "a_id bigint, b_id bigint, spare bigint")

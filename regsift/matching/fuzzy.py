@@ -135,17 +135,31 @@ def _close_numbers(spellings: DataFrame, name_weight: int, number_weight: int, a
 
 
 def _close_names(spellings: DataFrame, number_pairs: DataFrame) -> DataFrame:
-    """Under each pair of numbers, the pairs of names within the ``tolerance`` that the numbers leave."""
-    one_number = F.expr("left.side = 0 AND left.number = right.number")
-    ends = [
-        {"number": F.col(f"{end}.number"), "side": F.col(f"{end}.side"), "end": F.when(one_number, 0).otherwise(sign)}
-        for end, sign in (("left", -1), ("right", 1))
-    ]
-    scope = F.expr("struct(left.number AS left_number, right.number AS right_number)")
-    wanted = number_pairs.select(scope.alias("scope"), "tolerance", as_rows(*ends)).distinct()
-    names = spread_join(spellings, wanted, ["number", "side"], "inner")
-    return close_pairs(names.selectExpr("scope", "end AS side", "name AS text", "tolerance")).selectExpr(
-        "left.scope.left_number", "left.text AS left_name", "left.scope.right_number", "right.text AS right_name"
+    """Candidates under pairs of numbers of which one, the *hub*, has too many names to compare directly.
+
+    A hub's names are searched twice, however many close numbers it has: against one another, and
+    against the names of all those numbers together, within the ``tolerance`` that the numbers leave.
+    """
+    left, right = (f"struct({end}.side, {end}.number)" for end in ("left", "right"))
+    left_is_hub = f"size(left.names) > {FEW_NAMES}"
+    searches = number_pairs.selectExpr(
+        f"struct(if({left_is_hub}, {left}, {right}) AS hub, {left} = {right} AS alone) AS scope",
+        f"if({left_is_hub}, {right}, {left}) AS other",
+        "tolerance",
+    ).withColumn("tolerance", F.max("tolerance").over(Window.partitionBy("scope")))
+    ends = as_rows(
+        {"holder": F.col("scope.hub"), "end": F.expr("if(scope.alone, 0, -1)")},
+        {"holder": F.col("other"), "end": F.expr("if(scope.alone, 0, 1)")},
+    )
+    wanted = searches.select("scope", "tolerance", ends).select("scope", "tolerance", "end", "holder.*").distinct()
+    names = spread_join(spellings, wanted, ["number", "side"], "inner").selectExpr(
+        "scope", "end AS side", "name AS text", "tolerance", "struct(side, number, name) AS spelling"
+    )
+    ordered = close_pairs(names).selectExpr(
+        "least(left.spelling, right.spelling) AS a", "greatest(left.spelling, right.spelling) AS b"
+    )
+    return ordered.selectExpr(
+        "a.number AS left_number", "a.name AS left_name", "b.number AS right_number", "b.name AS right_name"
     )
 
 

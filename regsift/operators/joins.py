@@ -1,9 +1,9 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is
-not so when rows are joined to their own aggregate, and it judges by bytes, which hides keys that
-match many rows on both sides. So hot keys are found in a sample and spread over *lanes*: each row
-takes one lane of its key, and the other side's rows of that key are copied into every lane.
+not so when rows are joined to their own aggregate. So hot keys are found in a sample and spread
+over *lanes*: each row takes one lane of its key, and the other side's rows of that key are copied
+into every lane.
 
 The sample only steers the balance. Results are the same whichever keys it finds.
 """
@@ -11,12 +11,11 @@ The sample only steers the balance. Results are the same whichever keys it finds
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
 ROWS_PER_LANE = 20_000
-ROWS_PER_TILE_SIDE = 2_000
 MIN_HOT_KEY_SLOTS = 1_000
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 16 * 1024 * 1024
@@ -27,7 +26,7 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_lane: int) -> DataFrame | None:
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """The hashes of the keys that need several lanes, and how many; None if there are none.
 
     There is a slot for each shuffle partition, so the list is small enough to broadcast, and a key
@@ -35,7 +34,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_lane: int) -> DataFram
     """
     width = shuffle_width(rows)
     sizes = rows.select(F.xxhash64(*on).alias("_key")).sample(SAMPLE_FRACTION, seed=1).groupBy("_key").count()
-    lanes = F.ceil(F.col("count") / (SAMPLE_FRACTION * rows_per_lane))
+    lanes = F.ceil(F.col("count") / (SAMPLE_FRACTION * ROWS_PER_LANE))
     largest = sizes.where(lanes > 1).orderBy(F.desc("count")).limit(max(width, MIN_HOT_KEY_SLOTS))
     found = largest.select("_key", F.least(lanes, F.lit(4 * width)).alias("_lanes")).collect()
     if not found:
@@ -43,22 +42,6 @@ def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_lane: int) -> DataFram
     return F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist([row.asDict() for row in found])))
 
 
-def _spread(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], hot: DataFrame, lane: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give each of ``rows`` one lane and copy ``other`` into all lanes.
-
-    A row's lane follows from its partition. That separates identical rows, which a hash would not,
-    and a retried task repeats it, which a random number would not.
-    """
-
-    def with_lane(side: DataFrame, value) -> DataFrame:
-        return side.join(hot, F.xxhash64(*on) == F.col("_key"), "left").withColumn(lane, value).drop("_key", "_lanes")
-
-    lanes = F.coalesce("_lanes", F.lit(1))
-    return with_lane(rows, F.spark_partition_id() % lanes), with_lane(other, F.explode(F.sequence(F.lit(0), lanes - 1)))
-
-
 def spread_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", row_count: int | None = None
 ) -> DataFrame:
@@ -69,24 +52,21 @@ def spread_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup's unmatched rows in every lane")
-    hot = None if row_count is not None and row_count <= ROWS_PER_LANE else hot_keys(rows, on, ROWS_PER_LANE)
+    if any(rows.schema[name].dataType.simpleString() != lookup.schema[name].dataType.simpleString() for name in on):
+        raise TypeError("the keys must have the same types on both sides, or their hashes would differ")
+    hot = None if row_count is not None and row_count <= ROWS_PER_LANE else hot_keys(rows, on)
     if hot is None:
         return rows.join(lookup, list(on), how)
-    rows, lookup = _spread(rows, lookup, on, hot, "_lane")
-    return rows.join(lookup, [*on, "_lane"], how).drop("_lane")
-
-
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join for keys that may be frequent on both sides; each task gets a tile of such a key."""
-    hot_left, hot_right = (hot_keys(side, on, ROWS_PER_TILE_SIDE) for side in (left, right))
-    lanes = []
-    if hot_left is not None:
-        left, right = _spread(left, right, on, hot_left, "_left_lane")
-        lanes.append("_left_lane")
-    if hot_right is not None:
-        right, left = _spread(right, left, on, hot_right, "_right_lane")
-        lanes.append("_right_lane")
-    return left.join(right.hint("merge"), [*on, *lanes]).drop(*lanes)
+
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(*on) == F.col("_key"), "left")
+        return marked.withColumn("_lane", lane).drop("_key", "_lanes")
+
+    # A row's lane follows from its partition. That separates identical rows, which a hash would not,
+    # and a retried task repeats it, which a random number would not.
+    lanes = F.coalesce("_lanes", F.lit(1))
+    copies = with_lane(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return with_lane(rows, F.spark_partition_id() % lanes).join(copies, [*on, "_lane"], how).drop("_lane")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame | None:

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from regsift.matching import fuzzy
+from regsift.matching import edit_join, fuzzy
 from regsift.matching.components import describe_components
 from regsift.matching.edit_join import close_pairs
 from regsift.matching.linking import link_by_shared_keys
@@ -26,11 +26,14 @@ def family(rng, length, size, letters):
 
 
 @pytest.mark.parametrize("sides", [(0,), (-1, 1)], ids=["one table", "two tables"])
-def test_the_edit_join_finds_exactly_the_close_pairs(spark, sides):
+@pytest.mark.parametrize("frequent_from", [3, 10_000], ids=["in tiles", "joined"])
+def test_the_edit_join_finds_exactly_the_close_pairs(spark, monkeypatch, sides, frequent_from):
+    monkeypatch.setattr(edit_join, "FREQUENT_KEY_ROWS", frequent_from)
+    monkeypatch.setattr(edit_join, "ROWS_PER_TILE_SIDE", 150)
     rng = random.Random(5)
     rows, expected = [], {}
     for scope, percent in enumerate([0, 7, 15, 25, 37, 60, 100]):
-        families = [family(rng, length, 7, "ABC É\U00020bb7") for length in (1, 4, 8, 12, 16, 17, 20, 27, 70)]
+        families = [family(rng, length, 7, "ABC É\U00020bb7") for length in (1, 4, 8, 12, 16, 17, 20, 27, 64, 80)]
         texts = sorted({(rng.choice(sides), text) for texts in families for text in texts})
         rows += [(scope, side, text, percent / 100) for side, text in texts]
         for (left_side, left), (right_side, right) in combinations(texts, 2):

@@ -20,7 +20,6 @@ ROWS = 30_000
 def skewed(spark, monkeypatch):
     """Half of the rows have key 0, and some have none."""
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 500)
-    monkeypatch.setattr(joins, "ROWS_PER_TILE_SIDE", 200)
     key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 11 != 0 THEN id % 5000 END AS key"
     return spark.range(0, ROWS, numPartitions=16).selectExpr("id", key)
 
@@ -42,12 +41,9 @@ def test_joins_that_would_repeat_lookup_rows_are_refused(skewed):
         joins.spread_join(skewed, skewed, ["key"], "full")
 
 
-def test_a_tiled_join_meets_every_pair_once(skewed):
-    left, right = (skewed.where(f"id % {step} = 0").withColumnRenamed("id", f"id{step}") for step in (7, 9))
-    digest = ["count(*)", "bit_xor(xxhash64(id7, id9))"]
-    assert joins.hot_keys(right, ["key"], joins.ROWS_PER_TILE_SIDE) is not None
-    tiled = joins.tiled_join(left, right, ["key"])
-    assert tiled.selectExpr(*digest).first() == left.join(right, "key").selectExpr(*digest).first()
+def test_keys_of_different_types_are_refused(skewed):
+    with pytest.raises(TypeError, match="same types"):
+        joins.spread_join(skewed, skewed.selectExpr("int(key) AS key"), ["key"])
 
 
 def test_only_tables_within_both_limits_are_broadcast(spark):
