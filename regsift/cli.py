@@ -2,16 +2,22 @@
 
 import argparse
 import logging
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from logging.handlers import RotatingFileHandler
 
 from pyspark.sql import SparkSession
 
 from regsift import catalog
 from regsift.plans.intake import Intake
-from regsift.plans.migration import Migration
+from regsift.plans.maintenance import merge_feed, purge_reloads, release_corrected
+from regsift.plans.migration import Migration, open_register
+from regsift.schema import QUARANTINE_SCHEMA
 from regsift.session import build_session
-from regsift.settings import RULES_SETTING, load_settings, session_rules
+from regsift.settings import RULES_SETTING, MigrationSettings, load_settings, session_rules
+from regsift.sinks.csv_copies import quarantine_copy, read_copy
+from regsift.sinks.register import FolderRegister
 from regsift.sources.exports import ExportFolder
 from regsift.streaming.job import MAX_BYTES_PER_BATCH, read_feed
 from regsift.streaming.routing import ExportRouter, UpdateRouter
@@ -35,6 +41,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     arguments = _parser().parse_args(argv)
     _set_up_logging(arguments.log_level, arguments.log_file)
+    if "run_id" in arguments:
+        log.info("if this run stops, finish it with --run-id %s", arguments.run_id)
     try:
         arguments.command(arguments)
     except Exception:
@@ -51,6 +59,33 @@ def _migrate(arguments: argparse.Namespace) -> None:
     print(migration.report_page())
 
 
+def _release(arguments: argparse.Namespace) -> None:
+    """Apply stewards' fixes to a run's quarantine, load the records that now pass, and set the rest aside."""
+    settings = load_settings(arguments.settings)
+    spark = build_session(settings.spark)
+    remainder = quarantine_copy(spark, settings.folder("quarantine"), datetime.now(UTC), "failed_after_fixes")
+    quarantined, fixes = read_copy(spark, arguments.quarantine, QUARANTINE_SCHEMA), spark.read.parquet(arguments.fixes)
+    register = open_register(spark, settings)
+    judged = release_corrected(quarantined, fixes, register, remainder, arguments.run_id, settings.effective_rules)
+    print(f"{judged.where('released').count()} released; the others are in {remainder.path}")
+
+
+def _merge(arguments: argparse.Namespace) -> None:
+    """Merge a Parquet table of updates into the register."""
+    settings = load_settings(arguments.settings)
+    spark, rejects = build_session(settings.spark), f"{settings.folder('quarantine')}/rejected_updates"
+    register, updates = _folder_register(spark, settings), spark.read.parquet(arguments.updates)
+    merge_feed(register, updates, rejects, arguments.run_id, settings.effective_rules).groupBy("action").count().show()
+
+
+def _purge(arguments: argparse.Namespace) -> None:
+    """Leave one row per company in the register, noting which id replaces each removed one."""
+    settings = load_settings(arguments.settings)
+    register = _folder_register(build_session(settings.spark), settings)
+    repaired = purge_reloads(register, f"{settings.folder('audit')}/replaced_ids", arguments.run_id)
+    repaired.selectExpr("count(*) AS kept_rows", "sum(removed_rows) AS removed_rows").show()
+
+
 def _intake(arguments: argparse.Namespace) -> None:
     """Take the new CSV files of an inbox into a raw table, setting aside those with a wrong layout."""
     new_files = Intake(ExportFolder(build_session(), arguments.inbox), arguments.output).run()
@@ -87,6 +122,13 @@ def _jobs(arguments: argparse.Namespace) -> None:
         print(f"{name:<34}{catalog.purpose(job)}")
 
 
+def _folder_register(spark: SparkSession, settings: MigrationSettings) -> FolderRegister:
+    register = open_register(spark, settings)
+    if not isinstance(register, FolderRegister):
+        raise ValueError("only a register in Parquet files can be rewritten; one in a database is only appended to")
+    return register
+
+
 def _session_with_rules(path: str | None) -> SparkSession:
     return build_session({RULES_SETTING: path} if path else {})
 
@@ -105,13 +147,17 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-file", help="also log to this file, which is rotated")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_migrate, _intake, _watch, _run, _jobs):
+    for command in (_migrate, _release, _merge, _purge, _intake, _watch, _run, _jobs):
         name = command.__name__.lstrip("_")
         commands[name] = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         commands[name].set_defaults(command=command)
 
-    commands["migrate"].add_argument("settings", help="a TOML, JSON or YAML file")
-    commands["migrate"].add_argument("--run-id", help="give a stopped run's id to finish it")
+    for name in ("migrate", "release", "merge", "purge"):
+        commands[name].add_argument("settings", help="a TOML, JSON or YAML file")
+        commands[name].add_argument("--run-id", default=uuid.uuid4().hex, help="a stopped run's id, to finish it")
+    commands["release"].add_argument("quarantine", help="the quarantine folder of one run")
+    commands["release"].add_argument("fixes", help="a Parquet table of stewards' fixes")
+    commands["merge"].add_argument("updates", help="a Parquet table of updates")
 
     commands["watch"].add_argument("job", choices=STREAM_JOBS)
     commands["watch"].add_argument("--every", help="such as '1 minute'; without it the job stops once it has caught up")

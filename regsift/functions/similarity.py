@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def longer_length(left: Column | str, right: Column | str) -> Column:
+    """The length of the longer text, wide enough to be multiplied by another."""
     return F.greatest(F.length(left), F.length(right)).cast("bigint")
 
 

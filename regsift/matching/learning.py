@@ -51,6 +51,7 @@ class MatchModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MatchModel":
+        """A model that was stored by ``save``."""
         return cls(**json.loads(files.read_text(spark, path)))
 
 
@@ -70,9 +71,8 @@ def learn_from_verdicts(compared: DataFrame, regularization: float = 0.003) -> M
         return MatchModel(prior=float(True in pairs), weights={})
 
     indicators = [F.col(column).eqNullSafe(level).cast("double") for column, level in FEATURES]
-    training = patterns.select(
-        array_to_vector(F.array(*indicators)).alias("features"), F.col("is_match").cast("double").alias("label"), "count"
-    )
+    features = array_to_vector(F.array(*indicators))
+    training = patterns.select(features.alias("features"), F.col("is_match").cast("double").alias("label"), "count")
     fitted = LogisticRegression(weightCol="count", regParam=regularization, tol=1e-5).fit(training)
     return MatchModel(float(1 / (1 + np.exp(-fitted.intercept))), _by_column(fitted.coefficients.toArray()))
 

@@ -17,6 +17,7 @@ CHANGE_KINDS = ("nulled", "filled", "trimmed", "rewritten", "unchanged")
 
 
 def change_kind(old: Column, new: Column) -> Column:
+    """Which of the ``CHANGE_KINDS`` leads from one text to the other."""
     return (
         F.when(old.eqNullSafe(new), "unchanged")
         .when(new.isNull(), "nulled")

@@ -48,9 +48,8 @@ def suggest_industries(companies: DataFrame) -> DataFrame:
     if not sizes:
         return examples.selectExpr(*columns, "string(NULL) AS predicted_industry", "double(NULL) AS confidence")
     labels = F.lit(sorted(sizes))
-    vocabulary = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min(MIN_NAMES_PER_WORD, *sizes.values())
-    )
+    min_names = min(MIN_NAMES_PER_WORD, *sizes.values())
+    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min_names)
     label = (F.array_position(labels, F.col("industry")) - 1).cast("double")
     model = Pipeline(stages=[vocabulary, NaiveBayes()]).fit(training.select("words", label.alias("label")))
     return model.transform(examples).select(

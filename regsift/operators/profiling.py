@@ -109,8 +109,8 @@ def date_layouts(records: DataFrame, rules: CleansingRules = CleansingRules()) -
         .groupBy("column_name", "text")
         .count()
     )
-    text = F.col("text")
-    layout = matching_pattern(text, in_order(rules.date_patterns["incorporation_date"], "month_first"), rules.year_pivot)
+    text, patterns = F.col("text"), in_order(rules.date_patterns["incorporation_date"], "month_first")
+    layout = matching_pattern(text, patterns, rules.year_pivot)
     readings = texts.select(
         "column_name",
         "count",

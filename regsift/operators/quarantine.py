@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regsift.functions.numbers import count_true
@@ -21,9 +21,11 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     exponential with rates n, n - 1, and so on. Strata must not be null.
     """
     copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    # Hashing the row as JSON keeps apart rows that differ only in which of their values is null.
+    copies = copies.withColumn("_row_hash", F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns))))
 
-    def gap(nth):
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), nth, F.to_json(F.struct(*rows.columns))), 11) + 1) / 2**53
+    def gap(nth: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64("_row_hash", nth), 11) + 1) / 2**53
         return -F.log(uniform) / (F.col("_copies") - nth + 1)
 
     arrival = F.aggregate(F.sequence(F.lit(1), "_nth"), F.lit(0.0), lambda waited, nth: waited + gap(nth))

@@ -26,7 +26,6 @@ STANDARDIZATIONS = {
 FIXES = ("null_handling_count", "date_format_fixes", *STANDARDIZATIONS)
 COMPARED_METRICS = ("total_records", *MONITORED_COLUMNS)
 TALLIES = (*[f"before_{name}" for name in COMPARED_METRICS], *FIXES)
-REPORT_SCHEMA = "section string, metric string, value double"
 
 
 def tally(cleaned: DataFrame) -> DataFrame:

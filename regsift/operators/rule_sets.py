@@ -45,7 +45,9 @@ def broken_rules(records: DataFrame, rules: DataFrame, keep: Sequence[str] = ())
     A short list of rules becomes one projection, with no shuffle. A long one is joined to the values.
     """
     usable = (
-        with_skip_reason(rules).where(F.isnull("skip_reason")).withColumn("allowed_values", F.array_compact("allowed_values"))
+        with_skip_reason(rules)
+        .where(F.isnull("skip_reason"))
+        .withColumn("allowed_values", F.array_compact("allowed_values"))
     )
     shortened = usable.withColumn("allowed_values", F.slice("allowed_values", 1, MAX_INLINE_VALUES + 1))
     head = shortened.take(MAX_INLINE_RULES + 1)

@@ -25,7 +25,7 @@ class Check:
 
     @property
     def failed(self) -> Column:
-        """True where the flag is false. A null flag means that there was nothing to judge."""
+        """True where the flag is false. A null flag means that there was no value to check."""
         return F.expr(f"`{self.flag}` IS FALSE")
 
 

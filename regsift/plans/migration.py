@@ -8,6 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from regsift import files
+from regsift.operators.changes import change_log
+from regsift.operators.duplicates import audit_trail
 from regsift.operators.register import unknown_companies
 from regsift.operators.reporting import TALLIES, report_rows, run_counters, tally
 from regsift.operators.validation import accepted, checks, rejected
@@ -18,12 +20,12 @@ from regsift.sinks.csv_copies import CsvCopy, audit_copy, quarantine_copy
 from regsift.sinks.folder_table import FolderTable, require_tag
 from regsift.sinks.jdbc import JdbcRegister
 from regsift.sinks.register import FolderRegister, Register
-from regsift.sinks.reports import report_page_path, store_report
+from regsift.sinks.reports import report_page_path, store_report, store_under_run
 from regsift.sources.exports import ExportFolder
 
 log = logging.getLogger(__name__)
 
-STEPS = ("process", "load", "quarantine", "report")
+STEPS = ("process", "load", "quarantine", "audit", "report")
 
 
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,7 +65,7 @@ class Migration:
 
     def run(self, until: str = STEPS[-1]) -> list[str]:
         """Do the open steps up to and including ``until``, and return them. Any failure is raised."""
-        actions = {"process": self._process, "load": self._load, "quarantine": self._quarantine, "report": self._report}
+        actions = dict(zip(STEPS, (self._process, self._load, self._quarantine, self._audit, self._report)))
         finished = self.finished_steps()
         open_steps = [step for step in STEPS[: STEPS.index(until) + 1] if step not in finished]
         started = self.run_time
@@ -79,6 +81,7 @@ class Migration:
         return [step for step in STEPS if f"{step}.done" in marks]
 
     def is_complete(self) -> bool:
+        """Whether all outputs are written. A run that stopped anywhere is never complete."""
         return len(self.finished_steps()) == len(STEPS)
 
     @cached_property
@@ -106,9 +109,6 @@ class Migration:
 
     def _process(self) -> None:
         self.survivors.replace(self._stages.tallied, "validated")
-        if self.settings.audit_copy:
-            copy = audit_copy(self.spark, self.settings.folder("processed"), self.run_time)
-            copy.write(self.survivors.read().select(*SOURCE_COLUMNS, "is_valid"))
 
     def _load(self) -> None:
         self.register.create()
@@ -120,6 +120,16 @@ class Migration:
     def _quarantine(self) -> None:
         self.quarantine.write(rejected(self.survivors.read(), rules=self.rules.validation))
 
+    def _audit(self) -> None:
+        folder, wanted = self.settings.folder("audit"), self.settings.audit
+        if "processed_data" in wanted:
+            processed = self.survivors.read().select(*SOURCE_COLUMNS, "is_valid")
+            audit_copy(self.spark, folder, self.run_time).write(processed)
+        if "change_log" in wanted:
+            store_under_run(change_log(self._stages.cleaned_with_raw), f"{folder}/change_log", self.run_time)
+        if "removed_duplicates" in wanted:
+            store_under_run(audit_trail(self._stages.cleaned), f"{folder}/removed_duplicates", self.run_time)
+
     def _report(self) -> None:
         source = tally(self._stages.cleaned_with_raw) if self.rules.dedup.drops_whole_groups else None
         counters = run_counters(self.survivors.read(), self.rules.validation, source)

@@ -1,5 +1,7 @@
 """Cleansing the legacy export, as a whole and step by step."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from regsift.operators.cleansing import (
 )
 from regsift.queries.inputs import cleaned, legacy, stages
 from regsift.settings import session_rules
-from regsift.workspace import new_folder, store
+from regsift.sinks.reports import store_under_run
+from regsift.workspace import new_folder
 
 
 def clean_entities(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +119,8 @@ def clean_contact_emails(spark: SparkSession, folder: str) -> DataFrame:
 def cleansing_change_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store every value that cleansing changes, before and after, so that auditors can trace it."""
     output = output or new_folder(spark, "audit")
-    return store(change_log(stages(spark, folder).cleaned_with_raw), f"{output}/change_log")
+    changes = change_log(stages(spark, folder).cleaned_with_raw)
+    return store_under_run(changes, f"{output}/change_log", datetime.now(UTC))
 
 
 def cleansing_change_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ def each(template: str, columns: Iterable[str], separator: str = ", ") -> str:
 
 
 def trimmed(text: str) -> str:
+    """The text without surrounding spaces; null if nothing is left."""
     return f"nullif(trim({text}, ' '), '')"
 
 
@@ -35,6 +36,7 @@ def upper(text: str) -> str:
 
 
 def as_date(text: str, patterns: Iterable[str]) -> str:
+    """The first date that one of the patterns reads from the text."""
     readings = []
     for pattern in patterns:
         shape, layout = _LAYOUTS[pattern]
@@ -52,6 +54,7 @@ def _listed(text: str, mapping: Mapping[str, str], otherwise: str) -> str:
 
 
 def cleansed(table: str, keep_empty_industry: bool = False) -> str:
+    """A table of raw records after the whole cleansing chain."""
     industry = _listed("industry", INDUSTRIES, "industry")
     return f"""
 SELECT * REPLACE (

@@ -1,5 +1,7 @@
 """Deduplicating the cleaned legacy export by exact keys, and explaining the result."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from regsift.operators.grouping import sort_across_tasks
 from regsift.queries.inputs import cleaned, cleaned_with_row_id, stages
 from regsift.rules import DedupRules
 from regsift.schema import BUSINESS_COLUMNS, SOURCE_COLUMNS
+from regsift.sinks.reports import store_under_run
 from regsift.workspace import new_folder, store
 
 
@@ -73,7 +76,8 @@ def rank_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_audit_trail(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store every removed duplicate with the record that replaced it and the reason."""
     output = output or new_folder(spark, "audit")
-    return store(audit_trail(cleaned_with_row_id(spark, folder)), f"{output}/removed_duplicates")
+    removed = audit_trail(cleaned_with_row_id(spark, folder))
+    return store_under_run(removed, f"{output}/removed_duplicates", datetime.now(UTC))
 
 
 def dedup_summary(spark: SparkSession, folder: str) -> DataFrame:

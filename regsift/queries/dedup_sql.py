@@ -24,19 +24,24 @@ def distance(left: str, right: str) -> str:
 
 
 def similarity(left: str, right: str) -> str:
+    """1 minus the distance over the longer length."""
     return f"(1 - ({distance(left, right)})::DOUBLE / greatest(length({left}), length({right})))"
 
 
 def percentage(part: str, whole: str, decimals: int) -> str:
+    """The exact percentage with halves going away from zero; 0 where the whole is 0."""
     steps = f"((abs({part}) * {200 * 10**decimals} + {whole}) // (2 * {whole}))"
     return f"CASE WHEN {whole} = 0 THEN 0 ELSE (sign({part}) * {steps})::DOUBLE / {10**decimals} END"
 
 
 def survivors(records: str, order: str = BEST_FIRST, group: str = COMPANY) -> str:
-    return f"SELECT * FROM ({records}) QUALIFY row_number() OVER (PARTITION BY {group} ORDER BY {order}) = 1 OR {KEYLESS}"
+    """The first record of each group, and all that have neither number nor name."""
+    return f"""
+SELECT * FROM ({records}) QUALIFY row_number() OVER (PARTITION BY {group} ORDER BY {order}) = 1 OR {KEYLESS}"""
 
 
 def exact_survivors(records: str) -> str:
+    """The best record per number and name, and all that lack either."""
     return f"""
 SELECT {SOURCE}, if(lacks_a_key, 1, count(*) OVER (PARTITION BY registration_number, entity_name)) AS group_rows
 FROM (SELECT *, registration_number IS NULL OR entity_name IS NULL AS lacks_a_key FROM ({records}))
@@ -44,6 +49,7 @@ QUALIFY row_number() OVER (PARTITION BY registration_number, entity_name ORDER B
 
 
 def survivors_by_id(records: str) -> str:
+    """The exact survivors whose id is that of some company's best record."""
     return f"""
 SELECT {SOURCE} FROM ({exact_survivors(records)}) WHERE entity_id IN (SELECT entity_id FROM ({survivors(records)}))"""
 
@@ -108,9 +114,11 @@ _CELL = "SELECT key_kind, key_value, place, '{0}' AS column_name, {0}::VARCHAR A
 DUPLICATE_FIELD_CONFLICTS = f"""
 WITH placed AS ({PLACED_RECORDS}), counted AS (
     SELECT key_kind, key_value, column_name, value, count(*) AS n, min(place) AS best_place
-    FROM ({each(_CELL, BUSINESS_COLUMNS, " UNION ALL ")}) WHERE value IS NOT NULL AND key_value IS NOT NULL GROUP BY ALL)
-SELECT key_kind, key_value, column_name, count(*) AS value_count, first(value ORDER BY n DESC, value) AS commonest_value,
-    max(n) AS commonest_rows, max(value) FILTER (best_place = 1) AS kept_value
+    FROM ({each(_CELL, BUSINESS_COLUMNS, " UNION ALL ")})
+    WHERE value IS NOT NULL AND key_value IS NOT NULL GROUP BY ALL)
+SELECT key_kind, key_value, column_name, count(*) AS value_count,
+    first(value ORDER BY n DESC, value) AS commonest_value, max(n) AS commonest_rows,
+    max(value) FILTER (best_place = 1) AS kept_value
 FROM counted GROUP BY key_kind, key_value, column_name HAVING count(*) > 1"""
 
 FLAG_DOUBTFUL_MERGES = f"""

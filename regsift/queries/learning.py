@@ -7,6 +7,7 @@ from regsift.matching.comparisons import compare, pair_records
 from regsift.matching.learning import MatchModel, learn_from_verdicts, learn_without_verdicts, match_quality
 from regsift.operators.imputation import held_out_accuracy, suggest_industries
 from regsift.queries.inputs import cleaned, stages
+from regsift.sinks.reports import store_figures
 from regsift.sources.tables import read_table
 from regsift.workspace import materialize, new_folder, store
 
@@ -26,7 +27,7 @@ def learn_duplicate_matcher(spark: SparkSession, folder: str, output: str | None
     pairs = _compared_pairs(spark, folder).withColumn("split", split)
     learn_from_verdicts(pairs.where("split = 'train'")).save(spark, f"{output}/model.json")
     scored = MatchModel.load(spark, f"{output}/model.json").score(pairs)
-    match_quality(scored.where("split = 'test'")).write.json(f"{output}/quality")
+    store_figures(match_quality(scored.where("split = 'test'")), f"{output}/quality.json")
     return scored.select("pair_id", "split", "match_probability", "predicted_match")
 
 
@@ -45,5 +46,5 @@ def impute_missing_industry(spark: SparkSession, folder: str, output: str | None
     companies = stages(spark, folder).survivors.select("registration_number", "entity_name", "industry")
     companies = materialize(companies.where(F.isnotnull("entity_name")), "companies")
     suggestions = store(suggest_industries(companies), f"{output}/suggestions")
-    held_out_accuracy(suggestions).write.json(f"{output}/accuracy")
+    store_figures(held_out_accuracy(suggestions), f"{output}/accuracy.json")
     return suggestions

@@ -42,7 +42,8 @@ WITH RECURSIVE winners AS ({_NAME_WINNERS}), walk AS (
 ), ends AS (
     SELECT *, list_contains(visited, {upper("target")}) AND visited[-1] <> {upper("target")} AS cyclic
     FROM walk QUALIFY len(visited) = max(len(visited)) OVER (PARTITION BY name_key))
-SELECT name_key, if(cyclic, NULL, target) AS final_name, if(cyclic, NULL, len(visited))::INT AS hops, cyclic FROM ends"""
+SELECT name_key, if(cyclic, NULL, target) AS final_name, if(cyclic, NULL, len(visited))::INT AS hops, cyclic
+FROM ends"""
 
 MAPPING_CONFLICTS = f"""
 SELECT field_name, lookup_key, count(*) AS entry_count, count(DISTINCT target) AS target_count,

@@ -13,7 +13,8 @@ FROM ({records})"""
 
 def _measured(pairs: str) -> str:
     return f"""
-SELECT *, {distance("left_name", "right_name")} AS name_edits, {distance("left_number", "right_number")} AS number_edits,
+SELECT *, {distance("left_name", "right_name")} AS name_edits,
+    {distance("left_number", "right_number")} AS number_edits,
     greatest(length(left_name), length(right_name), 1) AS name_length,
     greatest(length(left_number), length(right_number), 1) AS number_length
 FROM ({pairs})"""
@@ -42,7 +43,8 @@ SELECT node, min(other) AS smallest FROM reach GROUP BY node"""
 
 
 _SPELLINGS = f"""
-SELECT number, name, count(*) AS records FROM ({_spelt(CLEAN_ENTITIES)}) WHERE number || name IS NOT NULL GROUP BY ALL"""
+SELECT number, name, count(*) AS records FROM ({_spelt(CLEAN_ENTITIES)})
+WHERE number || name IS NOT NULL GROUP BY ALL"""
 
 FUZZY_MATCH_PAIRS = f"""
 WITH spellings AS MATERIALIZED ({_SPELLINGS})

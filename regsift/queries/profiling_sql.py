@@ -22,7 +22,8 @@ WITH records AS ({CLEAN_ENTITIES})
 
 DUPLICATE_SOURCE_IDS = f"""
 SELECT id AS entity_id, count(*) AS row_count, count(DISTINCT [{", ".join(SOURCE_COLUMNS[1:])}]) AS version_count
-FROM (SELECT *, {trimmed("entity_id")} AS id FROM legacy_entities) WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
+FROM (SELECT *, {trimmed("entity_id")} AS id FROM legacy_entities)
+WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
 
 _TEXTS = "SELECT '{0}' AS column_name, " + trimmed("{0}") + " AS written FROM legacy_entities"
 _LAYOUT = " ".join(f"WHEN {as_date('written', [pattern])} IS NOT NULL THEN '{pattern}'" for pattern in MONTH_FIRST)

@@ -24,7 +24,8 @@ UPSERT_ENTITY_UPDATES = f"""
 WITH latest AS (
     SELECT *, {COMPANY_KEY} FROM ({VALIDATED_UPDATES}) WHERE is_valid
     QUALIFY row_number() OVER (PARTITION BY {COMPANY} ORDER BY last_update DESC NULLS LAST, update_id DESC) = 1)
-SELECT stored.entity_id AS loaded_id, {each("if(action = 'kept', stored.{0}, sent.{0}) AS {0}", BUSINESS_COLUMNS)}, action
+SELECT stored.entity_id AS loaded_id,
+    {each("if(action = 'kept', stored.{0}, sent.{0}) AS {0}", BUSINESS_COLUMNS)}, action
 FROM (
     SELECT r AS stored, u AS sent, CASE
         WHEN r.entity_id IS NULL THEN 'inserted'
@@ -51,7 +52,8 @@ FROM (
 AUDIT_PAST_LOADS = f"""
 SELECT {utc_day("created_at")} AS load_day, count(*) AS row_count, count(*) FILTER (nth > 1) AS repeated_rows,
     min(entity_id) AS first_id, max(entity_id) AS last_id
-FROM (SELECT *, row_number() OVER (PARTITION BY {BUSINESS} ORDER BY entity_id) AS nth FROM loaded_entities) GROUP BY 1"""
+FROM (SELECT *, row_number() OVER (PARTITION BY {BUSINESS} ORDER BY entity_id) AS nth FROM loaded_entities)
+GROUP BY 1"""
 
 ENTITY_STATUS_HISTORY = f"""
 WITH events AS (
@@ -72,7 +74,8 @@ _FIXES_AS_RECORDS = f"""(
     SELECT id AS entity_id, NULL::VARCHAR AS country, NULL::VARCHAR AS state, list(field_name) AS fields,
         {each("max(new_value) FILTER (field_name = '{0}') AS {0}", BUSINESS_COLUMNS)}
     FROM (
-        SELECT *, trim(entity_id, ' ') AS id FROM steward_fixes WHERE list_contains({list(BUSINESS_COLUMNS)}, field_name)
+        SELECT *, trim(entity_id, ' ') AS id FROM steward_fixes
+        WHERE list_contains({list(BUSINESS_COLUMNS)}, field_name)
         QUALIFY row_number() OVER (PARTITION BY id, field_name ORDER BY fixed_at DESC, fix_id DESC) = 1)
     GROUP BY id)"""
 _CORRECTED = f"""

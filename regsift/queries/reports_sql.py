@@ -8,6 +8,7 @@ from regsift.schema import MONITORED_COLUMNS, SOURCE_COLUMNS
 
 
 def utc_day(instant: str) -> str:
+    """The UTC calendar day of a timestamp, whatever the connection's time zone."""
     return f"make_timestamp(epoch_us({instant}))::DATE"
 
 
@@ -28,8 +29,8 @@ FROM (
     FROM ({_FATES}))"""
 
 QUALITY_BY_COUNTRY_AND_TYPE = f"""
-SELECT CASE grouping(country_code, entity_type) WHEN 0 THEN 'country_type' WHEN 1 THEN 'country' ELSE 'all' END AS level,
-    country_code, entity_type, count(*) AS total_records,
+SELECT CASE grouping(country_code, entity_type) WHEN 0 THEN 'country_type' WHEN 1 THEN 'country' ELSE 'all' END
+    AS level, country_code, entity_type, count(*) AS total_records,
     {each("count(*) FILTER (disposition = '{0}') AS {0}_records", ["loaded", "rejected", "duplicate"])},
     avg(score) AS mean_completeness
 FROM ({_FATES}) GROUP BY ROLLUP (country_code, entity_type)"""

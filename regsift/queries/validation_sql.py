@@ -19,6 +19,7 @@ FAILURE_COUNTS = """count(*) FILTER (NOT valid_required_fields) AS missing_requi
 
 
 def flagged(records: str) -> str:
+    """The records with their four flags and ``is_valid``."""
     return f"""
 SELECT *, (valid_required_fields AND valid_entity_type AND valid_status AND valid_field_lengths) IS TRUE AS is_valid
 FROM (
@@ -38,7 +39,8 @@ QUARANTINE_REJECTED_RECORDS = f"""
 SELECT entity_id, {BUSINESS}, {REASONS} AS rejection_reasons FROM ({VALIDATED_SURVIVORS}) WHERE NOT is_valid"""
 
 FLAG_CROSS_FIELD_RULES = f"""
-SELECT {LABELS}, valid_date_logic, valid_country_state, is_valid AND valid_date_logic AND valid_country_state AS is_valid,
+SELECT {LABELS}, valid_date_logic, valid_country_state,
+    is_valid AND valid_date_logic AND valid_country_state AS is_valid,
     nullif(concat_ws('; ', {REASONS}, if(valid_date_logic, NULL, 'Date logic error'),
         if(valid_country_state, NULL, 'Country-State inconsistency')), '') AS rejection_reasons
 FROM (

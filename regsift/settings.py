@@ -4,7 +4,7 @@ import json
 import os
 import tomllib
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields, is_dataclass
 from pathlib import Path
 from string import Template
@@ -16,7 +16,8 @@ from regsift.rules import Rules, require_choice
 from regsift.sinks.jdbc import Database
 from regsift.sources.exports import CsvFormat
 
-OUTPUT_FOLDERS = ("register", "quarantine", "reports", "processed", "runs")
+OUTPUT_FOLDERS = ("register", "quarantine", "reports", "audit", "runs")
+AUDIT_TRAILS = ("processed_data", "change_log", "removed_duplicates")
 RULES_SETTING = "spark.regsift.rules"
 
 
@@ -38,8 +39,8 @@ class MigrationSettings:
     The register is in ``database`` if that is given, and otherwise in ``<output>/register``. The
     other outputs are subfolders of ``output`` too, unless ``folders`` moves them. With
     ``load = "new_only"`` companies that the register already holds are left out. ``compat`` switches
-    to the rules of earlier loads and to a register without length limits. ``spark`` configures the
-    session that the command line starts.
+    to the rules of earlier loads and to a register without length limits. ``audit`` names the
+    ``AUDIT_TRAILS`` to write. ``spark`` configures the session that the command line starts.
     """
 
     source: Source
@@ -48,7 +49,7 @@ class MigrationSettings:
     rules: Rules = Rules()
     load: str = "append"
     compat: bool = False
-    audit_copy: bool = False
+    audit: Sequence[str] = ()
     folders: Mapping[str, str] = field(default_factory=dict)
     spark: Mapping[str, Any] = field(default_factory=dict)
 
@@ -56,6 +57,11 @@ class MigrationSettings:
         require_choice("load", self.load, ("append", "new_only"))
         for name in self.folders:
             require_choice("a key of folders", name, OUTPUT_FOLDERS)
+        for name in self.audit:
+            require_choice("an entry of audit", name, AUDIT_TRAILS)
+        dedup = self.effective_rules.dedup
+        if "removed_duplicates" in self.audit and (dedup.strategy, dedup.keep) != ("composite", "most_complete"):
+            raise ValueError("removed_duplicates explains only the composite strategy that keeps the most complete")
 
     def folder(self, name: str) -> str:
         """Where one of the ``OUTPUT_FOLDERS`` is."""
@@ -63,6 +69,7 @@ class MigrationSettings:
 
     @property
     def effective_rules(self) -> Rules:
+        """The rules, with ``compat`` applied."""
         return self.rules.compatible_with_earlier_loads() if self.compat else self.rules
 
 

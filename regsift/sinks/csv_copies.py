@@ -43,6 +43,7 @@ class CsvCopy:
         rows.write.options(**_CSV_OPTIONS).mode("overwrite").csv(self.path)
 
     def read(self) -> DataFrame:
+        """The copy as it is stored."""
         return read_copy(self.spark, self.path, self.schema)
 
 
@@ -52,6 +53,7 @@ def read_copy(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def quarantine_copy(spark: SparkSession, root: str, run_time: datetime, reason: str = "validation_failed") -> CsvCopy:
+    """A run's rejected records, in a folder that is named after why they were set aside."""
     return CsvCopy(spark, root, f"quarantine_{reason}", run_time, QUARANTINE_SCHEMA)
 
 

@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from regsift import files
 
@@ -12,6 +13,7 @@ _WRITE_FOLDER = re.compile(rf"([0-9]{{8}})-(append|full)-({_TAG})")
 
 
 def require_tag(tag: str) -> None:
+    """Refuse a tag that is not safe in a path."""
     if not re.fullmatch(_TAG, tag) or not tag.strip("."):
         raise ValueError(f"{tag!r} becomes part of a folder name; use letters, digits, '.', '_' and '-' only")
 
@@ -28,9 +30,10 @@ class FolderTable:
 
     spark: SparkSession
     path: str
-    schema: str
+    schema: str | StructType
 
     def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change the result."""
         return self.spark.read.schema(self.schema).parquet(*self.live_folders())
 
     def read_write(self, tag: str, schema: str | None = None) -> DataFrame:
@@ -46,6 +49,7 @@ class FolderTable:
         return self._write(rows, "full", tag)
 
     def has(self, tag: str) -> bool:
+        """Whether a write under this tag has succeeded."""
         return bool(self._finished(tag))
 
     def live_folders(self) -> list[str]:

@@ -1,5 +1,7 @@
-"""Storing a run's quality report, as rows for dashboards and as a page for people."""
+"""Storing what a run has to tell: audit trails, and the quality report as rows and as a page for people."""
 
+import json
+import logging
 from collections import defaultdict
 from collections.abc import Iterable
 from datetime import datetime
@@ -8,23 +10,37 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from regsift import files
-from regsift.operators.reporting import REPORT_SCHEMA
 from regsift.sinks.csv_copies import time_stamp
 from regsift.sinks.folder_table import FolderTable
 
+log = logging.getLogger(__name__)
+
+
+def store_under_run(rows: DataFrame, path: str, run_time: datetime) -> DataFrame:
+    """Add a run's rows, once, to a table that keeps those of all runs by ``run_time``; return them as stored."""
+    history, stamp = FolderTable(rows.sparkSession, path, rows.schema), time_stamp(run_time)
+    history.append(rows.withColumn("run_time", F.lit(run_time)), stamp)
+    return history.read_write(stamp)
+
+
+def store_figures(figures: DataFrame, path: str) -> None:
+    """Log the one row of a measurement, and keep it as a JSON file."""
+    text = json.dumps(figures.first().asDict())
+    log.info("%s: %s", path, text)
+    files.write_text(figures.sparkSession, path, text)
+
 
 def store_report(report: DataFrame, folder: str, run_time: datetime) -> DataFrame:
-    """Add the report to ``<folder>/rows`` under the run's time, write its text beside it, and return it as stored."""
-    spark, stamp = report.sparkSession, time_stamp(run_time)
-    history = FolderTable(spark, f"{folder}/rows", f"{REPORT_SCHEMA}, run_time timestamp")
-    history.append(report.withColumn("run_time", F.lit(run_time)), stamp)
-    stored = history.read_write(stamp, REPORT_SCHEMA)
+    """Add the report to ``<folder>/rows``, write its text beside it, and return it as stored."""
+    stored = store_under_run(report, f"{folder}/rows", run_time)
     # A report has a few dozen rows, whatever the size of the run.
-    files.write_text(spark, report_page_path(folder, run_time), render_report(stored.collect(), run_time))
+    page = render_report(stored.collect(), run_time)
+    files.write_text(report.sparkSession, report_page_path(folder, run_time), page)
     return stored
 
 
 def report_page_path(folder: str, run_time: datetime) -> str:
+    """Where the text of a run's report is."""
     return f"{folder}/quality_report_{time_stamp(run_time)}.txt"
 
 

@@ -22,10 +22,12 @@ TABLE_SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a table is: one Parquet file, or a folder of them."""
     return f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table under its declared schema, so that no file is opened until it is needed."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 

@@ -118,10 +118,12 @@ class MergingTable:
     compact_after: int = 16
 
     def upsert(self, rows: DataFrame, tag: str) -> bool:
+        """Merge a batch into the table. Returns False if this tag was written before."""
         if len(self.table.live_folders()) < self.compact_after:
             return self.table.append(self.merge(rows), tag)
         return self.table.replace(self.merge(rows.unionByName(self.table.read())), tag)
 
     def read(self) -> DataFrame:
+        """One row per key."""
         stored = self.table.read()
         return stored if len(self.table.live_folders()) <= 1 else self.merge(stored)

@@ -17,10 +17,12 @@ class _Router(StreamJob):
 
     @property
     def staging(self) -> FolderTable:
+        """The valid records."""
         return self.table("staging", f"{self._origin_schema()}, entity_id string, {BUSINESS_SCHEMA}")
 
     @property
     def quarantine(self) -> FolderTable:
+        """The rejected records."""
         return self.table("quarantine", f"{self._origin_schema()}, {QUARANTINE_SCHEMA}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

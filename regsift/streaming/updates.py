@@ -21,6 +21,7 @@ class ResendFilter(StreamJob):
 
     @property
     def changes(self) -> FolderTable:
+        """The distinct changes, as they were sent."""
         return self.table("changes", f"source_system string, changed_at timestamp, {SOURCE_SCHEMA}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -40,6 +41,7 @@ class BestRecordKeeper(StreamJob):
 
     @property
     def best(self) -> MergingTable:
+        """One cleaned update per company."""
         return MergingTable(self.table("best", f"update_id bigint, {CLEAN_SCHEMA}, is_valid boolean"), self._winners)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -59,6 +61,7 @@ class QualityMonitor(StreamJob):
 
     @property
     def figures(self) -> MergingTable:
+        """One row of counts per sender and day of change."""
         counters = ["update_count", "rejected_count", *[c.counter for c in checks(self.rules.validation)], "late_count"]
         schema = ", ".join(["source_system string", "change_day date", *[f"{name} bigint" for name in counters]])
 
@@ -84,6 +87,7 @@ class UpdateClassifier(StreamJob):
 
     @property
     def verdicts(self) -> FolderTable:
+        """One verdict per update."""
         return self.table("verdicts", "update_id bigint, loaded_id bigint, verdict string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

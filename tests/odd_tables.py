@@ -3,7 +3,7 @@
 import random
 from datetime import UTC, date, datetime, timedelta
 
-from regsift.schema import BUSINESS_COLUMNS, SOURCE_COLUMNS
+from regsift.schema import BUSINESS_COLUMNS
 from tests.support import BLANK_RECORD, GOOD_RECORD, HEADER
 
 ABSENT = [None, "", "   "]
@@ -16,7 +16,7 @@ NAMES = [
     "Weiße Werke GmbH",
     "WEISSE WERKE GMBH",
     "Café Nord und Partner",
-    "Café Nord und Partner",
+    "Cafe\u0301 Nord und Partner",
     "\U00020bb7" * 150,
     "Ａ Holdings",
     "Long " * 40,
@@ -61,7 +61,7 @@ def _export_lines(rng):
 
     exports = {
         "plain.csv": [HEADER, *[line() for _ in range(60)]],
-        "a b+c%20=ü.csv": ["﻿" + HEADER, *[line() for _ in range(20)]],
+        "a b+c%20=ü.csv": ["\ufeff" + HEADER, *[line() for _ in range(20)]],
         "_late_header.csv": ["", " ", HEADER + ",Notes", line(), line()],
         "semicolons.csv": [HEADER.replace(",", ";"), "1;Harbour Mills Ltd;Company"],
         "swapped.csv": [",".join(reversed(HEADER.split(","))), line()],

@@ -4,8 +4,11 @@ import pytest
 
 from regsift import catalog
 from regsift.cli import main
+from regsift.sinks.register import FolderRegister
+from regsift.sources.tables import table_path
 from regsift.streaming.routing import ExportRouter
-from tests.support import HEADER, csv_line, record, write_tables
+from tests.odd_tables import START
+from tests.support import HEADER, column, csv_line, record, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -27,6 +30,18 @@ def test_migrate_prints_the_report(tmp_path, inbox, capsys):
     assert "Missing required fields" in capsys.readouterr().out
 
 
+def test_a_register_is_maintained_with_the_settings_that_filled_it(spark, tmp_path, inbox):
+    fix, update = (1, "2", "entity_type", "Trust", START), record(update_id=1, entity_name="Renamed")
+    folder = write_tables(tmp_path / "data", steward_fixes=[fix], entity_updates=[update])
+    assert migrate(tmp_path, inbox) == migrate(tmp_path, inbox) == 0
+    settings, quarantine = str(tmp_path / "settings.json"), str(min((tmp_path / "out" / "quarantine").iterdir()))
+    assert main(["release", settings, quarantine, table_path(folder, "steward_fixes")]) == 0
+    assert main(["merge", settings, table_path(folder, "entity_updates")]) == 0
+    assert main(["purge", settings]) == 0
+    register = FolderRegister(spark, str(tmp_path / "out" / "register"))
+    assert sorted(column(register.read(), "entity_name")) == ["Cut Short", "Renamed"]
+
+
 def test_a_failed_read_ends_with_a_failure_status(tmp_path):
     assert migrate(tmp_path, str(tmp_path / "absent")) == 1
 

@@ -65,7 +65,7 @@ def test_header_delimiter_and_encoding_are_settings(spark, inbox):
 
 def test_a_file_that_is_read_by_many_tasks_has_one_header(spark, inbox, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    deliver(inbox, "a.csv", "﻿" + HEADER + "\r", *[csv_line(entity_id=str(n)) + "\r" for n in range(100)])
+    deliver(inbox, "a.csv", "\ufeff" + HEADER + "\r", *[csv_line(entity_id=str(n)) + "\r" for n in range(100)])
     exports = ExportFolder(spark, str(inbox))
     assert check_headers(exports.headers()).collect() == [("a.csv", 100, None, True, True)]
     assert bag(exports.records().select("entity_id", "last_update")) == {(str(n), "6/15/22"): 1 for n in range(100)}

@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from regsift.matching.learning import match_quality
 from regsift.queries.learning import impute_missing_industry, learn_duplicate_matcher, learn_matches_without_labels
@@ -21,7 +20,7 @@ def test_the_trained_matcher_is_right_on_held_out_pairs(spark, data_dir, tmp_pat
     folder = str(data_dir / "sf0.01")
     score = f1(spark, folder, learn_duplicate_matcher(spark, folder, str(tmp_path)).where("split = 'test'"))
     assert score >= 0.9
-    assert spark.read.json(f"{tmp_path}/quality").first().f1 == pytest.approx(score)
+    assert json.loads((tmp_path / "quality.json").read_text())["f1"] == pytest.approx(score)
 
 
 def test_matches_are_learned_without_verdicts(spark, data_dir, tmp_path):
@@ -68,7 +67,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path, job):
 def test_industries_are_suggested_right_for_held_out_companies(spark, data_dir, tmp_path):
     suggestions = impute_missing_industry(spark, str(data_dir / "sf0.01"), str(tmp_path)).collect()
     right = [row.predicted_industry == row.industry for row in suggestions if row.split == "test"]
-    assert spark.read.json(f"{tmp_path}/accuracy").first().accuracy == pytest.approx(sum(right) / len(right))
+    assert json.loads((tmp_path / "accuracy.json").read_text())["accuracy"] == pytest.approx(sum(right) / len(right))
     assert sum(right) / len(right) >= 0.65
     assert all(row.predicted_industry and 0 <= row.confidence <= 1 for row in suggestions)
 

@@ -11,7 +11,7 @@ from regsift.plans.stages import Stages, source_columns
 from regsift.queries.register import EMBEDDED_DATABASE_URL
 from regsift.rules import DedupRules, Rules
 from regsift.schema import SOURCE_HEADERS
-from regsift.settings import MigrationSettings, Source
+from regsift.settings import AUDIT_TRAILS, MigrationSettings, Source
 from regsift.sinks.csv_copies import audit_copy
 from regsift.sinks.folder_table import FolderTable
 from regsift.sinks.jdbc import Database
@@ -33,7 +33,8 @@ def settings(tmp_path):
 
 
 def reported(spark, settings, section):
-    rows = FolderTable(spark, f"{settings.folder('reports')}/rows", "section string, metric string, value double").read()
+    history = FolderTable(spark, f"{settings.folder('reports')}/rows", "section string, metric string, value double")
+    rows = history.read()
     metrics = rows.where(rows.section == section).select("metric", "value").collect()
     assert len(metrics) == len(dict(metrics))
     return dict(metrics)
@@ -44,14 +45,18 @@ def snapshot(folder):
 
 
 def test_a_run_loads_quarantines_and_reports(spark, settings, tmp_path):
-    settings = replace(settings, audit_copy=True, folders={"quarantine": str(tmp_path / "stewards")})
+    settings = replace(settings, audit=AUDIT_TRAILS, folders={"quarantine": str(tmp_path / "stewards")})
     migration = Migration(spark, settings)
     assert migration.run() == list(STEPS)
 
     assert sorted(column(migration.register.read(), "registration_number")) == ["AB1234567890", "AB1234567891"]
     assert migration.quarantine.path.startswith(str(tmp_path / "stewards"))
     assert column(migration.quarantine.read(), "rejection_reasons") == ["Invalid entity type"]
-    assert audit_copy(spark, settings.folder("processed"), migration.run_time).read().count() == 3
+    assert audit_copy(spark, settings.folder("audit"), migration.run_time).read().count() == 3
+    changes, removed = (
+        FolderTable(spark, f"{settings.folder('audit')}/{name}", "entity_id string").read() for name in AUDIT_TRAILS[1:]
+    )
+    assert (changes.count(), column(removed, "entity_id")) == (6, ["2"])
     assert reported(spark, settings, "summary") == SUMMARY
     fixes = reported(spark, settings, "fixes")
     assert (fixes["null_handling_count"], fixes["status_standardizations"]) == (1, 1)

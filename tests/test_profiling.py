@@ -35,7 +35,7 @@ def test_columns_without_values_have_zero_counts_and_no_lengths(spark, tmp_path,
 
 
 def test_frequent_values_are_found_among_far_more_values_than_counters(spark):
-    value = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 60 = 1 THEN 'often' WHEN id % 120 = 2 THEN 'seldom' ELSE string(id) END"
+    value = "CASE WHEN id % 60 = 1 THEN 'often' WHEN id % 120 = 2 THEN 'seldom' WHEN id % 3 > 0 THEN string(id) END"
     table = spark.range(0, 30_000, numPartitions=5).selectExpr(f"{value} AS key")
     found = frequent_values(table, ["key"], support=0.01)
     assert found.collect() == [("key", "often", Counter(column(table, "key"))["often"])]

@@ -8,7 +8,7 @@ from regsift.operators.register import check_arrival
 from regsift.plans.maintenance import LoadCheckFailed, load_and_verify, merge_feed, purge_reloads
 from regsift.queries.inputs import stages
 from regsift.queries.register import EMBEDDED_DATABASE_URL, append_to_entity_table
-from regsift.schema import BUSINESS_COLUMNS, QUARANTINE_COLUMNS, UPDATE_SCHEMA
+from regsift.schema import BUSINESS_COLUMNS, QUARANTINE_COLUMNS, REGISTER_SCHEMA, UPDATE_SCHEMA
 from regsift.sinks.csv_copies import quarantine_copy
 from regsift.sinks.folder_table import FolderTable
 from regsift.sinks.jdbc import Database, JdbcRegister
@@ -25,8 +25,8 @@ def companies(spark, *names):
     return clean_records(spark, *rows).select(*BUSINESS_COLUMNS)
 
 
-def database_register(spark, **properties):
-    register = JdbcRegister(spark, Database(EMBEDDED_DATABASE_URL, f"t{uuid.uuid4().hex}", properties))
+def database_register(spark, **options):
+    register = JdbcRegister(spark, Database(EMBEDDED_DATABASE_URL, f"t{uuid.uuid4().hex}", **options))
     register.create()
     return register
 
@@ -62,22 +62,28 @@ def test_each_load_is_added_once_with_higher_ids(spark, register):
     assert column(stored.orderBy("entity_id"), "entity_name")[-1] == "Later"
 
 
-@pytest.mark.parametrize("name", [None, "n" * 301], ids=["no name", "too long"])
+@pytest.mark.parametrize("name", [None, "n" * 151], ids=["no name", "too long"])
 def test_a_load_with_a_row_that_does_not_fit_fails_as_a_whole(spark, register, name):
-    with pytest.raises(Exception, match="refuses|NULL value|truncation"):
+    with pytest.raises(Exception, match="refuses"):
         register.append(companies(spark, "Fine", name), "one")
     assert register.read().isEmpty()
     assert register.append(companies(spark, "Fine"), "one")
 
 
 def test_partitions_that_reach_the_database_twice_are_loaded_once(spark, monkeypatch):
-    register = database_register(spark, driver="org.apache.derby.jdbc.EmbeddedDriver")
+    register = database_register(spark, properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     stage = register._stage
     monkeypatch.setattr(register, "_stage", lambda rows, table: stage(rows.union(rows), table))
     register.append(companies(spark, "Twin", "Twin", "Single"), "one")
     assert sorted(column(register.read(), "entity_name")) == ["Single", "Twin", "Twin"]
 
 
+def test_a_database_is_read_in_equal_parts_however_its_ids_are_spread(spark):
+    register = database_register(spark, connections=4, batch_size=5)
+    register.create(frame(spark, [{"entity_id": 2**power, "entity_name": "A"} for power in range(40)], REGISTER_SCHEMA))
+    assert column(register.read().groupBy(F.spark_partition_id()).count(), "count") == [10] * 4
+
+
 def test_appending_keeps_old_rows_and_stores_new_ones_unchanged(spark, tmp_path):
     folder, started = write_tables(tmp_path, **odd_tables()), datetime.now(UTC) - timedelta(seconds=1)
     table = append_to_entity_table(spark, folder)

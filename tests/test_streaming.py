@@ -60,8 +60,8 @@ def test_null_and_empty_text_are_different_changes(spark, tmp_path, feed):
 
 def test_only_a_better_update_replaces_the_stored_one(spark, tmp_path, feed):
     job, winners = BestRecordKeeper(spark, str(tmp_path / "job")), []
-    for update in [record(update_id=5, industry=None), record(update_id=6, status="Closed"), record(update_id=7, state_code=None, state=None)]:
-        job.catch_up(feed(update))
+    for update_id, fault in [(5, {"industry": None}), (6, {"status": "Closed"}), (7, {"status": None})]:
+        job.catch_up(feed(record(update_id=update_id, **fault)))
         winners += job.best.read().select("update_id", "is_valid").collect()
     assert winners == [(5, True), (6, False), (6, False)]
 
