@@ -10,7 +10,7 @@ from regsift.functions.similarity import longer_length, similarity
 from regsift.functions.text import real_number
 from regsift.operators.dedup import preference
 from regsift.operators.grouping import best_per_group
-from regsift.operators.joins import spread_join
+from regsift.operators.skew import spread_join
 from regsift.schema import BUSINESS_COLUMNS, SOURCE_COLUMNS
 
 # The degrees to which two values of a column can agree, best first.

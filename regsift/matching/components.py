@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regsift.operators.grouping import as_rows
-from regsift.operators.joins import spread_join
+from regsift.operators.skew import spread_join, with_group_aggregates
 from regsift.workspace import materialize
 
 
@@ -49,11 +49,14 @@ def describe_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Ends of edges that are not among ``nodes`` connect the others but are not counted.
     """
     labelled = materialize(nodes.join(connected_components(edges), "node", "left"), "components")
-    linked = labelled.where(F.isnotnull("component"))
-    totals = linked.groupBy("component").agg(
-        F.min("node").alias("smallest"), F.count("*").alias("node_count"), F.sum("weight").alias("total_weight")
+    linked = with_group_aggregates(
+        labelled.where(F.isnotnull("component")),
+        ["component"],
+        smallest=F.min("node"),
+        node_count=F.count("*"),
+        total_weight=F.sum("weight"),
     )
     alone = labelled.where(F.isnull("component")).selectExpr(
         "node", "node AS smallest", "1L AS node_count", "weight AS total_weight"
     )
-    return spread_join(linked, totals, ["component"], "inner").select(*alone.columns).union(alone)
+    return linked.select(*alone.columns).union(alone)

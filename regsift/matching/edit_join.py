@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from regsift.functions.similarity import distance_within, letter_sketch, missing_letters
 from regsift.matching import bit_parallel
-from regsift.operators.joins import lookup_join, shuffle_width, spread_join
+from regsift.operators.skew import lookup_join, shuffle_width, spread_join
 from regsift.workspace import materialize
 
 SHORT_LENGTH = 16

@@ -16,7 +16,7 @@ from regsift.functions.text import lookup_key, real_number
 from regsift.matching.components import describe_components
 from regsift.matching.edit_join import close_pairs
 from regsift.operators.grouping import as_rows, best_per_group
-from regsift.operators.joins import spread_join
+from regsift.operators.skew import spread_join, with_group_aggregates
 from regsift.rules import MatchRules
 from regsift.workspace import materialize
 
@@ -116,8 +116,9 @@ def _close_numbers(spellings: DataFrame, name_weight: int, number_weight: int, a
         .groupBy("number", "side")
         .agg(F.collect_list("name").alias("names"))
     )
-    shared_names = spellings.groupBy("name").agg(F.expr("count(*) > 1 AND min(side) = -max(side)").alias("shared"))
-    namesakes = spread_join(spellings, shared_names.where("shared"), ["name"], "left_semi")
+    namesakes = with_group_aggregates(
+        spellings, ["name"], holders=F.count("*"), first_side=F.min("side"), last_side=F.max("side")
+    ).where("holders > 1 AND first_side + last_side = 0")
 
     with_other_name = max(0.0, allowed - name_weight / _LONGEST_POSSIBLE_TEXT) / number_weight
     texts = numbers.withColumns({"scope": F.lit(""), "tolerance": F.lit(with_other_name)}).unionByName(

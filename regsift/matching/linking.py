@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from regsift.functions.text import real_number
 from regsift.matching.components import describe_components
-from regsift.operators.joins import spread_join
+from regsift.operators.skew import spread_join, with_group_aggregates
 from regsift.workspace import materialize
 
 
@@ -24,8 +24,7 @@ def link_by_shared_keys(records: DataFrame) -> DataFrame:
     spellings = materialize(tagged.groupBy("node", number_tag.alias("number")).count(), "tags")
 
     numbered = spellings.where(F.isnotnull("number"))
-    shared_numbers = numbered.groupBy("number").agg(F.min("node").alias("b"), F.count("*").alias("names"))
-    edges = spread_join(numbered, shared_numbers.where("names > 1"), ["number"], "inner").selectExpr("node AS a", "b")
+    edges = with_group_aggregates(numbered, ["number"], b=F.min("node")).selectExpr("node AS a", "b")
     nodes = spellings.groupBy("node").agg(F.sum("count").alias("weight"))
     clusters = describe_components(nodes, edges.where("a != b")).selectExpr(
         "node", "smallest AS cluster_tag", "total_weight AS cluster_rows"

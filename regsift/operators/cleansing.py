@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from regsift.functions.dates import parse_date
 from regsift.functions.text import blank_to_null, look_up, well_formed_email
-from regsift.operators.joins import lookup_join
+from regsift.operators.skew import lookup_join
 from regsift.rules import CleansingRules
 from regsift.schema import BUSINESS_COLUMNS, DATE_COLUMNS, SOURCE_COLUMNS
 

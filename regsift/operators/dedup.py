@@ -12,7 +12,7 @@ from regsift.functions.ordering import greatest_first, greatest_text_first, smal
 from regsift.functions.text import real_number
 from regsift.matching.fuzzy import match_groups, with_spelling
 from regsift.operators.grouping import best_per_group
-from regsift.operators.joins import spread_join
+from regsift.operators.skew import spread_join
 from regsift.rules import DedupRules, MatchRules
 from regsift.workspace import materialize
 

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regsift.functions.entity import company_key, key_kind, key_value
+from regsift.functions.entity import company_key, completeness, key_kind, key_value
 from regsift.functions.numbers import count_true, percentage, total
 from regsift.functions.ordering import sort_key
 from regsift.functions.similarity import similarity
 from regsift.operators.dedup import preference
 from regsift.operators.grouping import as_rows, best_per_group, ensure_row_id
-from regsift.operators.joins import spread_join
+from regsift.operators.skew import with_group_aggregates
 from regsift.operators.slices import rank_within, sort_into_slices
 from regsift.operators.validation import rejection_reasons
 from regsift.rules import ValidationRules
@@ -24,36 +24,35 @@ def _with_standing(records: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS)
     return records.withColumns({"company": company_key(), "standing": sort_key(preference(records), columns)})
 
 
-def _contested(standings: DataFrame, *extra: str) -> DataFrame:
-    """For each company with several records, its ``survivor``: standing, row id and ``extra`` columns."""
-    return (
-        standings.where(F.isnotnull("company"))
-        .groupBy("company")
-        .agg(F.min(F.struct("standing", "row_id", *extra)).alias("survivor"), F.count("*").alias("_rows"))
-        .where("_rows > 1")
-        .drop("_rows")
-    )
+def _beside_survivor(records: DataFrame, *extra: str) -> DataFrame:
+    """For each record, its ``company``, its ``own`` entry and that of its company's ``survivor``.
+
+    An entry is a struct of the standing, the row id and the ``extra`` columns.
+    """
+    entry = F.struct("standing", "row_id", *extra)
+    entries = _with_standing(ensure_row_id(records)).select("company", entry.alias("own"))
+    paired = with_group_aggregates(entries, ["company"], survivor=F.min("own"))
+    return paired.withColumn("survivor", F.expr("if(company IS NULL, own, survivor)"))
 
 
 def audit_trail(records: DataFrame) -> DataFrame:
     """Each removed record with its survivor's id, what they share, and the criterion it lost on."""
-    standings = _with_standing(ensure_row_id(records)).select("company", "row_id", "standing")
-    members = spread_join(standings.where(F.isnotnull("company")), _contested(standings), ["company"], "inner")
-    loser, winner = F.col("standing.record"), F.col("survivor.standing.record")
+    members = _beside_survivor(records.withColumn("completeness", completeness()), "completeness")
+    loser, winner = F.col("own.standing.record"), F.col("survivor.standing.record")
     match_kind = (
         F.when(loser["registration_number"].isNull(), "name")
         .when(loser["entity_name"] == winner["entity_name"], "exact")
         .otherwise("registration")
     )
     lost_on = (
-        F.when(F.col("standing.criterion_0") != F.col("survivor.standing.criterion_0"), "completeness")
+        F.when(F.col("own.completeness") != F.col("survivor.completeness"), "completeness")
         .when(~loser["last_update"].eqNullSafe(winner["last_update"]), "last_update")
         .when(~F.length(loser["entity_name"]).eqNullSafe(F.length(winner["entity_name"])), "name_length")
         .when(~loser["entity_id"].eqNullSafe(winner["entity_id"]), "entity_id")
         .when(loser != winner, "other_columns")
         .otherwise("identical")
     )
-    return members.where("row_id != survivor.row_id").select(
+    return members.where("own.row_id != survivor.row_id").select(
         *[loser[name].alias(name) for name in LABEL_COLUMNS],
         winner["entity_id"].alias("survivor_id"),
         match_kind.alias("match_kind"),
@@ -63,21 +62,16 @@ def audit_trail(records: DataFrame) -> DataFrame:
 
 def dispositions(validated: DataFrame) -> DataFrame:
     """Each record's fate (loaded, rejected or duplicate) and whether its company reached the register."""
-    standings = _with_standing(ensure_row_id(validated))
-    survivors = _contested(standings, "is_valid").selectExpr(
-        "company", "survivor.row_id AS survivor_row", "survivor.is_valid AS survivor_valid"
-    )
-    members = spread_join(standings.select("company", "row_id", "is_valid", *LABEL_COLUMNS), survivors, ["company"])
     disposition = (
-        F.when(F.col("row_id") != F.col("survivor_row"), "duplicate")
-        .when(F.col("is_valid"), "loaded")
+        F.when(F.col("own.row_id") != F.col("survivor.row_id"), "duplicate")
+        .when(F.col("own.is_valid"), "loaded")
         .otherwise("rejected")
     )
-    return members.select(
-        *LABEL_COLUMNS,
+    return _beside_survivor(validated, "is_valid").select(
+        *[f"own.standing.record.{name}" for name in LABEL_COLUMNS],
         disposition.alias("disposition"),
-        "is_valid",
-        (F.isnotnull("company") & F.coalesce("survivor_valid", "is_valid")).alias("company_loaded"),
+        "own.is_valid",
+        (F.isnotnull("company") & F.col("survivor.is_valid")).alias("company_loaded"),
     )
 
 
@@ -132,13 +126,8 @@ def doubtful_merges(records: DataFrame, below: float = 0.625) -> DataFrame:
     """Names that share a number with the survivor although their similarity to its name is low."""
     names = _names_per_company(records.where(F.isnotnull("registration_number")))
     names = materialize(names, "names-per-number")
-    survivors = (
-        names.groupBy("company")
-        .agg(F.min("standing")["record"]["entity_name"].alias("survivor_name"), F.count("entity_name").alias("_names"))
-        .where("_names > 1 AND survivor_name IS NOT NULL")
-    )
     return (
-        spread_join(names.drop("standing"), survivors, ["company"], "inner")
+        with_group_aggregates(names, ["company"], survivor_name=F.min_by("entity_name", "standing"))
         .where("entity_name != survivor_name")
         .select(
             key_value().alias("registration_number"),
@@ -178,22 +167,18 @@ def golden_records(records: DataFrame) -> DataFrame:
 
 def field_conflicts(records: DataFrame) -> DataFrame:
     """Per company and column with disagreeing values: how many, the commonest, and the one kept."""
-    keyed = records.select(company_key().alias("company"), *SOURCE_COLUMNS).where(F.isnotnull("company"))
-    survivors = (
-        best_per_group(keyed, ["company"], preference(records))
-        .where("group_rows > 1")
-        .select("company", F.struct(*BUSINESS_COLUMNS).alias("survivor"))
-    )
+    standings = _with_standing(records).where(F.isnotnull("company")).select("company", "standing")
+    members = with_group_aggregates(standings, ["company"], survivor=F.min("standing"), group_rows=F.count("*"))
     cells = [
         {
             "column_name": F.lit(name),
-            "value": F.col(name).cast("string"),
-            "kept_value": F.col(f"survivor.{name}").cast("string"),
+            "value": F.expr(f"string(standing.record.{name})"),
+            "kept_value": F.expr(f"string(survivor.record.{name})"),
         }
         for name in BUSINESS_COLUMNS
     ]
     values = (
-        spread_join(keyed, survivors, ["company"], "inner")
+        members.where("group_rows > 1")
         .select("company", as_rows(*cells))
         .where(F.isnotnull("value"))
         .groupBy("company", "column_name", "kept_value", "value")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from regsift.functions.similarity import similarity
 from regsift.functions.text import blank_to_null, lookup_key
 from regsift.operators.grouping import as_rows, best_per_group
-from regsift.operators.joins import broadcast_if_small, lookup_join, spread_join
+from regsift.operators.skew import broadcast_if_small, lookup_join, spread_join
 from regsift.workspace import materialize
 
 # The fields that a value lookup can cover, each with the column that a hit sets.

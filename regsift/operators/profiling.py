@@ -9,14 +9,15 @@ from regsift.functions.dates import in_order, matching_pattern
 from regsift.functions.numbers import total
 from regsift.functions.text import blank_to_null
 from regsift.operators.cleansing import read_date
-from regsift.operators.grouping import as_rows, best_per_group
-from regsift.operators.joins import spread_join
+from regsift.operators.grouping import as_rows
+from regsift.operators.skew import with_group_aggregates
 from regsift.operators.validation import fits_lengths
 from regsift.rules import CleansingRules, ValidationRules
 from regsift.schema import DATE_COLUMNS, LENGTH_LIMITS
 from regsift.workspace import materialize
 
-HLL_PRECISION_BITS = 15
+# Distinct counts are then typically within 1%, and the rank of a quantile within 0.1%.
+HLL_PRECISION_BITS = 14
 QUANTILE_ACCURACY = 1_000
 
 
@@ -159,7 +160,10 @@ def misplaced_states(records: DataFrame) -> DataFrame:
     The usual country is the commonest, ties going to the smallest code.
     """
     pairs = records.groupBy("state_code", "country_code").agg(F.count("*").alias("row_count")).dropna()
-    pairs = materialize(pairs, "places")
-    usual = best_per_group(pairs, ["state_code"], [-F.col("row_count")]).where("group_rows > 1")
-    usual = usual.selectExpr("state_code", "country_code AS usual_country", "row_count AS usual_rows")
-    return spread_join(pairs, usual, ["state_code"], "inner").where("country_code != usual_country")
+    placed = with_group_aggregates(
+        materialize(pairs, "places"),
+        ["state_code"],
+        usual_country=F.min_by("country_code", F.struct(-F.col("row_count"), "country_code")),
+        usual_rows=F.max("row_count"),
+    )
+    return placed.where("country_code != usual_country")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from regsift.functions.numbers import count_true
 from regsift.operators.cleansing import cleanse
-from regsift.operators.joins import spread_join
+from regsift.operators.skew import spread_join
 from regsift.rules import CleansingRules
 from regsift.schema import BUSINESS_COLUMNS
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from regsift.functions.numbers import share
 from regsift.operators.grouping import as_rows, ensure_row_id
-from regsift.operators.joins import lookup_join
+from regsift.operators.skew import lookup_join
 from regsift.schema import SOURCE_COLUMNS
 
 MAX_INLINE_RULES = 200

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regsift.operators.grouping import sort_across_tasks
-from regsift.operators.joins import lookup_join
+from regsift.operators.skew import lookup_join
 from regsift.workspace import materialize
 
 

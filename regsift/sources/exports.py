@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regsift.functions.text import join_labels
+from regsift.operators.skew import shuffle_width
 from regsift.schema import SOURCE_COLUMNS, SOURCE_HEADERS, SOURCE_SCHEMA
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-LINES_PER_PART = 50_000
+MIN_LINES_PER_PART = 10_000
+MAX_LINES_PER_PART = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -126,11 +128,13 @@ def check_headers(headers: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame
     return checked.withColumn("passed", F.expr("missing_columns IS NULL AND record_count > 0"))
 
 
-def restore_exports(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> ExportFolder:
+def restore_exports(lines: DataFrame, path: str, lines_per_part: int | None = None) -> ExportFolder:
     """Deliver archived lines (``file_name``, ``line_no``, ``line_text``) to a folder as the exports they were.
 
     A large export is cut into parts, each under a copy of its header, so that no task writes all of it.
     """
+    if lines_per_part is None:
+        lines_per_part = min(max(lines.count() // (2 * shuffle_width(lines)), MIN_LINES_PER_PART), MAX_LINES_PER_PART)
     parts = lines.select(
         F.url_encode("file_name").alias("export"),
         F.floor(F.col("line_no") / lines_per_part).alias("part"),

@@ -1,4 +1,4 @@
-from regsift.operators import joins
+from regsift.operators import skew
 from regsift.operators.mappings import map_values, name_entries, nearest_entries, resolve_chains, value_entries
 from regsift.sources.tables import TABLE_SCHEMAS
 from tests.odd_tables import odd_tables
@@ -19,7 +19,7 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_result(spark, monkeypatc
     tables = odd_tables()
     records, lookup = raw_records(spark, *tables["legacy_entities"]), entries(spark, tables["value_mappings"])
     broadcast = bag(map_values(records, lookup).select(records.columns))
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 1)
     assert bag(map_values(records, lookup).select(records.columns)) == broadcast
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from regsift.operators import joins
+from regsift.operators import skew
 from regsift.operators.grouping import sort_across_tasks
 from regsift.operators.slices import rank_within, runs_of, sort_into_slices
 from tests.support import bag, column, largest_partition
@@ -19,7 +19,7 @@ ROWS = 30_000
 @pytest.fixture
 def skewed(spark, monkeypatch):
     """Half of the rows have key 0, and some have none."""
-    monkeypatch.setattr(joins, "ROWS_PER_LANE", 500)
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_LANE", 500)
     key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 11 != 0 THEN id % 5000 END AS key"
     return spark.range(0, ROWS, numPartitions=16).selectExpr("id", key)
 
@@ -27,29 +27,38 @@ def skewed(spark, monkeypatch):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_spread_join_equals_a_plain_join(spark, skewed, how):
     lookup = spark.range(3_000).selectExpr("id % 2000 AS key", "id AS value")
-    assert bag(joins.spread_join(skewed, lookup, ["key"], how)) == bag(skewed.join(lookup, "key", how))
+    assert bag(skew.spread_join(skewed, lookup, ["key"], how)) == bag(skewed.join(lookup, "key", how))
 
 
 def test_identical_rows_of_a_hot_key_go_to_many_tasks(spark, skewed):
     rows, lookup = skewed.select("key"), spark.range(5_000).selectExpr("id AS key", "id AS value")
     assert largest_partition(rows.join(lookup, "key")) >= ROWS / 2
-    assert largest_partition(joins.spread_join(rows, lookup, ["key"], "inner")) < ROWS / 4
+    assert largest_partition(skew.spread_join(rows, lookup, ["key"], "inner")) < ROWS / 4
+
+
+def test_group_aggregates_equal_a_plain_window_without_gathering_a_hot_group(skewed):
+    rows = skewed.withColumn("key", F.expr("if(id % 6 = 1, NULL, key)"))
+    aggregates = {"first": F.min("id"), "size": F.count("*"), "last_odd": F.max(F.expr("if(id % 2 = 1, id, NULL)"))}
+    windowed = rows.withColumns({name: value.over(Window.partitionBy("key")) for name, value in aggregates.items()})
+    spread = skew.with_group_aggregates(rows, ["key"], **aggregates)
+    assert bag(spread) == bag(windowed)
+    assert largest_partition(spread.where("size > 0")) < ROWS / 4
 
 
 def test_joins_that_would_repeat_lookup_rows_are_refused(skewed):
     with pytest.raises(ValueError, match="full join"):
-        joins.spread_join(skewed, skewed, ["key"], "full")
+        skew.spread_join(skewed, skewed, ["key"], "full")
 
 
 def test_keys_of_different_types_are_refused(skewed):
     with pytest.raises(TypeError, match="same types"):
-        joins.spread_join(skewed, skewed.selectExpr("int(key) AS key"), ["key"])
+        skew.spread_join(skewed, skewed.selectExpr("int(key) AS key"), ["key"])
 
 
 def test_only_tables_within_both_limits_are_broadcast(spark):
-    assert joins.broadcast_if_small(spark.range(10)).count() == 10
-    assert joins.broadcast_if_small(spark.range(joins.BROADCAST_ROWS + 1)) is None
-    assert joins.broadcast_if_small(spark.range(20).selectExpr("repeat('x', 1000000) || id AS text")) is None
+    assert skew.broadcast_if_small(spark.range(10)).count() == 10
+    assert skew.broadcast_if_small(spark.range(skew.BROADCAST_ROWS + 1)) is None
+    assert skew.broadcast_if_small(spark.range(20).selectExpr("repeat('x', 1000000) || id AS text")) is None
 
 
 def test_a_sort_spreads_a_frequent_value_and_keeps_the_order(skewed):

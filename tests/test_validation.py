@@ -9,6 +9,7 @@ from regsift.operators.validation import accepted, rejected, rejection_reasons,
 from regsift.queries.inputs import stages
 from regsift.queries.validation import sample_quarantine_for_review
 from regsift.rules import ValidationRules
+from regsift.schema import LABEL_COLUMNS
 from regsift.sources.tables import TABLE_SCHEMAS
 from tests.odd_tables import odd_tables
 from tests.support import BLANK_RECORD, bag, clean_records, column, frame, raw_records, record, write_tables
@@ -95,15 +96,15 @@ def test_the_sample_has_exact_sizes_and_ignores_row_order(spark, tmp_path):
     rows = odd_tables()["legacy_entities"]
     folder = write_tables(tmp_path / "forward", legacy_entities=rows)
     backward = write_tables(tmp_path / "backward", legacy_entities=rows[::-1])
-    sample = sample_quarantine_for_review(spark, folder, size=3)
-    quarantine = stages(spark, folder).rejected.select(sample.columns[:-1])
+    sample = sample_quarantine_for_review(spark, folder, size=3).collect()
+    quarantine = stages(spark, folder).rejected.select(*LABEL_COLUMNS, "rejection_reasons").collect()
 
-    strata = Counter(column(quarantine, "rejection_reasons"))
+    strata = Counter(row.rejection_reasons for row in quarantine)
     assert min(strata.values()) < 3 < max(strata.values())
-    assert bag(sample.select("rejection_reasons", "stratum_rows")) == {item: min(item[1], 3) for item in strata.items()}
-    assert bag(sample.drop("stratum_rows")) <= bag(quarantine)
-    assert bag(sample_quarantine_for_review(spark, backward, size=3)) == bag(sample)
-    assert bag(sample_quarantine_for_review(spark, folder, size=3, seed=1)) != bag(sample)
+    assert Counter(row[-2:] for row in sample) == {(reasons, size): min(size, 3) for reasons, size in strata.items()}
+    assert Counter(row[:-1] for row in sample) <= Counter(quarantine)
+    assert bag(sample_quarantine_for_review(spark, backward, size=3)) == Counter(sample)
+    assert bag(sample_quarantine_for_review(spark, folder, size=3, seed=1)) != Counter(sample)
 
 
 def test_identical_rows_each_have_the_same_chance_as_any_other(spark):
