@@ -1,5 +1,7 @@
 """Small file operations, through Hadoop so that they work wherever Spark can read and write."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -15,12 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+def names_from_last(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the paths that match a glob pattern, greatest first. Each is fetched only when it is needed."""
+    file_system, location = _locate(spark, pattern)
+    for entry in reversed(file_system.globStatus(location) or []):
+        yield entry.getPath().getName()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -29,15 +29,18 @@ class Check:
         return F.expr(f"`{self.flag}` IS FALSE")
 
 
+# The standard checks, with the reasons that stewards know from the quarantine and the report.
 REQUIRED = Check("valid_required_fields", "Missing required fields", "missing_required_count")
+ENTITY_TYPE = Check("valid_entity_type", "Invalid entity type", "invalid_entity_type_count")
+STATUS = Check("valid_status", "Invalid status value", "invalid_status_count")
 LENGTHS = Check("valid_field_lengths", "Field length exceeded", "field_length_exceeded_count")
 DATE_LOGIC = Check("valid_date_logic", "Date logic error", "date_logic_error_count")
 COUNTRY_STATE = Check("valid_country_state", "Country-State inconsistency", "country_state_error_count")
 
 
 def _allowed_values_check(column: str) -> Check:
-    reason = "Invalid entity type" if column == "entity_type" else f"Invalid {column.replace('_', ' ')} value"
-    return Check(f"valid_{column}", reason, f"invalid_{column}_count")
+    own = Check(f"valid_{column}", f"Invalid {column.replace('_', ' ')} value", f"invalid_{column}_count")
+    return {"entity_type": ENTITY_TYPE, "status": STATUS}.get(column, own)
 
 
 def checks(rules: ValidationRules = ValidationRules()) -> list[Check]:

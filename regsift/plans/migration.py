@@ -77,8 +77,7 @@ class Migration:
 
     def finished_steps(self) -> list[str]:
         """The steps that this or an earlier attempt has finished."""
-        marks = files.list_names(self.spark, self.folder)
-        return [step for step in STEPS if f"{step}.done" in marks]
+        return [step for step in STEPS if files.exists(self.spark, f"{self.folder}/{step}.done")]
 
     def is_complete(self) -> bool:
         """Whether all outputs are written. A run that stopped anywhere is never complete."""

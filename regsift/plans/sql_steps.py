@@ -11,6 +11,7 @@ import re
 import tomllib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import Any
 
@@ -64,18 +65,23 @@ def run_step(
 
 
 def run_folder(
-    spark: SparkSession, folder: str, relations: Mapping[str, DataFrame], parameters: Mapping[str, Any] | None = None
+    spark: SparkSession,
+    folder: str | Traversable,
+    relations: Mapping[str, DataFrame],
+    parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Run a folder's ``.sql`` files in name order and return the last result.
 
     Each result is offered to later steps under its file's name without the leading number, so
     ``10_active.sql`` becomes ``active``. All steps together are optimized as one plan.
     """
-    steps = sorted(Path(folder).glob("*.sql"))
+    entries = (Path(folder) if isinstance(folder, str) else folder).iterdir()
+    steps = sorted((entry for entry in entries if entry.name.endswith(".sql")), key=lambda entry: entry.name)
     if not steps:
         raise FileNotFoundError(f"no .sql files in {folder}")
     relations = dict(relations)
     for step in steps:
         result = run_step(spark, step.read_text(encoding="utf-8"), relations, parameters)
-        relations[re.sub(r"\W", "_", step.stem.lstrip("0123456789_- ") or f"step_{step.stem}")] = result
+        stem = step.name.removesuffix(".sql")
+        relations[re.sub(r"\W", "_", stem.lstrip("0123456789_- ") or f"step_{stem}")] = result
     return result

@@ -1,13 +1,13 @@
 """Users' own SQL over the migration's stages, shown with the steps in the ``steps`` folder."""
 
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regsift.plans.sql_steps import named_stages, run_folder, run_step
 from regsift.queries.inputs import cleaned, stages
 
-STEPS = Path(__file__).parent / "steps"
+STEPS = resources.files(__package__) / "steps"
 
 
 def run_parameterized_sql_step(spark: SparkSession, folder: str, wanted_status: str = "Active") -> DataFrame:
@@ -19,4 +19,4 @@ def run_parameterized_sql_step(spark: SparkSession, folder: str, wanted_status:
 
 def run_sql_step_folder(spark: SparkSession, folder: str, steps: str | None = None) -> DataFrame:
     """The last result of a folder of SQL steps; by default, stale and unreachable companies per country."""
-    return run_folder(spark, steps or str(STEPS / "country_overview"), named_stages(stages(spark, folder)))
+    return run_folder(spark, steps or STEPS / "country_overview", named_stages(stages(spark, folder)))

@@ -1,6 +1,7 @@
 """Parquet tables whose writes take effect wholly or not at all, and only once."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,12 @@ from pyspark.sql.types import StructType
 
 from regsift import files
 
-_TAG = r"[A-Za-z0-9_.-]+"
-_WRITE_FOLDER = re.compile(rf"([0-9]{{8}})-(append|full)-({_TAG})")
+_DIGITS = 8
 
 
 def require_tag(tag: str) -> None:
     """Refuse a tag that is not safe in a path."""
-    if not re.fullmatch(_TAG, tag) or not tag.strip("."):
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", tag) or not tag.strip("."):
         raise ValueError(f"{tag!r} becomes part of a folder name; use letters, digits, '.', '_' and '-' only")
 
 
@@ -55,27 +55,27 @@ class FolderTable:
     def live_folders(self) -> list[str]:
         """The subfolders that make up the table now. A retention job may remove all others."""
         live = []
-        for write in reversed(self._writes()):
-            if self._succeeded(write):
-                live.append(f"{self.path}/{write[0]}")
-                if write[2] == "full":
-                    break
+        for name in self._successful_writes("*"):
+            live.append(f"{self.path}/{name}")
+            if name.split("-")[1] == "full":
+                break
         return live
 
-    def _writes(self) -> list[re.Match]:
-        return [write for write in map(_WRITE_FOLDER.fullmatch, files.list_names(self.spark, self.path)) if write]
+    def _writes(self, tag: str) -> Iterator[str]:
+        """The subfolders of all attempts to write under a tag, latest first."""
+        return files.names_from_last(self.spark, f"{self.path}/{'[0-9]' * _DIGITS}-{{append,full}}-{tag}")
 
-    def _succeeded(self, write: re.Match) -> bool:
-        return files.exists(self.spark, f"{self.path}/{write[0]}/_SUCCESS")
+    def _successful_writes(self, tag: str) -> Iterator[str]:
+        return (name for name in self._writes(tag) if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"))
 
     def _finished(self, tag: str) -> list[str]:
-        return [f"{self.path}/{write[0]}" for write in self._writes() if write[3] == tag and self._succeeded(write)]
+        require_tag(tag)
+        return [f"{self.path}/{name}" for name in self._successful_writes(tag)]
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> bool:
-        require_tag(tag)
         if self.has(tag):
             return False
-        number = max((int(write[1]) for write in self._writes()), default=0) + 1
+        number = int(next(self._writes("*"), "0")[:_DIGITS]) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{number:08d}-{kind}-{tag}")
+        writer.parquet(f"{self.path}/{number:0{_DIGITS}d}-{kind}-{tag}")
         return True

@@ -73,8 +73,10 @@ class ExportFolder:
 
     def file_names(self) -> DataFrame:
         """The ``file_name`` of each export. No content is read."""
-        schema = self._with_partitions("path string, modificationTime timestamp, length bigint, content binary")
-        listed = self.spark.read.format("binaryFile").schema(schema).load(self.path)
+        listed = self.spark.read.format("binaryFile").load(self.path)
+        if "export" not in listed.columns:
+            # The column comes from the names of subfolders, and an empty inbox has none.
+            listed = listed.withColumn("export", F.lit(None))
         return self._named(listed).select("file_name").distinct()
 
     def headers(self, only: Sequence[str] | None = None) -> DataFrame:

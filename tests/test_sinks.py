@@ -47,7 +47,14 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, tmp_path):
     assert sorted(column(table.read(), "id")) == [10, 11]
 
 
-@pytest.mark.parametrize("tag", ["", "..", "a/b"])
+def test_writes_count_in_their_order_whatever_their_kind_and_tag(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path), "id bigint")
+    for number, tag in enumerate(["z", "x-full-y", "y", "b", "a"]):
+        assert (table.replace if number in (0, 2) else table.append)(spark.range(number, number + 1), tag)
+    assert sorted(column(table.read(), "id")) == [2, 3, 4]
+
+
+@pytest.mark.parametrize("tag", ["", "..", "a/b", "*"])
 def test_tags_cannot_leave_the_tables_folder(spark, tmp_path, tag):
     with pytest.raises(ValueError, match="folder name"):
         FolderTable(spark, str(tmp_path), "id bigint").append(spark.range(1), tag)
