@@ -32,8 +32,10 @@ def _count_lanes(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     key_hash, most_hot_keys = F.xxhash64(*keys), LANES_PER_PARTITION * shuffle_width(rows)
     sizes = rows.select(key_hash.alias("key")).sample(SAMPLE_FRACTION, seed=1).rollup("key").count()
-    largest = dict(sizes.orderBy(F.desc("count"), "key").take(most_hot_keys + 1))
-    lane_size = max(largest.pop(None, 0) / most_hot_keys, MIN_ROWS_PER_LANE * SAMPLE_FRACTION)
+    smallest_lane = MIN_ROWS_PER_LANE * SAMPLE_FRACTION
+    largest = dict(sizes.where(F.col("count") > smallest_lane).orderBy(F.desc("count"), "key").take(most_hot_keys + 1))
+    # The rollup gives the size of the whole sample under the null key.
+    lane_size = max(largest.pop(None, 0) / most_hot_keys, smallest_lane)
 
     hot = defaultdict(list)
     for key, size in largest.items():

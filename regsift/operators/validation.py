@@ -120,13 +120,19 @@ def validation_stats(validated: DataFrame, rules: ValidationRules = ValidationRu
 
 def reason_counts(validated: DataFrame, rules: ValidationRules = ValidationRules()) -> DataFrame:
     """The reasons ranked by the rejected records that carry them, and how often each stands alone."""
-    failures = validated.select(
-        "is_valid",
-        (count_true(check.failed for check in checks(rules)) == 1).alias("alone"),
-        as_rows(*[{"reason": F.lit(check.reason), "failed": check.failed} for check in checks(rules)]),
-    ).where("failed AND NOT is_valid")
-    counts = failures.groupBy("reason").agg(
-        F.count("*").alias("record_count"), F.count_if("alone").alias("only_reason_count")
+    alone = count_true(check.failed for check in checks(rules)) == 1
+    # Structs sort by their first field, so the negated count puts the commonest reason first.
+    reasons = [
+        F.struct(
+            (-F.count_if(check.failed)).alias("negated_count"),
+            F.lit(check.reason).alias("reason"),
+            F.count_if(check.failed & alone).alias("only_reason_count"),
+        )
+        for check in checks(rules)
+    ]
+    return (
+        validated.where("NOT is_valid")
+        .select(F.posexplode(F.sort_array(F.array(*reasons))))
+        .selectExpr("col.reason", "-col.negated_count AS record_count", "col.only_reason_count", "pos + 1 AS position")
+        .where("record_count > 0")
     )
-    # The window sees one row per check.
-    return counts.withColumn("position", F.row_number().over(Window.orderBy(F.desc("record_count"), "reason")))

@@ -11,7 +11,7 @@ from regsift.operators.skew import shuffle_width
 from regsift.schema import SOURCE_COLUMNS, SOURCE_HEADERS, SOURCE_SCHEMA
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-MIN_LINES_PER_PART = 10_000
+MIN_LINES_PER_PART = 2_500
 MAX_LINES_PER_PART = 1_000_000
 
 

@@ -36,8 +36,8 @@ def read_feed(spark: SparkSession, folder: str, max_bytes_per_batch: int = MAX_B
 def drop_copies(stream: DataFrame, key: str) -> DataFrame:
     """Pass on one row per value of a key that is never null, however late its copies come.
 
-    Spark would send all copies of a key to one task. So each task first drops those that it holds
-    itself, and a sender that repeats one update endlessly overloads no part of the state.
+    Spark would send all copies of a key to one task. So those within a block of rows are dropped
+    first, and a sender that repeats one update endlessly overloads no part of the state.
     """
 
     def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
