@@ -1,38 +1,21 @@
 """An exact join of texts on Levenshtein distance, relative to the longer text's length.
 
-Texts meet only through equal keys, and the keys are chosen so that no close pair can lack one:
-
-* Short texts use *deletion keys*. Two texts within e edits become equal when at most e characters
-  are deleted from each (Bocek, Hunt and Stiller, "Fast similarity search in large dictionaries").
-* Long texts would have too many of those. They are cut into *chunks*; e edits damage at most e
-  chunks, so one of any e + 1 occurs unchanged, and nearby, in the other text. The rarest chunks are
-  used, which avoids words like LIMITED (Qin et al., "Efficient exact edit similarity query
-  processing with the asymmetric signature scheme").
-
-No key is dropped for being frequent. Its rows are spread over many tasks, which check the texts on
-the spot, so that only close pairs are passed on.
+Texts meet only through equal keys, and the keys are chosen so that no close pair can lack one. Short
+texts use ``deletion_keys``. Long texts would have too many of those, and use ``chunk_keys``. Both
+propose candidates by id, which are then measured.
 """
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regsift.functions.similarity import distance_within, letter_sketch, missing_letters
-from regsift.matching import bit_parallel
-from regsift.operators.skew import lookup_join, shuffle_width, spread_join
+from regsift.functions.similarity import distance_within
+from regsift.matching import chunk_keys, deletion_keys
+from regsift.operators.skew import shuffle_width
 from regsift.workspace import materialize
 
-SHORT_LENGTH = 16
-SHORT_EDITS = 3
-FREQUENT_KEY_ROWS = 500
-ROWS_PER_TILE_SIDE = 2_000
-
 # Keeps 0.15 * 20 from coming out just under 3 edits.
 _FLOAT_SLACK = 1e-13
 
-# Tasks get this helper with their code, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(bit_parallel)
-
 
 def close_pairs(texts: DataFrame) -> DataFrame:
     """The pairs of rows whose texts are close, each once, as structs ``left`` and ``right`` with their ``distance``.
@@ -40,28 +23,22 @@ def close_pairs(texts: DataFrame) -> DataFrame:
     Besides any payload, the input has these columns:
 
     ``text``
-        Not null. Equal texts are close, so a table that is paired with itself should hold each once.
+        Not null. Equal texts are close too.
     ``scope``
         Only rows of one scope are paired.
     ``side``
         0 to pair a scope's rows with one another; -1 and 1 to pair left rows with right rows only.
     ``tolerance``
         The edits allowed per character of the longer text; one value per scope.
+    ``companion``, ``companion_tolerance``
+        Optional: a second text that must be close as well, or null if any will do, and its tolerance,
+        which shrinks to none as the first text uses up its own. Pairs that are sure to exceed it may
+        be left out.
 
     With side 0, ``left`` has the smaller text.
     """
-    rows = texts.repartition(shuffle_width(texts), "scope", "text").select(
-        F.monotonically_increasing_id().alias("id"),
-        F.xxhash64("scope").alias("scope"),
-        "side",
-        "text",
-        F.length("text").alias("length"),
-        F.least(F.col("tolerance") + _FLOAT_SLACK, F.lit(1.0)).alias("tolerance"),
-        F.struct(*[texts[name] for name in texts.columns]).alias("row"),
-    )
-    rows = materialize(rows.withColumn("edits", _edits(F.col("length"))), "texts")
-
-    pairs = _pairs_by_deletion(rows).union(_pairs_by_chunks(rows))
+    rows = materialize(_numbered(texts), "texts")
+    pairs = deletion_keys.candidates(rows).union(chunk_keys.candidates(rows))
     for end in "ab":
         pairs = pairs.join(rows.selectExpr(f"id AS {end}_id", f"row AS {end}", f"edits AS {end}_edits"), f"{end}_id")
     a_first = F.expr("a.side < b.side OR (a.side = b.side AND a.text < b.text)")
@@ -72,134 +49,21 @@ def close_pairs(texts: DataFrame) -> DataFrame:
     ).where("distance >= 0 AND left.scope <=> right.scope")
 
 
-def _edits(length: Column) -> Column:
-    return F.floor(length * F.col("tolerance")).cast("int")
-
-
-def _first_long_length() -> Column:
-    """The length from which a text has too many deletion keys."""
-    return F.least(F.ceil((SHORT_EDITS + 1) / F.col("tolerance")), F.lit(SHORT_LENGTH + 1)).cast("int")
-
-
-def _deletion_keys(rows: DataFrame) -> DataFrame:
-    """A ``key`` for each way of deleting up to ``edits`` characters from a text."""
-    variants = rows.selectExpr("*", "text AS rest", "1 AS cut")
-    for depth in range(SHORT_EDITS):
-        # Cuts go from left to right; a cut beyond the end deletes nothing, and neither do those after it.
-        first = f"if(edits > {depth}, cut, length(rest) + 1)"
-        variants = (
-            variants.withColumn("first", F.expr(first))
-            .withColumn("cut", F.expr("explode(sequence(first, length(rest) + 1))"))
-            # Deleting any one of several equal characters in a row gives the same key.
-            .where("cut = first OR substr(rest, cut, 1) != substr(rest, cut - 1, 1)")
-            .withColumn("rest", F.expr("overlay(rest, '', cut, 1)"))
-        )
-    return variants.selectExpr("xxhash64(scope, rest) AS key", "id", "side")
-
-
-def _pairs_by_deletion(rows: DataFrame) -> DataFrame:
-    """Candidates that include all close pairs in which both texts are short."""
-    keys = _deletion_keys(rows.where(F.col("length") < _first_long_length()))
-    # Both sides are the same, so they share one shuffle. The planner does not see that the keys far
-    # outnumber the texts, and would broadcast them.
-    return (
-        keys.alias("a")
-        .join(keys.alias("b").hint("merge"), "key")
-        .where("a.id < b.id AND a.side + b.side = 0")
-        .selectExpr("a.id AS a_id", "b.id AS b_id")
-        .distinct()
-    )
-
-
-def _chunk_width() -> Column:
-    """The greatest width at which every long text has more chunks than allowed edits.
-
-    It is tightest for the shortest long text, or for the first one that is allowed a further edit.
-    """
-    shortest = _first_long_length()
-    chunks = _edits(shortest) + 1
-    return F.floor(F.least(shortest / chunks, F.ceil(chunks / F.col("tolerance")) / (chunks + 1))).cast("int")
-
-
-def _pairs_by_chunks(rows: DataFrame) -> DataFrame:
-    """Candidates that include all close pairs in which the longer text is long."""
-    shortest = _first_long_length()
-    partners = rows.where(F.col("length") >= shortest - _edits(shortest)).withColumns(
-        {"width": _chunk_width(), "sketch": letter_sketch(F.col("text"))}
-    )
-    windows = _pieces(partners, "sequence(0, length - width)", "side")
-    chunks = materialize(_rarest_chunks(partners.where(F.col("length") >= shortest), windows), "chunks")
-
-    frequent = F.col("window_count") > FREQUENT_KEY_ROWS
-    hits = _hits_of_rare_keys(chunks.where(~frequent), windows)
-    if not chunks.where(frequent).isEmpty():
-        hits = hits.union(_hits_of_frequent_keys(chunks.where(frequent), windows))
-    return hits.groupBy("a_id", "b_id", "spare").count().where("count > spare").select("a_id", "b_id")
-
-
-def _pieces(texts: DataFrame, starts: str, side: str, *extra: str) -> DataFrame:
-    """A row for the piece at each of the ``starts``, whose ``key`` it shares with equal pieces for ``side``."""
-    return texts.withColumn("start", F.explode(F.expr(starts))).selectExpr(
-        f"xxhash64(scope, {side}, substr(text, start + 1, width)) AS key",
-        f"if(length <= {bit_parallel.WORD_BITS}, text, NULL) AS text",
-        "id",
-        "length",
-        "start",
-        "sketch",
-        *extra,
-    )
-
-
-def _rarest_chunks(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """For each text, chunks of which a close text must have more than ``spare`` among its windows.
+def _numbered(texts: DataFrame) -> DataFrame:
+    """Add an ``id``, the text's ``length`` and allowed ``edits``, and ``long_from``, the length of long texts.
 
-    Very long texts share some chunk by chance, so they offer spare chunks and demand as many more hits.
+    The input is kept as the struct ``row``, and the scope becomes a hash.
     """
-    counted = texts.selectExpr("*", "if(width = 0, edits + 1, int(length DIV width)) AS chunks").selectExpr(
-        "*", "least(edits DIV 8, chunks - edits - 1) AS spare"
-    )
-    starts = "transform(sequence(0, chunks - 1), nth -> nth * width)"
-    chunks = _pieces(counted, starts, "-side", "edits", "spare", "side")
-    window_counts = windows.groupBy("key").agg(F.count("*").alias("window_count"))
-    rarest_first = Window.partitionBy("id").orderBy(F.asc_nulls_first("window_count"), "start")
-    return (
-        spread_join(chunks, window_counts, ["key"])
-        .withColumn("rarity", F.row_number().over(rarest_first))
-        # Within one side, a chunk that occurs once occurs only in its own text.
-        .where("rarity <= edits + 1 + spare AND window_count > 1 - abs(side)")
-        .drop("rarity", "side")
-    )
-
-
-def _hits_of_rare_keys(chunks: DataFrame, windows: DataFrame) -> DataFrame:
-    """The chunks and windows that share a key and are aligned, in texts with much the same letters."""
-    edits, shift, gap = map(F.expr, ("long.edits", "long.start - short.start", "long.length - short.length"))
+    tolerance = F.col("tolerance") + _FLOAT_SLACK
+    too_many_edits = F.ceil((deletion_keys.MAX_EDITS + 1) / F.col("edit_rate"))
     return (
-        spread_join(windows.alias("short"), chunks.alias("long").hint("merge"), ["key"], "inner")
-        .where("long.length > short.length OR (long.length = short.length AND long.id > short.id)")
-        .where(F.abs(shift) + F.abs(gap - shift) <= edits)
-        .where(missing_letters(F.col("long.sketch"), F.col("short.sketch")) <= edits)
-        .where(missing_letters(F.col("short.sketch"), F.col("long.sketch")) <= edits - gap)
-        .selectExpr("long.id AS a_id", "short.id AS b_id", "spare")
-    )
-
-
-def _hits_of_frequent_keys(chunks: DataFrame, windows: DataFrame) -> DataFrame:
-    """The same for frequent keys. Both sides of a key are cut into strips, and two strips make a tile."""
-    strips = chunks.groupBy("key").agg(
-        F.ceil(F.count("*") / ROWS_PER_TILE_SIDE).alias("chunk_strips"),
-        F.ceil(F.max("window_count") / ROWS_PER_TILE_SIDE).alias("window_strips"),
-    )
-    tile = ("key", "chunk_strip", "window_strip")
-
-    def in_tiles(pieces: DataFrame, own: str, other: str) -> GroupedData:
-        placed = lookup_join(pieces.drop("sketch"), strips, ["key"], "inner").selectExpr(
-            "*",
-            f"pmod(xxhash64(id, start), {own}_strips) AS {own}_strip",
-            f"explode(sequence(0, {other}_strips - 1)) AS {other}_strip",
+        texts.repartition(shuffle_width(texts), "scope", "text")
+        .selectExpr("*", "struct(*) AS row", "monotonically_increasing_id() AS id", "length(text) AS length")
+        .withColumns({"scope": F.xxhash64("scope"), "tolerance": tolerance, "edit_rate": F.least(tolerance, F.lit(1))})
+        .withColumns(
+            {
+                "edits": F.expr("int(length * edit_rate)"),
+                "long_from": F.least(too_many_edits, F.lit(deletion_keys.MAX_LENGTH + 1)).cast("int"),
+            }
         )
-        # Tiles are few bytes but much work, so adaptive execution must not merge their partitions.
-        return placed.repartition(shuffle_width(pieces), *tile).groupBy(*tile)
-
-    tiles = in_tiles(chunks, "chunk", "window").cogroup(in_tiles(windows, "window", "chunk"))
-    return tiles.applyInArrow(bit_parallel.close_hits, "a_id bigint, b_id bigint, spare bigint")
+    )

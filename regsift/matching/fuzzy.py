@@ -7,11 +7,12 @@ reaches the threshold is found, and the threshold is judged on whole numbers.
 
 from fractions import Fraction
 from math import lcm
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regsift.functions.similarity import distance_within, longer_length
+from regsift.functions.similarity import distance_within, longer_length, similarity
 from regsift.functions.text import lookup_key, real_number
 from regsift.matching.components import describe_components
 from regsift.matching.edit_join import close_pairs
@@ -38,11 +39,18 @@ def _distinct_spellings(records: DataFrame, **aggregates: Column) -> DataFrame:
     return materialize(spellings.agg(*[value.alias(name) for name, value in aggregates.items()]), "spellings")
 
 
-def _whole_weights(rules: MatchRules) -> tuple[int, int, int]:
+class _Weights(NamedTuple):
     """The weights of name and number, and the loss that the threshold allows, on a whole-number scale."""
-    name_weight, threshold = (Fraction(x).limit_denominator(10_000) for x in (rules.name_weight, rules.threshold))
-    scale = lcm(name_weight.denominator, threshold.denominator)
-    return int(name_weight * scale), int((1 - name_weight) * scale), int((1 - threshold) * scale)
+
+    name: int
+    number: int
+    allowed_loss: int
+
+    @classmethod
+    def of(cls, rules: MatchRules) -> "_Weights":
+        name, threshold = (Fraction(value).limit_denominator(10_000) for value in (rules.name_weight, rules.threshold))
+        scale = lcm(name.denominator, threshold.denominator)
+        return cls(int(name * scale), int((1 - name) * scale), int((1 - threshold) * scale))
 
 
 def similar_spellings(spellings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -52,101 +60,66 @@ def similar_spellings(spellings: DataFrame, rules: MatchRules = MatchRules()) ->
     but is equal for equal fractions.
 
     Close numbers are searched first, as they are short and selective, and names are compared only
-    under a pair of close numbers. The very last edit that a number may have leaves none for the
-    name, so that costly search is made only among spellings with the same name.
+    under a pair of close numbers. A *hub*, a number with many names, takes part in that search once,
+    without a name, and its names are searched afterwards.
     """
-    name_weight, number_weight, allowed = _whole_weights(rules)
+    weights = _Weights.of(rules)
     spellings = spellings.select("side", "spelling.*")
-    number_pairs = materialize(_close_numbers(spellings, name_weight, number_weight, allowed), "number-pairs")
-
-    crowded = F.greatest(F.size("left.names"), F.size("right.names")) > FEW_NAMES
-    candidates = (
-        number_pairs.where(~crowded)
-        .withColumn("left_name", F.explode("left.names"))
-        .withColumn("right_name", F.explode("right.names"))
-        .where("left.side != 0 OR left.number != right.number OR left_name < right_name")
-        .selectExpr("left.number AS left_number", "left_name", "right.number AS right_number", "right_name")
-    )
-    if not number_pairs.where(crowded).isEmpty():
-        number_loss = number_weight * F.col("distance") / longer_length("left.number", "right.number")
-        scopes = number_pairs.where(crowded).withColumn("tolerance", (allowed - number_loss) / name_weight)
-        candidates = candidates.union(_close_names(spellings, scopes))
-    return _scored(candidates, rules)
-
+    pairs = materialize(_close_numbers(spellings, weights), "number-pairs")
 
-def _scored(candidates: DataFrame, rules: MatchRules) -> DataFrame:
-    """The distinct candidates that reach the threshold. Names are measured only as far as they can matter."""
-    name_weight, number_weight, allowed = _whole_weights(rules)
-    name_budget = F.expr(
-        f"({allowed} * number_length - {number_weight} * number_edits) * name_length"
-        f" DIV ({name_weight} * number_length)"
-    )
-    measures = {
-        "name_length": longer_length("left_name", "right_name"),
-        "number_length": longer_length("left_number", "right_number"),
-        "number_edits": F.levenshtein("left_number", "right_number"),
-    }
-    return (
-        candidates.withColumns(measures)
-        .withColumn("name_edits", distance_within("left_name", "right_name", name_budget))
-        .where("name_edits >= 0")
-        .distinct()
-        .selectExpr(
-            "struct(left_number AS number, left_name AS name) AS left",
-            "struct(right_number AS number, right_name AS name) AS right",
-            "1 - name_edits / name_length AS name_similarity",
-            "1 - number_edits / number_length AS number_similarity",
-            f"({name_weight} * number_length * name_edits + {number_weight} * name_length * number_edits)"
-            " / (name_length * number_length) AS loss",
-        )
-        .withColumn(
-            "score", rules.name_weight * F.col("name_similarity") + rules.number_weight * F.col("number_similarity")
-        )
-    )
+    has_hub = F.expr("left.name IS NULL OR right.name IS NULL")
+    candidates = pairs.where(~has_hub)
+    if not pairs.where(has_hub).isEmpty():
+        candidates = candidates.union(_close_names(spellings, pairs.where(has_hub), weights))
+    score = rules.name_weight * F.col("name_similarity") + rules.number_weight * F.col("number_similarity")
+    return _within_allowed_loss(candidates, weights).withColumn("score", score)
 
 
-def _close_numbers(spellings: DataFrame, name_weight: int, number_weight: int, allowed: int) -> DataFrame:
-    """Pairs of numbers under which names can match; each end has its ``side``, ``number`` and ``names``.
+def _close_numbers(spellings: DataFrame, weights: _Weights) -> DataFrame:
+    """Pairs ``left``, ``right`` with close numbers. Each has a ``side``, a ``number`` and, unless a hub, a ``name``.
 
-    ``names`` holds one name more than ``FEW_NAMES`` if the number has too many to carry along.
+    The very last edit that a number may have leaves none for the name, so that costly search is made
+    only among spellings with the same name.
     """
-    numbers = (
-        spellings.withColumn("nth", F.row_number().over(Window.partitionBy("number", "side").orderBy("name")))
-        .where(F.col("nth") <= FEW_NAMES + 1)
-        .groupBy("number", "side")
-        .agg(F.collect_list("name").alias("names"))
+    counted = with_group_aggregates(spellings, ["number", "side"], names=F.count("*"), first_name=F.min("name"))
+    entries = counted.where(f"names <= {FEW_NAMES} OR name = first_name").selectExpr(
+        "side", "number", f"if(names <= {FEW_NAMES}, name, NULL) AS name"
     )
     namesakes = with_group_aggregates(
         spellings, ["name"], holders=F.count("*"), first_side=F.min("side"), last_side=F.max("side")
     ).where("holders > 1 AND first_side + last_side = 0")
 
-    with_other_name = max(0.0, allowed - name_weight / _LONGEST_POSSIBLE_TEXT) / number_weight
-    texts = numbers.withColumns({"scope": F.lit(""), "tolerance": F.lit(with_other_name)}).unionByName(
-        namesakes.selectExpr("number", "side", "array(name) AS names", "name AS scope").withColumn(
-            "tolerance", F.lit(allowed / number_weight)
+    def search(rows: DataFrame, scope: Column, loss: float) -> DataFrame:
+        return rows.select(
+            "side",
+            scope.alias("scope"),
+            F.col("number").alias("text"),
+            F.lit(loss / weights.number).alias("tolerance"),
+            F.col("name").alias("companion"),
+            F.lit(weights.allowed_loss / weights.name).alias("companion_tolerance"),
         )
+
+    loss_beside_other_name = max(0.0, weights.allowed_loss - weights.name / _LONGEST_POSSIBLE_TEXT)
+    texts = search(entries, F.lit(""), loss_beside_other_name).union(
+        search(namesakes, F.col("name"), weights.allowed_loss)
     )
-    different = close_pairs(texts.withColumnRenamed("number", "text")).selectExpr(
-        *[f"struct({end}.side, {end}.text AS number, {end}.names) AS {end}" for end in ("left", "right")], "distance"
-    )
-    same = numbers.where("side = 0 AND size(names) > 1").selectExpr(
-        *[f"struct(side, number, names) AS {end}" for end in ("left", "right")], "0 AS distance"
-    )
-    return different.union(same)
+    ends = [f"struct({end}.side, {end}.text AS number, {end}.companion AS name) AS {end}" for end in ("left", "right")]
+    hubs = entries.where("name IS NULL AND side = 0")
+    return close_pairs(texts).selectExpr(*ends).union(hubs.selectExpr("struct(*) AS left", "struct(*) AS right"))
 
 
-def _close_names(spellings: DataFrame, number_pairs: DataFrame) -> DataFrame:
-    """Candidates under pairs of numbers of which one, the *hub*, has too many names to compare directly.
+def _close_names(spellings: DataFrame, hub_pairs: DataFrame, weights: _Weights) -> DataFrame:
+    """Under pairs of numbers with a hub, the pairs of spellings whose names are close enough.
 
     A hub's names are searched twice, however many close numbers it has: against one another, and
-    against the names of all those numbers together, within the ``tolerance`` that the numbers leave.
+    against the names of all those numbers together, within the tolerance that the closest one leaves.
     """
     left, right = (f"struct({end}.side, {end}.number)" for end in ("left", "right"))
-    left_is_hub = f"size(left.names) > {FEW_NAMES}"
-    searches = number_pairs.selectExpr(
-        f"struct(if({left_is_hub}, {left}, {right}) AS hub, {left} = {right} AS alone) AS scope",
-        f"if({left_is_hub}, {right}, {left}) AS other",
-        "tolerance",
+    number_loss = weights.number * (1 - similarity("left.number", "right.number"))
+    searches = hub_pairs.select(
+        F.expr(f"struct(if(left.name IS NULL, {left}, {right}) AS hub, {left} = {right} AS alone) AS scope"),
+        F.expr(f"if(left.name IS NULL, {right}, {left}) AS other"),
+        ((weights.allowed_loss - number_loss) / weights.name).alias("tolerance"),
     ).withColumn("tolerance", F.max("tolerance").over(Window.partitionBy("scope")))
     ends = as_rows(
         {"holder": F.col("scope.hub"), "end": F.expr("if(scope.alone, 0, -1)")},
@@ -156,11 +129,32 @@ def _close_names(spellings: DataFrame, number_pairs: DataFrame) -> DataFrame:
     names = spread_join(spellings, wanted, ["number", "side"], "inner").selectExpr(
         "scope", "end AS side", "name AS text", "tolerance", "struct(side, number, name) AS spelling"
     )
-    ordered = close_pairs(names).selectExpr(
-        "least(left.spelling, right.spelling) AS a", "greatest(left.spelling, right.spelling) AS b"
+    return close_pairs(names).selectExpr("left.spelling AS left", "right.spelling AS right")
+
+
+def _within_allowed_loss(candidates: DataFrame, weights: _Weights) -> DataFrame:
+    """The distinct candidates that reach the threshold. Names are measured only as far as they can matter."""
+    measured = candidates.select(
+        F.least("left", "right").dropFields("side").alias("left"),
+        F.greatest("left", "right").dropFields("side").alias("right"),
+        longer_length("left.name", "right.name").alias("name_length"),
+        longer_length("left.number", "right.number").alias("number_length"),
+        F.levenshtein("left.number", "right.number").alias("number_edits"),
     )
-    return ordered.selectExpr(
-        "a.number AS left_number", "a.name AS left_name", "b.number AS right_number", "b.name AS right_name"
+    loss_left = f"{weights.allowed_loss} * number_length - {weights.number} * number_edits"
+    name_budget = F.expr(f"({loss_left}) * name_length DIV ({weights.name} * number_length)")
+    return (
+        measured.withColumn("name_edits", distance_within("left.name", "right.name", name_budget))
+        .where("name_edits >= 0")
+        .distinct()
+        .selectExpr(
+            "left",
+            "right",
+            "1 - name_edits / name_length AS name_similarity",
+            "1 - number_edits / number_length AS number_similarity",
+            f"({weights.name} * number_length * name_edits + {weights.number} * name_length * number_edits)"
+            " / (name_length * number_length) AS loss",
+        )
     )
 
 

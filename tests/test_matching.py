@@ -3,10 +3,11 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from string import ascii_uppercase
 
 import pytest
 
-from regsift.matching import edit_join, fuzzy
+from regsift.matching import chunk_keys, fuzzy
 from regsift.matching.components import describe_components
 from regsift.matching.edit_join import close_pairs
 from regsift.matching.linking import link_by_shared_keys
@@ -28,8 +29,8 @@ def family(rng, length, size, letters):
 @pytest.mark.parametrize("sides", [(0,), (-1, 1)], ids=["one table", "two tables"])
 @pytest.mark.parametrize("frequent_from", [3, 10_000], ids=["in tiles", "joined"])
 def test_the_edit_join_finds_exactly_the_close_pairs(spark, monkeypatch, sides, frequent_from):
-    monkeypatch.setattr(edit_join, "FREQUENT_KEY_ROWS", frequent_from)
-    monkeypatch.setattr(edit_join, "ROWS_PER_TILE_SIDE", 150)
+    monkeypatch.setattr(chunk_keys, "FREQUENT_KEY_ROWS", frequent_from)
+    monkeypatch.setattr(chunk_keys, "ROWS_PER_TILE_SIDE", 150)
     rng = random.Random(5)
     rows, expected = [], {}
     for scope, percent in enumerate([0, 7, 15, 25, 37, 60, 100]):
@@ -53,7 +54,7 @@ def test_fuzzy_pairs_are_exactly_those_that_reach_the_threshold(spark, monkeypat
     monkeypatch.setattr(fuzzy, "FEW_NAMES", few_names)
     rng, spellings = random.Random(9), set()
     for number_length, name_length in [(4, 8), (8, 16), (12, 8), (12, 24), (13, 40), (20, 16)]:
-        numbers, names = family(rng, number_length, 7, "1234"), family(rng, name_length, 5, "ABCDEF")
+        numbers, names = family(rng, number_length, 7, "1234"), family(rng, name_length, 5, ascii_uppercase)
         spellings |= {(rng.choice(numbers), rng.choice(names)) for _ in range(25)}
     weight = Fraction(name_weight)
     expected = {
@@ -70,8 +71,9 @@ def test_fuzzy_pairs_are_exactly_those_that_reach_the_threshold(spark, monkeypat
 
 def test_a_score_of_exactly_the_threshold_matches_and_placeholders_never_do(spark):
     rows = [("1111", "same"), ("1112", "SAME"), ("77", "ABCDEFGH"), ("77", "ABCDEXYZ"), ("000", "Z"), ("0000", "Z")]
+    rows += [("AB1234567890", "ABCDEFGHIJKLMNOP"), ("AB1734567290", "ABCDEFGHIJKLMNYZ")]
     pairs = fuzzy.match_pairs(frame(spark, rows, SPELLINGS))
-    assert bag(pairs.select("left.number", "score")) == {("1111", 0.85): 1, ("77", 0.85): 1}
+    assert bag(pairs.select("left.number", "score")) == {(number, 0.85): 1 for number in ("1111", "77", "AB1234567890")}
 
 
 def test_the_best_register_row_wins_and_ties_go_to_the_smallest_id(spark):
