@@ -13,7 +13,7 @@ from regsift.functions.text import real_number
 from regsift.matching.fuzzy import match_groups, with_spelling
 from regsift.operators.grouping import best_per_group
 from regsift.operators.skew import spread_join
-from regsift.rules import DedupRules, MatchRules
+from regsift.rules import DedupRules
 from regsift.workspace import materialize
 
 
@@ -56,38 +56,44 @@ def deduplicate(records: DataFrame, rules: DedupRules = DedupRules(), summed: Se
     """
     if rules.strategy == "surviving_ids":
         survivors = _by_surviving_ids(records, rules, summed)
-    elif rules.strategy == "fuzzy_match":
-        survivors = _keep_best(_with_fuzzy_group(records, rules.match), rules.keep, summed)
     else:
-        survivors = _keep_best(records.withColumn("_group", _exact_group(rules.strategy)), rules.keep, summed)
+        survivors = _keep_best(_with_group(records, rules), preference(records, rules.keep), summed)
     return survivors.selectExpr(*[f"`{name}`" for name in records.columns], "group_rows")
 
 
-def _exact_group(strategy: str) -> Column:
-    """The text that a strategy's duplicates share; null for records that it never merges."""
-    if strategy == "composite":
-        return company_key()
-    both = spelling_key("registration_number", "entity_name")
-    return both if strategy == "exact_match" else F.coalesce(both, company_key())
-
-
-def _with_fuzzy_group(records: DataFrame, rules: MatchRules) -> DataFrame:
-    groups = match_groups(records, rules).select("spelling", spelling_key("group.number", "group.name").alias("_group"))
-    return spread_join(with_spelling(records), groups, ["spelling"]).select(
-        *records.columns, F.coalesce("_group", company_key(real_number("registration_number"))).alias("_group")
-    )
-
-
-def _keep_best(records: DataFrame, keep: str, summed: Sequence[str]) -> DataFrame:
+def compare_preferences(records: DataFrame, preferences: Sequence[str]) -> DataFrame:
+    """The composite survivors under each ``keep_preference``, from one scan of the records."""
+    variants = records.withColumn("keep_preference", F.explode(F.lit(list(preferences))))
+    criteria = [
+        F.when(F.col("keep_preference") == keep, criterion)
+        for keep in preferences
+        for criterion in preference(records, keep)
+    ]
+    grouped = variants.withColumn("_group", F.concat(company_key(), F.lit(":"), "keep_preference"))
+    return _keep_best(grouped, criteria).select("keep_preference", *records.columns)
+
+
+def _with_group(records: DataFrame, rules: DedupRules) -> DataFrame:
+    """Add ``_group``, a text that the strategy's duplicates share; it is null for records that are never merged."""
+    if rules.strategy == "fuzzy_match":
+        group = spelling_key("group.number", "group.name").alias("_group")
+        groups = match_groups(records, rules.match).select("spelling", group)
+        return spread_join(with_spelling(records), groups, ["spelling"]).select(
+            *records.columns, F.coalesce("_group", company_key(real_number("registration_number"))).alias("_group")
+        )
+    company, spelling = company_key(), spelling_key("registration_number", "entity_name")
+    keys = {"composite": company, "exact_match": spelling, "number_and_name": F.coalesce(spelling, company)}
+    return records.withColumn("_group", keys[rules.strategy])
+
+
+def _keep_best(records: DataFrame, criteria: Sequence[Column], summed: Sequence[str] = ()) -> DataFrame:
     """The best record of each ``_group``, and every record without one, in one scan and one shuffle.
 
     Records without a group would all meet in one task. So each is grouped only with its identical
     copies in the same input partition, and such a group is expanded again afterwards.
     """
     copies = F.expr("if(_group IS NULL, struct(spark_partition_id(), *), NULL)")
-    best = best_per_group(
-        records.withColumn("_copies", copies), ["_group", "_copies"], preference(records, keep), summed=summed
-    )
+    best = best_per_group(records.withColumn("_copies", copies), ["_group", "_copies"], criteria, summed=summed)
     repeats = "if(_copies IS NULL, 1, int(group_rows))"
     shares = {name: F.expr(f"`{name}` DIV {repeats}") for name in (*summed, "group_rows")}
     return best.selectExpr("*", f"explode(array_repeat(true, {repeats})) AS _repeat").withColumns(shares)

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from dataclasses import asdict
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -13,13 +14,15 @@ from regsift.operators.duplicates import audit_trail
 from regsift.operators.register import unknown_companies
 from regsift.operators.reporting import TALLIES, report_rows, run_counters, tally
 from regsift.operators.validation import accepted, checks, rejected
+from regsift.plans.maintenance import verify_arrival
+from regsift.plans.progress import Progress
 from regsift.plans.stages import Stages
 from regsift.schema import CLEAN_SCHEMA, SOURCE_COLUMNS
 from regsift.settings import MigrationSettings, Source
 from regsift.sinks.csv_copies import CsvCopy, audit_copy, quarantine_copy
 from regsift.sinks.folder_table import FolderTable, require_tag
 from regsift.sinks.jdbc import JdbcRegister
-from regsift.sinks.register import FolderRegister, Register
+from regsift.sinks.register import FolderRegister, Register, size_and_last_id
 from regsift.sinks.reports import report_page_path, store_report, store_under_run
 from regsift.sources.exports import ExportFolder
 
@@ -46,9 +49,10 @@ def open_register(spark: SparkSession, settings: MigrationSettings) -> Register:
 class Migration:
     """One run of the migration. Run it again under the same id and it goes on where it stopped.
 
-    The first step stores the validated survivors, so the source is read and shuffled once and
-    every output, in every attempt, comes from the same rows. ``<output>/runs/<run id>`` keeps a mark
-    for each finished step. A step that was stopped between its write and its mark is safe to repeat.
+    The first step stores the validated survivors, so the source is shuffled once and the register,
+    quarantine and report of every attempt come from the same rows. Only audit trails and the report
+    under ``compat`` read the source again. A step that was stopped between its write and its mark is
+    safe to repeat.
     """
 
     def __init__(self, spark: SparkSession, settings: MigrationSettings, run_id: str | None = None) -> None:
@@ -57,11 +61,11 @@ class Migration:
         self.rules = settings.effective_rules
         self.run_id = run_id or uuid.uuid4().hex
         require_tag(self.run_id)
-        self.folder = f"{settings.folder('runs')}/{self.run_id}"
+        self.progress = Progress(spark, f"{settings.folder('runs')}/{self.run_id}")
         self.register = open_register(spark, settings)
         flags = [f"{check.flag} boolean" for check in checks(self.rules.validation)]
         schema = ", ".join([CLEAN_SCHEMA, *flags, "is_valid boolean", *[f"{name} bigint" for name in TALLIES]])
-        self.survivors = FolderTable(spark, f"{self.folder}/survivors", schema)
+        self.survivors = FolderTable(spark, f"{self.progress.folder}/survivors", schema)
 
     def run(self, until: str = STEPS[-1]) -> list[str]:
         """Do the open steps up to and including ``until``, and return them. Any failure is raised."""
@@ -69,15 +73,16 @@ class Migration:
         finished = self.finished_steps()
         open_steps = [step for step in STEPS[: STEPS.index(until) + 1] if step not in finished]
         started = self.run_time
+        self.progress.require_unchanged("rules", asdict(self.rules))
         for step in open_steps:
             log.info("run %s, started %s: %s", self.run_id, started, step)
             actions[step]()
-            files.write_text(self.spark, f"{self.folder}/{step}.done", datetime.now(UTC).isoformat())
+            self.progress.mark_done(step)
         return open_steps
 
     def finished_steps(self) -> list[str]:
         """The steps that this or an earlier attempt has finished."""
-        return [step for step in STEPS if files.exists(self.spark, f"{self.folder}/{step}.done")]
+        return [step for step in STEPS if self.progress.is_done(step)]
 
     def is_complete(self) -> bool:
         """Whether all outputs are written. A run that stopped anywhere is never complete."""
@@ -86,12 +91,7 @@ class Migration:
     @cached_property
     def run_time(self) -> datetime:
         """When the first attempt began. It names the run's outputs in all attempts."""
-        path = f"{self.folder}/started"
-        started = files.read_text(self.spark, path) if files.exists(self.spark, path) else ""
-        if not started:
-            started = datetime.now(UTC).isoformat()
-            files.write_text(self.spark, path, started)
-        return datetime.fromisoformat(started)
+        return datetime.fromisoformat(self.progress.noted("started", lambda: datetime.now(UTC).isoformat()))
 
     @property
     def quarantine(self) -> CsvCopy:
@@ -111,10 +111,19 @@ class Migration:
 
     def _load(self) -> None:
         self.register.create()
+        if self.settings.verify:
+            size, last_id = self.progress.noted("register_before", lambda: size_and_last_id(self.register.read()))
+        self.register.append(self._rows_to_load(), f"migration-{self.run_id}")
+        if self.settings.verify:
+            verify_arrival(self.register, self._rows_to_load(known_up_to=last_id), size, last_id)
+
+    def _rows_to_load(self, known_up_to: int | None = None) -> DataFrame:
+        """The valid survivors; for "new_only", without companies that the register has (up to an id)."""
         rows = accepted(self.survivors.read())
-        if self.settings.load == "new_only":
-            rows = unknown_companies(rows, self.register.read())
-        self.register.append(rows, self.run_id)
+        if self.settings.load == "append":
+            return rows
+        known = self.register.read()
+        return unknown_companies(rows, known if known_up_to is None else known.where(known.entity_id <= known_up_to))
 
     def _quarantine(self) -> None:
         self.quarantine.write(rejected(self.survivors.read(), rules=self.rules.validation))

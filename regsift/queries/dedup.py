@@ -3,13 +3,12 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regsift.functions.entity import completeness, name_length
 from regsift.functions.numbers import count_true
 from regsift.functions.text import is_filled
 from regsift.operators.cleansing import raw
-from regsift.operators.dedup import deduplicate
+from regsift.operators.dedup import compare_preferences, deduplicate
 from regsift.operators.duplicates import (
     audit_trail,
     doubtful_merges,
@@ -21,7 +20,7 @@ from regsift.operators.duplicates import (
 from regsift.operators.grouping import sort_across_tasks
 from regsift.queries.inputs import cleaned, cleaned_with_row_id, stages
 from regsift.rules import DedupRules
-from regsift.schema import BUSINESS_COLUMNS, SOURCE_COLUMNS
+from regsift.schema import BUSINESS_COLUMNS
 from regsift.sinks.reports import store_under_run
 from regsift.workspace import new_folder, store
 
@@ -50,12 +49,7 @@ def dedup_keep_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_keep_first_last(spark: SparkSession, folder: str) -> DataFrame:
     """The survivors under the preferences 'first' and 'last', which go by source id, for comparison."""
-    records = cleaned(spark, folder)
-    first, last = (
-        deduplicate(records, DedupRules(keep=keep)).select(F.lit(keep).alias("keep_preference"), *SOURCE_COLUMNS)
-        for keep in ("first", "last")
-    )
-    return first.union(last)
+    return compare_preferences(cleaned(spark, folder), ["first", "last"])
 
 
 def completeness_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,11 +36,13 @@ class Source:
 class MigrationSettings:
     """Everything that one migration needs.
 
-    The register is in ``database`` if that is given, and otherwise in ``<output>/register``. The
-    other outputs are subfolders of ``output`` too, unless ``folders`` moves them. With
-    ``load = "new_only"`` companies that the register already holds are left out. ``compat`` switches
-    to the rules of earlier loads and to a register without length limits. ``audit`` names the
-    ``AUDIT_TRAILS`` to write. ``spark`` configures the session that the command line starts.
+    output: the folder under which the ``OUTPUT_FOLDERS`` are, unless ``folders`` moves them.
+    database: where the register is; without one it is a Parquet table.
+    load: "append", or "new_only" to leave out companies that the register already holds.
+    verify: read the register back after the load, and fail unless it grew by exactly what was sent.
+    compat: use the rules of earlier loads, and a register without length limits.
+    audit: the ``AUDIT_TRAILS`` to write.
+    spark: settings for the session that the command line starts.
     """
 
     source: Source
@@ -48,6 +50,7 @@ class MigrationSettings:
     database: Database | None = None
     rules: Rules = Rules()
     load: str = "append"
+    verify: bool = False
     compat: bool = False
     audit: Sequence[str] = ()
     folders: Mapping[str, str] = field(default_factory=dict)

@@ -35,9 +35,10 @@ def test_a_register_is_maintained_with_the_settings_that_filled_it(spark, tmp_pa
     folder = write_tables(tmp_path / "data", steward_fixes=[fix], entity_updates=[update])
     assert migrate(tmp_path, inbox) == migrate(tmp_path, inbox) == 0
     settings, quarantine = str(tmp_path / "settings.json"), str(min((tmp_path / "out" / "quarantine").iterdir()))
-    assert main(["release", settings, quarantine, table_path(folder, "steward_fixes")]) == 0
-    assert main(["merge", settings, table_path(folder, "entity_updates")]) == 0
-    assert main(["purge", settings]) == 0
+    same_id = ["--run-id", "2025-03-01"]
+    assert main(["release", settings, quarantine, table_path(folder, "steward_fixes"), *same_id]) == 0
+    assert main(["merge", settings, table_path(folder, "entity_updates"), *same_id]) == 0
+    assert main(["purge", settings, *same_id]) == 0
     register = FolderRegister(spark, str(tmp_path / "out" / "register"))
     assert sorted(column(register.read(), "entity_name")) == ["Cut Short", "Renamed"]
 

@@ -6,6 +6,7 @@ import pytest
 
 from regsift import files
 from regsift.operators.reporting import summary
+from regsift.plans.maintenance import LoadCheckFailed
 from regsift.plans.migration import STEPS, Migration
 from regsift.plans.stages import Stages, source_columns
 from regsift.queries.register import EMBEDDED_DATABASE_URL
@@ -66,7 +67,7 @@ def test_a_run_loads_quarantines_and_reports(spark, settings, tmp_path):
 
 @pytest.mark.parametrize("step", STEPS)
 def test_a_run_that_stops_between_a_write_and_its_mark_is_finished_once(spark, settings, monkeypatch, step):
-    write_text = files.write_text
+    settings, write_text = replace(settings, load="new_only", verify=step == "load"), files.write_text
 
     def fail_at_mark(spark, path, text):
         if path.endswith(f"{step}.done"):
@@ -93,6 +94,20 @@ def test_a_restart_no_longer_needs_the_source(spark, settings, tmp_path):
     assert reported(spark, settings, "summary") == SUMMARY
 
 
+def test_a_restart_with_other_rules_is_refused(spark, settings):
+    Migration(spark, settings, "nightly").run(until="process")
+    with pytest.raises(ValueError, match="other rules"):
+        Migration(spark, replace(settings, compat=True), "nightly").run()
+
+
+def test_a_run_whose_load_loses_rows_is_not_complete(spark, settings, monkeypatch):
+    migration = Migration(spark, replace(settings, verify=True))
+    monkeypatch.setattr(migration.register, "append", lambda rows, load_id: True)
+    with pytest.raises(LoadCheckFailed):
+        migration.run()
+    assert migration.finished_steps() == ["process"]
+
+
 def test_a_second_run_into_a_database_can_leave_out_known_companies(spark, settings):
     settings = replace(settings, database=Database(EMBEDDED_DATABASE_URL, f"t{uuid.uuid4().hex}"), load="new_only")
     for _ in range(2):
