@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regsift import files
 from regsift.functions.text import join_labels
 from regsift.operators.skew import shuffle_width
 from regsift.schema import SOURCE_COLUMNS, SOURCE_HEADERS, SOURCE_SCHEMA
@@ -73,10 +74,10 @@ class ExportFolder:
 
     def file_names(self) -> DataFrame:
         """The ``file_name`` of each export. No content is read."""
-        listed = self.spark.read.format("binaryFile").load(self.path)
-        if "export" not in listed.columns:
-            # The column comes from the names of subfolders, and an empty inbox has none.
-            listed = listed.withColumn("export", F.lit(None))
+        if self.in_parts and not any(files.names_from_last(self.spark, f"{self.path}/export=*")):
+            return self.spark.range(0).selectExpr("string(id) AS file_name")
+        schema = self._with_partitions("path string, modificationTime timestamp, length bigint, content binary")
+        listed = self.spark.read.format("binaryFile").schema(schema).load(self.path)
         return self._named(listed).select("file_name").distinct()
 
     def headers(self, only: Sequence[str] | None = None) -> DataFrame:

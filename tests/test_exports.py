@@ -79,6 +79,13 @@ def test_an_export_that_is_restored_in_parts_reads_as_one_file(spark, inbox):
     assert exports.headers().collect() == [("a/b.csv", HEADER, 11)]
 
 
+@pytest.mark.parametrize("name", ["007", "", "_a/b c+%41=ü"])
+def test_restored_exports_keep_any_name(spark, inbox, name):
+    archive = frame(spark, [(name, 1, HEADER), (name, 2, csv_line())], TABLE_SCHEMAS["export_lines"])
+    exports = restore_exports(archive, str(inbox))
+    assert column(exports.file_names(), "file_name") == column(exports.records(only=[name]), "file_name") == [name]
+
+
 def test_the_intake_lists_each_file_once_with_the_cause_of_refusal(spark, inbox, tmp_path):
     intake = Intake(ExportFolder(spark, str(inbox)), str(tmp_path / "out"), files_per_lot=3)
     deliver(inbox, "good.csv", HEADER, csv_line())
