@@ -2,17 +2,20 @@
 
 import argparse
 import logging
+import tomllib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from logging.handlers import RotatingFileHandler
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from regsift import catalog
 from regsift.plans.intake import Intake
 from regsift.plans.maintenance import merge_feed, purge_reloads, release_corrected
-from regsift.plans.migration import Migration, open_register
+from regsift.plans.migration import Migration, open_register, read_source
+from regsift.plans.sql_steps import named_stages, run_folder
+from regsift.plans.stages import Stages
 from regsift.schema import QUARANTINE_SCHEMA
 from regsift.session import build_session
 from regsift.settings import RULES_SETTING, MigrationSettings, load_settings, session_rules
@@ -86,6 +89,14 @@ def _purge(arguments: argparse.Namespace) -> None:
     repaired.selectExpr("count(*) AS kept_rows", "sum(removed_rows) AS removed_rows").show()
 
 
+def _sql(arguments: argparse.Namespace) -> None:
+    """Run a folder of SQL steps over the stages of a migration, without loading anything."""
+    settings, parameters = load_settings(arguments.settings), tomllib.loads("\n".join(arguments.set))
+    spark = build_session(settings.spark)
+    stages = Stages(read_source(spark, settings.source), settings.effective_rules)
+    _save_or_show(run_folder(spark, arguments.steps, named_stages(stages), parameters), arguments.save)
+
+
 def _intake(arguments: argparse.Namespace) -> None:
     """Take the new CSV files of an inbox into a raw table, setting aside those with a wrong layout."""
     new_files = Intake(ExportFolder(build_session(), arguments.inbox), arguments.output).run()
@@ -95,7 +106,7 @@ def _intake(arguments: argparse.Namespace) -> None:
 def _watch(arguments: argparse.Namespace) -> None:
     """Run a streaming job over the files that arrive in an inbox."""
     spark = _session_with_rules(arguments.rules)
-    job = STREAM_JOBS[arguments.job](spark, arguments.output, session_rules(spark))
+    job = STREAM_JOBS[arguments.stream](spark, arguments.output, session_rules(spark))
     if isinstance(job, ExportRouter):
         stream = ExportFolder(spark, arguments.inbox).record_stream(MAX_BYTES_PER_BATCH)
     else:
@@ -109,11 +120,7 @@ def _run(arguments: argparse.Namespace) -> None:
     if arguments.output and not catalog.writes_output(job):
         raise ValueError(f"{arguments.job} writes nothing of its own; use --save to keep its result")
     options = {"output": arguments.output} if arguments.output else {}
-    result = job(_session_with_rules(arguments.rules), arguments.folder, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(truncate=40)
+    _save_or_show(job(_session_with_rules(arguments.rules), arguments.folder, **options), arguments.save)
 
 
 def _jobs(arguments: argparse.Namespace) -> None:
@@ -122,6 +129,13 @@ def _jobs(arguments: argparse.Namespace) -> None:
         print(f"{name:<34}{catalog.purpose(job)}")
 
 
+def _save_or_show(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        result.show(truncate=40)
+
+
 def _folder_register(spark: SparkSession, settings: MigrationSettings) -> FolderRegister:
     register = open_register(spark, settings)
     if not isinstance(register, FolderRegister):
@@ -146,29 +160,38 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     parser.add_argument("--log-file", help="also log to this file, which is rotated")
     subparsers = parser.add_subparsers(required=True)
-    commands = {}
-    for command in (_migrate, _release, _merge, _purge, _intake, _watch, _run, _jobs):
-        name = command.__name__.lstrip("_")
-        commands[name] = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
-        commands[name].set_defaults(command=command)
-
-    for name in ("migrate", "release", "merge", "purge"):
-        commands[name].add_argument("settings", help="a TOML, JSON or YAML file")
-        commands[name].add_argument("--run-id", default=uuid.uuid4().hex, help="a stopped run's id, to finish it")
-    commands["release"].add_argument("quarantine", help="the quarantine folder of one run")
-    commands["release"].add_argument("fixes", help="a Parquet table of stewards' fixes")
-    commands["merge"].add_argument("updates", help="a Parquet table of updates")
-
-    commands["watch"].add_argument("job", choices=STREAM_JOBS)
-    commands["watch"].add_argument("--every", help="such as '1 minute'; without it the job stops once it has caught up")
-    for name in ("intake", "watch"):
-        commands[name].add_argument("inbox", help="the folder that files are delivered to")
-        commands[name].add_argument("output", help="the folder for the job's tables and its progress")
-
-    commands["run"].add_argument("job", choices=catalog.jobs(), metavar="job", help="see 'regsift jobs'")
-    commands["run"].add_argument("folder", help="the folder with the Parquet tables")
-    commands["run"].add_argument("--output", help="the folder for what the job itself writes")
-    commands["run"].add_argument("--save", help="store the result as a new Parquet table here")
-    for name in ("watch", "run"):
-        commands[name].add_argument("--rules", help="a TOML, JSON or YAML file with rules")
+    known = {
+        "settings": {"help": "a TOML, JSON or YAML file"},
+        "quarantine": {"help": "the quarantine folder of one run"},
+        "fixes": {"help": "a Parquet table of stewards' fixes"},
+        "updates": {"help": "a Parquet table of updates"},
+        "steps": {"help": "a folder of .sql files"},
+        "inbox": {"help": "the folder that files are delivered to"},
+        "output": {"help": "the folder for the job's tables and its progress"},
+        "stream": {"choices": STREAM_JOBS},
+        "job": {"choices": catalog.jobs(), "metavar": "job", "help": "see 'regsift jobs'"},
+        "folder": {"help": "the folder with the Parquet tables"},
+        "--run-id": {"default": uuid.uuid4().hex, "help": "a stopped run's id, to finish it"},
+        "--rules": {"help": "a TOML, JSON or YAML file with rules"},
+        "--every": {"help": "such as '1 minute'; without it the job stops once it has caught up"},
+        "--set": {"action": "append", "default": [], "help": "a parameter in TOML, such as since=2024-01-01"},
+        "--output": {"help": "the folder for what the job itself writes"},
+        "--save": {"help": "store the result as a new Parquet table here"},
+    }
+
+    def add(name: str, command: Callable[[argparse.Namespace], None], *arguments: str) -> None:
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for argument in arguments:
+            subparser.add_argument(argument, **known[argument])
+
+    add("migrate", _migrate, "settings", "--run-id")
+    add("release", _release, "settings", "quarantine", "fixes", "--run-id")
+    add("merge", _merge, "settings", "updates", "--run-id")
+    add("purge", _purge, "settings", "--run-id")
+    add("sql", _sql, "settings", "steps", "--set", "--save")
+    add("intake", _intake, "inbox", "output")
+    add("watch", _watch, "stream", "inbox", "output", "--rules", "--every")
+    add("run", _run, "job", "folder", "--rules", "--output", "--save")
+    add("jobs", _jobs)
     return parser

@@ -53,7 +53,7 @@ class FolderTable:
         return bool(self._finished(tag))
 
     def live_folders(self) -> list[str]:
-        """The subfolders that make up the table now. A retention job may remove all others."""
+        """The subfolders that make up the table now. A retention job may remove the data files of all others."""
         live = []
         for name in self._successful_writes("*"):
             live.append(f"{self.path}/{name}")

@@ -18,7 +18,10 @@ MAX_LINES_PER_PART = 1_000_000
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How exports are written. A record is one line, and quotes inside quoted fields are doubled."""
+    """How exports are written. A record is one line, and quotes inside quoted fields are doubled.
+
+    Lines of only white space, tabs included, are blank.
+    """
 
     header: bool = True
     delimiter: str = ","

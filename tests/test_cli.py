@@ -47,6 +47,14 @@ def test_a_failed_read_ends_with_a_failure_status(tmp_path):
     assert migrate(tmp_path, str(tmp_path / "absent")) == 1
 
 
+def test_sql_runs_own_steps_over_the_configured_source(spark, tmp_path, inbox):
+    (tmp_path / "settings.json").write_text(json.dumps({"source": {"path": inbox}, "output": "unused"}))
+    (tmp_path / "short.sql").write_text("SELECT entity_name FROM entities_clean WHERE length(entity_name) < :below")
+    arguments = [str(tmp_path / "settings.json"), str(tmp_path), "--set", "below=10", "--save", str(tmp_path / "names")]
+    assert main(["sql", *arguments]) == 0
+    assert spark.read.parquet(str(tmp_path / "names")).collect() == [("Cut Short",)]
+
+
 def test_intake_counts_the_new_files(tmp_path, inbox, capsys):
     assert main(["intake", inbox, str(tmp_path / "out")]) == 0
     assert capsys.readouterr().out == "1 new files\n"
