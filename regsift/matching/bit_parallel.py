@@ -4,6 +4,8 @@ Spark's ``levenshtein`` fills a table cell by cell. Keeping a column of that tab
 word is many times faster (Myers, "A fast bit-vector algorithm for approximate string matching").
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -43,26 +45,41 @@ def _distances(
     return len(codes) + np.bitwise_count(rises << unused).astype(int) - np.bitwise_count(falls << unused)
 
 
+def _plausible_pairs(chunks: pa.Table, windows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length of the shorter text, the aligned chunks and windows of texts with much the same letters."""
+    columns = ("id", "length", "start", "sketch")
+    ids, lengths, starts, sketches = (chunks[name].to_numpy() for name in columns)
+    window_ids, window_lengths, window_starts, window_sketches = (windows[name].to_numpy() for name in columns)
+    sketches, window_sketches = sketches.view(np.uint64), window_sketches.view(np.uint64)
+    edits = chunks["edits"].to_numpy()
+
+    for length in np.unique(window_lengths):
+        longer = np.flatnonzero((lengths >= length) & (lengths - edits <= length))[:, None]
+        shorter = np.flatnonzero(window_lengths == length)
+        missing = np.bitwise_count(window_sketches[shorter] & ~sketches[longer])
+        rows, places = np.nonzero(missing <= edits[longer] - (lengths[longer] - length))
+
+        long, short = longer[rows, 0], shorter[places]
+        gap, shift = lengths[long] - length, starts[long] - window_starts[short]
+        needed = np.maximum(abs(shift) + abs(gap - shift), np.bitwise_count(sketches[long] & ~window_sketches[short]))
+        plausible = (needed <= edits[long]) & ((gap > 0) | (ids[long] > window_ids[short]))
+        yield length, long[plausible], short[plausible]
+
+
 def close_hits(chunks: pa.Table, windows: pa.Table) -> pa.Table:
     """Of chunks and windows with one key, those that are aligned and whose texts may be close.
 
     Texts longer than a word come as null, and are passed on unmeasured.
     """
-    ids, lengths, starts, edits = (chunks[name].to_numpy() for name in ("id", "length", "start", "edits"))
-    window_ids, window_lengths, window_starts = (windows[name].to_numpy() for name in ("id", "length", "start"))
+    lengths, edits = chunks["length"].to_numpy(), chunks["edits"].to_numpy()
     masks, codes = _position_masks(chunks["text"]), _codes(windows["text"])
 
     hits = [np.empty((2, 0), dtype=np.intp)]
-    for length in np.unique(window_lengths):
-        longer = np.flatnonzero((lengths >= length) & (lengths - edits <= length))[:, None]
-        shorter = np.flatnonzero(window_lengths == length)
-        gap, shift = lengths[longer] - length, starts[longer] - window_starts[shorter]
-        aligned = (abs(shift) + abs(gap - shift) <= edits[longer]) & ((gap > 0) | (ids[longer] > window_ids[shorter]))
-        rows, columns = np.nonzero(aligned)
-        for first in range(0, len(rows), _PAIRS_IN_CACHE):
-            some = slice(first, first + _PAIRS_IN_CACHE)
-            long, short = longer[rows[some], 0], shorter[columns[some]]
+    for length, longer, shorter in _plausible_pairs(chunks, windows):
+        for first in range(0, len(longer), _PAIRS_IN_CACHE):
+            long, short = longer[first : first + _PAIRS_IN_CACHE], shorter[first : first + _PAIRS_IN_CACHE]
             distances = _distances(masks, long, lengths[long], codes[:length], short)
             hits.append(np.stack([long, short])[:, (distances <= edits[long]) | (lengths[long] > WORD_BITS)])
     long, short = np.concatenate(hits, axis=1)
-    return pa.table({"a_id": ids[long], "b_id": window_ids[short], "spare": chunks["spare"].take(long)})
+    found = chunks.select(["id", "spare"]).take(long)
+    return pa.table({"a_id": found["id"], "b_id": windows["id"].take(short), "spare": found["spare"]})

@@ -105,7 +105,7 @@ def _hits_of_frequent_keys(chunks: DataFrame, windows: DataFrame) -> DataFrame:
     tile = ("key", "chunk_strip", "window_strip")
 
     def in_tiles(pieces: DataFrame, own: str, other: str) -> GroupedData:
-        placed = lookup_join(pieces.drop("sketch"), strips, ["key"], "inner").selectExpr(
+        placed = lookup_join(pieces, strips, ["key"], "inner").selectExpr(
             "*",
             f"pmod(xxhash64(id, start), {own}_strips) AS {own}_strip",
             f"explode(sequence(0, {other}_strips - 1)) AS {other}_strip",
