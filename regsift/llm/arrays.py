@@ -136,3 +136,9 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Re
     for batch in batches:
         for rows in slices_by_size(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+
+
+def text_slices(batches: Iterable[pa.Array], limit: int) -> Iterator[pa.Array]:
+    """The same for arrays of texts, in which null becomes empty."""
+    tables = (pa.record_batch({"text": texts.fill_null("")}) for texts in batches)
+    return (chunk["text"] for chunk in text_chunks(tables, limit))

@@ -19,6 +19,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches. Its default of 64 MB costs a worker several times that."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def document_id() -> Column:
     """A document's ``doc_id`` as a long."""
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -29,9 +34,10 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
-def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def document_key() -> Column:
+    """A ``key`` that tells documents apart even if ids are null or repeated. It sorts by id, nulls last."""
+    digest = F.xxhash64(whole_text()).alias("digest")
+    return F.struct(F.isnull("doc_id").alias("nameless"), document_id(), digest).alias("key")
 
 
 def text_volume(docs: DataFrame) -> int:
@@ -48,8 +54,3 @@ def restored(rows: DataFrame, *results: str) -> DataFrame:
     """The columns carried in ``row``, followed by the named result columns."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
     return rows.select(*[F.col("row")[name].alias(name) for name in names], *results)
-
-
-def once(value: Column, use) -> Column:
-    """``use(value)``, computing the value once per row even where ``use`` reads it inside a loop over an array."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

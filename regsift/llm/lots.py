@@ -32,10 +32,12 @@ def deal_into_lots(docs: DataFrame, volume: int, lot_bytes: int) -> DataFrame:
 
     Every step that groups the result by lot reads the same shuffle files, so texts are shuffled once.
     """
-    rows = docs.select(document_id(), whole_text(), carried(docs).withField("text", F.lit("")).alias("row"))
+    rows = docs.select(document_id(), whole_text(), carried(docs).withField("text", F.lit("")).alias("others"))
     lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, math.ceil(volume / lot_bytes))))
     dealt = rows.withColumn("lot", lot).repartition("lot")
-    return dealt.groupBy("lot", "doc_id", "text", "row").agg(F.count("*").alias("copies"))
+    distinct = dealt.groupBy("lot", "doc_id", "text", "others").agg(F.count("*").alias("copies"))
+    # Named only now, because the optimizer renames a grouping column that holds a map.
+    return distinct.withColumnRenamed("others", "row")
 
 
 def in_order(lot: pa.Table) -> pa.RecordBatch:

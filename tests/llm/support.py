@@ -44,3 +44,7 @@ def awkward_rows(seed=1):
 def documents(spark, rows):
     """A table of documents from tuples that may leave out language and source."""
     return frame(spark, [(*row, "en", "web")[:4] if len(row) == 2 else row for row in rows], DOCUMENT_SCHEMA)
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
