@@ -3,15 +3,83 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regsift.llm.corpus import read_corpus_table
+from regsift.llm import bpe
+from regsift.llm.corpus import document_id, limit_arrow_batches, read_corpus_table, whole_text
+from regsift.llm.mixing import mix_sources
+from regsift.llm.packing import pack_documents
+from regsift.llm.pivot_search import quantized, top_inner_products
+from regsift.llm.quality import judge_quality
+from regsift.llm.sharding import assign_shards
+from regsift.llm.simhash import near_duplicate_groups
 from regsift.llm.substring_dedup import remove_repeated_passages
 from regsift.llm.suffix_dedup import remove_repeated_bytes
+from regsift.llm.toxicity import score_toxicity
+from regsift.llm.toxicity_training import train_toxicity
+from regsift.workspace import materialize, store
 
 
 def _documents(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return read_corpus_table(spark, folder, "documents").select("doc_id", "text", *more)
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id among its near duplicates and theirs."""
+    groups = near_duplicate_groups(_documents(spark, folder), shingle_words=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the greatest inner product, in steps of 1/64."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), 64).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def packed_sequences(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write all documents as training sequences of 2,048 tokens, and return what was written."""
+    sequences = pack_documents(_documents(spark, folder), bpe.Vocabulary(), sequence_length=2048)
+    return store(sequences, output) if output else materialize(sequences, "sequences")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the fifth that is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    docs = _documents(spark, folder)
+    model = train_toxicity(docs, read_corpus_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence.*")
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    vocabulary = bpe.Vocabulary()
+    encoded = _documents(spark, folder).select(document_id(), bpe.encode(whole_text(), vocabulary).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, each with its place among 256 shards."""
+    return assign_shards(read_corpus_table(spark, folder, "documents"), range(256))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text statistics, and whether the quality rules keep it."""
+    verdicts = judge_quality(_documents(spark, folder, "lang", "source"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def temperature_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents make up an evener mix of the sources, how often, and in which order."""
+    return mix_sources(_documents(spark, folder, "source")).drop("text")
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 13 words that an earlier one has."""
     cleaned = remove_repeated_passages(_documents(spark, folder), min_words=13)
