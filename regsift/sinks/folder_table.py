@@ -1,15 +1,19 @@
 """Parquet tables whose writes take effect wholly or not at all, and only once."""
 
+import json
 import re
-from collections.abc import Iterator
+import uuid
+from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from regsift import files
 
 _DIGITS = 8
+_MANIFEST = "_manifest.json"
 
 
 def require_tag(tag: str) -> None:
@@ -26,6 +30,9 @@ class FolderTable:
     the appends after it, so a failed write changes nothing and nothing is ever overwritten. Each
     write has a tag; repeating a tag that succeeded does nothing, which makes retries safe. There must
     be one writer at a time.
+
+    A manifest lists the subfolders, so a write takes the same few file operations however many came
+    before it. If it is missing or torn, the subfolders themselves are examined.
     """
 
     spark: SparkSession
@@ -55,27 +62,45 @@ class FolderTable:
     def live_folders(self) -> list[str]:
         """The subfolders that make up the table now. A retention job may remove the data files of all others."""
         live = []
-        for name in self._successful_writes("*"):
-            live.append(f"{self.path}/{name}")
-            if name.split("-")[1] == "full":
+        for folder in self.history():
+            live.append(folder)
+            if folder.rpartition("/")[2].split("-")[1] == "full":
                 break
         return live
 
-    def _writes(self, tag: str) -> Iterator[str]:
-        """The subfolders of all attempts to write under a tag, latest first."""
-        return files.names_from_last(self.spark, f"{self.path}/{'[0-9]' * _DIGITS}-{{append,full}}-{tag}")
+    def history(self) -> list[str]:
+        """The subfolders of all successful writes, latest first."""
+        return [f"{self.path}/{name}" for name in self._writes()[1]]
+
+    def _writes(self) -> tuple[str, list[str]]:
+        """The name of the latest attempt, and those of the successful writes, latest first."""
+        with suppress(ValueError, Py4JJavaError):
+            if files.exists(self.spark, f"{self.path}/{_MANIFEST}"):
+                manifest = json.loads(files.read_text(self.spark, f"{self.path}/{_MANIFEST}"))
+                return manifest["attempt"], self._successful([manifest["attempt"]]) + manifest["earlier"]
+        attempts = list(files.names_from_last(self.spark, f"{self.path}/{'[0-9]' * _DIGITS}-{{append,full}}-*"))
+        return max(attempts, default="0"), self._successful(attempts)
 
-    def _successful_writes(self, tag: str) -> Iterator[str]:
-        return (name for name in self._writes(tag) if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"))
+    def _successful(self, attempts: list[str]) -> list[str]:
+        return [name for name in attempts if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS")]
 
     def _finished(self, tag: str) -> list[str]:
         require_tag(tag)
-        return [f"{self.path}/{name}" for name in self._successful_writes(tag)]
+        return [f"{self.path}/{name}" for name in self._writes()[1] if name.split("-", 2)[2] == tag]
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> bool:
         if self.has(tag):
             return False
-        number = int(next(self._writes("*"), "0")[:_DIGITS]) + 1
+        latest, earlier = self._writes()
+        attempt = f"{int(latest[:_DIGITS]) + 1:0{_DIGITS}d}-{kind}-{tag}"
+        files.write_text(self.spark, f"{self.path}/{_MANIFEST}", json.dumps({"attempt": attempt, "earlier": earlier}))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{number:0{_DIGITS}d}-{kind}-{tag}")
+        writer.parquet(f"{self.path}/{attempt}")
         return True
+
+
+def store_as_latest(rows: DataFrame, path: str) -> DataFrame:
+    """Make the rows the content of the table at the path, in place of an earlier run's, and return them as stored."""
+    table = FolderTable(rows.sparkSession, path, rows.schema)
+    table.replace(rows, uuid.uuid4().hex)
+    return table.read()
