@@ -28,11 +28,14 @@ IDENTIFYING_COLUMNS = ("registration_number", "incorporation_date")
 class MatchModel:
     """The odds of a match are those of ``prior`` times e to the weight of each column's level.
 
-    A missing value has no level, and so is no evidence either way.
+    A missing value has no level, and so is no evidence either way. The fit took ``steps`` steps, and
+    has not ``converged`` if it was ended at their limit.
     """
 
     prior: float
     weights: dict[str, dict[str, float]]
+    steps: int = 0
+    converged: bool = True
 
     def score(self, compared: DataFrame) -> DataFrame:
         """Add ``match_probability`` and ``predicted_match`` to pairs with agreement levels."""
@@ -73,8 +76,10 @@ def learn_from_verdicts(compared: DataFrame, regularization: float = 0.003) -> M
     indicators = [F.col(column).eqNullSafe(level).cast("double") for column, level in FEATURES]
     features = array_to_vector(F.array(*indicators))
     training = patterns.select(features.alias("features"), F.col("is_match").cast("double").alias("label"), "count")
-    fitted = LogisticRegression(weightCol="count", regParam=regularization, tol=1e-5).fit(training)
-    return MatchModel(float(1 / (1 + np.exp(-fitted.intercept))), _by_column(fitted.coefficients.toArray()))
+    learner = LogisticRegression(weightCol="count", regParam=regularization, tol=1e-5)
+    fitted = learner.fit(training)
+    prior, steps = float(1 / (1 + np.exp(-fitted.intercept))), fitted.summary.totalIterations
+    return MatchModel(prior, _by_column(fitted.coefficients.toArray()), steps, steps < learner.getMaxIter())
 
 
 def learn_without_verdicts(compared: DataFrame, max_steps: int = 200, tolerance: float = 1e-6) -> MatchModel:
@@ -93,17 +98,18 @@ def learn_without_verdicts(compared: DataFrame, max_steps: int = 200, tolerance:
 
     level_mass, class_share = _initial_level_mass(), np.full(3, 1 / 3)
     likelihood = -np.inf
-    for _ in range(max_steps):
+    for step in range(1, max_steps + 1):
         log_chance = np.log(level_mass / (level_mass @ same_column))
         joint = np.exp(seen @ log_chance.T) * class_share
         previous, likelihood = likelihood, counts @ np.log(joint.sum(axis=1)) / counts.sum()
-        if abs(likelihood - previous) < tolerance:
+        if converged := bool(abs(likelihood - previous) < tolerance):
             break
         members = counts[:, None] * joint / joint.sum(axis=1, keepdims=True)
         # The first guess counts as a few pairs, so no chance is ever 0 and no class loses its meaning.
         level_mass = members.T @ seen + _initial_level_mass()
         class_share = (members.sum(axis=0) + 1) / (counts.sum() + 3)
-    return MatchModel(float(class_share[0] / class_share[:2].sum()), _by_column(log_chance[0] - log_chance[1]))
+    prior = float(class_share[0] / class_share[:2].sum())
+    return MatchModel(prior, _by_column(log_chance[0] - log_chance[1]), step, converged)
 
 
 def _initial_level_mass() -> np.ndarray:

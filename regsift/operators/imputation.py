@@ -1,16 +1,15 @@
 """Suggesting an industry from the words in a company's name."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY_SIZE = 50_000
+from regsift.operators.skew import lookup_join, spread_join
+from regsift.workspace import materialize
 
-# A word must occur in this many names to be used; rarer ones are proper names and only add noise.
-MIN_NAMES_PER_WORD = 5
+# Every word counts as if it had also been seen in this many average names, so a rare one says little.
+PRIOR_NAMES = 5
 
 
 def common_industries(companies: DataFrame, min_percent: int = 1) -> list[str]:
@@ -31,31 +30,44 @@ def with_split(companies: DataFrame, classes: list[str]) -> DataFrame:
     )
 
 
+def _with_each_word(companies: DataFrame) -> DataFrame:
+    words = F.regexp_extract_all(F.upper("entity_name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return companies.withColumn("word", F.explode(F.array_distinct(words)))
+
+
+def word_evidence(training: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """For every ``word``, its ``evidence``: the logarithm of how much likelier it makes each of the industries."""
+    names = F.count("*") + PRIOR_NAMES
+    lifts = [(F.count_if(F.col("industry") == name) / share + PRIOR_NAMES) / names for name, share in shares.items()]
+    return _with_each_word(training).groupBy("word").agg(F.array(*map(F.log, lifts)).alias("evidence"))
+
+
 def suggest_industries(companies: DataFrame) -> DataFrame:
     """Add ``split``, ``predicted_industry`` and ``confidence``; the recorded industry is never changed.
 
-    Naive Bayes is fitted in one aggregation over the train rows. Its size is fixed by the vocabulary
-    and the classes, so predicting needs no shuffle. The input is read several times.
+    The model is naive Bayes over all words of the train rows. It is a table of any size, to which
+    each distinct name is joined word by word. The input is read several times.
     """
-    classes = common_industries(companies)
-    columns = [*companies.columns, "split"]
-    # Every name also gets the empty word, so that the vocabulary is never empty.
-    words = F.array_union(F.split(F.upper("entity_name"), r"[^\p{L}\p{M}\p{N}]+"), F.lit([""]))
-    examples = with_split(companies, classes).withColumn("words", words)
-
+    examples = with_split(companies, common_industries(companies))
     training = examples.where("split = 'train'")
-    sizes = dict(training.groupBy("industry").count().collect())
+    sizes = dict(sorted(training.groupBy("industry").count().collect()))
     if not sizes:
-        return examples.selectExpr(*columns, "string(NULL) AS predicted_industry", "double(NULL) AS confidence")
-    labels = F.lit(sorted(sizes))
-    min_names = min(MIN_NAMES_PER_WORD, *sizes.values())
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min_names)
-    label = (F.array_position(labels, F.col("industry")) - 1).cast("double")
-    model = Pipeline(stages=[vocabulary, NaiveBayes()]).fit(training.select("words", label.alias("label")))
-    return model.transform(examples).select(
-        *columns,
-        F.get(labels, F.col("prediction").cast("int")).alias("predicted_industry"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        return examples.selectExpr("*", "string(NULL) AS predicted_industry", "double(NULL) AS confidence")
+    shares = {name: size / sum(sizes.values()) for name, size in sizes.items()}
+    model = materialize(word_evidence(training, shares), "word-evidence")
+
+    known_words = lookup_join(_with_each_word(companies.select("entity_name").distinct()), model, ["word"], "inner")
+    sums = F.array(*[F.sum(F.col("evidence")[place]) for place in range(len(shares))])
+    judged = spread_join(examples, known_words.groupBy("entity_name").agg(sums.alias("_sums")), ["entity_name"])
+    scores = [F.zeroifnull(F.col("_sums")[place]) + math.log(share) for place, share in enumerate(shares.values())]
+    # Rounding hides the order in which a name's words were added up.
+    scored = judged.withColumn("_scores", F.array(*[F.round(score, 9) for score in scores]))
+    odds = F.aggregate("_scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("_best")))
+    winner = F.array_position("_scores", F.col("_best")).cast("int")
+    return scored.withColumn("_best", F.array_max("_scores")).select(
+        *examples.columns,
+        F.element_at(F.lit(list(shares)), winner).alias("predicted_industry"),
+        (1 / odds).alias("confidence"),
     )
 
 

@@ -7,9 +7,10 @@ from regsift.matching.comparisons import compare, pair_records
 from regsift.matching.learning import MatchModel, learn_from_verdicts, learn_without_verdicts, match_quality
 from regsift.operators.imputation import held_out_accuracy, suggest_industries
 from regsift.queries.inputs import cleaned, stages
+from regsift.sinks.folder_table import store_as_latest
 from regsift.sinks.reports import store_figures
 from regsift.sources.tables import read_table
-from regsift.workspace import materialize, new_folder, store
+from regsift.workspace import materialize, new_folder
 
 
 def _compared_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +46,6 @@ def impute_missing_industry(spark: SparkSession, folder: str, output: str | None
     output = output or new_folder(spark, "industries")
     companies = stages(spark, folder).survivors.select("registration_number", "entity_name", "industry")
     companies = materialize(companies.where(F.isnotnull("entity_name")), "companies")
-    suggestions = store(suggest_industries(companies), f"{output}/suggestions")
+    suggestions = store_as_latest(suggest_industries(companies), f"{output}/suggestions")
     store_figures(held_out_accuracy(suggestions), f"{output}/accuracy.json")
     return suggestions

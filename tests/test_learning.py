@@ -3,6 +3,7 @@ import json
 import pytest
 
 from regsift.matching.learning import match_quality
+from regsift.operators.imputation import held_out_accuracy, suggest_industries
 from regsift.queries.learning import impute_missing_industry, learn_duplicate_matcher, learn_matches_without_labels
 from regsift.schema import BUSINESS_COLUMNS
 from regsift.sources.tables import read_table
@@ -26,7 +27,9 @@ def test_the_trained_matcher_is_right_on_held_out_pairs(spark, data_dir, tmp_pat
 def test_matches_are_learned_without_verdicts(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.01")
     assert f1(spark, folder, learn_matches_without_labels(spark, folder, str(tmp_path))) >= 0.88
-    weights = json.loads((tmp_path / "model.json").read_text())["weights"]
+    model = json.loads((tmp_path / "model.json").read_text())
+    weights = model["weights"]
+    assert model["converged"] and model["steps"] > 1
     assert tuple(weights) == BUSINESS_COLUMNS
     assert weights["registration_number"]["equal"] > 0 > weights["registration_number"]["different"]
 
@@ -91,3 +94,12 @@ def test_nothing_is_suggested_without_training_rows(spark, tmp_path):
 def test_a_single_class_is_suggested_with_certainty(spark, tmp_path):
     suggestions = impute_missing_industry(spark, write_tables(tmp_path, legacy_entities=[record()]))
     assert suggestions.select("predicted_industry", "confidence").collect() == [("Farming", 1.0)]
+
+
+def test_no_word_is_too_rare_to_be_learned_from(spark):
+    # Each of 60,000 made-up words is in one train name, and in one test name, which is a letter longer.
+    companies = spark.range(120_000).selectExpr(
+        "concat('W', 1000000 + id DIV 2, if(id % 2 = 0, '.', '..')) AS entity_name",
+        "concat('Sector ', pmod(xxhash64(id DIV 2), 3)) AS industry",
+    )
+    assert held_out_accuracy(suggest_industries(companies)).collect() == [(60_000, 1.0)]
