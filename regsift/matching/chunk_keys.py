@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from regsift.functions.similarity import letter_sketch, missing_letters
 from regsift.matching import bit_parallel
-from regsift.operators.skew import lookup_join, shuffle_width, spread_join
+from regsift.operators.skew import lookup_join, shuffle_width, with_group_aggregates
 from regsift.workspace import materialize
 
 FREQUENT_KEY_ROWS = 500
@@ -25,18 +25,15 @@ ROWS_PER_TILE_SIDE = 2_000
 cloudpickle.register_pickle_by_value(bit_parallel)
 
 
-def candidates(rows: DataFrame) -> DataFrame:
-    """Pairs ``a_id``, ``b_id`` that include all close pairs in which the longer text is long."""
-    partners = rows.where("length >= long_from - int(long_from * edit_rate)").withColumns(
-        {"width": _chunk_width(), "sketch": letter_sketch(F.col("text"))}
-    )
-    windows = _pieces(partners, "sequence(0, length - width)", "side")
-    chunks = materialize(_rarest_chunks(partners.where("length >= long_from"), windows), "chunks")
+def candidates(texts: DataFrame) -> DataFrame:
+    """Pairs ``a_id``, ``b_id`` that include all close pairs of the given texts in which the longer one is long."""
+    counted = materialize(_counted_windows(texts), "windows")
+    windows, chunks = _keyed(counted, "side"), materialize(_rarest_chunks(counted), "chunks")
 
     frequent = F.col("window_count") > FREQUENT_KEY_ROWS
-    hits = _hits_of_rare_keys(chunks.where(~frequent), windows)
+    hits = _hits_of_rare_keys(chunks.where(~frequent), windows.where(~frequent))
     if not chunks.where(frequent).isEmpty():
-        hits = hits.union(_hits_of_frequent_keys(chunks.where(frequent), windows))
+        hits = hits.union(_hits_of_frequent_keys(chunks.where(frequent), windows.where(frequent)))
     return hits.groupBy("a_id", "b_id", "spare").count().where("count > spare").select("a_id", "b_id")
 
 
@@ -49,33 +46,37 @@ def _chunk_width() -> Column:
     return F.expr(f"int(least(long_from / {chunks}, ceil({chunks} / edit_rate) / ({chunks} + 1)))")
 
 
-def _pieces(texts: DataFrame, starts: str, side: str, *extra: str) -> DataFrame:
-    """A row for the piece at each of the ``starts``, whose ``key`` it shares with equal pieces for ``side``."""
-    return texts.withColumn("start", F.explode(F.expr(starts))).selectExpr(
-        f"xxhash64(scope, {side}, substr(text, start + 1, width)) AS key",
+def _counted_windows(texts: DataFrame) -> DataFrame:
+    """A row for each window, with the numbers of equal ones among the left and among the right texts."""
+    described = texts.withColumns({"width": _chunk_width(), "sketch": letter_sketch(F.col("text"))})
+    windows = described.withColumn("start", F.expr("explode(sequence(0, length - width))")).selectExpr(
+        "xxhash64(scope, substr(text, start + 1, width)) AS piece",
         f"if(length <= {bit_parallel.WORD_BITS}, text, NULL) AS text",
-        "id",
-        "length",
-        "start",
-        "sketch",
-        *extra,
+        "length >= long_from AND if(width = 0, start, start % width) = 0 AS is_chunk",
+        "if(width = 0, 0, least(edits DIV 8, length DIV width - edits - 1)) AS spare",
+        *["id", "side", "length", "start", "sketch", "edits"],
     )
+    on_left, on_right = F.count_if(F.col("side") <= 0), F.count_if(F.col("side") >= 0)
+    return with_group_aggregates(windows, ["piece"], on_left=on_left, on_right=on_right)
+
 
+def _keyed(windows: DataFrame, side: str, *extra: str) -> DataFrame:
+    """Windows with the ``key`` that they share with equal ones of ``side``, and the ``window_count`` of those."""
+    return windows.selectExpr(
+        f"xxhash64(piece, {side}) AS key",
+        f"if({side} < 0, on_left, on_right) AS window_count",
+        *["text", "id", "length", "start", "sketch", *extra],
+    )
 
-def _rarest_chunks(texts: DataFrame, windows: DataFrame) -> DataFrame:
+
+def _rarest_chunks(windows: DataFrame) -> DataFrame:
     """For each text, chunks of which a close text must have more than ``spare`` among its windows.
 
     Very long texts share some chunk by chance, so they offer spare chunks and demand as many more hits.
     """
-    counted = texts.selectExpr("*", "if(width = 0, edits + 1, int(length DIV width)) AS chunks").selectExpr(
-        "*", "least(edits DIV 8, chunks - edits - 1) AS spare"
-    )
-    starts = "transform(sequence(0, chunks - 1), nth -> nth * width)"
-    chunks = _pieces(counted, starts, "-side", "edits", "spare", "side")
-    window_counts = windows.groupBy("key").agg(F.count("*").alias("window_count"))
-    rarest_first = Window.partitionBy("id").orderBy(F.asc_nulls_first("window_count"), "start")
+    rarest_first = Window.partitionBy("id").orderBy("window_count", "start")
     return (
-        spread_join(chunks, window_counts, ["key"])
+        _keyed(windows.where("is_chunk"), "-side", "edits", "spare", "side")
         .withColumn("rarity", F.row_number().over(rarest_first))
         # Within one side, a chunk that occurs once occurs only in its own text.
         .where("rarity <= edits + 1 + spare AND window_count > 1 - abs(side)")
@@ -87,7 +88,8 @@ def _hits_of_rare_keys(chunks: DataFrame, windows: DataFrame) -> DataFrame:
     """The chunks and windows that share a key and are aligned, in texts with much the same letters."""
     edits, shift, gap = map(F.expr, ("long.edits", "long.start - short.start", "long.length - short.length"))
     return (
-        spread_join(windows.alias("short"), chunks.alias("long").hint("merge"), ["key"], "inner")
+        windows.alias("short")
+        .join(chunks.alias("long").hint("merge"), "key")
         .where("long.length > short.length OR (long.length = short.length AND long.id > short.id)")
         .where(F.abs(shift) + F.abs(gap - shift) <= edits)
         .where(missing_letters(F.col("long.sketch"), F.col("short.sketch")) <= edits)

@@ -3,51 +3,89 @@
 Two texts within e edits become equal when at most e characters are deleted from each (Bocek, Hunt
 and Stiller, "Fast similarity search in large dictionaries"). Only texts that differ from a key in a
 few characters can have it, so the alphabet limits how frequent a key can be.
+
+Where numbers are given out in sequence, hundreds still share each key. So the texts of one length
+under a key are split further, by the places of their deletions and by the length of their companion.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regsift.functions.similarity import letter_sketch, missing_letters
+from regsift.workspace import materialize
 
 MAX_LENGTH = 16
 MAX_EDITS = 3
 
 # Keeps a budget of exactly 4 edits from coming out just under 4.
-_FLOAT_SLACK = 0.01
-
-
-def candidates(rows: DataFrame) -> DataFrame:
-    """Pairs ``a_id``, ``b_id`` that include all close pairs in which both texts are short."""
-    short = rows.where("length < long_from")
-    columns, may_match = ["xxhash64(scope, rest) AS key", "id", "side"], F.expr("a.id < b.id AND a.side + b.side = 0")
-    if "companion" in rows.columns:
-        # Where numbers are given out in sequence, each is close to thousands; their names rule out most.
-        full_budget = F.length("companion") * F.col("companion_tolerance")
-        short = short.withColumns({"sketch": letter_sketch(F.col("companion")), "full_budget": full_budget})
-        share_left = "1 - (1 - length(rest) / length) / tolerance"
-        columns += ["sketch", f"int(full_budget * ({share_left}) + {_FLOAT_SLACK}) AS budget"]
-        for own, other in ("ab", "ba"):
-            too_far = missing_letters(F.col(f"{own}.sketch"), F.col(f"{other}.sketch")) > F.col(f"{own}.budget")
-            may_match &= ~too_far.eqNullSafe(True)
-    keys = _with_deletions(short).selectExpr(*columns)
-
-    # Both sides are the same, so they share one shuffle. The planner does not see that the keys far
-    # outnumber the texts, and would broadcast them.
-    pairs = keys.alias("a").join(keys.alias("b").hint("merge"), "key").where(may_match)
-    return pairs.selectExpr("a.id AS a_id", "b.id AS b_id").distinct()
+_FLOAT_SLACK = 1e-4
+
+
+def candidates(texts: DataFrame) -> DataFrame:
+    """Pairs ``a_id``, ``b_id`` that include all close pairs of the given short texts."""
+    pairs = collisions(texts).where("a.id != b.id AND a.side + b.side = 0")
+    for own, other in ("ab", "ba"):
+        too_far = missing_letters(F.col(f"{own}.sketch"), F.col(f"{other}.sketch")) > F.col(f"{own}.budget")
+        pairs = pairs.where(~too_far.eqNullSafe(True))
+    return pairs.selectExpr("least(a.id, b.id) AS a_id", "greatest(a.id, b.id) AS b_id").distinct()
+
+
+def collisions(texts: DataFrame) -> DataFrame:
+    """All rows ``a`` and ``b`` that the join on keys brings together, before any is ruled out."""
+    keys = materialize(_with_companions(_shared_keys(texts), texts), "deletion-keys")
+    # Texts of one length that have used all their deletions are close only if those replace one another.
+    cuts = "if(depth = edits, cuts, -depth)"
+    # Companions within the tolerance are in the same or in neighbouring classes of length.
+    own, following = (f"xxhash64(key, {cuts}, length_class + {step})" for step in (0, 1))
+    # A text that is shorter than another under its key, or that has no companion, must meet the whole key.
+    asked = f"if(length_class IS NULL OR depth < deepest, array(key), array({own}, {following}))"
+    offered = f"if(is_mixed, array(key, {own}), array({own}))"
+    a, b = (keys.withColumn("key", F.explode(F.expr(parts))) for parts in (asked, offered))
+    return a.alias("a").join(b.alias("b").hint("merge"), "key")
+
+
+def _shared_keys(texts: DataFrame) -> DataFrame:
+    """The keys that several texts have. Among scattered numbers those are few."""
+    keys = _with_deletions(texts).selectExpr(
+        "xxhash64(scope, rest) AS key", "id", "cuts", "length - length(rest) AS depth", "companion IS NULL AS alone"
+    )
+    same_key = Window.partitionBy("key")
+    deepest, shallowest = F.max("depth").over(same_key), F.min("depth").over(same_key)
+    described = keys.withColumns(
+        {
+            "is_shared": F.min("id").over(same_key) < F.max("id").over(same_key),
+            "deepest": deepest,
+            "is_mixed": (shallowest < deepest) | F.max("alone").over(same_key),
+        }
+    )
+    return described.where("is_shared").drop("is_shared", "alone")
+
+
+def _with_companions(keys: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the companion's ``sketch``, the ``budget`` of edits that the deletions leave it, and its ``length_class``."""
+    companions = texts.select("id", "side", "length", "edits", "tolerance", "companion_tolerance", "companion")
+    companions = companions.withColumns({"sketch": letter_sketch(F.col("companion")), "size": F.length("companion")})
+    left = f"companion_tolerance * greatest(1 - depth / greatest(length, 1) / tolerance, 0) + {_FLOAT_SLACK}"
+    return keys.join(companions, "id").selectExpr(
+        *keys.columns,
+        "side",
+        "edits",
+        "sketch",
+        f"int(size * ({left})) AS budget",
+        f"floor(ln(size + 1) * coalesce(-1 / ln(1 - ({left})), 0)) AS length_class",
+    )
 
 
 def _with_deletions(rows: DataFrame) -> DataFrame:
-    """A row with the ``rest`` of the text for each way of deleting up to ``edits`` characters."""
-    variants = rows.selectExpr("*", "text AS rest", "1 AS cut")
+    """A row with the ``rest`` of the text, and a number for its ``cuts``, for each way of making up to ``edits``."""
+    variants = rows.selectExpr("*", "text AS rest", "1 AS cut", "0 AS cuts")
     for depth in range(MAX_EDITS):
         # Cuts go from left to right; a cut beyond the end deletes nothing, and neither do those after it.
-        variants = (
-            variants.withColumn("first", F.expr(f"if(edits > {depth}, cut, length(rest) + 1)"))
-            .withColumn("cut", F.expr("explode(sequence(first, length(rest) + 1))"))
-            # Deleting any one of several equal characters in a row leaves the same rest.
-            .where("cut = first OR substr(rest, cut, 1) != substr(rest, cut - 1, 1)")
-            .withColumn("rest", F.expr(f"if(edits > {depth}, overlay(rest, '', cut, 1), rest)"))
+        places = f"sequence(if(edits > {depth}, cut, length(rest) + 1), length(rest) + 1)"
+        variants = variants.withColumn("cut", F.explode(F.expr(places))).withColumns(
+            {
+                "rest": F.expr(f"if(edits > {depth}, overlay(rest, '', cut, 1), rest)"),
+                "cuts": F.col("cuts") * (MAX_LENGTH + 2) + F.col("cut"),
+            }
         )
     return variants

@@ -2,14 +2,15 @@
 
 Texts meet only through equal keys, and the keys are chosen so that no close pair can lack one. Short
 texts use ``deletion_keys``. Long texts would have too many of those, and use ``chunk_keys``. Both
-propose candidates by id, which are then measured.
+propose candidates by id, which are then measured. Where a few pairs may be missed, long texts use
+``band_keys`` instead, whose work grows far more slowly.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regsift.functions.similarity import distance_within
-from regsift.matching import chunk_keys, deletion_keys
+from regsift.matching import band_keys, chunk_keys, deletion_keys
 from regsift.operators.skew import shuffle_width
 from regsift.workspace import materialize
 
@@ -17,7 +18,7 @@ from regsift.workspace import materialize
 _FLOAT_SLACK = 1e-13
 
 
-def close_pairs(texts: DataFrame) -> DataFrame:
+def close_pairs(texts: DataFrame, exact: bool = True) -> DataFrame:
     """The pairs of rows whose texts are close, each once, as structs ``left`` and ``right`` with their ``distance``.
 
     Besides any payload, the input has these columns:
@@ -35,10 +36,16 @@ def close_pairs(texts: DataFrame) -> DataFrame:
         which shrinks to none as the first text uses up its own. Pairs that are sure to exceed it may
         be left out.
 
-    With side 0, ``left`` has the smaller text.
+    With side 0, ``left`` has the smaller text. Without ``exact`` some pairs may be missing, but none is wrong.
     """
-    rows = materialize(_numbered(texts), "texts")
-    pairs = deletion_keys.candidates(rows).union(chunk_keys.candidates(rows))
+    rows = materialize(numbered(texts), "texts")
+    pairs = deletion_keys.candidates(rows.where("length < long_from"))
+    if not rows.where("length >= long_from").isEmpty():
+        partners = rows.where("length >= long_from - int(long_from * edit_rate)")
+        if exact:
+            pairs = pairs.union(chunk_keys.candidates(partners))
+        else:
+            pairs = pairs.union(band_keys.candidates(partners)).distinct()
     for end in "ab":
         pairs = pairs.join(rows.selectExpr(f"id AS {end}_id", f"row AS {end}", f"edits AS {end}_edits"), f"{end}_id")
     a_first = F.expr("a.side < b.side OR (a.side = b.side AND a.text < b.text)")
@@ -49,11 +56,13 @@ def close_pairs(texts: DataFrame) -> DataFrame:
     ).where("distance >= 0 AND left.scope <=> right.scope")
 
 
-def _numbered(texts: DataFrame) -> DataFrame:
+def numbered(texts: DataFrame) -> DataFrame:
     """Add an ``id``, the text's ``length`` and allowed ``edits``, and ``long_from``, the length of long texts.
 
     The input is kept as the struct ``row``, and the scope becomes a hash.
     """
+    if "companion" not in texts.columns:
+        texts = texts.withColumns({"companion": F.lit(""), "companion_tolerance": F.lit(0.0)})
     tolerance = F.col("tolerance") + _FLOAT_SLACK
     too_many_edits = F.ceil((deletion_keys.MAX_EDITS + 1) / F.col("edit_rate"))
     return (

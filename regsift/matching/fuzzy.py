@@ -1,15 +1,16 @@
 """Matching records by the weighted similarity of their names and registration numbers.
 
 All work is done on distinct *spellings*, structs of an upper-cased ``number`` and ``name``, so a
-company with a billion records in five spellings costs five rows. Results are exact: every pair that
-reaches the threshold is found, and the threshold is judged on whole numbers.
+company with a billion records in five spellings costs five rows. The threshold is judged on whole
+numbers, so no pair is wrong. Pairs and groups are also complete. ``best_matches`` and ``similar_names``
+may miss a few long names that differ in many places, and in return stay cheap among very many names.
 """
 
 from fractions import Fraction
 from math import lcm
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regsift.functions.similarity import distance_within, longer_length, similarity
@@ -53,7 +54,7 @@ class _Weights(NamedTuple):
         return cls(int(name * scale), int((1 - name) * scale), int((1 - threshold) * scale))
 
 
-def similar_spellings(spellings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+def similar_spellings(spellings: DataFrame, rules: MatchRules = MatchRules(), exact: bool = True) -> DataFrame:
     """The pairs of ``spelling`` values that reach the threshold, as ``left`` and ``right``, with their scores.
 
     The input's ``side`` is that of ``close_pairs``. ``loss`` orders pairs like the score, in reverse,
@@ -61,7 +62,7 @@ def similar_spellings(spellings: DataFrame, rules: MatchRules = MatchRules()) ->
 
     Close numbers are searched first, as they are short and selective, and names are compared only
     under a pair of close numbers. A *hub*, a number with many names, takes part in that search once,
-    without a name, and its names are searched afterwards.
+    without a name, and its names are searched afterwards; approximately, unless ``exact``.
     """
     weights = _Weights.of(rules)
     spellings = spellings.select("side", "spelling.*")
@@ -70,7 +71,7 @@ def similar_spellings(spellings: DataFrame, rules: MatchRules = MatchRules()) ->
     has_hub = F.expr("left.name IS NULL OR right.name IS NULL")
     candidates = pairs.where(~has_hub)
     if not pairs.where(has_hub).isEmpty():
-        candidates = candidates.union(_close_names(spellings, pairs.where(has_hub), weights))
+        candidates = candidates.union(_close_names(spellings, pairs.where(has_hub), weights, exact))
     score = rules.name_weight * F.col("name_similarity") + rules.number_weight * F.col("number_similarity")
     return _within_allowed_loss(candidates, weights).withColumn("score", score)
 
@@ -108,7 +109,7 @@ def _close_numbers(spellings: DataFrame, weights: _Weights) -> DataFrame:
     return close_pairs(texts).selectExpr(*ends).union(hubs.selectExpr("struct(*) AS left", "struct(*) AS right"))
 
 
-def _close_names(spellings: DataFrame, hub_pairs: DataFrame, weights: _Weights) -> DataFrame:
+def _close_names(spellings: DataFrame, hub_pairs: DataFrame, weights: _Weights, exact: bool) -> DataFrame:
     """Under pairs of numbers with a hub, the pairs of spellings whose names are close enough.
 
     A hub's names are searched twice, however many close numbers it has: against one another, and
@@ -120,7 +121,8 @@ def _close_names(spellings: DataFrame, hub_pairs: DataFrame, weights: _Weights)
         F.expr(f"struct(if(left.name IS NULL, {left}, {right}) AS hub, {left} = {right} AS alone) AS scope"),
         F.expr(f"if(left.name IS NULL, {right}, {left}) AS other"),
         ((weights.allowed_loss - number_loss) / weights.name).alias("tolerance"),
-    ).withColumn("tolerance", F.max("tolerance").over(Window.partitionBy("scope")))
+    )
+    searches = with_group_aggregates(searches, ["scope"], tolerance=F.max("tolerance"))
     ends = as_rows(
         {"holder": F.col("scope.hub"), "end": F.expr("if(scope.alone, 0, -1)")},
         {"holder": F.col("other"), "end": F.expr("if(scope.alone, 0, 1)")},
@@ -129,7 +131,7 @@ def _close_names(spellings: DataFrame, hub_pairs: DataFrame, weights: _Weights)
     names = spread_join(spellings, wanted, ["number", "side"], "inner").selectExpr(
         "scope", "end AS side", "name AS text", "tolerance", "struct(side, number, name) AS spelling"
     )
-    return close_pairs(names).selectExpr("left.spelling AS left", "right.spelling AS right")
+    return close_pairs(names, exact).selectExpr("left.spelling AS left", "right.spelling AS right")
 
 
 def _within_allowed_loss(candidates: DataFrame, weights: _Weights) -> DataFrame:
@@ -183,18 +185,19 @@ def best_matches(incoming: DataFrame, register: DataFrame, rules: MatchRules = M
     both_sides = wanted.where(F.isnull("loaded_id")).selectExpr("spelling", "-1 AS side")
     both_sides = both_sides.union(known.selectExpr("spelling", "1 AS side"))
 
-    near = similar_spellings(both_sides, rules).join(known.withColumnRenamed("spelling", "right"), "right")
+    pairs = similar_spellings(both_sides, rules, exact=False)
+    near = pairs.join(known.withColumnRenamed("spelling", "right"), "right")
     nearest = best_per_group(near, ["left"], [F.col("loss")], ["loaded_id", "score"])
     matches = wanted.where(F.isnotnull("loaded_id")).withColumn("score", F.lit(1.0))
     matches = matches.union(nearest.select("left", "loaded_id", "score"))
     return spread_join(with_spelling(incoming), matches, ["spelling"]).drop("spelling")
 
 
-def similar_names(records: DataFrame, threshold: float = 0.85) -> DataFrame:
-    """All pairs of different upper-cased names whose similarity reaches the threshold."""
+def similar_names(records: DataFrame, threshold: float = 0.85, exact: bool = False) -> DataFrame:
+    """Pairs of different upper-cased names whose similarity reaches the threshold: nearly all, or all if ``exact``."""
     names = records.select(F.upper("entity_name").alias("text")).dropna().distinct()
-    pairs = close_pairs(names.withColumns({"scope": F.lit(""), "side": F.lit(0), "tolerance": F.lit(1 - threshold)}))
-    return pairs.select(
+    texts = names.withColumns({"scope": F.lit(""), "side": F.lit(0), "tolerance": F.lit(1 - threshold)})
+    return close_pairs(texts, exact).select(
         F.col("left.text").alias("left_name"),
         F.col("right.text").alias("right_name"),
         (1 - F.col("distance") / longer_length("left.text", "right.text")).alias("similarity"),

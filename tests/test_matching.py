@@ -7,11 +7,13 @@ from string import ascii_uppercase
 
 import pytest
 
-from regsift.matching import chunk_keys, fuzzy
+from regsift.matching import band_keys, chunk_keys, deletion_keys, fuzzy
 from regsift.matching.components import describe_components
-from regsift.matching.edit_join import close_pairs
+from regsift.matching.edit_join import close_pairs, numbered
 from regsift.matching.linking import link_by_shared_keys
+from regsift.queries.inputs import cleaned
 from regsift.rules import MatchRules
+from regsift.workspace import materialize
 from tests.support import bag, frame, levenshtein, mistyped, smallest_connected
 
 SPELLINGS = "registration_number string, entity_name string"
@@ -84,6 +86,51 @@ def test_the_best_register_row_wins_and_ties_go_to_the_smallest_id(spark):
     assert set(bag(matches)) == {(1, 4, 0.95), (2, 5, 1.0), (3, None, None), (4, None, None)}
 
 
+def company_name(rng):
+    invented = ["".join(rng.choices(ascii_uppercase, k=rng.randint(3, 9))) for _ in range(rng.randint(1, 2))]
+    return " ".join([*invented, rng.choice(["MILLS", "HOLDINGS", "TRADING"]), rng.choice(["LTD", "LIMITED", "TRUST"])])
+
+
+def test_the_approximate_search_finds_nine_tenths_of_the_close_names_and_no_others(spark):
+    rng = random.Random(11)
+    originals = [company_name(rng) for _ in range(70)]
+    names = sorted({mistyped(rng, name, edits, ascii_uppercase) for name in originals for edits in (0, 1, 2)})
+    expected = {pair for pair in combinations(names, 2) if similarity(*pair) >= Fraction("0.85")}
+    pairs = fuzzy.similar_names(frame(spark, [(name,) for name in names], "entity_name string"))
+    found = bag(pairs.select("left_name", "right_name"))
+    assert set(found) <= expected and len(found) == found.total() >= 0.9 * len(expected) > 100
+
+
+def test_mistyped_names_find_their_company_under_a_number_that_hundreds_share(spark):
+    rng = random.Random(12)
+    register = [(key, "9999999999", company_name(rng)) for key in range(200)]
+    known = register[:120]
+    incoming = [(key, number, mistyped(rng, name, 1 + key % 6, ascii_uppercase)) for key, number, name in known]
+    best = {key: max((similarity(name, row[2]), -row[0]) for row in register) for key, _, name in incoming}
+    expected = {(key, -loaded_id) for key, (score, loaded_id) in best.items() if score >= Fraction(5, 8)}
+    tables = (frame(spark, rows, f"entity_id bigint, {SPELLINGS}") for rows in (incoming, register))
+    found = set(bag(fuzzy.best_matches(*tables).select("entity_id", "loaded_id")))
+    assert len(found & expected) >= 0.98 * len(expected) > 100
+
+
+def test_ten_times_the_names_give_under_twenty_times_the_collisions(spark, data_dir):
+    def collisions(scale):
+        records = cleaned(spark, str(data_dir / scale)).where("registration_number IS NULL AND entity_name IS NOT NULL")
+        names = records.selectExpr("upper(entity_name) AS text", "0 AS scope", "0 AS side", "0.15D AS tolerance")
+        return band_keys.collisions(numbered(names.distinct())).count()
+
+    assert collisions("sf0.1") < 20 * collisions("sf0.01")
+
+
+def test_numbers_given_out_in_sequence_meet_few_others(spark):
+    numbers = spark.range(3000).selectExpr(
+        "concat('AB', 1234560000 + id) AS text",
+        "repeat('N', 15 + pmod(hash(id), 40)) AS companion",
+        *["0 AS scope", "0 AS side", "0.2499D AS tolerance", "0.375D AS companion_tolerance"],
+    )
+    assert deletion_keys.collisions(materialize(numbered(numbers), "texts")).count() < 400 * 3000
+
+
 def test_components_follow_long_chains_stars_and_cycles(spark):
     rng = random.Random(2)
     edges = [(node, node + 1) for node in range(150)] + [(200, node) for node in range(200, 260)]
