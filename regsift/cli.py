@@ -21,7 +21,7 @@ from regsift.session import build_session
 from regsift.settings import RULES_SETTING, MigrationSettings, load_settings, session_rules
 from regsift.sinks.csv_copies import quarantine_copy, read_copy
 from regsift.sinks.register import FolderRegister
-from regsift.sources.exports import ExportFolder
+from regsift.sources.exports import ENCODINGS, CsvFormat, ExportFolder
 from regsift.streaming.job import MAX_BYTES_PER_BATCH, read_feed
 from regsift.streaming.routing import ExportRouter, UpdateRouter
 from regsift.streaming.updates import BestRecordKeeper, QualityMonitor, ResendFilter
@@ -66,9 +66,10 @@ def _release(arguments: argparse.Namespace) -> None:
     """Apply stewards' fixes to a run's quarantine, load the records that now pass, and set the rest aside."""
     settings = load_settings(arguments.settings)
     spark = build_session(settings.spark)
-    remainder = quarantine_copy(spark, settings.folder("quarantine"), datetime.now(UTC), "failed_after_fixes")
-    quarantined, fixes = read_copy(spark, arguments.quarantine, QUARANTINE_SCHEMA), spark.read.parquet(arguments.fixes)
-    register = open_register(spark, settings)
+    root, date_format = settings.folder("quarantine"), settings.date_format
+    remainder = quarantine_copy(spark, root, datetime.now(UTC), "failed_after_fixes", date_format)
+    quarantined = read_copy(spark, arguments.quarantine, QUARANTINE_SCHEMA, date_format)
+    fixes, register = spark.read.parquet(arguments.fixes), open_register(spark, settings)
     judged = release_corrected(quarantined, fixes, register, remainder, arguments.run_id, settings.effective_rules)
     print(f"{judged.where('released').count()} released; the others are in {remainder.path}")
 
@@ -99,17 +100,20 @@ def _sql(arguments: argparse.Namespace) -> None:
 
 def _intake(arguments: argparse.Namespace) -> None:
     """Take the new CSV files of an inbox into a raw table, setting aside those with a wrong layout."""
-    new_files = Intake(ExportFolder(build_session(), arguments.inbox), arguments.output).run()
+    csv = CsvFormat(delimiter=arguments.delimiter, encoding=arguments.encoding)
+    new_files = Intake(ExportFolder(build_session(), arguments.inbox, csv), arguments.output).run()
     print(f"{new_files} new files")
 
 
 def _watch(arguments: argparse.Namespace) -> None:
     """Run a streaming job over the files that arrive in an inbox."""
     spark = _session_with_rules(arguments.rules)
-    job = STREAM_JOBS[arguments.stream](spark, arguments.output, session_rules(spark))
-    if isinstance(job, ExportRouter):
-        stream = ExportFolder(spark, arguments.inbox).record_stream(MAX_BYTES_PER_BATCH)
+    if STREAM_JOBS[arguments.stream] is ExportRouter:
+        csv = CsvFormat(not arguments.no_header, arguments.delimiter, arguments.encoding)
+        job = ExportRouter(spark, arguments.output, session_rules(spark), csv)
+        stream = ExportFolder(spark, arguments.inbox, csv).line_stream(MAX_BYTES_PER_BATCH)
     else:
+        job = STREAM_JOBS[arguments.stream](spark, arguments.output, session_rules(spark))
         stream = read_feed(spark, arguments.inbox)
     job.start(stream, arguments.every).awaitTermination()
 
@@ -174,6 +178,9 @@ def _parser() -> argparse.ArgumentParser:
         "--run-id": {"default": uuid.uuid4().hex, "help": "a stopped run's id, to finish it"},
         "--rules": {"help": "a TOML, JSON or YAML file with rules"},
         "--every": {"help": "such as '1 minute'; without it the job stops once it has caught up"},
+        "--delimiter": {"default": ",", "help": "what separates the fields of CSV files"},
+        "--encoding": {"default": "UTF-8", "type": str.upper, "choices": ENCODINGS, "help": "that of CSV files"},
+        "--no-header": {"action": "store_true", "help": "CSV files start with a record"},
         "--set": {"action": "append", "default": [], "help": "a parameter in TOML, such as since=2024-01-01"},
         "--output": {"help": "the folder for what the job itself writes"},
         "--save": {"help": "store the result as a new Parquet table here"},
@@ -190,8 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     add("merge", _merge, "settings", "updates", "--run-id")
     add("purge", _purge, "settings", "--run-id")
     add("sql", _sql, "settings", "steps", "--set", "--save")
-    add("intake", _intake, "inbox", "output")
-    add("watch", _watch, "stream", "inbox", "output", "--rules", "--every")
+    add("intake", _intake, "inbox", "output", "--delimiter", "--encoding")
+    add("watch", _watch, "stream", "inbox", "output", "--rules", "--every", "--delimiter", "--encoding", "--no-header")
     add("run", _run, "job", "folder", "--rules", "--output", "--save")
     add("jobs", _jobs)
     return parser

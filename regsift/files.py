@@ -36,14 +36,25 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, and the folders above it."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, and the folders above it."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, location = _locate(spark, path)

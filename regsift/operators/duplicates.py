@@ -14,23 +14,25 @@ from regsift.operators.grouping import as_rows, best_per_group, ensure_row_id
 from regsift.operators.skew import with_group_aggregates
 from regsift.operators.slices import rank_within, sort_into_slices
 from regsift.operators.validation import rejection_reasons
-from regsift.rules import ValidationRules
+from regsift.rules import DedupRules, ValidationRules
 from regsift.schema import BUSINESS_COLUMNS, LABEL_COLUMNS, SOURCE_COLUMNS
 from regsift.workspace import materialize
 
 
-def _with_standing(records: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+def _with_standing(
+    records: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, keep: str = "most_complete"
+) -> DataFrame:
     """Add each record's ``company`` and its ``standing``, the sort key that is smallest for the survivor."""
-    return records.withColumns({"company": company_key(), "standing": sort_key(preference(records), columns)})
+    return records.withColumns({"company": company_key(), "standing": sort_key(preference(records, keep), columns)})
 
 
-def _beside_survivor(records: DataFrame, *extra: str) -> DataFrame:
+def _beside_survivor(records: DataFrame, *extra: str, keep: str = "most_complete") -> DataFrame:
     """For each record, its ``company``, its ``own`` entry and that of its company's ``survivor``.
 
     An entry is a struct of the standing, the row id and the ``extra`` columns.
     """
     entry = F.struct("standing", "row_id", *extra)
-    entries = _with_standing(ensure_row_id(records)).select("company", entry.alias("own"))
+    entries = _with_standing(ensure_row_id(records), keep=keep).select("company", entry.alias("own"))
     paired = with_group_aggregates(entries, ["company"], survivor=F.min("own"))
     return paired.withColumn("survivor", F.expr("if(company IS NULL, own, survivor)"))
 
@@ -60,14 +62,16 @@ def audit_trail(records: DataFrame) -> DataFrame:
     )
 
 
-def dispositions(validated: DataFrame) -> DataFrame:
+def dispositions(validated: DataFrame, rules: DedupRules = DedupRules()) -> DataFrame:
     """Each record's fate (loaded, rejected or duplicate) and whether its company reached the register."""
+    if rules.strategy != "composite":
+        raise ValueError("dispositions explain only the composite strategy")
     disposition = (
         F.when(F.col("own.row_id") != F.col("survivor.row_id"), "duplicate")
         .when(F.col("own.is_valid"), "loaded")
         .otherwise("rejected")
     )
-    return _beside_survivor(validated, "is_valid").select(
+    return _beside_survivor(validated, "is_valid", keep=rules.keep).select(
         *[f"own.standing.record.{name}" for name in LABEL_COLUMNS],
         disposition.alias("disposition"),
         "own.is_valid",

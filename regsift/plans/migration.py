@@ -22,7 +22,7 @@ from regsift.settings import MigrationSettings, Source
 from regsift.sinks.csv_copies import CsvCopy, audit_copy, quarantine_copy
 from regsift.sinks.folder_table import FolderTable, require_tag
 from regsift.sinks.jdbc import JdbcRegister
-from regsift.sinks.register import FolderRegister, Register, size_and_last_id
+from regsift.sinks.register import FolderRegister, Register
 from regsift.sinks.reports import report_page_path, store_report, store_under_run
 from regsift.sources.exports import ExportFolder
 
@@ -96,7 +96,8 @@ class Migration:
     @property
     def quarantine(self) -> CsvCopy:
         """The run's rejected records."""
-        return quarantine_copy(self.spark, self.settings.folder("quarantine"), self.run_time)
+        root = self.settings.folder("quarantine")
+        return quarantine_copy(self.spark, root, self.run_time, date_format=self.settings.date_format)
 
     def report_page(self) -> str:
         """The quality report of a complete run, as text."""
@@ -107,12 +108,14 @@ class Migration:
         return Stages(read_source(self.spark, self.settings.source), self.rules)
 
     def _process(self) -> None:
+        if self.settings.require_records and not self.survivors.has("validated") and self._stages.raw.isEmpty():
+            raise ValueError(f"the source {self.settings.source.path} has no records")
         self.survivors.replace(self._stages.tallied, "validated")
 
     def _load(self) -> None:
         self.register.create()
         if self.settings.verify:
-            size, last_id = self.progress.noted("register_before", lambda: size_and_last_id(self.register.read()))
+            size, last_id = self.progress.noted("register_before", self.register.size_and_last_id)
         self.register.append(self._rows_to_load(), f"migration-{self.run_id}")
         if self.settings.verify:
             verify_arrival(self.register, self._rows_to_load(known_up_to=last_id), size, last_id)
@@ -132,7 +135,7 @@ class Migration:
         folder, wanted = self.settings.folder("audit"), self.settings.audit
         if "processed_data" in wanted:
             processed = self.survivors.read().select(*SOURCE_COLUMNS, "is_valid")
-            audit_copy(self.spark, folder, self.run_time).write(processed)
+            audit_copy(self.spark, folder, self.run_time, date_format=self.settings.date_format).write(processed)
         if "change_log" in wanted:
             store_under_run(change_log(self._stages.cleaned_with_raw), f"{folder}/change_log", self.run_time)
         if "removed_duplicates" in wanted:

@@ -21,8 +21,9 @@ from regsift.operators.grouping import sort_across_tasks
 from regsift.queries.inputs import cleaned, cleaned_with_row_id, stages
 from regsift.rules import DedupRules
 from regsift.schema import BUSINESS_COLUMNS
+from regsift.sinks.folder_table import store_as_latest
 from regsift.sinks.reports import store_under_run
-from regsift.workspace import new_folder, store
+from regsift.workspace import new_folder
 
 
 def dedup_entities(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +40,7 @@ def dedup_by_surviving_ids(spark: SparkSession, folder: str, output: str | None
     """Survivors chosen by source id, as in earlier loads, and stored in id order across all files."""
     output = output or new_folder(spark, "dedup")
     survivors = deduplicate(cleaned(spark, folder), DedupRules("surviving_ids")).drop("group_rows")
-    return store(sort_across_tasks(survivors, "entity_id"), f"{output}/survivors")
+    return store_as_latest(sort_across_tasks(survivors, "entity_id"), f"{output}/survivors")
 
 
 def dedup_keep_latest(spark: SparkSession, folder: str) -> DataFrame:

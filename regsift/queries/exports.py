@@ -6,12 +6,12 @@ from regsift.plans.intake import Intake
 from regsift.sources.exports import check_headers, find_headers, restore_exports
 from regsift.sources.tables import read_table
 from regsift.streaming.replay import deliver_exports
-from regsift.workspace import new_folder
+from regsift.workspace import new_folder, scratch_folder
 
 
 def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Restore the exports as files and read their records, keeping and marking malformed ones."""
-    return restore_exports(read_table(spark, folder, "export_lines"), new_folder(spark, "inbox")).records()
+    return restore_exports(read_table(spark, folder, "export_lines"), scratch_folder(spark, "inbox")).records()
 
 
 def check_export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +22,7 @@ def check_export_files(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_checked_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Deliver the exports in two lots, take in the well-formed ones exactly once, and return the raw table."""
     output = output or new_folder(spark, "intake")
-    for inbox in deliver_exports(read_table(spark, folder, "export_lines"), new_folder(spark, "inbox"), lots=2):
+    for inbox in deliver_exports(read_table(spark, folder, "export_lines"), scratch_folder(spark, "inbox"), lots=2):
         Intake(inbox, output).run()
     final_sweep = Intake(inbox, output)
     final_sweep.run()

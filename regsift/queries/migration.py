@@ -14,7 +14,7 @@ from regsift.settings import MigrationSettings, Source, session_database, sessio
 from regsift.sinks.csv_copies import audit_copy
 from regsift.sources.exports import restore_exports
 from regsift.sources.tables import read_table, table_path
-from regsift.workspace import new_folder
+from regsift.workspace import new_folder, scratch_folder
 
 
 def _legacy_source(folder: str) -> Source:
@@ -39,7 +39,7 @@ def migrate_entities(spark: SparkSession, folder: str, output: str | None = None
 
 def migrate_csv_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Restore the archived CSV exports and migrate all of them in one run, deduplicating across files."""
-    exports = restore_exports(read_table(spark, folder, "export_lines"), new_folder(spark, "inbox"))
+    exports = restore_exports(read_table(spark, folder, "export_lines"), scratch_folder(spark, "inbox"))
     return _migrate(spark, _settings(spark, Source(exports.path, "csv", exports.csv, exports.in_parts), output))
 
 

@@ -8,6 +8,7 @@ from regsift.operators.duplicates import dispositions
 from regsift.operators.feed import fill_rate_drift
 from regsift.operators.reporting import before_and_after, outcome_by_country_and_type, report_rows, summary
 from regsift.queries.inputs import cleaned, cleaned_with_row_id, flagged, stages
+from regsift.settings import session_rules
 from regsift.sinks.reports import store_report
 from regsift.workspace import new_folder
 
@@ -31,7 +32,7 @@ def quality_report(spark: SparkSession, folder: str, output: str | None = None)
 
 def record_dispositions(spark: SparkSession, folder: str) -> DataFrame:
     """An account of every source record, which also shows companies lost with their best record."""
-    return dispositions(flagged(cleaned_with_row_id(spark, folder)))
+    return dispositions(flagged(cleaned_with_row_id(spark, folder)), session_rules(spark).dedup)
 
 
 def quality_by_country_and_type(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The streaming jobs, each fed its stored input in several lots with a restart in between."""
+"""The streaming jobs, each fed its stored input in several lots with a restart in between.
+
+Without an ``output``, a job's inbox, checkpoint and tables last as long as the application.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +12,7 @@ from regsift.streaming.job import MAX_BYTES_PER_BATCH, StreamJob
 from regsift.streaming.replay import deliver_exports, replay_feed
 from regsift.streaming.routing import ExportRouter, UpdateRouter
 from regsift.streaming.updates import BestRecordKeeper, QualityMonitor, ResendFilter, UpdateClassifier
-from regsift.workspace import new_folder
+from regsift.workspace import scratch_folder
 
 
 def _replay(job: StreamJob, folder: str) -> None:
@@ -18,36 +21,36 @@ def _replay(job: StreamJob, folder: str) -> None:
 
 def stream_csv_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clean, validate and route each export's records as its file arrives; returns counts per file."""
-    job = ExportRouter(spark, output or new_folder(spark, "stream"), session_rules(spark))
+    job = ExportRouter(spark, output or scratch_folder(spark, "stream"), session_rules(spark))
     for inbox in deliver_exports(read_table(spark, folder, "export_lines"), f"{job.folder}/inbox", lots=3):
-        job.catch_up(inbox.record_stream(MAX_BYTES_PER_BATCH))
+        job.catch_up(inbox.line_stream(MAX_BYTES_PER_BATCH))
     return job.counts_per_file()
 
 
 def stream_validate_and_route(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clean and validate the feed as it arrives, sending each update once to staging or to quarantine."""
-    job = UpdateRouter(spark, output or new_folder(spark, "stream"), session_rules(spark))
+    job = UpdateRouter(spark, output or scratch_folder(spark, "stream"), session_rules(spark))
     _replay(job, folder)
     return job.routed().select("update_id", "destination", *QUARANTINE_COLUMNS)
 
 
 def stream_best_record_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each company's best record up to date, with the same outcome as batch deduplication."""
-    job = BestRecordKeeper(spark, output or new_folder(spark, "stream"), session_rules(spark))
+    job = BestRecordKeeper(spark, output or scratch_folder(spark, "stream"), session_rules(spark))
     _replay(job, folder)
     return job.best.read()
 
 
 def stream_drop_resent_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Pass on each change once, although senders repeat records under new update ids."""
-    job = ResendFilter(spark, output or new_folder(spark, "stream"), session_rules(spark))
+    job = ResendFilter(spark, output or scratch_folder(spark, "stream"), session_rules(spark))
     _replay(job, folder)
     return job.changes.read()
 
 
 def stream_quality_windows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep running daily figures per sender: rejected and late updates, and failures per rule."""
-    job = QualityMonitor(spark, output or new_folder(spark, "stream"), session_rules(spark))
+    job = QualityMonitor(spark, output or scratch_folder(spark, "stream"), session_rules(spark))
     _replay(job, folder)
     return job.figures.read()
 
@@ -55,6 +58,6 @@ def stream_quality_windows(spark: SparkSession, folder: str, output: str | None
 def stream_classify_against_loaded(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Tell for each arriving update whether it is new to the register, a change, stale or nothing new."""
     register = read_table(spark, folder, "loaded_entities")
-    job = UpdateClassifier(spark, output or new_folder(spark, "stream"), register, session_rules(spark))
+    job = UpdateClassifier(spark, output or scratch_folder(spark, "stream"), register, session_rules(spark))
     _replay(job, folder)
     return job.verdicts.read()

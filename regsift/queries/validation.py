@@ -12,7 +12,7 @@ from regsift.operators.validation import reason_counts, rejection_reasons, valid
 from regsift.queries.inputs import cleaned, flagged, stages
 from regsift.schema import LABEL_COLUMNS
 from regsift.settings import session_rules
-from regsift.sinks.csv_copies import quarantine_copy
+from regsift.sinks.csv_copies import quarantine_copy, time_stamp
 from regsift.sources.tables import read_table
 from regsift.workspace import new_folder
 
@@ -34,7 +34,8 @@ def validate_with_rule_sets(spark: SparkSession, folder: str, output: str | None
     """The rules that each record breaks in each stored rule set. Unusable rules are reported in ``output``."""
     output = output or new_folder(spark, "rule-sets")
     rules = read_table(spark, folder, "quality_rules")
-    with_skip_reason(rules).where("skip_reason IS NOT NULL").write.json(f"{output}/skipped_rules")
+    skipped = with_skip_reason(rules).where("skip_reason IS NOT NULL")
+    skipped.write.json(f"{output}/skipped_rules_{time_stamp(datetime.now(UTC))}")
     return broken_rules(cleaned(spark, folder), rules, keep=["entity_id", "entity_name"])
 
 

@@ -13,12 +13,14 @@ from typing import Any, get_args
 from pyspark.sql import SparkSession
 
 from regsift.rules import Rules, require_choice
+from regsift.sinks.csv_copies import ISO_DATE
 from regsift.sinks.jdbc import Database
 from regsift.sources.exports import CsvFormat
 
 OUTPUT_FOLDERS = ("register", "quarantine", "reports", "audit", "runs")
 AUDIT_TRAILS = ("processed_data", "change_log", "removed_duplicates")
 RULES_SETTING = "spark.regsift.rules"
+REGISTER_SETTING = "spark.regsift.register"
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,8 @@ class MigrationSettings:
     database: where the register is; without one it is a Parquet table.
     load: "append", or "new_only" to leave out companies that the register already holds.
     verify: read the register back after the load, and fail unless it grew by exactly what was sent.
+    require_records: fail, before anything is stored, if the source has no record.
+    date_format: the Spark pattern in which the CSV copies write dates.
     compat: use the rules of earlier loads, and a register without length limits.
     audit: the ``AUDIT_TRAILS`` to write.
     spark: settings for the session that the command line starts.
@@ -55,6 +59,8 @@ class MigrationSettings:
     audit: Sequence[str] = ()
     folders: Mapping[str, str] = field(default_factory=dict)
     spark: Mapping[str, Any] = field(default_factory=dict)
+    require_records: bool = False
+    date_format: str = ISO_DATE
 
     def __post_init__(self) -> None:
         require_choice("load", self.load, ("append", "new_only"))

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regsift.schema import QUARANTINE_SCHEMA, SOURCE_SCHEMA
 
+ISO_DATE = "yyyy-MM-dd"
+
 # With these options any text comes back as it was written, padding and line breaks included.
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
     "multiLine": True,
-    "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -33,6 +34,7 @@ class CsvCopy:
     name: str
     run_time: datetime
     schema: str
+    date_format: str = ISO_DATE
 
     @property
     def path(self) -> str:
@@ -40,23 +42,27 @@ class CsvCopy:
 
     def write(self, rows: DataFrame) -> None:
         """Write the copy. A second attempt of the same run replaces its first; other runs are not touched."""
-        rows.write.options(**_CSV_OPTIONS).mode("overwrite").csv(self.path)
+        rows.write.options(**_CSV_OPTIONS, dateFormat=self.date_format).mode("overwrite").csv(self.path)
 
     def read(self) -> DataFrame:
         """The copy as it is stored."""
-        return read_copy(self.spark, self.path, self.schema)
+        return read_copy(self.spark, self.path, self.schema, self.date_format)
 
 
-def read_copy(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_copy(spark: SparkSession, path: str, schema: str, date_format: str = ISO_DATE) -> DataFrame:
     """Read a copy back, failing on a line that does not fit the schema."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, mode="FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**_CSV_OPTIONS, dateFormat=date_format, mode="FAILFAST").csv(path)
 
 
-def quarantine_copy(spark: SparkSession, root: str, run_time: datetime, reason: str = "validation_failed") -> CsvCopy:
+def quarantine_copy(
+    spark: SparkSession, root: str, run_time: datetime, reason: str = "validation_failed", date_format: str = ISO_DATE
+) -> CsvCopy:
     """A run's rejected records, in a folder that is named after why they were set aside."""
-    return CsvCopy(spark, root, f"quarantine_{reason}", run_time, QUARANTINE_SCHEMA)
+    return CsvCopy(spark, root, f"quarantine_{reason}", run_time, QUARANTINE_SCHEMA, date_format)
 
 
-def audit_copy(spark: SparkSession, root: str, run_time: datetime, name: str = "processed_data") -> CsvCopy:
+def audit_copy(
+    spark: SparkSession, root: str, run_time: datetime, name: str = "processed_data", date_format: str = ISO_DATE
+) -> CsvCopy:
     """The processed records with their verdict. It is read back as text, just as an auditor sees it."""
-    return CsvCopy(spark, root, name, run_time, f"{SOURCE_SCHEMA}, is_valid boolean")
+    return CsvCopy(spark, root, name, run_time, f"{SOURCE_SCHEMA}, is_valid boolean", date_format)

@@ -31,11 +31,12 @@ def store_figures(figures: DataFrame, path: str) -> None:
 
 
 def store_report(report: DataFrame, folder: str, run_time: datetime) -> DataFrame:
-    """Add the report to ``<folder>/rows``, write its text beside it, and return it as stored."""
+    """Add the report to ``<folder>/rows``, write its text beside it, log its summary, and return it as stored."""
     stored = store_under_run(report, f"{folder}/rows", run_time)
     # A report has a few dozen rows, whatever the size of the run.
-    page = render_report(stored.collect(), run_time)
-    files.write_text(report.sparkSession, report_page_path(folder, run_time), page)
+    rows = stored.collect()
+    files.write_text(report.sparkSession, report_page_path(folder, run_time), render_report(rows, run_time))
+    log.info(", ".join(f"{metric} {value:.15g}" for section, metric, value in rows if section == "summary"))
     return stored
 
 

@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from regsift import files
 from regsift.functions.text import join_labels
-from regsift.operators.skew import shuffle_width
+from regsift.operators.skew import BROADCAST_ROWS, lookup_join, shuffle_width
+from regsift.rules import require_choice
 from regsift.schema import SOURCE_COLUMNS, SOURCE_HEADERS, SOURCE_SCHEMA
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+ENCODINGS = ("UTF-8", "US-ASCII", "ISO-8859-1")
 MIN_LINES_PER_PART = 2_500
 MAX_LINES_PER_PART = 1_000_000
 
@@ -20,16 +23,41 @@ MAX_LINES_PER_PART = 1_000_000
 class CsvFormat:
     """How exports are written. A record is one line, and quotes inside quoted fields are doubled.
 
-    Lines of only white space, tabs included, are blank.
+    A line is blank if it is empty or has only spaces. A byte order mark that opens a file marks its
+    encoding and is not part of a line.
     """
 
     header: bool = True
     delimiter: str = ","
     encoding: str = "UTF-8"
 
-    def line_options(self) -> dict[str, object]:
-        """Options with which Spark's CSV source decodes lines and skips headers and blank ones, but splits none."""
-        return {"header": self.header, "encoding": self.encoding, "sep": "\r", "quote": ""}
+    def __post_init__(self) -> None:
+        require_choice("encoding", self.encoding.upper(), ENCODINGS)
+
+    def decoded(self, line: Column) -> Column:
+        """A line as text. Bytes that are no character become U+FFFD."""
+        if self.encoding.upper() == "ISO-8859-1":
+            return F.decode(line.cast("binary"), "ISO-8859-1")
+        return F.make_valid_utf8(line)
+
+
+def records_of(lines: DataFrame, csv: CsvFormat = CsvFormat(), file_count: int | None = None) -> DataFrame:
+    """The records among the filled lines of whole files, as ``parse_lines`` gives them.
+
+    Spark's CSV source is not used, because it drops lines of only tabs or control characters, and then
+    takes a record for the header. A first pass finds the place of each file's header, and the second
+    leaves it out. Both must cut the files alike, so they are one plan, unless the lines are a stream's
+    batch, whose cut is fixed and whose ``file_count`` is unknown.
+    """
+    if not csv.header:
+        return parse_lines(lines, csv)
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    blocks = placed.groupBy("file_path", "block_start").agg(F.min("place").alias("place"))
+    headers = blocks.groupBy("file_path").agg(F.min_by("place", "block_start").alias("place")).select("place")
+    if file_count is None:
+        return parse_lines(lookup_join(placed, headers, ["place"], "left_anti"), csv)
+    headers = F.broadcast(headers) if file_count <= BROADCAST_ROWS else headers
+    return parse_lines(placed.join(headers, "place", "left_anti"), csv)
 
 
 def parse_lines(lines: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame:
@@ -66,14 +94,12 @@ class ExportFolder:
 
     def records(self, only: Sequence[str] | None = None) -> DataFrame:
         """The records of all exports, or ``only`` of the named ones, as ``parse_lines`` gives them."""
-        reader = self.spark.read.schema(self._with_partitions("line_text string")).options(**self.csv.line_options())
-        return parse_lines(self._named(reader.csv(self.path), only), self.csv)
+        lines = self._lines(self.spark.read, only)
+        return records_of(lines, self.csv, len(lines.inputFiles()))
 
-    def record_stream(self, max_bytes_per_batch: int) -> DataFrame:
-        """The same as ``records``, as a stream of the files that arrive."""
-        reader = self.spark.readStream.schema(self._with_partitions("line_text string"))
-        lines = reader.options(**self.csv.line_options(), maxBytesPerTrigger=max_bytes_per_batch).csv(self.path)
-        return parse_lines(self._named(lines), self.csv)
+    def line_stream(self, max_bytes_per_batch: int) -> DataFrame:
+        """The filled lines of the files that arrive. A batch holds whole files, so ``records_of`` can read it."""
+        return self._lines(self.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch))
 
     def file_names(self) -> DataFrame:
         """The ``file_name`` of each export. No content is read."""
@@ -85,10 +111,10 @@ class ExportFolder:
 
     def headers(self, only: Sequence[str] | None = None) -> DataFrame:
         """Each export's ``file_name``, ``header`` and ``record_count``."""
-        lines = self._named(self.spark.read.schema(self._with_partitions("value string")).text(self.path), only).select(
-            F.struct("file_name", "_metadata.file_path").alias("file_name"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no"),
-            self._decoded(F.col("value")).alias("line_text"),
+        lines = self._lines(self.spark.read, only).select(
+            F.struct("file_name", "file_path").alias("file_name"),
+            F.struct("block_start", F.monotonically_increasing_id()).alias("line_no"),
+            "line_text",
         )
         return (
             find_headers(lines)
@@ -96,8 +122,14 @@ class ExportFolder:
             .agg(F.min("header").alias("header"), F.sum("record_count").alias("record_count"))
         )
 
-    def _decoded(self, line: Column) -> Column:
-        return line if self.csv.encoding.upper() == "UTF-8" else F.decode(line.cast("binary"), self.csv.encoding)
+    def _lines(self, reader: DataFrameReader | DataStreamReader, only: Sequence[str] | None = None) -> DataFrame:
+        lines = self._named(reader.schema(self._with_partitions("value string")).text(self.path), only).select(
+            "file_name",
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("block_start"),
+            self.csv.decoded(F.col("value")).alias("line_text"),
+        )
+        return lines.where(F.trim("line_text") != "")
 
     def _with_partitions(self, schema: str) -> str:
         return f"{schema}, export string, part bigint" if self.in_parts else schema
@@ -155,8 +187,11 @@ def restore_exports(lines: DataFrame, path: str, lines_per_part: int | None = No
         .where("first != header")
         .select("export", "part", "header.*")
     )
+    # A byte order mark is read as part of its line only if it does not open a file, so a blank line precedes it.
+    blank_line = F.when(F.col("line_text").startswith(BYTE_ORDER_MARK), "\n").otherwise("")
     (
         parts.union(repeated_headers)
+        .withColumn("line_text", F.concat(blank_line, "line_text"))
         .repartition("export", "part")
         .sortWithinPartitions("export", "part", "line_no")
         .drop("line_no")

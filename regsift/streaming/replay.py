@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regsift.operators.skew import lookup_join
 from regsift.sources.exports import ExportFolder, restore_exports
 from regsift.streaming.job import StreamJob, read_feed
 
@@ -25,6 +26,11 @@ def replay_feed(job: StreamJob, updates: DataFrame, inbox: str, lots: int = 3) -
 
 
 def deliver_exports(lines: DataFrame, inbox: str, lots: int) -> Iterator[ExportFolder]:
-    """Restore archived exports to an inbox, whole files at a time, pausing after each lot."""
+    """Restore archived exports to an inbox, whole files at a time, pausing after each lot.
+
+    Exports that the inbox already has are left out, so a replay that is started again delivers none twice.
+    """
+    exports = ExportFolder(lines.sparkSession, inbox, in_parts=True)
+    undelivered = lookup_join(lines, exports.file_names(), ["file_name"], "left_anti")
     for lot in range(lots):
-        yield restore_exports(lines.where(F.pmod(F.xxhash64("file_name"), F.lit(lots)) == lot), inbox)
+        yield restore_exports(undelivered.where(F.pmod(F.xxhash64("file_name"), F.lit(lots)) == lot), inbox)

@@ -1,11 +1,13 @@
 """Cleaning and validating records as they arrive, and sending each to staging or to quarantine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsift.operators.validation import accepted, rejected
+from regsift.rules import Rules
 from regsift.schema import BUSINESS_SCHEMA, QUARANTINE_SCHEMA
 from regsift.sinks.folder_table import FolderTable
+from regsift.sources.exports import CsvFormat, records_of
 from regsift.streaming.job import StreamJob, drop_copies
 
 
@@ -25,9 +27,6 @@ class _Router(StreamJob):
         """The rejected records."""
         return self.table("quarantine", f"{self._origin_schema()}, {QUARANTINE_SCHEMA}")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.validated(stream)
-
     def store(self, batch: DataFrame, tag: str) -> bool:
         batch.persist()
         try:
@@ -57,10 +56,20 @@ class UpdateRouter(_Router):
 
 
 class ExportRouter(_Router):
-    """Routes the records of ``ExportFolder.record_stream``, each with the name of its file."""
+    """Routes the records in ``ExportFolder.line_stream``, each with the name of its file."""
 
     origin = {"file_name": "string", "malformed": "boolean"}
 
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = Rules(), csv: CsvFormat = CsvFormat()) -> None:
+        super().__init__(spark, folder, rules)
+        self.csv = csv
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def store(self, batch: DataFrame, tag: str) -> bool:
+        return super().store(self.validated(records_of(batch, self.csv)), tag)
+
     def counts_per_file(self) -> DataFrame:
         """What has been stored from each file."""
         return (

@@ -31,6 +31,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/regsift-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that lasts as long as the application."""
+    path = new_folder(spark, label)
+    files.make_folder(spark, path)
+    files.remove_at_exit(spark, path)
+    return path
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and return that table."""
     rows.write.parquet(path)

@@ -4,6 +4,7 @@ import pytest
 
 from regsift import catalog
 from regsift.cli import main
+from regsift.sinks.folder_table import FolderTable
 from regsift.sinks.register import FolderRegister
 from regsift.sources.tables import table_path
 from regsift.streaming.routing import ExportRouter
@@ -65,6 +66,17 @@ def test_watch_routes_what_has_arrived(spark, tmp_path, inbox):
     assert ExportRouter(spark, str(tmp_path / "out")).counts_per_file().collect() == [("a.csv", 2, 1, 1, 1)]
 
 
+def test_intake_and_watch_take_the_csv_settings(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    text = "\n".join([HEADER, csv_line(entity_name="Müller")]).replace(",", ";")
+    (tmp_path / "inbox" / "a.csv").write_text(text, encoding="latin-1")
+    arguments = [str(tmp_path / "inbox"), str(tmp_path / "out"), "--delimiter", ";", "--encoding", "iso-8859-1"]
+    assert main(["intake", *arguments]) == main(["watch", "route-exports", *arguments, "--no-header"]) == 0
+    assert FolderTable(spark, str(tmp_path / "out" / "raw"), "entity_name string").read().collect() == [("Müller",)]
+    routed = ExportRouter(spark, str(tmp_path / "out")).routed()
+    assert sorted(column(routed, "entity_name")) == ["EntityName", "Müller"]
+
+
 def test_run_saves_a_jobs_result(spark, tmp_path):
     folder = write_tables(tmp_path / "data", legacy_entities=[record(), record()])
     assert main(["run", "dedup_entities", folder, "--save", str(tmp_path / "result")]) == 0

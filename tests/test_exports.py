@@ -7,10 +7,13 @@ from collections import Counter
 import pytest
 
 from regsift.plans.intake import Intake
+from regsift.queries.exports import check_export_files, ingest_checked_exports, read_csv_exports
+from regsift.queries.migration import migrate_csv_exports
+from regsift.queries.streams import stream_csv_exports
 from regsift.sinks.folder_table import FolderTable
 from regsift.sources.exports import CsvFormat, ExportFolder, check_headers, restore_exports
 from regsift.sources.tables import TABLE_SCHEMAS
-from tests.support import HEADER, bag, column, csv_line, frame
+from tests.support import HEADER, bag, column, csv_line, frame, write_tables
 
 
 @pytest.fixture
@@ -40,10 +43,28 @@ def test_lines_cut_at_any_place_are_read_like_the_standard_library_reads_them(sp
     assert (actual - expected, expected - actual) == ({}, {})
 
 
-@pytest.mark.xfail(strict=True, reason="Spark's CSV source takes a line of only tabs for a blank one")
-def test_a_line_of_only_tabs_is_a_record(spark, inbox):
-    deliver(inbox, "a.csv", HEADER, "\t")
-    assert ExportFolder(spark, str(inbox)).records().collect() == [expected_record("a.csv", "\t")]
+def test_lines_of_only_tabs_or_control_characters_are_records_or_headers(spark, inbox):
+    lines = ["\t", " \t ", "\x1a", "\x00", "\x0c", "\ufeff"]
+    deliver(inbox, "a.csv", "\t", *lines)
+    assert ExportFolder(spark, str(inbox)).records().collect() == [expected_record("a.csv", line) for line in lines]
+
+
+@pytest.mark.parametrize("lines_per_part", [7, 1000])
+def test_reader_intake_stream_and_report_count_what_the_check_does(spark, tmp_path, monkeypatch, lines_per_part):
+    monkeypatch.setattr("regsift.sources.exports.MIN_LINES_PER_PART", lines_per_part)
+    body = [*[csv_line(entity_id=str(number)) for number in range(14)], "\t", "", "\x1a", "  "]
+    headers = {"plain.csv": HEADER, "marked.csv": "\ufeff" + HEADER, "tab.csv": "\t", "mark.csv": "\ufeff"}
+    lines = [(name, *line) for name, header in headers.items() for line in enumerate([header, *body], start=1)]
+    folder, output = write_tables(tmp_path / "data", export_lines=lines), str(tmp_path / "out")
+
+    counts = dict(check_export_files(spark, folder).select("file_name", "record_count").collect())
+    assert counts == dict.fromkeys(headers, 16) == Counter(column(read_csv_exports(spark, folder), "file_name"))
+    assert Counter(column(ingest_checked_exports(spark, folder), "file_name")) == {"plain.csv": 16, "marked.csv": 16}
+    for _ in range(2):
+        assert dict(stream_csv_exports(spark, folder, output).select("file_name", "record_count").collect()) == counts
+    migrate_csv_exports(spark, folder, output)
+    report = FolderTable(spark, f"{output}/reports/rows", "section string, metric string, value double").read()
+    assert column(report.where("section = 'summary' AND metric = 'total_records'"), "value") == [64]
 
 
 def test_the_first_filled_line_is_the_header_and_later_ones_are_records(spark, inbox):

@@ -1,5 +1,6 @@
 import uuid
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -134,3 +135,25 @@ def test_a_callers_table_may_use_header_names_and_skip_cleansing(spark):
 def test_missing_source_columns_are_named(spark):
     with pytest.raises(ValueError, match="lacks the columns state, status"):
         source_columns(raw_records(spark, record()).drop("state", "status"))
+
+
+def test_an_empty_source_fails_only_on_request(spark, settings, tmp_path):
+    (tmp_path / "export.csv").write_text(HEADER)
+    with pytest.raises(ValueError, match="no records"):
+        Migration(spark, replace(settings, require_records=True)).run()
+    assert Migration(spark, settings).run(until="process") == ["process"]
+
+
+def test_copies_write_dates_in_the_configured_format(spark, settings):
+    migration = Migration(spark, replace(settings, date_format="dd.MM.yyyy", audit=["processed_data"]))
+    migration.run(until="audit")
+    audited = audit_copy(spark, settings.folder("audit"), migration.run_time).read()
+    assert set(column(audited, "last_update")) == {"15.06.2022"}
+    assert column(spark.read.csv(migration.quarantine.path, header=True), "last_update") == ["15.06.2022"]
+    assert column(migration.quarantine.read(), "last_update") == [date(2022, 6, 15)]
+
+
+def test_the_log_has_the_record_counts(spark, settings, caplog):
+    with caplog.at_level("INFO", "regsift"):
+        Migration(spark, settings).run()
+    assert all(f"{metric} {value}" in caplog.text for metric, value in SUMMARY.items())

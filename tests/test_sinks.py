@@ -4,11 +4,13 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from regsift import files
 from regsift.operators.register import check_arrival
 from regsift.plans.maintenance import LoadCheckFailed, load_and_verify, merge_feed, purge_reloads
 from regsift.queries.inputs import stages
 from regsift.queries.register import EMBEDDED_DATABASE_URL, append_to_entity_table
 from regsift.schema import BUSINESS_COLUMNS, QUARANTINE_COLUMNS, REGISTER_SCHEMA, UPDATE_SCHEMA
+from regsift.settings import REGISTER_SETTING
 from regsift.sinks.csv_copies import quarantine_copy
 from regsift.sinks.folder_table import FolderTable
 from regsift.sinks.jdbc import Database, JdbcRegister
@@ -54,6 +56,25 @@ def test_writes_count_in_their_order_whatever_their_kind_and_tag(spark, tmp_path
     assert sorted(column(table.read(), "id")) == [2, 3, 4]
 
 
+def test_a_write_takes_no_more_file_operations_after_many_others(spark, tmp_path, monkeypatch):
+    table, locate, operations = FolderTable(spark, str(tmp_path), "id bigint"), files._locate, []
+    monkeypatch.setattr(files, "_locate", lambda *location: operations[-1].append(location[1]) or locate(*location))
+    for batch in range(6):
+        operations.append([])
+        table.append(spark.range(1), f"batch-{batch}")
+        assert len(table.live_folders()) == batch + 1
+    assert len(operations[-1]) == len(operations[1]) and not any("*" in path for path in operations[-1])
+
+
+@pytest.mark.parametrize("torn", ["", '{"attempt": "0000'])
+def test_a_table_outlives_its_manifest(spark, tmp_path, torn):
+    table = FolderTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(1), "first")
+    (tmp_path / "_manifest.json").write_text(torn)
+    assert not table.append(spark.range(1), "first") and table.append(spark.range(1, 2), "second")
+    assert sorted(column(table.read(), "id")) == [0, 1]
+
+
 @pytest.mark.parametrize("tag", ["", "..", "a/b", "*"])
 def test_tags_cannot_leave_the_tables_folder(spark, tmp_path, tag):
     with pytest.raises(ValueError, match="folder name"):
@@ -85,6 +106,54 @@ def test_partitions_that_reach_the_database_twice_are_loaded_once(spark, monkeyp
     assert sorted(column(register.read(), "entity_name")) == ["Single", "Twin", "Twin"]
 
 
+def test_a_load_that_stops_between_ranges_is_finished_without_doubles(spark, monkeypatch):
+    register, names = database_register(spark, rows_per_transaction=2), list("ABCDEFG")
+    rows, move = companies(spark, *names).coalesce(1), register._move_range
+
+    def fail_at_second_range(*arguments):
+        if arguments[-1] == 1:
+            raise OSError("connection lost")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(register, "_move_range", fail_at_second_range)
+        register.append(rows, "one")
+    assert 0 < register.size_and_last_id()[0] < len(names)
+    assert register.append(rows.orderBy(F.desc("entity_name")), "one") and not register.append(rows, "one")
+    assert sorted(column(register.read(), "entity_name")) == names
+
+
+@pytest.mark.parametrize(
+    ("product", "identity", "created_at"),
+    [
+        ("mysql", "AUTO_INCREMENT", "TIMESTAMP(6) NULL DEFAULT CURRENT_TIMESTAMP(6)"),
+        ("postgresql", "GENERATED BY DEFAULT AS IDENTITY", "TIMESTAMP DEFAULT CURRENT_TIMESTAMP"),
+    ],
+)
+def test_the_statements_for_database_servers(spark, product, identity, created_at):
+    register = JdbcRegister(spark, Database(f"jdbc:{product}://db.test/register"))
+    assert register.definition() == (
+        f"CREATE TABLE entities (entity_id BIGINT {identity} PRIMARY KEY, entity_name VARCHAR(150) NOT NULL, "
+        "entity_type VARCHAR(30), registration_number VARCHAR(50), incorporation_date DATE, country_code VARCHAR(3), "
+        "state_code VARCHAR(50), status VARCHAR(30), industry VARCHAR(100), contact_email VARCHAR(100), "
+        f"last_update DATE, created_at {created_at})"
+    )
+    assert register.move_statement("stage", ["entity_name", "last_update"], 7, has_repeats=True) == (
+        "INSERT INTO entities (entity_name, last_update) SELECT entity_name, last_update "
+        "FROM (SELECT DISTINCT row_no, entity_name, last_update FROM stage WHERE range_no = 7) staged"
+    )
+
+
+def test_only_a_setting_changes_the_kind_of_register(spark, tmp_path, configure, monkeypatch):
+    folder = write_tables(tmp_path / "data", legacy_entities=[record()])
+    monkeypatch.setattr("regsift.queries.register.runs_in_one_process", lambda spark: False)
+    with pytest.raises(ValueError, match="cannot reach"):
+        append_to_entity_table(spark, folder)
+    configure({REGISTER_SETTING: "folder"})
+    append_to_entity_table(spark, folder, str(tmp_path))
+    assert FolderRegister(spark, str(tmp_path / "register")).read().count() == 1
+
+
 def test_a_database_is_read_in_equal_parts_however_its_ids_are_spread(spark):
     register = database_register(spark, connections=4, batch_size=5)
     register.create(frame(spark, [{"entity_id": 2**power, "entity_name": "A"} for power in range(40)], REGISTER_SCHEMA))
@@ -148,6 +217,15 @@ def test_purging_maps_removed_ids_to_the_kept_one(spark, tmp_path):
     assert FolderTable(spark, id_map, "removed_id bigint, kept_id bigint").read().collect() == [(removed, kept)]
 
 
+def test_a_purged_id_is_never_given_out_again(spark, tmp_path):
+    register = FolderRegister(spark, str(tmp_path / "register"))
+    register.create(frame(spark, [{"entity_id": key, "entity_name": "Twice"} for key in (1, 2)], REGISTER_SCHEMA))
+    for run_id in ("first", "second"):
+        purge_reloads(register, str(tmp_path / "ids"), run_id)
+    register.append(companies(spark, "Other").coalesce(1), "load")
+    assert sorted(column(register.read(), "entity_id")) == [1, 3]
+
+
 def test_any_text_survives_the_quarantine_and_other_runs_are_untouched(spark, tmp_path):
     # Made-up names that are hard to write as CSV.
     names = ['a,"b"', '"', "back\\", '\\"', "\ttabs\t", "two\nlines", "cr\r\nlf\r", "\xa0", "#", "null", "n" * 70_000]
