@@ -4,6 +4,7 @@ Tokens of many words are held in *slots*, one per byte: a token's id at its firs
 """
 
 import heapq
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -73,6 +74,10 @@ class MergeTable:
             chosen = np.flatnonzero(ranks < 0)
             ranks[chosen], ranks[chosen - 1] = ranks_at(chosen), ranks_at(chosen - 1)
 
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
+
     def merge_long_word(self, slots: np.ndarray) -> None:
         """Merge one word whose slots hold single bytes, with a heap, so that its length is not squared."""
         tokens, end = slots.tolist(), len(slots)
@@ -81,8 +86,7 @@ class MergeTable:
         def rank_at(place: int) -> int:
             if place < 0 or tokens[place] < 0 or after[place] == end:
                 return self.never
-            pair = tokens[place] * self.size + tokens[after[place]]
-            return self.pairs.get_loc(pair) if pair in self.pairs else self.never
+            return self._rank_of_pair.get(tokens[place] * self.size + tokens[after[place]], self.never)
 
         waiting = sorted(zip(self.ranks(slots[:-1], slots[1:]).tolist(), range(end)))
         while waiting and waiting[0][0] < self.never:

@@ -19,11 +19,6 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Have the session send texts to Python in small batches. Its default of 64 MB costs a worker several times that."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
-
-
 def document_id() -> Column:
     """A document's ``doc_id`` as a long."""
     return F.col("doc_id").cast("long").alias("doc_id")

@@ -86,7 +86,8 @@ def _segments(batches, vocabulary: Vocabulary, capacity: int, end_id: int) -> It
         counts = -(-np.diff(offsets) // capacity)
         doc, doc_offsets = np.repeat(np.arange(len(counts)), counts), arrays.ranges(0 * counts, counts) * capacity
         cuts = np.append(offsets[doc] + doc_offsets, len(ids))
-        columns = [docs["doc_id"].take(doc), doc_offsets, np.diff(cuts).astype(np.int32), arrays.binary_array(ids, cuts)]
+        lengths = np.diff(cuts).astype(np.int32)
+        columns = [docs["doc_id"].take(doc), doc_offsets, lengths, arrays.binary_array(ids, cuts)]
         yield pa.record_batch(columns, ["doc_id", "doc_offset", "length", "ids"])
 
 

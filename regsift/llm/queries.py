@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsift.llm import bpe
-from regsift.llm.corpus import document_id, limit_arrow_batches, read_corpus_table, whole_text
+from regsift.llm.corpus import document_id, read_corpus_table, whole_text
 from regsift.llm.mixing import mix_sources
 from regsift.llm.packing import pack_documents
 from regsift.llm.pivot_search import quantized, top_inner_products
@@ -15,11 +15,12 @@ from regsift.llm.substring_dedup import remove_repeated_passages
 from regsift.llm.suffix_dedup import remove_repeated_bytes
 from regsift.llm.toxicity import score_toxicity
 from regsift.llm.toxicity_training import train_toxicity
+from regsift.llm.workers import prepare_workers
 from regsift.workspace import materialize, store
 
 
 def _documents(spark: SparkSession, folder: str, *more: str) -> DataFrame:
-    limit_arrow_batches(spark)
+    prepare_workers(spark)
     return read_corpus_table(spark, folder, "documents").select("doc_id", "text", *more)
 
 

@@ -20,7 +20,8 @@ def _with_equal_neighbour(items: Column, alike) -> Column:
     """The items that, once sorted, are ``alike`` the one before or after them."""
 
     def pairs(ordered: Column) -> Column:
-        seconds = F.filter(F.sequence(F.lit(0), F.size(ordered)), lambda at: alike(F.get(ordered, at - 1), F.get(ordered, at)))
+        places = F.sequence(F.lit(0), F.size(ordered))
+        seconds = F.filter(places, lambda at: alike(F.get(ordered, at - 1), F.get(ordered, at)))
         return F.transform(F.array_union(seconds, F.transform(seconds, lambda at: at - 1)), lambda at: ordered[at])
 
     return _once(F.sort_array(items), pairs)

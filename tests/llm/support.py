@@ -34,7 +34,7 @@ def awkward_rows(seed=1):
     texts += [f"{prose(rng, rng.randint(0, 20))} {passage} {prose(rng, rng.randint(0, 20))}" for _ in range(12)]
     texts += [original] * 3 + [edited(rng, original, edits) for edits in (1, 1, 1, 2, 3, 8, 20)]
     texts += [None, "", " \t\r\n", "one", "One TWO", "a" * 700, "ab " * 150, prose(rng, 20_000)]
-    texts += ["no break here\x0bbut\x0chere\x1c \x00 É", "漢字🙂" * 90, "\n".join([prose(rng, 50)] * 3)]
+    texts += ["no\xa0break\u2028here\x0bbut\x0chere\x1c \x00 É", "漢字🙂" * 90, "\n".join([prose(rng, 50)] * 3)]
     rng.shuffle(texts)
     twice, nameless = prose(rng, 80), prose(rng, 80)
     odd = [(500, twice), (500, twice), (501, prose(rng, 60)), (501, passage), (None, nameless), (None, original)]

@@ -14,7 +14,7 @@ from regsift.llm import arrays, bpe
 from tests.llm.support import awkward_rows, documents
 from tests.support import column, frame
 
-FRAGMENTS = [*"'  \n\t\r\x1c\x85 　ast1٣!é漢🙂", "re", "ve", "ll", "'m", "'d", "<|endoftext|>", "<|end", "the", "́"]
+FRAGMENTS = [*"'  \n\t\r\x1c\x85\xa0\u3000\u0301ast1٣!é漢🙂", *"re ve ll 'm 'd <|endoftext|> <|end the".split()]
 
 
 def encoded(vocabulary, texts):

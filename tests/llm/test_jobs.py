@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from regsift.llm import queries, queries_sql
+from regsift.llm.corpus import read_corpus_table
 from regsift.llm.mixing import mix_sources
 from regsift.llm.packing import pack_documents
 from regsift.llm.sharding import assign_shards
@@ -76,7 +77,8 @@ def test_job_equals_its_sql(spark, sample, job, statement):
 
 
 def test_simhash_groups_equal_brute_force(spark, sample, sample_rows):
-    expected = [(doc_id, f"{bits % 2**64:016x}", first) for doc_id, bits, first in test_simhash.brute_force(sample_rows)]
+    groups = test_simhash.brute_force(sample_rows)
+    expected = [(doc_id, f"{bits % 2**64:016x}", first) for doc_id, bits, first in groups]
     assert bag(queries.simhash_groups(spark, sample)) == Counter(expected)
 
 
@@ -103,12 +105,18 @@ def test_packed_sequences_hold_the_whole_table(spark, sample, sample_rows, libra
 
 def test_held_out_toxic_documents_are_found(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    rows = queries.toxicity_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()
+    rows = queries.toxicity_scores(spark, folder).join(read_corpus_table(spark, folder, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     outcomes = Counter((row.toxic, row.predicted) for row in rows if row.held_out)
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) > 0.95
 
 
+def test_beyond_the_base_rules_exactly_the_documents_labelled_bad_are_rejected(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    verdicts = queries.quality_verdicts(spark, folder).join(read_corpus_table(spark, folder, "labels"), "doc_id")
+    assert set(bag(verdicts.where("NOT base_failed").select("quality", "kept"))) == {(1, True), (0, False)}
+
+
 @pytest.mark.parametrize("job", LEADING_COLUMNS, ids=lambda job: job.__name__)
 def test_empty_tables_give_an_empty_result_of_the_right_types(spark, tmp_path, job):
     schemas = {"documents": DOCUMENT_SCHEMA, "labels": "doc_id long, toxic int"}
@@ -153,8 +161,8 @@ def test_each_stage_takes_effect_on_awkward_rows(spark, library_tokenizer):
     assert len(raw) > len(good) > len(single) >= len(cut) > 0
     pairs = [(row.doc_id, row.text) for row in single]
     assert all(doc_id == first for doc_id, _, first in test_simhash.brute_force(pairs))
-    expected = [(doc_id, kept.decode(errors="ignore")) for doc_id, *_, kept in test_suffix_dedup.brute_force(pairs, 200)]
-    assert Counter((row.doc_id, row.text) for row in cut) == Counter(pair for pair in expected if pair[1]) != Counter(pairs)
+    left = [(doc_id, kept.decode(errors="ignore")) for doc_id, *_, kept in test_suffix_dedup.brute_force(pairs, 200)]
+    assert Counter((row.doc_id, row.text) for row in cut) == Counter(pair for pair in left if pair[1]) != Counter(pairs)
     assert all(row.n_chars == len(row.text) for row in cut)
     assert {row.text for row in mixed} <= {row.text for row in cut} and len({row.text for row in mixed}) < len(mixed)
     assert sorted(row.token_ids for row in encoded) == sorted(library_tokenizer.encode(row.text).ids for row in mixed)

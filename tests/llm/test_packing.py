@@ -34,7 +34,9 @@ def unpacked(sequences):
 
 def segments_of(rows, tokenizer, length):
     texts = [(doc_id, [*tokenizer.encode(text or "").ids, END]) for doc_id, text in rows]
-    return Counter((doc_id, at, tuple(ids[at : at + length])) for doc_id, ids in texts for at in range(0, len(ids), length))
+    return Counter(
+        (doc_id, at, tuple(ids[at : at + length])) for doc_id, ids in texts for at in range(0, len(ids), length)
+    )
 
 
 @pytest.mark.parametrize("capacity", [1, 7, 8, 100])

@@ -62,7 +62,8 @@ def test_a_text_is_judged_among_its_own_language_and_source(spark):
 
     rows = [(number, prose(rng, rng.randint(50, 400)), "en", "news") for number in range(120)]
     rows += [(200 + number, table(), "en", None) for number in range(60)]
-    rows += [(300, prose(rng, 20_000), "en", "news"), (None, prose(rng, 90), "en", "rare"), (301, prose(rng, 90), None, None)]
+    rows += [(300, prose(rng, 20_000), "en", "news"), (None, prose(rng, 90), "en", "rare")]
+    rows += [(301, prose(rng, 90), None, None)]
     rejected = [(400, table(), "en", "news")] * 40 + [(401, prose(rng, 90), "en", None), (402, table(), "en", "rare")]
     rejected += [(None, table(), "xx", "news"), (1, prose(rng, 49), "en", "news"), (403, "a b " * 50, "en", "news")]
     docs = documents(spark, [*rows, *rejected, (404, None, None, None)])

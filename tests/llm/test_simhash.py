@@ -57,7 +57,8 @@ def test_links_connect_what_all_close_pairs_do_in_plain_refined_and_tiled_cells(
     for _ in range(400):
         values.append(rng.choice(values) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 6))))
     # These all have the same segment counts, so no grid can tell them apart.
-    values += [0x5555555555555555 ^ sum(3 << 2 * at for at in rng.sample(range(8), rng.randint(0, 8))) for _ in range(70)]
+    swaps = [rng.sample(range(8), rng.randint(0, 8)) for _ in range(70)]
+    values += [0x5555555555555555 ^ sum(3 << 2 * segment for segment in segments) for segments in swaps]
     fingerprints = set(map(signed, values))
     table = frame(spark, [(value,) for value in fingerprints], "fingerprint long")
     links = list(map(tuple, connecting_links(table, distance, cell_limit).collect()))

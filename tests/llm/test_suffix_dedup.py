@@ -34,7 +34,8 @@ def outcome(result):
 def test_merged_transforms_give_the_order_and_common_prefixes_of_a_full_sort(depth):
     rng = random.Random(depth)
     shared = bytes(rng.choices(b"ab", k=90))
-    shards = [bytes(rng.choices(b"ab", k=size)) + shared * copies for size, copies in [(1, 0), (40, 1), (3, 2), (99, 0)]]
+    shapes = [(1, 0), (40, 1), (3, 2), (99, 0)]
+    shards = [bytes(rng.choices(b"ab", k=size)) + shared * copies for size, copies in shapes]
     prefixes = [(shard * (depth + 1))[start : start + depth] for shard in shards for start in range(len(shard))]
     suffixes, common = bwt.merge([bwt.transform(np.frombuffer(shard, np.uint8), depth) for shard in shards], depth)
     assert sorted(suffixes) == list(range(len(prefixes)))
@@ -67,6 +68,7 @@ def test_a_repeat_one_byte_too_short_stays(spark):
 
 def test_whole_characters_leaves_valid_text(spark):
     docs = documents(spark, [(1, "xé0123456789ä!"), (2, "yĩ0123456789ö?")])
-    assert {bytes(row.kept_bytes) for row in remove_repeated_bytes(docs, 10).collect()} == {b"x\xc3\xa4!", b"y\xc4\xb6?"}
+    exact = remove_repeated_bytes(docs, 10)
+    assert {bytes(row.kept_bytes) for row in exact.collect()} == {b"x\xc3\xa4!", b"y\xc4\xb6?"}
     widened = remove_repeated_bytes(docs, 10, whole_characters=True)
     assert {bytes(row.kept_bytes) for row in widened.collect()} == {b"x!", b"y?"}

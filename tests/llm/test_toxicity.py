@@ -19,10 +19,10 @@ def test_the_automata_find_what_comparing_with_every_term_does(monkeypatch, reme
     monkeypatch.setattr(lexicon, "REMEMBERED_STATES", remembered)
     rng = random.Random(9)
     terms = ["".join(rng.choices("abcé", k=rng.randint(2, 11))) for _ in range(25)]
-    matcher = lexicon.Lexicon(terms)
+    matcher, allowed = lexicon.Lexicon(terms), lexicon.allowed_edits
     for _ in range(3):
         words = ["", *[mistyped(rng, rng.choice(terms), rng.randint(0, 4), "abcéz🙂") for _ in range(400)]]
-        near = [[n for term in terms if (n := levenshtein(word, term)) <= lexicon.allowed_edits(term)] for word in words]
+        near = [[n for term in terms if (n := levenshtein(word, term)) <= allowed(term)] for word in words]
         assert matcher.edits(pa.array(words)).tolist() == [min(edits, default=lexicon.NO_MATCH) for edits in near]
 
 
