@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsift.llm import bpe
-from regsift.llm.corpus import carried, limit_arrow_batches, read_corpus_table, restored, whole_text
+from regsift.llm.corpus import carried, read_corpus_table, restored, whole_text
 from regsift.llm.mixing import mix_sources
 from regsift.llm.quality import keep_good_documents
 from regsift.llm.simhash import drop_near_duplicates
 from regsift.llm.suffix_dedup import remove_repeated_bytes
+from regsift.llm.workers import prepare_workers
 from regsift.workspace import materialize
 
 
@@ -23,7 +24,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates or repeated rows, keep one row: that with the smallest id, nulls last."""
-    limit_arrow_batches(spark)
+    prepare_workers(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -32,7 +33,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A document that loses all its text goes. One that loses nothing stays as it is, even if null or empty.
     """
-    limit_arrow_batches(spark)
+    prepare_workers(spark)
     others = carried(docs).withField("text", F.when(F.isnotnull("text"), ""))
     cut = remove_repeated_bytes(docs.select("doc_id", "text", others.alias("row")), 200, whole_characters=True)
     text, untouched = F.col("kept_bytes").cast("string"), F.size("removed_spans") == 0
@@ -43,13 +44,13 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_by_temperature(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources, null being one. A document comes once for each time it is drawn; never if it has no word."""
+    """Even out the sources, null being one. A document comes as often as it is drawn; never if it has no word."""
     return restored(mix_sources(docs.select("doc_id", "text", "source", carried(docs))))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, none for a null text, and whether decoding them gives the text back."""
-    limit_arrow_batches(spark)
+    prepare_workers(spark)
     vocabulary = bpe.Vocabulary()
     ids = bpe.encode(whole_text(), vocabulary).alias("token_ids")
     encoded = docs.select("doc_id", "lang", "source", F.sha2(whole_text(), 256).alias("text_sha256"), ids)
