@@ -12,14 +12,16 @@ A lot's content and order depend only on the rows' values, so a repeated task se
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regsift.llm.arrays import binary_array, flat_bytes, owners, run_offsets
+from regsift.llm.arrays import offsets_of, owners, run_offsets
 from regsift.llm.corpus import carried, document_id, restored, whole_text
 
 LOT_BYTES = 2 << 20
@@ -117,12 +119,17 @@ class Exchange:
 
 
 def _messages(lots, buckets, offsets: np.ndarray, layout: np.dtype, fields: dict) -> pa.Table:
+    """Records are sent as all their first bytes, then all their second bytes and so on, which compresses well."""
     records = np.empty(offsets[-1], layout)
     for name, values in fields.items():
         records[name] = values
-    return pa.table({"lot": lots, "bucket": buckets, "records": binary_array(records, offsets)})
+    planes, compress = records.view(np.uint8).reshape(-1, layout.itemsize).T, zstandard.ZstdCompressor(1).compress
+    packed = [compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(offsets.tolist())]
+    return pa.table({"lot": lots, "bucket": buckets, "records": pa.array(packed, pa.binary())})
 
 
 def _records(messages: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(messages["records"].combine_chunks())
-    return data.view(layout), offsets // layout.itemsize
+    unpacked = map(zstandard.ZstdDecompressor().decompress, messages["records"].to_pylist())
+    parts = [np.frombuffer(planes, np.uint8).reshape(layout.itemsize, -1).T for planes in unpacked]
+    records = np.ascontiguousarray(np.concatenate([np.zeros((0, layout.itemsize), np.uint8), *parts]))
+    return records.ravel().view(layout), offsets_of([len(part) for part in parts])
