@@ -134,13 +134,14 @@ def test_empty_tables_give_an_empty_result_of_the_right_types(spark, tmp_path, j
         mix_sources,
         remove_repeated_bytes,
         remove_repeated_passages,
-        lambda docs: score_toxicity(docs, ToxicityModel(("anber",))).drop("evidence"),
+        lambda docs: score_toxicity(docs, ToxicityModel(("anber",))),
     ],
 )
 def test_extra_columns_are_carried_or_replaced_and_change_nothing(spark, operator):
     docs = documents(spark, awkward_rows())
     plain, crowded = operator(docs), operator(with_clashing_columns(docs)).toArrow()
-    assert bag(crowded.select(plain.columns)) == bag(plain)
+    first, second = (sorted(map(str, table.to_pylist())) for table in (crowded.select(plain.columns), plain.toArrow()))
+    assert first == second
     for name in CLASHING_NAMES:
         assert name.lower() in plain.columns or crowded[name].to_pylist() == [[(name, 1)]] * len(crowded)
 
