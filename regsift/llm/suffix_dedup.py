@@ -34,6 +34,7 @@ MAX_FLANK = 60
 PART_BYTES = 256 << 10
 SHARD_BYTES = 32 << 10
 HASHED_AT_ONCE = 64 << 10
+CUT_AT_ONCE = 32 << 10
 
 PIECE_SCHEMA = "anchor binary, before binary, after binary, crowded boolean, copies long, lot long, start long"
 INTERVAL_SCHEMA = "window binary, copies long, lot long, start long, windows long"
@@ -48,6 +49,9 @@ class _Pieces(NamedTuple):
     anchor_start: np.ndarray
     anchor_code: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> "_Pieces":
+        return _Pieces(*[values[chosen] for values in self])
+
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     reached = 1
@@ -67,6 +71,13 @@ def _digests(data: np.ndarray, starts: np.ndarray, length: int) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(raw[start : start + length]) for start in starts.tolist()], pa.binary())
 
 
+def _distinct(pieces: pa.Table) -> pa.Table:
+    """Equal pieces as one. A piece's place is only read where it has one copy, so any will do."""
+    alike = pieces.group_by(["anchor", "before", "after", "crowded", "lot"], use_threads=False)
+    totals = alike.aggregate([("copies", "sum"), ("start", "min")])
+    return totals.rename_columns({"copies_sum": "copies", "start_min": "start"})
+
+
 def _anchor_symbols(anchors: pa.Array) -> pa.Array:
     """One symbol for each distinct anchor of a part: a byte that UTF-8 never uses, and a number in base 128."""
     numbers = anchors.dictionary_encode().indices.to_numpy()
@@ -112,7 +123,7 @@ class _Search:
         pieces = self._pieces(data, offsets)
         codes, records = self.anchors.read(replies)
         reply = find(pieces.anchor_code, codes)
-        return _Pieces(*[values[reply >= 0] for values in pieces]), records["crowded"][reply[reply >= 0]]
+        return pieces.take(reply >= 0), records["crowded"][reply[reply >= 0]]
 
     def count_anchors(self, rows: pa.Table) -> pa.Table:
         lot = in_order(rows)
@@ -127,21 +138,25 @@ class _Search:
         counts = np.bincount(anchor, questions["count"])[anchor]
         return counts > 1, {"crowded": counts > self.crowd}
 
+    def _cut(self, data: np.ndarray, pieces: _Pieces) -> dict:
+        anchor_length, lead = self.length - self.flank, pieces.anchor_start - pieces.start
+        return {
+            "anchor": _digests(data, pieces.anchor_start, anchor_length),
+            "before": _substrings(data, pieces.start, lead),
+            "after": _substrings(data, pieces.anchor_start + anchor_length, self.flank - lead + pieces.windows - 1),
+            "start": pieces.start,
+        }
+
     def cut_pieces(self, lot: pa.RecordBatch, replies: pa.Table) -> pa.Table:
+        """The lot's distinct shared pieces. A periodic text has one at every period, so they are cut in portions."""
         data, offsets = arrays.flat_bytes(lot["text"])
         pieces, crowded = self._shared_pieces(data, offsets, replies)
-        anchor_length, lead = self.length - self.flank, pieces.anchor_start - pieces.start
-        return pa.table(
-            {
-                "anchor": _digests(data, pieces.anchor_start, anchor_length),
-                "before": _substrings(data, pieces.start, lead),
-                "after": _substrings(data, pieces.anchor_start + anchor_length, self.flank - lead + pieces.windows - 1),
-                "crowded": crowded,
-                "copies": lot["copies"].take(arrays.owners(offsets, pieces.start)),
-                "lot": np.full(len(crowded), lot["lot"][0].as_py()),
-                "start": pieces.start,
-            }
-        )
+        portions = []
+        for chosen in np.array_split(np.arange(len(crowded)), len(crowded) // CUT_AT_ONCE + 1):
+            texts = arrays.owners(offsets, pieces.start[chosen])
+            known = {"crowded": crowded[chosen], "copies": lot["copies"].take(texts), "lot": lot["lot"].take(texts)}
+            portions.append(_distinct(pa.table(self._cut(data, pieces.take(chosen)) | known)))
+        return _distinct(pa.concat_tables(portions))
 
     def _intervals(self, pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One window of each interval of the merged order, by piece and place in it, and the interval's copies."""
@@ -207,7 +222,6 @@ class _Search:
 def _windows_found_once(pieces: DataFrame, search: _Search, parts: int) -> DataFrame:
     spread = F.when(F.col("crowded"), F.concat("before", "after"))
     dealt = pieces.withColumn("part", F.pmod(F.xxhash64("anchor", spread), F.lit(parts))).repartition("part")
-    # A place is only read where there is one copy, so any will do.
     totals = [F.sum("copies").alias("copies"), F.min("lot").alias("lot"), F.min("start").alias("start")]
     distinct = dealt.groupBy("part", "anchor", "before", "after", "crowded").agg(*totals)
     intervals = distinct.groupBy("part").applyInArrow(lambda part: search.search_part(part), INTERVAL_SCHEMA)

@@ -72,3 +72,9 @@ def test_whole_characters_leaves_valid_text(spark):
     assert {bytes(row.kept_bytes) for row in exact.collect()} == {b"x\xc3\xa4!", b"y\xc4\xb6?"}
     widened = remove_repeated_bytes(docs, 10, whole_characters=True)
     assert {bytes(row.kept_bytes) for row in widened.collect()} == {b"x!", b"y?"}
+
+
+def test_long_periodic_texts_repeat_themselves(spark):
+    docs = documents(spark, [(1, f"<{'a' * 300_000}>"), (2, f"<{'word ' * 100_000}>"), (3, "b" * 200)])
+    spans = {row.doc_id: row.removed_spans for row in remove_repeated_bytes(docs).collect()}
+    assert spans == {1: [(1, 300_001)], 2: [(1, 500_001)], 3: []}
