@@ -14,7 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-FIRST_BATCH = 128
+FIRST_BATCH = 64
+BATCH_GROWTH = 4
+MAX_TASKS = 100_000
 # Distances are stored in single precision. Lower bounds give up this share of their scale to stay true.
 ROUNDING = 1e-6
 LONG = np.iinfo(np.int64)
@@ -52,18 +54,19 @@ class PivotTable:
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """Ids and scores of the best ``k`` candidates other than the query, and how many were scored."""
         limits = self.score_limits(query)
-        waiting = np.argsort(-limits)
-        waiting = waiting[self.ids[waiting] != query_id]
-        ids, scores, scored = self.ids[:0], self.vectors[:0] @ query, 0
-        while len(waiting):
-            batch, waiting = np.split(waiting, [max(k, FIRST_BATCH, 2 * scored)])
+        order = np.argsort(-limits)
+        order = order[self.ids[order] != query_id]
+        shortfalls, hopeful = -limits[order], len(order)
+        ids, scores, scored = self.ids[:0], query[:0], 0
+        while scored < hopeful:
+            batch = order[scored : min(max(k, FIRST_BATCH, BATCH_GROWTH * scored), hopeful)]
             scored += len(batch)
             found = self.vectors.take(batch, axis=0) @ query
             good = found >= scores[-1] if len(scores) == k else slice(None)
-            ids, scores = np.append(ids, self.ids[batch[good]]), np.append(scores, found[good])
+            ids, scores = np.concatenate([ids, self.ids[batch[good]]]), np.concatenate([scores, found[good]])
             best = np.lexsort([ids, -scores])[:k]
             ids, scores = ids[best], scores[best]
-            waiting = waiting[limits[waiting] >= float(scores[-1])]
+            hopeful = shortfalls.searchsorted(-float(scores[-1]), "right")
         return ids, scores, scored
 
 
@@ -102,7 +105,9 @@ def _usable(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
 def _in_blocks(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
     dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_blocks)))
     copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-    return copied.groupBy("query_block", "candidate_block")
+    # Blocks are few bytes but much work, so adaptive execution must not merge their partitions.
+    meeting = ("query_block", "candidate_block")
+    return copied.repartition(min(2 * own_blocks * other_blocks, MAX_TASKS), *meeting).groupBy(*meeting)
 
 
 def top_inner_products(
