@@ -109,8 +109,10 @@ def mix_sources(
     tokens = F.regexp_count(whole_text(), F.lit(WORD)) if tokens is None else tokens
     source = F.to_json(F.array(F.col("source").cast("string")))
     shuffled = F.xxhash64(F.lit(seed), document_key())
+    # The caller's columns travel one by one, so that those it does not go on to use are not shuffled.
+    travelling = {f"_{place}": name for place, name in enumerate(docs.columns)}
     rows = docs.select(
-        carried(docs),
+        *[carried(docs)[name].alias(alias) for alias, name in travelling.items()],
         source.alias("source"),
         F.pmod(shuffled, F.lit(math.isqrt(docs.count()) + 1)).alias("block"),
         shuffled.alias("shuffled"),
@@ -123,4 +125,5 @@ def mix_sources(
     lined_up = rows.withColumn("lead", _tokens_before("n_tokens", in_block)).where("n_tokens > 0")
     drawn = lined_up.join(schedule, ["source", "block"]).select("*", F.inline("turns"))
     placed = drawn.withColumn("position", F.expr("(first_token + lead) / budget")).where("position < 1")
-    return restored(placed, "n_tokens", "epoch", "position")
+    row = F.struct(*[F.col(alias).alias(name) for alias, name in travelling.items()])
+    return restored(placed.withColumn("row", row), "n_tokens", "epoch", "position")
