@@ -9,7 +9,7 @@ from regsift.operators.register import check_arrival
 from regsift.plans.maintenance import LoadCheckFailed, load_and_verify, merge_feed, purge_reloads
 from regsift.queries.inputs import stages
 from regsift.queries.register import EMBEDDED_DATABASE_URL, append_to_entity_table
-from regsift.schema import BUSINESS_COLUMNS, QUARANTINE_COLUMNS, REGISTER_SCHEMA, UPDATE_SCHEMA
+from regsift.schema import BUSINESS_COLUMNS, DATE_COLUMNS, QUARANTINE_COLUMNS, REGISTER_SCHEMA, UPDATE_SCHEMA
 from regsift.settings import REGISTER_SETTING
 from regsift.sinks.csv_copies import quarantine_copy
 from regsift.sinks.folder_table import FolderTable
@@ -123,6 +123,13 @@ def test_a_load_that_stops_between_ranges_is_finished_without_doubles(spark, mon
     assert sorted(column(register.read(), "entity_name")) == names
 
 
+def test_a_load_of_many_large_ranges_arrives_whole(spark):
+    register = database_register(spark)
+    blanks = [f"{'date' if name in DATE_COLUMNS else 'string'}(NULL) AS {name}" for name in BUSINESS_COLUMNS[1:]]
+    register.append(spark.range(48_000, numPartitions=8).selectExpr("string(id) AS entity_name", *blanks), "one")
+    assert register.size_and_last_id()[0] == 48_000
+
+
 @pytest.mark.parametrize(
     ("product", "identity", "created_at"),
     [
