@@ -1,7 +1,7 @@
 """CSV exports of the old system: reading a folder of them, checking them, and restoring them from the archive."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,7 +94,8 @@ class ExportFolder:
 
     def records(self, only: Sequence[str] | None = None) -> DataFrame:
         """The records of all exports, or ``only`` of the named ones, as ``parse_lines`` gives them."""
-        lines = self._lines(self.spark.read, only)
+        folder = replace(self, in_parts=False) if self._awaits_first_export() else self
+        lines = folder._lines(self.spark.read, only)
         return records_of(lines, self.csv, len(lines.inputFiles()))
 
     def line_stream(self, max_bytes_per_batch: int) -> DataFrame:
@@ -103,7 +104,7 @@ class ExportFolder:
 
     def file_names(self) -> DataFrame:
         """The ``file_name`` of each export. No content is read."""
-        if self.in_parts and not any(files.names_from_last(self.spark, f"{self.path}/export=*")):
+        if self._awaits_first_export():
             return self.spark.range(0).selectExpr("string(id) AS file_name")
         schema = self._with_partitions("path string, modificationTime timestamp, length bigint, content binary")
         listed = self.spark.read.format("binaryFile").schema(schema).load(self.path)
@@ -122,6 +123,10 @@ class ExportFolder:
             .agg(F.min("header").alias("header"), F.sum("record_count").alias("record_count"))
         )
 
+    def _awaits_first_export(self) -> bool:
+        """Whether there is no subfolder yet from which Spark could take the partition columns."""
+        return self.in_parts and not any(files.names_from_last(self.spark, f"{self.path}/export=*"))
+
     def _lines(self, reader: DataFrameReader | DataStreamReader, only: Sequence[str] | None = None) -> DataFrame:
         lines = self._named(reader.schema(self._with_partitions("value string")).text(self.path), only).select(
             "file_name",
