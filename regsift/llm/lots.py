@@ -23,12 +23,27 @@ from pyspark.sql import functions as F
 
 from regsift.llm.arrays import offsets_of, owners, run_offsets
 from regsift.llm.corpus import carried, document_id, restored, whole_text
-
-LOT_BYTES = 2 << 20
-BUCKET_FINGERPRINTS = 1 << 20
+from regsift.operators.skew import shuffle_width
+
+MIN_LOT_BYTES = 256 << 10
+USUAL_LOT_BYTES = 2 << 20
+MAX_LOT_BYTES = 32 << 20
+LOTS_PER_PARTITION = 4
+LOT_BYTES_PER_BUCKET_ENTRY = 2
+WANTED_MESSAGE_ENTRIES = 64
 MESSAGE_SCHEMA = "lot long, bucket long, records binary"
 
 
+def lot_size(docs: DataFrame, volume: int) -> int:
+    """The bytes of a lot. A small corpus gets small ones, so that all partitions have work.
+
+    Every lot writes to every bucket, so on a large corpus both grow, to keep the messages filled.
+    """
+    to_spread = min(volume // (LOTS_PER_PARTITION * shuffle_width(docs)), USUAL_LOT_BYTES)
+    to_fill_messages = math.isqrt(volume * LOT_BYTES_PER_BUCKET_ENTRY * WANTED_MESSAGE_ENTRIES)
+    return min(max(to_spread, to_fill_messages, MIN_LOT_BYTES), MAX_LOT_BYTES)
+
+
 def deal_into_lots(docs: DataFrame, volume: int, lot_bytes: int) -> DataFrame:
     """Each distinct ``row``, its text emptied, with its ``doc_id``, ``text``, ``lot`` and number of ``copies``.
 
@@ -83,9 +98,9 @@ class Exchange:
     reply: np.dtype
 
     @classmethod
-    def sized_for(cls, fingerprints: float, question: list, reply: list) -> "Exchange":
+    def sized_for(cls, fingerprints: float, lot_bytes: int, question: list, reply: list) -> "Exchange":
         """An exchange for about so many fingerprints, whose records have the given fields after their key."""
-        buckets = max(2, math.ceil(fingerprints / BUCKET_FINGERPRINTS))
+        buckets = max(2, math.ceil(fingerprints * LOT_BYTES_PER_BUCKET_ENTRY / lot_bytes))
         return cls(buckets, np.dtype([("key", "<u4"), *question]), np.dtype([("key", "<u4"), *reply]))
 
     def codes(self, fingerprints: np.ndarray) -> np.ndarray:

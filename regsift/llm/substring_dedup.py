@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from regsift.llm import arrays
 from regsift.llm.corpus import text_volume
-from regsift.llm.lots import LOT_BYTES, MESSAGE_SCHEMA, Exchange, deal_into_lots, find, finish, in_order, with_replies
+from regsift.llm.lots import MESSAGE_SCHEMA, Exchange, deal_into_lots, find, finish, in_order, lot_size, with_replies
 
 BYTES_PER_WORD = 6
 IS_BLOCK, IN_SEVERAL_TEXTS = 1, 2
@@ -157,7 +157,7 @@ class _Search:
         }
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 13, lot_bytes: int = LOT_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = 13, lot_bytes: int | None = None) -> DataFrame:
     """Remove each word covered by ``min_words`` consecutive words that a document with a smaller id also has.
 
     Returns each input row without ``text``, and with ``n_words``, ``n_removed``, the ``kept_text`` (words
@@ -170,8 +170,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, lot_bytes: in
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
     volume = text_volume(docs)
-    index = Exchange.sized_for(volume / BYTES_PER_WORD, [("roles", "u1")], [])
-    sources = Exchange.sized_for(volume / BYTES_PER_WORD, EXTENSION_FIELDS, EXTENSION_FIELDS)
+    lot_bytes = lot_bytes or lot_size(docs, volume)
+    index = Exchange.sized_for(volume / BYTES_PER_WORD, lot_bytes, [("roles", "u1")], [])
+    sources = Exchange.sized_for(volume / BYTES_PER_WORD, lot_bytes, EXTENSION_FIELDS, EXTENSION_FIELDS)
     search = _Search(min_words, (min_words + 1) // 2, index, sources)
 
     lots = deal_into_lots(docs, volume, lot_bytes)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from regsift.llm import arrays, bwt
 from regsift.llm.corpus import text_volume
-from regsift.llm.lots import LOT_BYTES, MESSAGE_SCHEMA, Exchange, deal_into_lots, find, finish, in_order, with_replies
+from regsift.llm.lots import MESSAGE_SCHEMA, Exchange, deal_into_lots, find, finish, in_order, lot_size, with_replies
 
 MAX_FLANK = 60
 PART_BYTES = 256 << 10
@@ -235,7 +235,7 @@ def remove_repeated_bytes(
     min_length: int = 200,
     whole_characters: bool = False,
     crowd: int = 1000,
-    lot_bytes: int = LOT_BYTES,
+    lot_bytes: int | None = None,
 ) -> DataFrame:
     """Remove each byte covered by ``min_length`` bytes of UTF-8 that also start elsewhere in any text.
 
@@ -251,7 +251,8 @@ def remove_repeated_bytes(
         raise ValueError("min_length must be at least 2")
     flank = min(MAX_FLANK, min_length // 2) // bwt.SYMBOL_BYTES * bwt.SYMBOL_BYTES
     volume = text_volume(docs)
-    anchors = Exchange.sized_for(2 * volume / (flank + 2), [("count", "<u2")], [("crowded", "?")])
+    lot_bytes = lot_bytes or lot_size(docs, volume)
+    anchors = Exchange.sized_for(2 * volume / (flank + 2), lot_bytes, [("count", "<u2")], [("crowded", "?")])
     search = _Search(min_length, flank, crowd, whole_characters, anchors)
 
     lots = deal_into_lots(docs, volume, lot_bytes)
