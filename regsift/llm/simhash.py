@@ -164,5 +164,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """One whole row of each group of ``near_duplicate_groups``: that with the smallest id, once if it is repeated."""
     _, labelled = _groups(docs, shingle_words, max_distance)
     keepers = labelled.groupBy("component").agg(F.min("key").alias("key"))
-    kept = docs.select(document_key(), carried(docs)).join(keepers, "key", "left_semi")
+    # With the very type of the stored keys, the join needs no cast, and its shuffle also serves to drop repeated rows.
+    key = document_key().cast(keepers.schema["key"].dataType).alias("key")
+    kept = docs.select(key, carried(docs)).join(keepers, "key", "left_semi")
     return restored(kept.dropDuplicates(["key"]))
