@@ -29,7 +29,9 @@ IS_BLOCK, IN_SEVERAL_TEXTS = 1, 2
 CHECK_BASE = 0xC2B2AE3D27D4EB4F
 LAST_ID = np.iinfo(np.int64).max
 
-EXTENSION_FIELDS = [("check", "<u8"), ("doc_id", "<i8"), ("start", "<u4")]
+# A lot numbers the extensions that it sends, so that a reply need not repeat the whole fingerprint.
+SOURCE_FIELDS = [("number", "<u4"), ("doc_id", "<i8"), ("start", "<u4")]
+EXTENSION_FIELDS = [("check", "<u8"), *SOURCE_FIELDS]
 RESULTS = {
     "n_words": "long",
     "n_removed": "long",
@@ -63,19 +65,20 @@ def _find_hits(probes: np.ndarray) -> tuple[np.ndarray, dict]:
     return hit, {}
 
 
-def _earliest_alike(keys: np.ndarray, checks: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each extension, the index of the equal one with the smallest id and start."""
+def _earliest_alike(keys, checks, doc_ids, starts) -> tuple[np.ndarray, np.ndarray]:
+    """In key order, the index of the earliest of each set of equal extensions; and the set of each extension."""
     order = np.lexsort([starts, doc_ids, checks, keys])
-    runs = arrays.run_offsets(keys[order], checks[order])
-    earliest = np.empty(len(order), np.int64)
-    earliest[order] = np.repeat(order[runs[:-1]], np.diff(runs))
-    return earliest
+    is_earliest = arrays.changes(keys[order], checks[order])
+    sets = np.empty(len(order), np.int64)
+    sets[order] = np.cumsum(is_earliest) - 1
+    return order[is_earliest], sets
 
 
 def _find_sources(extensions: np.ndarray) -> tuple[np.ndarray, dict]:
     """The extensions whose earliest occurrence is in another lot, and that occurrence."""
-    earliest = _earliest_alike(*[extensions[name] for name in extensions.dtype.names])
-    return earliest != np.arange(len(earliest)), {name: extensions[name][earliest] for name, _ in EXTENSION_FIELDS}
+    earliest, sets = _earliest_alike(*[extensions[name] for name in ("key", "check", "doc_id", "start")])
+    sources = {name: extensions[name][earliest[sets]] for name in ("doc_id", "start")}
+    return earliest[sets] != np.arange(len(sets)), {"number": extensions["number"], **sources}
 
 
 @dataclass(frozen=True)
@@ -125,23 +128,25 @@ class _Search:
     def extend(self, lot: pa.RecordBatch, hits: pa.Table) -> pa.Table:
         words = _Words(lot)
         codes, checks, doc_ids, starts = self._extensions(words, self._around_hits(words, hits))
-        firsts = np.flatnonzero(_earliest_alike(codes, checks, doc_ids, starts) == np.arange(len(codes)))
-        sent = firsts[np.argsort(codes[firsts])]
-        return self.sources.ask(lot, codes[sent], check=checks[sent], doc_id=doc_ids[sent], start=starts[sent])
+        sent, _ = _earliest_alike(codes, checks, doc_ids, starts)
+        fields = {"number": np.arange(len(sent)), "check": checks[sent], "doc_id": doc_ids[sent], "start": starts[sent]}
+        return self.sources.ask(lot, codes[sent], **fields)
 
     def _repeats(self, words: _Words, received: pa.Table) -> tuple[np.ndarray, ...]:
         """Start and stop of each maximal repeat in the lot, and the document and start of its source."""
         positions = self._around_hits(words, received.filter(received["is_hit"]))
-        codes, records = self.sources.read(received.filter(pc.invert(received["is_hit"])))
-        foreign = [codes, *[records[name] for name, _ in EXTENSION_FIELDS]]
-        codes, checks, doc_ids, starts = map(np.concatenate, zip(self._extensions(words, positions), foreign))
-        source = _earliest_alike(codes, checks, doc_ids, starts)[: len(positions)]
-        confirmed = doc_ids[source] < doc_ids[: len(positions)]
-        positions, source = positions[confirmed], source[confirmed]
+        codes, checks, doc_ids, starts = self._extensions(words, positions)
+        sent, numbers = _earliest_alike(codes, checks, doc_ids, starts)
+        _, replies = self.sources.read(received.filter(pc.invert(received["is_hit"])))
+        sources = np.array([doc_ids[sent], starts[sent]])
+        sources[:, replies["number"]] = replies["doc_id"], replies["start"]
+
+        confirmed = sources[0, numbers] < doc_ids
+        positions, (source_ids, source_starts) = positions[confirmed], sources[:, numbers[confirmed]]
         steps = np.arange(len(positions))
-        runs = arrays.run_offsets(positions - steps, doc_ids[source], starts[source] - steps)
+        runs = arrays.run_offsets(positions - steps, source_ids, source_starts - steps)
         firsts, lasts = runs[:-1], runs[1:] - 1
-        return positions[firsts], positions[lasts] + self.length, doc_ids[source[firsts]], starts[source[firsts]]
+        return positions[firsts], positions[lasts] + self.length, source_ids[firsts], source_starts[firsts]
 
     def remove(self, lot: pa.RecordBatch, received: pa.Table) -> dict:
         words = _Words(lot)
@@ -172,7 +177,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, lot_bytes: in
     volume = text_volume(docs)
     lot_bytes = lot_bytes or lot_size(docs, volume)
     index = Exchange.sized_for(volume / BYTES_PER_WORD, lot_bytes, [("roles", "u1")], [])
-    sources = Exchange.sized_for(volume / BYTES_PER_WORD, lot_bytes, EXTENSION_FIELDS, EXTENSION_FIELDS)
+    sources = Exchange.sized_for(volume / BYTES_PER_WORD, lot_bytes, EXTENSION_FIELDS, SOURCE_FIELDS)
     search = _Search(min_words, (min_words + 1) // 2, index, sources)
 
     lots = deal_into_lots(docs, volume, lot_bytes)
