@@ -26,14 +26,16 @@ def pair_records(pairs: DataFrame, records: DataFrame, columns: Sequence[str] =
 
     Both ends are looked up in one join, so the records are reduced and shuffled only once.
     """
-    best = best_per_group(records.where(F.isnotnull("entity_id")), ["entity_id"], preference(records), SOURCE_COLUMNS)
+    carried = list(dict.fromkeys([*SOURCE_COLUMNS, *columns]))
+    best = best_per_group(records.where(F.isnotnull("entity_id")), ["entity_id"], preference(records), carried)
     ends = pairs.unpivot(["pair_id", "is_match"], ["left_entity_id", "right_entity_id"], "end", "entity_id")
     found = spread_join(ends, best.select("entity_id", F.struct(*columns).alias("record")), ["entity_id"], "inner")
     sides = [F.max(F.when(F.col("end").startswith(end), F.col("record"))).alias(end) for end in ("left", "right")]
     return found.groupBy("pair_id", "is_match").agg(*sides).dropna(subset=["left", "right"])
 
 
-def _letters_and_digits(text: Column) -> Column:
+def letters_and_digits(text: Column) -> Column:
+    """The text in capitals, without spaces and punctuation; null if nothing is left."""
     return F.nullif(F.regexp_replace(F.upper(text), r"[^\p{L}\p{N}]", ""), F.lit(""))
 
 
@@ -41,11 +43,11 @@ def _agreement(column: str) -> Column:
     left, right = F.col(f"left.{column}"), F.col(f"right.{column}")
     partial = {}
     if column == "entity_name":
-        left, right = _letters_and_digits(left), _letters_and_digits(right)
+        left, right = letters_and_digits(left), letters_and_digits(right)
         alike = F.col("name_similarity")
         partial = {"typo": alike >= 0.9, "similar": alike >= 0.75, "related": alike >= 0.5}
     elif column == "registration_number":
-        left, right = _letters_and_digits(real_number(left)), _letters_and_digits(real_number(right))
+        left, right = letters_and_digits(real_number(left)), letters_and_digits(real_number(right))
         left_series, right_series = (F.substr(number, F.lit(1), F.length(number) - 2) for number in (left, right))
         partial = {"consecutive": left_series == right_series, "typo": similarity(left, right) >= 0.75}
     elif column == "contact_email":
@@ -64,7 +66,7 @@ def compare(paired: DataFrame) -> DataFrame:
 
     Every level is symmetric, so nothing that is computed from them depends on which side is which.
     """
-    names = [_letters_and_digits(F.col(f"{end}.entity_name")) for end in ("left", "right")]
+    names = [letters_and_digits(F.col(f"{end}.entity_name")) for end in ("left", "right")]
     return (
         paired.withColumn("name_similarity", similarity(*names))
         .withColumns({name: _agreement(name) for name in AGREEMENT_LEVELS})

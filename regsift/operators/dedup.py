@@ -13,7 +13,7 @@ from regsift.functions.text import real_number
 from regsift.matching.fuzzy import match_groups, with_spelling
 from regsift.operators.grouping import best_per_group
 from regsift.operators.skew import spread_join
-from regsift.rules import DedupRules
+from regsift.rules import DedupRules, require_choice
 from regsift.workspace import materialize
 
 
@@ -61,6 +61,16 @@ def deduplicate(records: DataFrame, rules: DedupRules = DedupRules(), summed: Se
     return survivors.selectExpr(*[f"`{name}`" for name in records.columns], "group_rows")
 
 
+def deduplicate_within(records: DataFrame, scope: Sequence[str], rules: DedupRules = DedupRules()) -> DataFrame:
+    """Like ``deduplicate``, but apart for each value of the ``scope`` columns, null being a value.
+
+    Only the strategies that take a record's group from the record alone are offered.
+    """
+    require_choice("strategy", rules.strategy, ("composite", "exact_match", "number_and_name"))
+    survivors = _keep_best(_with_group(records, rules), preference(records, rules.keep), scope=scope)
+    return survivors.selectExpr(*[f"`{name}`" for name in records.columns], "group_rows")
+
+
 def compare_preferences(records: DataFrame, preferences: Sequence[str]) -> DataFrame:
     """The composite survivors under each ``keep_preference``, from one scan of the records."""
     variants = records.withColumn("keep_preference", F.explode(F.lit(list(preferences))))
@@ -86,14 +96,16 @@ def _with_group(records: DataFrame, rules: DedupRules) -> DataFrame:
     return records.withColumn("_group", keys[rules.strategy])
 
 
-def _keep_best(records: DataFrame, criteria: Sequence[Column], summed: Sequence[str] = ()) -> DataFrame:
+def _keep_best(
+    records: DataFrame, criteria: Sequence[Column], summed: Sequence[str] = (), scope: Sequence[str] = ()
+) -> DataFrame:
     """The best record of each ``_group``, and every record without one, in one scan and one shuffle.
 
     Records without a group would all meet in one task. So each is grouped only with its identical
     copies in the same input partition, and such a group is expanded again afterwards.
     """
     copies = F.expr("if(_group IS NULL, struct(spark_partition_id(), *), NULL)")
-    best = best_per_group(records.withColumn("_copies", copies), ["_group", "_copies"], criteria, summed=summed)
+    best = best_per_group(records.withColumn("_copies", copies), [*scope, "_group", "_copies"], criteria, summed=summed)
     repeats = "if(_copies IS NULL, 1, int(group_rows))"
     shares = {name: F.expr(f"`{name}` DIV {repeats}") for name in (*summed, "group_rows")}
     return best.selectExpr("*", f"explode(array_repeat(true, {repeats})) AS _repeat").withColumns(shares)

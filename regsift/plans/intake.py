@@ -1,11 +1,12 @@
-"""Taking delivered files into a raw table exactly once."""
+"""Taking delivered files into a raw table exactly once, and bringing those of other layouts into shape."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regsift.schema import SOURCE_SCHEMA
-from regsift.sinks.folder_table import FolderTable
+from regsift.sinks.folder_table import FolderTable, store_as_latest
 from regsift.sources.exports import ExportFolder, check_headers
+from regsift.sources.layouts import detect_layouts, standard_records
 
 FILES_PER_LOT = 5_000
 LEDGER_SCHEMA = "lot bigint, file_name string, record_count bigint, refusal string"
@@ -58,3 +59,12 @@ class Intake:
         if not self.raw.has(tag):
             passed = self.ledger.read_write(tag).where(F.isnull("refusal"))
             self.raw.append(self.inbox.records(only=[row.file_name for row in passed.collect()]), tag)
+
+
+def normalize_exports(inbox: ExportFolder, output: str, encodings: DataFrame | None = None) -> DataFrame:
+    """Store what ``detect_layouts`` finds as ``layouts``, and the records in the standard columns as ``records``.
+
+    Both tables replace those of an earlier run. Returns the records as they are stored.
+    """
+    layouts = store_as_latest(detect_layouts(inbox, encodings), f"{output}/layouts")
+    return store_as_latest(standard_records(inbox, layouts), f"{output}/records")

@@ -5,25 +5,27 @@ import uuid
 from dataclasses import asdict
 from datetime import UTC, datetime
 from functools import cached_property
+from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regsift import files
 from regsift.operators.changes import change_log
+from regsift.operators.deliveries import too_many_rejects
 from regsift.operators.duplicates import audit_trail
-from regsift.operators.register import unknown_companies
-from regsift.operators.reporting import TALLIES, report_rows, run_counters, tally
+from regsift.operators.register import id_crosswalk, unknown_companies
+from regsift.operators.reporting import TALLIES, report_rows, run_counters, summary, tally
 from regsift.operators.validation import accepted, checks, rejected
 from regsift.plans.maintenance import verify_arrival
 from regsift.plans.progress import Progress
 from regsift.plans.stages import Stages
-from regsift.schema import CLEAN_SCHEMA, SOURCE_COLUMNS
+from regsift.schema import CLEAN_SCHEMA, CROSSWALK_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 from regsift.settings import MigrationSettings, Source
-from regsift.sinks.csv_copies import CsvCopy, audit_copy, quarantine_copy
+from regsift.sinks.csv_copies import CsvCopy, audit_copy, quarantine_copy, time_stamp
 from regsift.sinks.folder_table import FolderTable, require_tag
 from regsift.sinks.jdbc import JdbcRegister
 from regsift.sinks.register import FolderRegister, Register
-from regsift.sinks.reports import report_page_path, store_report, store_under_run
+from regsift.sinks.reports import log_record_counts, report_page_path, store_report, store_under_run
 from regsift.sources.exports import ExportFolder
 
 log = logging.getLogger(__name__)
@@ -31,10 +33,16 @@ log = logging.getLogger(__name__)
 STEPS = ("process", "load", "quarantine", "audit", "report")
 
 
+class LoadHeld(RuntimeError):
+    """A run has too many rejects to be loaded."""
+
+
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
     """The raw records that a migration starts from."""
     if source.format == "csv":
         return ExportFolder(spark, source.path, source.csv, source.in_parts).records()
+    if source.format == "folder_table":
+        return FolderTable(spark, source.path, SOURCE_SCHEMA).read()
     return spark.read.format(source.format).load(source.path)
 
 
@@ -99,6 +107,11 @@ class Migration:
         root = self.settings.folder("quarantine")
         return quarantine_copy(self.spark, root, self.run_time, date_format=self.settings.date_format)
 
+    def crosswalk(self) -> DataFrame:
+        """From source ids to the register's ids, if the run was asked for the audit trail ``id_crosswalk``."""
+        all_runs = FolderTable(self.spark, f"{self.settings.folder('audit')}/id_crosswalk", CROSSWALK_SCHEMA)
+        return all_runs.read_write(time_stamp(self.run_time))
+
     def report_page(self) -> str:
         """The quality report of a complete run, as text."""
         return files.read_text(self.spark, report_page_path(self.settings.folder("reports"), self.run_time))
@@ -107,18 +120,35 @@ class Migration:
     def _stages(self) -> Stages:
         return Stages(read_source(self.spark, self.settings.source), self.rules)
 
+    @cached_property
+    def _counters(self) -> DataFrame:
+        """One row, computed once for the log, the gate and the report."""
+        source = tally(self._stages.cleaned_with_raw) if self.rules.dedup.drops_whole_groups else None
+        return self.spark.createDataFrame(run_counters(self.survivors.read(), self.rules.validation, source).toArrow())
+
     def _process(self) -> None:
         if self.settings.require_records and not self.survivors.has("validated") and self._stages.raw.isEmpty():
             raise ValueError(f"the source {self.settings.source.path} has no records")
         self.survivors.replace(self._stages.tallied, "validated")
 
     def _load(self) -> None:
+        log_record_counts(summary(self._counters).first())
+        self._hold_if_too_many_rejects()
         self.register.create()
-        if self.settings.verify:
+        if self.settings.verify or "id_crosswalk" in self.settings.audit:
             size, last_id = self.progress.noted("register_before", self.register.size_and_last_id)
         self.register.append(self._rows_to_load(), f"migration-{self.run_id}")
         if self.settings.verify:
             verify_arrival(self.register, self._rows_to_load(known_up_to=last_id), size, last_id)
+        if log.isEnabledFor(logging.INFO):
+            log.info("after loading: %d records in the register", self.register.size_and_last_id()[0])
+
+    def _hold_if_too_many_rejects(self) -> None:
+        """A held run writes its quarantine, to show why. It can go on under the same id with a higher limit."""
+        limit = self.settings.max_rejected_percent
+        if limit is not None and not summary(self._counters).where(too_many_rejects(limit)).isEmpty():
+            self._quarantine()
+            raise LoadHeld(f"nothing was loaded, as over {limit}% are rejected; see {self.quarantine.path}")
 
     def _rows_to_load(self, known_up_to: int | None = None) -> DataFrame:
         """The valid survivors; for "new_only", without companies that the register has (up to an id)."""
@@ -140,8 +170,13 @@ class Migration:
             store_under_run(change_log(self._stages.cleaned_with_raw), f"{folder}/change_log", self.run_time)
         if "removed_duplicates" in wanted:
             store_under_run(audit_trail(self._stages.cleaned), f"{folder}/removed_duplicates", self.run_time)
+        if "id_crosswalk" in wanted:
+            _, last_id = self.progress.noted("register_before", self._refuse_late_crosswalk)
+            crosswalk = id_crosswalk(self._stages.cleaned, self.register.read(), last_id)
+            store_under_run(crosswalk, f"{folder}/id_crosswalk", self.run_time)
+
+    def _refuse_late_crosswalk(self) -> NoReturn:
+        raise ValueError(f"run {self.run_id} was loaded without id_crosswalk, so its rows cannot be told from older ones")
 
     def _report(self) -> None:
-        source = tally(self._stages.cleaned_with_raw) if self.rules.dedup.drops_whole_groups else None
-        counters = run_counters(self.survivors.read(), self.rules.validation, source)
-        store_report(report_rows(counters, self.rules.validation), self.settings.folder("reports"), self.run_time)
+        store_report(report_rows(self._counters, self.rules.validation), self.settings.folder("reports"), self.run_time)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regsift.plans.intake import Intake
-from regsift.sources.exports import check_headers, find_headers, restore_exports
+from regsift.plans.intake import Intake, normalize_exports
+from regsift.sources.exports import check_headers, encode_lines, find_headers, narrowest_encodings, restore_exports
 from regsift.sources.tables import read_table
 from regsift.streaming.replay import deliver_exports
-from regsift.workspace import new_folder, scratch_folder
+from regsift.workspace import materialize, new_folder, scratch_folder
 
 
 def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,3 +27,14 @@ def ingest_checked_exports(spark: SparkSession, folder: str, output: str | None
     final_sweep = Intake(inbox, output)
     final_sweep.run()
     return final_sweep.raw.read()
+
+
+def normalize_export_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Bring exports of differing delimiter, encoding and column order into the standard layout.
+
+    The exports are restored in Latin-1 where their characters allow it, and in UTF-8 otherwise.
+    """
+    lines = read_table(spark, folder, "export_lines")
+    encodings = materialize(narrowest_encodings(lines), "encodings")
+    inbox = restore_exports(encode_lines(lines, encodings), scratch_folder(spark, "inbox"))
+    return normalize_exports(inbox, output or new_folder(spark, "normalized"), encodings)

@@ -1,5 +1,7 @@
 """The results of the jobs on CSV exports in DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from regsift.schema import SOURCE_COLUMNS, SOURCE_HEADERS
 
 _EXPECTED = list(SOURCE_HEADERS.values())
@@ -33,3 +35,21 @@ SELECT *, missing_columns IS NULL AND record_count > 0 AS passed FROM checked"""
 INGEST_CHECKED_EXPORTS = f"""
 SELECT * FROM ({READ_CSV_EXPORTS})
 WHERE file_name IN (SELECT file_name FROM ({CHECK_EXPORT_FILES}) WHERE passed AND in_order)"""
+
+_VALUES_BY_NAME = ", ".join(
+    f"nullif(fields[list_position(names, '{title.lower()}')], '') AS {name}" for name, title in SOURCE_HEADERS.items()
+)
+NORMALIZE_EXPORT_FILES = f"""
+WITH headers AS (
+    SELECT file_name, if(len(split(line_text, ';')) > len(split(line_text, ',')), ';', ',') AS mark,
+        regexp_replace(line_text, '^' || chr(65279), '') AS header
+    FROM ({_FILLED_LINES}) WHERE is_header
+), records AS (
+    SELECT file_name,
+        [translate(trim(x, ' '), '{ascii_uppercase}', '{ascii_lowercase}') FOR x IN split(header, mark)] AS names,
+        [{_UNQUOTE} FOR field IN if(mark = ';',
+            regexp_extract_all(';' || line_text, ';({_QUOTED_TEXT}"?|[^;]*)', 1),
+            regexp_extract_all(',' || line_text, ',({_QUOTED_TEXT}"?|[^,]*)', 1))] AS fields
+    FROM ({_FILLED_LINES}) JOIN headers USING (file_name) WHERE NOT is_header)
+SELECT file_name, {_VALUES_BY_NAME}, len(fields) <> len(names) AS malformed
+FROM records WHERE list_has_all(names, ['entityname', 'entitytype'])"""

@@ -1,12 +1,14 @@
-"""Jobs that learn from the data. Each stores its model's report in the output folder."""
+"""Jobs that learn from the data and from reviewers. Each stores what it has found in the output folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsift.matching.comparisons import compare, pair_records
 from regsift.matching.learning import MatchModel, learn_from_verdicts, learn_without_verdicts, match_quality
+from regsift.matching.resolution import resolution_quality, resolve_companies
+from regsift.matching.verdicts import merge_by_verdicts
 from regsift.operators.imputation import held_out_accuracy, suggest_industries
-from regsift.queries.inputs import cleaned, stages
+from regsift.queries.inputs import cleaned, cleaned_with_row_id, stages
 from regsift.sinks.folder_table import store_as_latest
 from regsift.sinks.reports import store_figures
 from regsift.sources.tables import read_table
@@ -18,20 +20,48 @@ def _compared_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(compare(pairs), "compared-pairs")
 
 
+def _split() -> Column:
+    return F.when(F.isnull("is_match"), "unreviewed").when(F.col("pair_id") % 5 == 0, "test").otherwise("train")
+
+
 def learn_duplicate_matcher(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn from hand-made verdicts which pairs are one company, and score all pairs with the stored model.
 
     Every fifth pair is held out to report precision, recall and F1.
     """
     output = output or new_folder(spark, "matcher")
-    split = F.when(F.isnull("is_match"), "unreviewed").when(F.col("pair_id") % 5 == 0, "test").otherwise("train")
-    pairs = _compared_pairs(spark, folder).withColumn("split", split)
+    pairs = _compared_pairs(spark, folder).withColumn("split", _split())
     learn_from_verdicts(pairs.where("split = 'train'")).save(spark, f"{output}/model.json")
     scored = MatchModel.load(spark, f"{output}/model.json").score(pairs)
     store_figures(match_quality(scored.where("split = 'test'")), f"{output}/quality.json")
     return scored.select("pair_id", "split", "match_probability", "predicted_match")
 
 
+def resolve_entities_learned(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Divide all records into companies with a matcher learned from reviewers, and mark each company's best record.
+
+    Every fifth pair is held out to report how well the companies agree with the reviewers.
+    """
+    output = output or new_folder(spark, "resolution")
+    pairs, records = read_table(spark, folder, "reviewed_pairs"), cleaned_with_row_id(spark, folder)
+    training = compare(pair_records(pairs.where(_split() == "train"), records))
+    learn_from_verdicts(training).save(spark, f"{output}/model.json")
+    model = MatchModel.load(spark, f"{output}/model.json")
+    resolved = store_as_latest(resolve_companies(records, model), f"{output}/records")
+    store_as_latest(resolved.where("is_survivor").drop("is_survivor"), f"{output}/survivors")
+    store_figures(resolution_quality(resolved, pairs.where(_split() == "test")), f"{output}/quality.json")
+    return resolved
+
+
+def apply_reviewer_verdicts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge the companies that reviewers confirmed as one, and hold back merges that another verdict contradicts."""
+    output = output or new_folder(spark, "verdicts")
+    outcome = merge_by_verdicts(cleaned(spark, folder), read_table(spark, folder, "reviewed_pairs"))
+    store_as_latest(outcome.survivors, f"{output}/survivors")
+    store_as_latest(outcome.disputes, f"{output}/disputed_verdicts")
+    return store_as_latest(outcome.companies, f"{output}/companies")
+
+
 def learn_matches_without_labels(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score candidate pairs where nobody has judged any yet, and store the weight learned for each column."""
     output = output or new_folder(spark, "matcher")

@@ -1,5 +1,6 @@
 """The whole migration, in its variants."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from regsift.plans.migration import Migration
 from regsift.plans.stages import Stages
 from regsift.queries.inputs import legacy, stages
 from regsift.schema import BUSINESS_COLUMNS, SOURCE_COLUMNS
-from regsift.settings import MigrationSettings, Source, session_database, session_rules
+from regsift.settings import MigrationSettings, Source, session_database, session_date_format, session_rules
 from regsift.sinks.csv_copies import audit_copy
 from regsift.sources.exports import restore_exports
 from regsift.sources.tables import read_table, table_path
@@ -23,7 +24,8 @@ def _legacy_source(folder: str) -> Source:
 
 def _settings(spark: SparkSession, source: Source, output: str | None, compat: bool = False) -> MigrationSettings:
     output = output or new_folder(spark, "migration")
-    return MigrationSettings(source, output, session_database(spark), session_rules(spark), compat=compat)
+    database, rules = session_database(spark), session_rules(spark)
+    return MigrationSettings(source, output, database, rules, compat=compat, date_format=session_date_format(spark))
 
 
 def _migrate(spark: SparkSession, settings: MigrationSettings) -> DataFrame:
@@ -74,10 +76,25 @@ def resume_interrupted_migration(spark: SparkSession, folder: str, output: str |
     return loaded.unionByName(rejected, allowMissingColumns=True)
 
 
+def build_id_crosswalk(
+    spark: SparkSession, folder: str, output: str | None = None, run_id: str = "legacy-load"
+) -> DataFrame:
+    """Load the unknown companies, and map every legacy id to the register row that stands for its company.
+
+    The register starts as a copy of ``loaded_entities``. In one ``output`` each ``run_id`` is loaded once.
+    """
+    settings = replace(_settings(spark, _legacy_source(folder), output), load="new_only", audit=["id_crosswalk"])
+    migration = Migration(spark, settings, run_id)
+    migration.register.create(read_table(spark, folder, "loaded_entities"))
+    migration.run()
+    return migration.crosswalk()
+
+
 def write_audit_copy(
     spark: SparkSession, folder: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Keep a CSV copy of all survivors with their verdict as an audit trail, and read it back."""
-    copy = audit_copy(spark, output or new_folder(spark, "processed"), run_time or datetime.now(UTC))
+    output = output or new_folder(spark, "processed")
+    copy = audit_copy(spark, output, run_time or datetime.now(UTC), date_format=session_date_format(spark))
     copy.write(stages(spark, folder).validated.select(*SOURCE_COLUMNS, "is_valid"))
     return copy.read()

@@ -1,11 +1,11 @@
 """The results of the jobs on the register in DuckDB SQL."""
 
-from regsift.queries.cleansing_sql import BUSINESS, cleansed, each
-from regsift.queries.dedup_sql import COMPANY, COMPANY_KEY, COMPLETENESS
+from regsift.queries.cleansing_sql import BUSINESS, CLEAN_UPDATES, cleansed, each
+from regsift.queries.dedup_sql import COMPANY, COMPANY_KEY, COMPLETENESS, survivors
 from regsift.queries.migration_sql import MIGRATE_ENTITIES
 from regsift.queries.reports_sql import utc_day
 from regsift.queries.validation_sql import QUARANTINE_REJECTED_RECORDS, REASONS, VALIDATED_UPDATES, flagged
-from regsift.schema import BUSINESS_COLUMNS
+from regsift.schema import BUSINESS_COLUMNS, DATE_COLUMNS
 
 _REGISTER = f"SELECT *, {COMPANY_KEY} FROM loaded_entities"
 _INCOMING = f"SELECT *, {COMPANY_KEY} FROM ({MIGRATE_ENTITIES})"
@@ -20,9 +20,12 @@ FROM (SELECT (SELECT count(*) FROM loaded_entities) AS rows_before, count(*) AS
 
 LOAD_NEW_ENTITIES_ONLY = f"SELECT {BUSINESS} FROM ({_INCOMING}) ANTI JOIN ({_REGISTER}) USING (key_kind, key_value)"
 
-UPSERT_ENTITY_UPDATES = f"""
+
+def _merged(condition: str) -> str:
+    """The register after a merge of the valid updates that meet a condition."""
+    return f"""
 WITH latest AS (
-    SELECT *, {COMPANY_KEY} FROM ({VALIDATED_UPDATES}) WHERE is_valid
+    SELECT *, {COMPANY_KEY} FROM ({VALIDATED_UPDATES}) WHERE is_valid AND {condition}
     QUALIFY row_number() OVER (PARTITION BY {COMPANY} ORDER BY last_update DESC NULLS LAST, update_id DESC) = 1)
 SELECT stored.entity_id AS loaded_id,
     {each("if(action = 'kept', stored.{0}, sent.{0}) AS {0}", BUSINESS_COLUMNS)}, action
@@ -33,6 +36,44 @@ FROM (
         ELSE 'kept' END AS action
     FROM ({_REGISTER}) r FULL JOIN latest u ON r.key_kind = u.key_kind AND r.key_value = u.key_value)"""
 
+
+UPSERT_ENTITY_UPDATES = _merged("true")
+
+_BAD_WEEK = f"source_system = 'client_portal' AND {utc_day('received_at')} BETWEEN '2025-02-03' AND '2025-02-09'"
+WITHDRAW_BAD_UPDATES = f"""
+SELECT o.loaded_id, {each("if(n.action IS NULL, o.{0}, n.{0}) AS {0}", BUSINESS_COLUMNS)},
+    CASE WHEN n.action IS NULL THEN 'deleted'
+        WHEN {each("o.{0} IS DISTINCT FROM n.{0}", BUSINESS_COLUMNS, " OR ")} THEN 'restored' ELSE 'kept' END AS action
+FROM (SELECT *, {COMPANY_KEY} FROM ({UPSERT_ENTITY_UPDATES})) o
+LEFT JOIN (SELECT *, {COMPANY_KEY} FROM ({_merged(f"({_BAD_WEEK}) IS NOT TRUE")})) n
+    ON o.key_kind = n.key_kind AND o.key_value = n.key_value AND o.loaded_id IS NOT DISTINCT FROM n.loaded_id"""
+
+GATE_DAILY_DELIVERIES = f"""
+WITH received AS MATERIALIZED (SELECT *, {utc_day("received_at")} AS received_day FROM ({CLEAN_UPDATES})),
+events AS (
+    SELECT source_system, received_day, if(is_valid, 'valid', 'rejected') AS event
+    FROM ({flagged(survivors("FROM received", group=f"source_system, received_day, {COMPANY}"))})
+    UNION ALL SELECT source_system, received_day, 'read' FROM received
+    UNION ALL SELECT *, 'expected'
+    FROM (SELECT DISTINCT source_system FROM received), (SELECT DISTINCT received_day FROM received)
+), counts AS (
+    SELECT source_system, received_day, count(*) FILTER (event = 'read') AS total_records,
+        count(*) FILTER (event = 'rejected') AS rejected_records, count(*) FILTER (event = 'valid') AS valid_records
+    FROM events GROUP BY ALL)
+SELECT source_system, received_day, total_records,
+    total_records - rejected_records - valid_records AS duplicate_records, rejected_records, valid_records,
+    CASE WHEN total_records = 0 THEN 'empty' WHEN 4 * rejected_records > valid_records THEN 'held'
+        ELSE 'published' END AS verdict,
+    if(verdict = 'published', valid_records, 0) AS stored_rows
+FROM counts"""
+
+PUBLISH_REGISTER_EXTRACTS = f"""
+SELECT * REPLACE ({each("strftime({0}, '%d.%m.%Y') AS {0}", DATE_COLUMNS)}),
+    count(*) OVER (PARTITION BY extract_name) AS manifest_rows
+FROM (
+    SELECT if(country_code SIMILAR TO '[A-Z][A-Z][A-Z]?', country_code, 'other') AS extract_name, entity_id, {BUSINESS}
+    FROM loaded_entities)"""
+
 PURGE_RELOADED_DUPLICATES = f"""
 SELECT *, count(*) OVER (PARTITION BY {COMPANY}) - 1 AS removed_rows FROM loaded_entities
 QUALIFY row_number() OVER (PARTITION BY {COMPANY}

@@ -11,7 +11,7 @@ from regsift.operators.rule_sets import broken_rules, failure_rates, with_skip_r
 from regsift.operators.validation import reason_counts, rejection_reasons, validate, validation_stats
 from regsift.queries.inputs import cleaned, flagged, stages
 from regsift.schema import LABEL_COLUMNS
-from regsift.settings import session_rules
+from regsift.settings import session_date_format, session_rules
 from regsift.sinks.csv_copies import quarantine_copy, time_stamp
 from regsift.sources.tables import read_table
 from regsift.workspace import new_folder
@@ -58,7 +58,8 @@ def rejection_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rejected_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the rejected survivors with their reasons as CSV for the stewards, and read them back."""
-    quarantine = quarantine_copy(spark, output or new_folder(spark, "quarantine"), datetime.now(UTC))
+    output = output or new_folder(spark, "quarantine")
+    quarantine = quarantine_copy(spark, output, datetime.now(UTC), date_format=session_date_format(spark))
     quarantine.write(stages(spark, folder).rejected)
     return quarantine.read()
 

@@ -68,3 +68,7 @@ BUSINESS_SCHEMA = typed_schema(BUSINESS_COLUMNS)
 QUARANTINE_SCHEMA = typed_schema(QUARANTINE_COLUMNS)
 REGISTER_SCHEMA = f"entity_id bigint, {BUSINESS_SCHEMA}, created_at timestamp"
 UPDATE_SCHEMA = f"update_id bigint, source_system string, changed_at timestamp, received_at timestamp, {SOURCE_SCHEMA}"
+CROSSWALK_SCHEMA = (
+    "source_id string, key_kind string, key_value string, outcome string, "
+    "existing_id bigint, new_id bigint, ambiguous boolean"
+)

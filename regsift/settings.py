@@ -12,21 +12,24 @@ from typing import Any, get_args
 
 from pyspark.sql import SparkSession
 
+from regsift.operators.deliveries import require_percentage
 from regsift.rules import Rules, require_choice
 from regsift.sinks.csv_copies import ISO_DATE
 from regsift.sinks.jdbc import Database
 from regsift.sources.exports import CsvFormat
 
-OUTPUT_FOLDERS = ("register", "quarantine", "reports", "audit", "runs")
-AUDIT_TRAILS = ("processed_data", "change_log", "removed_duplicates")
+OUTPUT_FOLDERS = ("register", "quarantine", "reports", "audit", "runs", "journal", "extracts")
+AUDIT_TRAILS = ("processed_data", "change_log", "removed_duplicates", "id_crosswalk")
 RULES_SETTING = "spark.regsift.rules"
 REGISTER_SETTING = "spark.regsift.register"
+DATE_FORMAT_SETTING = "spark.regsift.dateFormat"
 
 
 @dataclass(frozen=True)
 class Source:
     """The records to migrate: CSV exports, whose fields count by position, or a table in any format
-    that Spark reads, whose columns count by name."""
+    that Spark reads, whose columns count by name. The format "folder_table" is one of this library's own
+    tables, such as the records that the intake or the normalization has stored."""
 
     path: str
     format: str = "csv"
@@ -43,7 +46,8 @@ class MigrationSettings:
     load: "append", or "new_only" to leave out companies that the register already holds.
     verify: read the register back after the load, and fail unless it grew by exactly what was sent.
     require_records: fail, before anything is stored, if the source has no record.
-    date_format: the Spark pattern in which the CSV copies write dates.
+    max_rejected_percent: fail, before anything is loaded, if more of the survivors than this are rejected.
+    date_format: the Spark pattern in which the CSV copies and the extracts write dates.
     compat: use the rules of earlier loads, and a register without length limits.
     audit: the ``AUDIT_TRAILS`` to write.
     spark: settings for the session that the command line starts.
@@ -61,6 +65,7 @@ class MigrationSettings:
     spark: Mapping[str, Any] = field(default_factory=dict)
     require_records: bool = False
     date_format: str = ISO_DATE
+    max_rejected_percent: float | None = None
 
     def __post_init__(self) -> None:
         require_choice("load", self.load, ("append", "new_only"))
@@ -68,7 +73,11 @@ class MigrationSettings:
             require_choice("a key of folders", name, OUTPUT_FOLDERS)
         for name in self.audit:
             require_choice("an entry of audit", name, AUDIT_TRAILS)
+        if self.max_rejected_percent is not None:
+            require_percentage(self.max_rejected_percent)
         dedup = self.effective_rules.dedup
+        if "id_crosswalk" in self.audit and dedup.strategy != "composite":
+            raise ValueError("id_crosswalk needs the composite strategy, which loads one row per company")
         if "removed_duplicates" in self.audit and (dedup.strategy, dedup.keep) != ("composite", "most_complete"):
             raise ValueError("removed_duplicates explains only the composite strategy that keeps the most complete")
 
@@ -88,6 +97,11 @@ def session_rules(spark: SparkSession) -> Rules:
     return load_rules(path) if path else Rules()
 
 
+def session_date_format(spark: SparkSession) -> str:
+    """The pattern in the session's ``spark.regsift.dateFormat``, or else that of ISO dates."""
+    return spark.conf.get(DATE_FORMAT_SETTING, ISO_DATE)
+
+
 def session_database(spark: SparkSession, default_url: str | None = None) -> Database | None:
     """The database in the session's ``spark.regsift.jdbc.url`` and ``.table``; None if it names none.
 

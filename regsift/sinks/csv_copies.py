@@ -10,7 +10,7 @@ from regsift.schema import QUARANTINE_SCHEMA, SOURCE_SCHEMA
 ISO_DATE = "yyyy-MM-dd"
 
 # With these options any text comes back as it was written, padding and line breaks included.
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -42,7 +42,7 @@ class CsvCopy:
 
     def write(self, rows: DataFrame) -> None:
         """Write the copy. A second attempt of the same run replaces its first; other runs are not touched."""
-        rows.write.options(**_CSV_OPTIONS, dateFormat=self.date_format).mode("overwrite").csv(self.path)
+        rows.write.options(**CSV_OPTIONS, dateFormat=self.date_format).mode("overwrite").csv(self.path)
 
     def read(self) -> DataFrame:
         """The copy as it is stored."""
@@ -51,7 +51,7 @@ class CsvCopy:
 
 def read_copy(spark: SparkSession, path: str, schema: str, date_format: str = ISO_DATE) -> DataFrame:
     """Read a copy back, failing on a line that does not fit the schema."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, dateFormat=date_format, mode="FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, dateFormat=date_format, mode="FAILFAST").csv(path)
 
 
 def quarantine_copy(

@@ -15,6 +15,16 @@ from regsift.sinks.folder_table import FolderTable
 
 log = logging.getLogger(__name__)
 
+RECORD_COUNTS = ("total_records", "duplicate_records", "valid_records", "rejected_records")
+
+
+def log_record_counts(counts: Row) -> None:
+    """Log how many records are left after each stage, from a row with the ``RECORD_COUNTS``."""
+    read, duplicates, valid, rejected = (counts[name] for name in RECORD_COUNTS)
+    log.info("after reading: %d records", read)
+    log.info("after deduplication: %d records, %d removed", read - duplicates, duplicates)
+    log.info("after validation: %d records, %d rejected", valid, rejected)
+
 
 def store_under_run(rows: DataFrame, path: str, run_time: datetime) -> DataFrame:
     """Add a run's rows, once, to a table that keeps those of all runs by ``run_time``; return them as stored."""

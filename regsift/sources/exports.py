@@ -14,7 +14,8 @@ from regsift.rules import require_choice
 from regsift.schema import SOURCE_COLUMNS, SOURCE_HEADERS, SOURCE_SCHEMA
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-ENCODINGS = ("UTF-8", "US-ASCII", "ISO-8859-1")
+LATIN_1 = "ISO-8859-1"
+ENCODINGS = ("UTF-8", "US-ASCII", LATIN_1)
 MIN_LINES_PER_PART = 2_500
 MAX_LINES_PER_PART = 1_000_000
 
@@ -36,13 +37,18 @@ class CsvFormat:
 
     def decoded(self, line: Column) -> Column:
         """A line as text. Bytes that are no character become U+FFFD."""
-        if self.encoding.upper() == "ISO-8859-1":
-            return F.decode(line.cast("binary"), "ISO-8859-1")
+        if self.encoding.upper() == LATIN_1:
+            return F.decode(line.cast("binary"), LATIN_1)
         return F.make_valid_utf8(line)
 
 
 def records_of(lines: DataFrame, csv: CsvFormat = CsvFormat(), file_count: int | None = None) -> DataFrame:
-    """The records among the filled lines of whole files, as ``parse_lines`` gives them.
+    """The records among the filled lines of whole files, as ``parse_lines`` gives them."""
+    return parse_lines(without_headers(lines, csv, file_count), csv)
+
+
+def without_headers(lines: DataFrame, csv: CsvFormat = CsvFormat(), file_count: int | None = None) -> DataFrame:
+    """The filled lines of whole files, less the first of each if the format has headers.
 
     Spark's CSV source is not used, because it drops lines of only tabs or control characters, and then
     takes a record for the header. A first pass finds the place of each file's header, and the second
@@ -50,14 +56,14 @@ def records_of(lines: DataFrame, csv: CsvFormat = CsvFormat(), file_count: int |
     batch, whose cut is fixed and whose ``file_count`` is unknown.
     """
     if not csv.header:
-        return parse_lines(lines, csv)
+        return lines
     placed = lines.withColumn("place", F.monotonically_increasing_id())
     blocks = placed.groupBy("file_path", "block_start").agg(F.min("place").alias("place"))
     headers = blocks.groupBy("file_path").agg(F.min_by("place", "block_start").alias("place")).select("place")
     if file_count is None:
-        return parse_lines(lookup_join(placed, headers, ["place"], "left_anti"), csv)
+        return lookup_join(placed, headers, ["place"], "left_anti")
     headers = F.broadcast(headers) if file_count <= BROADCAST_ROWS else headers
-    return parse_lines(placed.join(headers, "place", "left_anti"), csv)
+    return placed.join(headers, "place", "left_anti")
 
 
 def parse_lines(lines: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame:
@@ -94,13 +100,17 @@ class ExportFolder:
 
     def records(self, only: Sequence[str] | None = None) -> DataFrame:
         """The records of all exports, or ``only`` of the named ones, as ``parse_lines`` gives them."""
-        folder = replace(self, in_parts=False) if self._awaits_first_export() else self
-        lines = folder._lines(self.spark.read, only)
+        lines = self._decoded(self.undecoded_lines(only))
         return records_of(lines, self.csv, len(lines.inputFiles()))
 
+    def undecoded_lines(self, only: Sequence[str] | None = None) -> DataFrame:
+        """The filled lines, with each ``line_text`` still in the bytes of its file."""
+        folder = replace(self, in_parts=False) if self._awaits_first_export() else self
+        return folder._lines(self.spark.read, only)
+
     def line_stream(self, max_bytes_per_batch: int) -> DataFrame:
         """The filled lines of the files that arrive. A batch holds whole files, so ``records_of`` can read it."""
-        return self._lines(self.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch))
+        return self._decoded(self._lines(self.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)))
 
     def file_names(self) -> DataFrame:
         """The ``file_name`` of each export. No content is read."""
@@ -112,16 +122,10 @@ class ExportFolder:
 
     def headers(self, only: Sequence[str] | None = None) -> DataFrame:
         """Each export's ``file_name``, ``header`` and ``record_count``."""
-        lines = self._lines(self.spark.read, only).select(
-            F.struct("file_name", "file_path").alias("file_name"),
-            F.struct("block_start", F.monotonically_increasing_id()).alias("line_no"),
-            "line_text",
-        )
-        return (
-            find_headers(lines)
-            .groupBy(F.col("file_name.file_name"))
-            .agg(F.min("header").alias("header"), F.sum("record_count").alias("record_count"))
-        )
+        return headers_of(self._decoded(self.undecoded_lines(only)), self.csv)
+
+    def _decoded(self, lines: DataFrame) -> DataFrame:
+        return lines.withColumn("line_text", self.csv.decoded(F.col("line_text")))
 
     def _awaits_first_export(self) -> bool:
         """Whether there is no subfolder yet from which Spark could take the partition columns."""
@@ -132,7 +136,7 @@ class ExportFolder:
             "file_name",
             "_metadata.file_path",
             F.col("_metadata.file_block_start").alias("block_start"),
-            self.csv.decoded(F.col("value")).alias("line_text"),
+            F.col("value").alias("line_text"),
         )
         return lines.where(F.trim("line_text") != "")
 
@@ -158,6 +162,23 @@ def find_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def headers_of(lines: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame:
+    """``find_headers`` for the lines of an ``ExportFolder``. A format without headers has the standard columns."""
+    if not csv.header:
+        standard = F.lit(csv.delimiter.join(SOURCE_HEADERS.values()))
+        return lines.groupBy("file_name").agg(standard.alias("header"), F.count("*").alias("record_count"))
+    parts = lines.select(
+        F.struct("file_name", "file_path").alias("file_name"),
+        F.struct("block_start", F.monotonically_increasing_id()).alias("line_no"),
+        "line_text",
+    )
+    return (
+        find_headers(parts)
+        .groupBy(F.col("file_name.file_name"))
+        .agg(F.min("header").alias("header"), F.sum("record_count").alias("record_count"))
+    )
+
+
 def check_headers(headers: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame:
     """Per file: the expected columns that it lacks, whether they come in order, and whether it passes."""
     header = F.regexp_replace(F.coalesce("header", F.lit("")), rf"\A{BYTE_ORDER_MARK}", "")
@@ -171,6 +192,18 @@ def check_headers(headers: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame
     return checked.withColumn("passed", F.expr("missing_columns IS NULL AND record_count > 0"))
 
 
+def narrowest_encodings(lines: DataFrame) -> DataFrame:
+    """Per ``file_name`` of archived lines: the ``encoding`` Latin-1 if that has all its characters, else UTF-8."""
+    is_wide = F.bool_or(F.col("line_text").rlike(r"[^\x00-\xFF]"))
+    return lines.groupBy("file_name").agg(F.when(is_wide, "UTF-8").otherwise(LATIN_1).alias("encoding"))
+
+
+def encode_lines(lines: DataFrame, encodings: DataFrame) -> DataFrame:
+    """Archived lines in the bytes of their file's ``encoding``, which ``restore_exports`` writes as they are."""
+    encoded = F.expr("string(encode(line_text, encoding))")
+    return lookup_join(lines, encodings, ["file_name"]).withColumn("line_text", encoded).drop("encoding")
+
+
 def restore_exports(lines: DataFrame, path: str, lines_per_part: int | None = None) -> ExportFolder:
     """Deliver archived lines (``file_name``, ``line_no``, ``line_text``) to a folder as the exports they were.
 
