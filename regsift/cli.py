@@ -5,14 +5,16 @@ import logging
 import tomllib
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import UTC, date, datetime
 from logging.handlers import RotatingFileHandler
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regsift import catalog
-from regsift.plans.intake import Intake
-from regsift.plans.maintenance import merge_feed, purge_reloads, release_corrected
+from regsift.plans.deliveries import DeliveryGate
+from regsift.plans.intake import Intake, normalize_exports
+from regsift.plans.maintenance import merge_feed, purge_reloads, release_corrected, withdraw_updates
 from regsift.plans.migration import Migration, open_register, read_source
 from regsift.plans.sql_steps import named_stages, run_folder
 from regsift.plans.stages import Stages
@@ -20,6 +22,8 @@ from regsift.schema import QUARANTINE_SCHEMA
 from regsift.session import build_session
 from regsift.settings import RULES_SETTING, MigrationSettings, load_settings, session_rules
 from regsift.sinks.csv_copies import quarantine_copy, read_copy
+from regsift.sinks.extracts import Extracts
+from regsift.sinks.journal import UpdateJournal
 from regsift.sinks.register import FolderRegister
 from regsift.sources.exports import ENCODINGS, CsvFormat, ExportFolder
 from regsift.streaming.job import MAX_BYTES_PER_BATCH, read_feed
@@ -75,11 +79,36 @@ def _release(arguments: argparse.Namespace) -> None:
 
 
 def _merge(arguments: argparse.Namespace) -> None:
-    """Merge a Parquet table of updates into the register."""
+    """Merge a Parquet table of updates into the register, and note them in its journal."""
     settings = load_settings(arguments.settings)
     spark, rejects = build_session(settings.spark), f"{settings.folder('quarantine')}/rejected_updates"
     register, updates = _folder_register(spark, settings), spark.read.parquet(arguments.updates)
-    merge_feed(register, updates, rejects, arguments.run_id, settings.effective_rules).groupBy("action").count().show()
+    journal = UpdateJournal(spark, settings.folder("journal"))
+    merged = merge_feed(register, updates, rejects, arguments.run_id, settings.effective_rules, journal)
+    merged.groupBy("action").count().show()
+
+
+def _withdraw(arguments: argparse.Namespace) -> None:
+    """Undo the merged updates that one sender delivered from a first to a last UTC day."""
+    settings = load_settings(arguments.settings)
+    spark, period = build_session(settings.spark), (arguments.first_day, arguments.last_day)
+    register, journal = _folder_register(spark, settings), UpdateJournal(spark, settings.folder("journal"))
+    withdraw_updates(register, journal, arguments.sender, *period, arguments.run_id).groupBy("action").count().show()
+
+
+def _gate(arguments: argparse.Namespace) -> None:
+    """Load each sender's daily delivery of updates whole, unless too many of its records are rejected."""
+    spark = _session_with_rules(arguments.rules)
+    gate = DeliveryGate(spark, arguments.output, arguments.max_rejected_percent, session_rules(spark))
+    gate.run(spark.read.parquet(arguments.updates)).groupBy("verdict").count().show()
+
+
+def _publish(arguments: argparse.Namespace) -> None:
+    """Write the register as delimited files per country, with a manifest, and print their folder."""
+    settings = load_settings(arguments.settings)
+    spark, csv = build_session(settings.spark), _with_csv_options(CsvFormat(), arguments)
+    extracts = Extracts(spark, settings.folder("extracts"), csv, arguments.date_format or settings.date_format)
+    print(extracts.publish(open_register(spark, settings).read()))
 
 
 def _purge(arguments: argparse.Namespace) -> None:
@@ -100,16 +129,23 @@ def _sql(arguments: argparse.Namespace) -> None:
 
 def _intake(arguments: argparse.Namespace) -> None:
     """Take the new CSV files of an inbox into a raw table, setting aside those with a wrong layout."""
-    csv = CsvFormat(delimiter=arguments.delimiter, encoding=arguments.encoding)
-    new_files = Intake(ExportFolder(build_session(), arguments.inbox, csv), arguments.output).run()
+    new_files = Intake(ExportFolder(build_session(), arguments.inbox, _inbox_format(arguments)), arguments.output).run()
     print(f"{new_files} new files")
 
 
+def _normalize(arguments: argparse.Namespace) -> None:
+    """Store the records of an inbox's CSV files in the standard columns, going by each file's header."""
+    spark = build_session()
+    encodings = spark.read.csv(arguments.encodings, header=True) if arguments.encodings else None
+    inbox = ExportFolder(spark, arguments.inbox, _inbox_format(arguments))
+    print(f"{normalize_exports(inbox, arguments.output, encodings).count()} records")
+
+
 def _watch(arguments: argparse.Namespace) -> None:
     """Run a streaming job over the files that arrive in an inbox."""
     spark = _session_with_rules(arguments.rules)
     if STREAM_JOBS[arguments.stream] is ExportRouter:
-        csv = CsvFormat(not arguments.no_header, arguments.delimiter, arguments.encoding)
+        csv = _inbox_format(arguments)
         job = ExportRouter(spark, arguments.output, session_rules(spark), csv)
         stream = ExportFolder(spark, arguments.inbox, csv).line_stream(MAX_BYTES_PER_BATCH)
     else:
@@ -140,6 +176,16 @@ def _save_or_show(result: DataFrame, path: str | None) -> None:
         result.show(truncate=40)
 
 
+def _inbox_format(arguments: argparse.Namespace) -> CsvFormat:
+    configured = load_settings(arguments.settings).source.csv if arguments.settings else CsvFormat()
+    return _with_csv_options(configured, arguments)
+
+
+def _with_csv_options(csv: CsvFormat, arguments: argparse.Namespace) -> CsvFormat:
+    options = {"header": arguments.header, "delimiter": arguments.delimiter, "encoding": arguments.encoding}
+    return replace(csv, **{name: value for name, value in options.items() if value is not None})
+
+
 def _folder_register(spark: SparkSession, settings: MigrationSettings) -> FolderRegister:
     register = open_register(spark, settings)
     if not isinstance(register, FolderRegister):
@@ -169,6 +215,9 @@ def _parser() -> argparse.ArgumentParser:
         "quarantine": {"help": "the quarantine folder of one run"},
         "fixes": {"help": "a Parquet table of stewards' fixes"},
         "updates": {"help": "a Parquet table of updates"},
+        "sender": {"help": "a source_system, spelt exactly"},
+        "first_day": {"type": date.fromisoformat, "help": "such as 2025-02-03"},
+        "last_day": {"type": date.fromisoformat, "help": "it is included"},
         "steps": {"help": "a folder of .sql files"},
         "inbox": {"help": "the folder that files are delivered to"},
         "output": {"help": "the folder for the job's tables and its progress"},
@@ -178,9 +227,13 @@ def _parser() -> argparse.ArgumentParser:
         "--run-id": {"default": uuid.uuid4().hex, "help": "a stopped run's id, to finish it"},
         "--rules": {"help": "a TOML, JSON or YAML file with rules"},
         "--every": {"help": "such as '1 minute'; without it the job stops once it has caught up"},
-        "--delimiter": {"default": ",", "help": "what separates the fields of CSV files"},
-        "--encoding": {"default": "UTF-8", "type": str.upper, "choices": ENCODINGS, "help": "that of CSV files"},
-        "--no-header": {"action": "store_true", "help": "CSV files start with a record"},
+        "--settings": {"help": "a migration's settings, whose source.csv describes the files"},
+        "--delimiter": {"help": "what separates the fields of CSV files"},
+        "--encoding": {"type": str.upper, "choices": ENCODINGS, "help": "that of CSV files"},
+        "--no-header": {"dest": "header", "action": "store_const", "const": False, "help": "files start with a record"},
+        "--encodings": {"help": "a CSV file with the columns file_name and encoding, for files that differ"},
+        "--date-format": {"help": "a Spark pattern such as dd.MM.yyyy, in place of that in the settings"},
+        "--max-rejected-percent": {"type": float, "default": 20, "help": "hold back deliveries with more rejects"},
         "--set": {"action": "append", "default": [], "help": "a parameter in TOML, such as since=2024-01-01"},
         "--output": {"help": "the folder for what the job itself writes"},
         "--save": {"help": "store the result as a new Parquet table here"},
@@ -192,13 +245,18 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             subparser.add_argument(argument, **known[argument])
 
+    csv_options = ("--delimiter", "--encoding", "--no-header")
     add("migrate", _migrate, "settings", "--run-id")
     add("release", _release, "settings", "quarantine", "fixes", "--run-id")
     add("merge", _merge, "settings", "updates", "--run-id")
+    add("withdraw", _withdraw, "settings", "sender", "first_day", "last_day", "--run-id")
     add("purge", _purge, "settings", "--run-id")
+    add("publish", _publish, "settings", "--date-format", *csv_options)
+    add("gate", _gate, "updates", "output", "--rules", "--max-rejected-percent")
     add("sql", _sql, "settings", "steps", "--set", "--save")
-    add("intake", _intake, "inbox", "output", "--delimiter", "--encoding")
-    add("watch", _watch, "stream", "inbox", "output", "--rules", "--every", "--delimiter", "--encoding", "--no-header")
+    add("intake", _intake, "inbox", "output", "--settings", *csv_options)
+    add("normalize", _normalize, "inbox", "output", "--encodings", "--settings", *csv_options)
+    add("watch", _watch, "stream", "inbox", "output", "--rules", "--every", "--settings", *csv_options)
     add("run", _run, "job", "folder", "--rules", "--output", "--save")
     add("jobs", _jobs)
     return parser

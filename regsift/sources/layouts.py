@@ -18,7 +18,8 @@ _QUOTED_TEXT = '"((?:[^"]++|"")*+)'
 
 def _decoded(text: str) -> Column:
     """A column of undecoded text, read in its row's ``encoding``."""
-    readings = [F.when(F.upper("encoding") == name, CsvFormat(encoding=name).decoded(F.col(text))) for name in ENCODINGS]
+    encoding = F.upper("encoding")
+    readings = [F.when(encoding == name, CsvFormat(encoding=name).decoded(F.col(text))) for name in ENCODINGS]
     return F.coalesce(*readings, F.raise_error(F.concat(F.lit("unsupported encoding "), "encoding")))
 
 
@@ -45,7 +46,7 @@ def detect_layouts(inbox: ExportFolder, encodings: DataFrame | None = None) -> D
     place = {name: F.col(f"places.{name}") for name in SOURCE_HEADERS}
     dropped = F.filter("names", lambda _, index: ~(index + 1).isin(*place.values()))
     return (
-        listed.withColumn("names", F.when(takes_other, other).otherwise(usual))
+        listed.withColumn("names", F.when(takes_other, other).when(header != "", usual).otherwise(F.array()))
         .withColumn("keys", keys)
         .withColumn("places", F.struct(*places))
         .select(

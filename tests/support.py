@@ -1,7 +1,7 @@
 """Building small inputs, and plain Python versions of what the jobs compute. All records are made up."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,6 +37,12 @@ def record(**changes):
     return GOOD_RECORD | changes
 
 
+def update(update_id, sender="portal", day=1, **changes):
+    """An update that arrives in the last second of a day in February 2025."""
+    arrival = datetime(2025, 2, day, 23, 59, 59, tzinfo=UTC)
+    return record(update_id=update_id, source_system=sender, received_at=arrival, **changes)
+
+
 def csv_line(**changes):
     return ",".join(value or "" for value in record(**changes).values())
 

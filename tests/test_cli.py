@@ -4,6 +4,7 @@ import pytest
 
 from regsift import catalog
 from regsift.cli import main
+from regsift.sinks.extracts import Extracts
 from regsift.sinks.folder_table import FolderTable
 from regsift.sinks.register import FolderRegister
 from regsift.sources.tables import table_path
@@ -88,3 +89,29 @@ def test_jobs_lists_each_job_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(catalog.jobs())
     assert all(line.endswith(".") for line in lines)
+
+
+def test_intake_and_normalize_take_the_format_from_a_settings_file(spark, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_text(csv_line().replace(",", "|"))
+    source = {"path": "unused", "csv": {"header": False, "delimiter": "|"}}
+    (tmp_path / "inbox.json").write_text(json.dumps({"source": source, "output": "unused"}))
+    arguments = [str(tmp_path / "inbox"), str(tmp_path / "taken"), "--settings", str(tmp_path / "inbox.json")]
+    assert main(["intake", *arguments]) == main(["normalize", *arguments]) == 0
+    assert capsys.readouterr().out == "1 new files\n1 records\n"
+    for table in ("raw", "records"):
+        stored = FolderTable(spark, str(tmp_path / "taken" / table), "entity_name string")
+        assert stored.read().collect() == [("Harbour Mills Ltd",)]
+
+
+def test_updates_are_gated_and_withdrawn_and_the_register_is_published(spark, tmp_path, inbox):
+    sent = record(update_id=1, source_system="portal", received_at=START, entity_name="Renamed")
+    updates = table_path(write_tables(tmp_path / "data", entity_updates=[sent]), "entity_updates")
+    settings, day = str(tmp_path / "settings.json"), START.date().isoformat()
+    assert main(["gate", updates, str(tmp_path / "gated")]) == 0
+    assert FolderTable(spark, str(tmp_path / "gated" / "target"), "entity_name string").read().count() == 1
+    assert migrate(tmp_path, inbox) == main(["merge", settings, updates]) == 0
+    assert main(["withdraw", settings, "portal", day, day]) == 0
+    assert main(["publish", settings, "--date-format", "d/M/yyyy"]) == 0
+    published = Extracts(spark, str(tmp_path / "out" / "extracts")).read()
+    assert published.select("entity_name", "last_update").collect() == [("Harbour Mills Ltd", "15/6/2022")]
