@@ -67,8 +67,8 @@ def candidate_pairs(profiles: DataFrame, neighbours: int = NEIGHBOURS) -> DataFr
     entries = texts.select("node", blocks).where(F.isnotnull("block"))
     sliced = sort_into_slices(entries, "block", F.struct("order", "node"), ["node"])
     ranked = rank_within(sliced, "block", {"place": []})
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + neighbours))
-    met = ranked.select("block", following.alias("place"), F.col("node").alias("other")).join(ranked, ["block", "place"])
+    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + neighbours)).alias("place")
+    met = ranked.select("block", following, F.col("node").alias("other")).join(ranked, ["block", "place"])
     return met.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct()
 
 

@@ -78,7 +78,8 @@ def _verdicts_on_companies(records: DataFrame, pairs: DataFrame) -> DataFrame:
         return F.when(~is_placeholder, company_key(number, f"{end}.entity_name")).alias(f"{end}_company")
 
     paired = pair_records(pairs.where(F.isnotnull("is_match")), records, ["registration_number", "entity_name"])
-    return paired.select("pair_id", "is_match", company("left"), company("right")).where("left_company != right_company")
+    verdicts = paired.select("pair_id", "is_match", company("left"), company("right"))
+    return verdicts.where("left_company != right_company")
 
 
 def _within_clusters(verdicts: DataFrame, linked: DataFrame) -> DataFrame:

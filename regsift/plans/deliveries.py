@@ -59,10 +59,15 @@ class DeliveryGate:
         self._add(self.held, received, verdicts.where("verdict = 'held'"))
         self._add(self.quarantine, rejected(survivors, *DELIVERY_COLUMNS, rules=self.rules.validation), published)
         self._add(self.target, accepted(survivors, *DELIVERY_COLUMNS), published)
-        log.info("after loading: %d records in the target", self.target.read().count())
 
         stored = _by_delivery(self.target.read()).groupBy("delivery").agg(F.count("*").alias("stored_rows"))
-        return _by_delivery(verdicts).join(stored, "delivery", "left").drop("delivery").fillna(0, ["stored_rows"])
+        report = _by_delivery(verdicts).join(stored, "delivery", "left").drop("delivery").fillna(0, ["stored_rows"])
+        differs = F.expr("stored_rows != if(verdict = 'published', valid_records, 0)")
+        loaded, changed = report.agg(total(F.col("stored_rows")), F.count_if(differs)).first()
+        log.info("after loading: %d records of these deliveries in the target", loaded)
+        if changed:
+            log.warning("%d deliveries are judged otherwise than when they were published, and stay as loaded", changed)
+        return report
 
     @staticmethod
     def _add(table: FolderTable, rows: DataFrame, deliveries: DataFrame) -> None:

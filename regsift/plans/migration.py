@@ -176,7 +176,7 @@ class Migration:
             store_under_run(crosswalk, f"{folder}/id_crosswalk", self.run_time)
 
     def _refuse_late_crosswalk(self) -> NoReturn:
-        raise ValueError(f"run {self.run_id} was loaded without id_crosswalk, so its rows cannot be told from older ones")
+        raise ValueError(f"run {self.run_id} was loaded without id_crosswalk, so its own rows are not known")
 
     def _report(self) -> None:
         store_report(report_rows(self._counters, self.rules.validation), self.settings.folder("reports"), self.run_time)

@@ -59,6 +59,10 @@ class FolderTable:
         """Whether a write under this tag has succeeded."""
         return bool(self._finished(tag))
 
+    def tags(self) -> set[str]:
+        """The tags of all successful writes."""
+        return {name.split("-", 2)[2] for name in self._writes()[1]}
+
     def live_folders(self) -> list[str]:
         """The subfolders that make up the table now. A retention job may remove the data files of all others."""
         live = []

@@ -32,17 +32,19 @@ class UpdateJournal:
             return updates
         return spread_join(updates, self.withdrawn.read(), ["update_id"], "left_anti")
 
-    def note_updates(self, valid_updates: DataFrame, tag: str) -> None:
-        """Keep the cleaned updates of one merge."""
+    def note_updates(self, valid_updates: DataFrame, tag: str) -> DataFrame:
+        """Keep the cleaned updates of one merge, and return those that its first attempt has kept."""
         noted = valid_updates.select("update_id", "source_system", "received_at", *BUSINESS_COLUMNS)
         self.updates.append(noted.distinct(), tag)
+        return self.updates.read_write(tag)
 
     def note_origins(self, merged: DataFrame, tag: str) -> None:
         """Keep the ``previous`` values of the rows that this merge was the first to write."""
         written = merged.where("action != 'kept'").selectExpr("entity_id", "previous AS original")
         self.origins.append(written.join(self.origins.read(), "entity_id", "left_anti"), tag)
 
-    def require_finished_merges(self) -> None:
-        """Fail if a merge stopped between its two notes, since its rows could then not be restored."""
-        if len(self.updates.history()) != len(self.origins.history()):
-            raise RuntimeError("a merge was stopped halfway; finish it under its run id before withdrawing updates")
+    def require_others_finished(self, register: FolderTable, tag: str) -> None:
+        """Fail if a job other than the one with this tag has stopped while journal and register disagree."""
+        stopped = (self.updates.tags() - self.origins.tags()) | (self.withdrawn.tags() - register.tags())
+        if others := sorted(stopped - {tag}):
+            raise RuntimeError(f"{', '.join(others)} was stopped halfway; finish it under its run id first")

@@ -26,16 +26,17 @@ def _decoded(text: str) -> Column:
 def detect_layouts(inbox: ExportFolder, encodings: DataFrame | None = None) -> DataFrame:
     """Per file: its delimiter and encoding, its missing and dropped columns, and whether it is ``set_aside``.
 
-    ``encodings`` tells the ``encoding`` of each ``file_name`` once; other files have that of the inbox. The
-    delimiter is that of the inbox, unless the header has more semicolons. Names match whatever their padding
-    and ASCII case. ``places`` has each source column's first place among the header's ``width`` names,
-    or 0. Files without one of the ``ESSENTIAL_COLUMNS`` are set aside.
+    ``encodings`` tells the ``encoding`` by ``file_name``; other files have that of the inbox, and two encodings
+    for one file are an error. The delimiter is that of the inbox, unless the header has more semicolons. Names
+    match whatever their padding and ASCII case. ``places`` has each source column's first place among the
+    header's ``width`` names, or 0. Files without one of the ``ESSENTIAL_COLUMNS`` are set aside.
     """
     listed = inbox.file_names().join(headers_of(inbox.undecoded_lines(), inbox.csv), "file_name", "left")
     if encodings is None:
         listed = listed.withColumn("encoding", F.lit(inbox.csv.encoding))
     else:
-        listed = listed.join(encodings.select("file_name", "encoding"), "file_name", "left")
+        told = F.concat_ws(" or ", F.collect_set(F.upper("encoding"))).alias("encoding")
+        listed = listed.join(encodings.dropna(subset="encoding").groupBy("file_name").agg(told), "file_name", "left")
     listed = listed.fillna({"header": "", "record_count": 0, "encoding": inbox.csv.encoding})
 
     header = F.regexp_replace(_decoded("header"), rf"\A{BYTE_ORDER_MARK}", "")

@@ -13,7 +13,8 @@ from regsift.sources.exports import CsvFormat
 from tests.support import bag, column, frame, record, write_tables
 
 # Made up to strain the quoting.
-TEXTS = [None, "", " ", '""', '"', "a;b", ' "a" ', "a\\", '\\"', "\\N", "a\nb", "a\r\nb", "a\r", "\t", "#", "株式", "\0"]
+TEXTS = [None, "", " ", '""', '"', "a;b", ' "a" ', "a\\", '\\"', "\\N"]
+TEXTS += ["a\nb", "a\r\nb", "a\r", "\t", "#", "株式", "\0"]
 
 
 def register(spark, *rows):
@@ -39,7 +40,8 @@ def test_only_proper_codes_name_an_extract(spark, tmp_path):
     extracts = Extracts(spark, str(tmp_path))
     codes = ["US", "US", "USA", "us", "U", "US\n", "ÜS", "", None]
     extracts.publish(register(spark, *[{"country_code": code} for code in codes]))
-    assert bag(extracts.read().select("extract_name", "manifest_rows")) == {("US", 2): 2, ("USA", 1): 1, ("other", 6): 6}
+    counted = extracts.read().select("extract_name", "manifest_rows")
+    assert bag(counted) == {("US", 2): 2, ("USA", 1): 1, ("other", 6): 6}
 
 
 def test_only_a_finished_publication_replaces_the_one_before(spark, tmp_path):

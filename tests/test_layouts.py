@@ -14,8 +14,9 @@ from tests.support import HEADER, bag, column, csv_line, frame, write_tables
 
 @pytest.fixture
 def inbox(spark, tmp_path):
+    reordered = ' entitytype ;Note;ENTITYNAME;EntityName\nTrust;x;"Müller; ""A""";other\nCompany'
     contents = {
-        "latin.csv": ' entitytype ;Note;ENTITYNAME;EntityName\nTrust;x;"Müller; ""A""";other\nCompany'.encode("latin-1"),
+        "latin.csv": reordered.encode("latin-1"),
         "wide.csv": '\ufeffEntityName,EntityType\n\n 株式;会社 ,""\n"cut, short\na,b,c\nx"y,"'.encode(),
         "typeless.csv": f"{HEADER.replace('EntityType', 'Kind')}\n{csv_line()}".encode(),
         "blank.csv": b"  \n",
@@ -28,7 +29,7 @@ def inbox(spark, tmp_path):
 
 @pytest.fixture
 def encodings(spark):
-    return frame(spark, [("latin.csv", "iso-8859-1")], "file_name string, encoding string")
+    return frame(spark, [("latin.csv", "iso-8859-1")] * 2, "file_name string, encoding string")
 
 
 def test_fields_are_placed_by_their_header(inbox, encodings, tmp_path):
@@ -45,8 +46,9 @@ def test_fields_are_placed_by_their_header(inbox, encodings, tmp_path):
 
 def test_every_file_is_listed_with_its_layout(inbox, encodings):
     layouts = {row.file_name: row for row in detect_layouts(inbox, encodings).collect()}
-    assert {name: (row.delimiter, row.encoding, row.dropped_columns, row.set_aside) for name, row in layouts.items()} == {
-        "latin.csv": (";", "iso-8859-1", ["Note", "EntityName"], False),
+    found = {name: (row.delimiter, row.encoding, row.dropped_columns, row.set_aside) for name, row in layouts.items()}
+    assert found == {
+        "latin.csv": (";", "ISO-8859-1", ["Note", "EntityName"], False),
         "wide.csv": (",", "UTF-8", [], False),
         "typeless.csv": (",", "UTF-8", ["Kind"], True),
         "blank.csv": (",", "UTF-8", [], True),

@@ -73,7 +73,8 @@ def test_chains_of_verdicts_merge_unless_one_contradicts_them(spark):
     chain = [("1", "2", True), ("2", "1", True), ("3", "2", True)]
     triangle = [("4", "5", True), ("5", "6", True), ("6", "4", False)]
     ignored = [("1", "8", False), ("1", "7", True), ("3", "4", None), ("3", "5", False), ("1", "9", True)]
-    pairs = frame(spark, [(n, *pair) for n, pair in enumerate(chain + triangle + ignored)], TABLE_SCHEMAS["reviewed_pairs"])
+    numbered = [(n, *pair) for n, pair in enumerate(chain + triangle + ignored)]
+    pairs = frame(spark, numbered, TABLE_SCHEMAS["reviewed_pairs"])
     outcome = merge_by_verdicts(clean_records(spark, *rows, BLANK_RECORD | {"entity_id": "9"}), pairs)
     assert sorted(outcome.companies.drop("key_kind", "kept_kind").collect()) == [
         *[(number, "merged", 3, "A3") for number in ("A1", "A2", "A3")],
