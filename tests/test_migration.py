@@ -55,10 +55,12 @@ def test_a_run_loads_quarantines_and_reports(spark, settings, tmp_path):
     assert migration.quarantine.path.startswith(str(tmp_path / "stewards"))
     assert column(migration.quarantine.read(), "rejection_reasons") == ["Invalid entity type"]
     assert audit_copy(spark, settings.folder("audit"), migration.run_time).read().count() == 3
-    changes, removed = (
-        FolderTable(spark, f"{settings.folder('audit')}/{name}", "entity_id string").read() for name in AUDIT_TRAILS[1:]
+    changes, removed, crosswalk = (
+        FolderTable(spark, f"{settings.folder('audit')}/{name}", "entity_id string, source_id string").read()
+        for name in AUDIT_TRAILS[1:]
     )
     assert (changes.count(), column(removed, "entity_id")) == (6, ["2"])
+    assert sorted(column(crosswalk, "source_id")) == ["1", "2", "4"]
     assert reported(spark, settings, "summary") == SUMMARY
     fixes = reported(spark, settings, "fixes")
     assert (fixes["null_handling_count"], fixes["status_standardizations"]) == (1, 1)
