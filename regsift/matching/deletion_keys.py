@@ -8,10 +8,11 @@ Where numbers are given out in sequence, hundreds still share each key. So the t
 under a key are split further, by the places of their deletions and by the length of their companion.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regsift.functions.similarity import letter_sketch, missing_letters
+from regsift.operators.skew import shuffle_width
 from regsift.workspace import materialize
 
 MAX_LENGTH = 16
@@ -45,29 +46,44 @@ def collisions(texts: DataFrame) -> DataFrame:
 
 
 def _shared_keys(texts: DataFrame) -> DataFrame:
-    """The keys that several texts have. Among scattered numbers those are few."""
-    keys = _with_deletions(texts).selectExpr(
-        "xxhash64(scope, rest) AS key", "id", "cuts", "length - length(rest) AS depth", "companion IS NULL AS alone"
+    """The keys that several texts have, by ``text_key``. Among scattered numbers those are few.
+
+    A text makes its keys once, however many rows have it. Those rows meet under the key without deletions.
+    """
+    # Texts are few bytes but many keys, so adaptive execution must not merge their partitions.
+    alike = texts.repartition(shuffle_width(texts), "scope", "text").groupBy("scope", "text", "length", "edits")
+    distinct = alike.agg((F.count("*") > 1).alias("repeated"), F.max(F.isnull("companion")).alias("alone"))
+    keys = _with_deletions(distinct.withColumn("text_key", _text_key())).selectExpr(
+        "xxhash64(scope, rest) AS key", "text_key", "cuts", "length - length(rest) AS depth", "repeated", "alone"
     )
     same_key = Window.partitionBy("key")
     deepest, shallowest = F.max("depth").over(same_key), F.min("depth").over(same_key)
     described = keys.withColumns(
         {
-            "is_shared": F.min("id").over(same_key) < F.max("id").over(same_key),
+            "is_shared": F.min("text_key").over(same_key) < F.max("text_key").over(same_key),
             "deepest": deepest,
             "is_mixed": (shallowest < deepest) | F.max("alone").over(same_key),
         }
     )
-    return described.where("is_shared").drop("is_shared", "alone")
+    return described.where("is_shared OR (repeated AND depth = 0)").drop("is_shared", "repeated", "alone")
+
+
+def _text_key() -> Column:
+    return F.xxhash64("scope", "text").alias("text_key")
 
 
 def _with_companions(keys: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the companion's ``sketch``, the ``budget`` of edits that the deletions leave it, and its ``length_class``."""
-    companions = texts.select("id", "side", "length", "edits", "tolerance", "companion_tolerance", "companion")
-    companions = companions.withColumns({"sketch": letter_sketch(F.col("companion")), "size": F.length("companion")})
+    companions = texts.select(
+        *["id", "side", "length", "edits", "tolerance", "companion_tolerance"],
+        _text_key(),
+        letter_sketch(F.col("companion")).alias("sketch"),
+        F.length("companion").alias("size"),
+    )
     left = f"companion_tolerance * greatest(1 - depth / greatest(length, 1) / tolerance, 0) + {_FLOAT_SLACK}"
-    return keys.join(companions, "id").selectExpr(
-        *keys.columns,
+    return keys.join(companions, "text_key").selectExpr(
+        *keys.drop("text_key").columns,
+        "id",
         "side",
         "edits",
         "sketch",

@@ -24,6 +24,8 @@ from regsift.workspace import materialize
 
 # Numbers with up to this many names have them compared directly; more go through a keyed join.
 FEW_NAMES = 32
+# The same for the numbers of one name. Each would have hundreds of keys.
+FEW_NUMBERS = 32
 
 _LONGEST_POSSIBLE_TEXT = 2**31
 
@@ -102,11 +104,20 @@ def _close_numbers(spellings: DataFrame, weights: _Weights) -> DataFrame:
 
     loss_beside_other_name = max(0.0, weights.allowed_loss - weights.name / _LONGEST_POSSIBLE_TEXT)
     texts = search(entries, F.lit(""), loss_beside_other_name).union(
-        search(namesakes, F.col("name"), weights.allowed_loss)
+        search(namesakes.where(F.col("holders") > FEW_NUMBERS), F.col("name"), weights.allowed_loss)
     )
     ends = [f"struct({end}.side, {end}.text AS number, {end}.companion AS name) AS {end}" for end in ("left", "right")]
-    hubs = entries.where("name IS NULL AND side = 0")
-    return close_pairs(texts).selectExpr(*ends).union(hubs.selectExpr("struct(*) AS left", "struct(*) AS right"))
+    hubs = entries.where("name IS NULL AND side = 0").selectExpr("struct(*) AS left", "struct(*) AS right")
+    rare_names = _close_namesakes(namesakes.where(F.col("holders") <= FEW_NUMBERS), weights)
+    return close_pairs(texts).selectExpr(*ends).union(hubs).union(rare_names)
+
+
+def _close_namesakes(spellings: DataFrame, weights: _Weights) -> DataFrame:
+    """The pairs with one name and close numbers, among spellings whose name has at most ``FEW_NUMBERS``."""
+    left, right = (spellings.selectExpr("name", f"struct(side, number, name) AS {end}") for end in ("left", "right"))
+    pairs = left.join(right.hint("merge"), "name").where("left.side + right.side = 0 AND left < right")
+    edits = F.floor(weights.allowed_loss * longer_length("left.number", "right.number") / weights.number)
+    return pairs.where(distance_within("left.number", "right.number", edits) >= 0).select("left", "right")
 
 
 def _close_names(spellings: DataFrame, hub_pairs: DataFrame, weights: _Weights, exact: bool) -> DataFrame:

@@ -54,6 +54,7 @@ def test_the_edit_join_finds_exactly_the_close_pairs(spark, monkeypatch, sides,
 )
 def test_fuzzy_pairs_are_exactly_those_that_reach_the_threshold(spark, monkeypatch, name_weight, threshold, few_names):
     monkeypatch.setattr(fuzzy, "FEW_NAMES", few_names)
+    monkeypatch.setattr(fuzzy, "FEW_NUMBERS", few_names)
     rng, spellings = random.Random(9), set()
     for number_length, name_length in [(4, 8), (8, 16), (12, 8), (12, 24), (13, 40), (20, 16)]:
         numbers, names = family(rng, number_length, 7, "1234"), family(rng, name_length, 5, ascii_uppercase)
