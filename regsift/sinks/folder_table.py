@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from regsift import files
 
+FOLD_AFTER = 16
+
 _DIGITS = 8
 _MANIFEST = "_manifest.json"
 
@@ -51,6 +53,20 @@ class FolderTable:
         """Add rows. Returns False, without computing them, if this tag was written before."""
         return self._write(rows, "append", tag)
 
+    def append_folding(self, rows: DataFrame, tag: str) -> bool:
+        """Add rows like ``append``, to a table that gets many small writes and is only read whole.
+
+        Every 16th write takes in the 15 before it, every 256th also the 15 such folds before those,
+        and so on. Both the live subfolders and the rewrites of a row grow with the logarithm of the writes.
+        """
+        writes, taken_in = len(self.history()) + 1, 0
+        while writes % FOLD_AFTER == 0:
+            writes, taken_in = writes // FOLD_AFTER, taken_in + FOLD_AFTER - 1
+        if not taken_in:
+            return self.append(rows, tag)
+        earlier = self.spark.read.schema(self.schema).parquet(*self.live_folders()[:taken_in])
+        return self._write(earlier.unionByName(rows), f"fold{taken_in}", tag)
+
     def replace(self, rows: DataFrame, tag: str) -> bool:
         """Make the rows the table's whole content. They may be computed from the table itself."""
         return self._write(rows, "full", tag)
@@ -66,11 +82,14 @@ class FolderTable:
     def live_folders(self) -> list[str]:
         """The subfolders that make up the table now. A retention job may remove the data files of all others."""
         live = []
-        for folder in self.history():
+        for folder in reversed(self.history()):
+            kind = folder.rpartition("/")[2].split("-")[1]
+            if kind == "full":
+                live.clear()
+            elif kind != "append":
+                del live[-int(kind.removeprefix("fold")) :]
             live.append(folder)
-            if folder.rpartition("/")[2].split("-")[1] == "full":
-                break
-        return live
+        return live[::-1]
 
     def history(self) -> list[str]:
         """The subfolders of all successful writes, latest first."""
@@ -82,7 +101,8 @@ class FolderTable:
             if files.exists(self.spark, f"{self.path}/{_MANIFEST}"):
                 manifest = json.loads(files.read_text(self.spark, f"{self.path}/{_MANIFEST}"))
                 return manifest["attempt"], self._successful([manifest["attempt"]]) + manifest["earlier"]
-        attempts = list(files.names_from_last(self.spark, f"{self.path}/{'[0-9]' * _DIGITS}-{{append,full}}-*"))
+        pattern = f"{self.path}/{'[0-9]' * _DIGITS}-{{append,full,fold[1-9]*}}-*"
+        attempts = list(files.names_from_last(self.spark, pattern))
         return max(attempts, default="0"), self._successful(attempts)
 
     def _successful(self, attempts: list[str]) -> list[str]:

@@ -30,8 +30,9 @@ class _Router(StreamJob):
     def store(self, batch: DataFrame, tag: str) -> bool:
         batch.persist()
         try:
-            staged = self.staging.append(accepted(batch, *self.origin, "entity_id"), tag)
-            quarantined = self.quarantine.append(rejected(batch, *self.origin, rules=self.rules.validation), tag)
+            staged = self.staging.append_folding(accepted(batch, *self.origin, "entity_id"), tag)
+            refused = rejected(batch, *self.origin, rules=self.rules.validation)
+            quarantined = self.quarantine.append_folding(refused, tag)
         finally:
             batch.unpersist()
         return staged or quarantined

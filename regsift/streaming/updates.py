@@ -31,7 +31,7 @@ class ResendFilter(StreamJob):
         return drop_copies(stream.select("source_system", "changed_at", *SOURCE_COLUMNS, digest), "digest")
 
     def store(self, batch: DataFrame, tag: str) -> bool:
-        return self.changes.append(batch.drop("digest"), tag)
+        return self.changes.append_folding(batch.drop("digest"), tag)
 
 
 class BestRecordKeeper(StreamJob):
@@ -96,6 +96,6 @@ class UpdateClassifier(StreamJob):
     def store(self, batch: DataFrame, tag: str) -> bool:
         batch.persist()
         try:
-            return self.verdicts.append(classify_updates(batch, self.current, row_count=batch.count()), tag)
+            return self.verdicts.append_folding(classify_updates(batch, self.current, row_count=batch.count()), tag)
         finally:
             batch.unpersist()

@@ -1,7 +1,10 @@
 import uuid
+from contextlib import nullcontext
 from datetime import UTC, date, datetime, timedelta
+from threading import Barrier
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from regsift import files
@@ -11,6 +14,7 @@ from regsift.queries.inputs import stages
 from regsift.queries.register import EMBEDDED_DATABASE_URL, append_to_entity_table
 from regsift.schema import BUSINESS_COLUMNS, DATE_COLUMNS, QUARANTINE_COLUMNS, REGISTER_SCHEMA, UPDATE_SCHEMA
 from regsift.settings import REGISTER_SETTING
+from regsift.sinks import folder_table, jdbc
 from regsift.sinks.csv_copies import quarantine_copy
 from regsift.sinks.folder_table import FolderTable
 from regsift.sinks.jdbc import Database, JdbcRegister
@@ -75,6 +79,23 @@ def test_a_table_outlives_its_manifest(spark, tmp_path, torn):
     assert sorted(column(table.read(), "id")) == [0, 1]
 
 
+def test_folding_keeps_every_row_in_few_folders_despite_failures_and_replays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_table, "FOLD_AFTER", 3)
+    table, folders = FolderTable(spark, str(tmp_path), "id bigint"), []
+    for batch in range(13):
+        if batch == 8:
+            with pytest.raises(Exception, match="broken"):
+                table.append_folding(spark.range(1).selectExpr("bigint(raise_error('broken')) AS id"), "batch-8")
+            assert sorted(column(table.read(), "id")) == list(range(8))
+        assert table.append_folding(spark.range(batch, batch + 1, numPartitions=1), f"batch-{batch}")
+        assert not table.append_folding(spark.range(5), f"batch-{batch // 2}")
+        folders.append(len(table.live_folders()))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3]
+    assert sorted(column(table.read(), "id")) == list(range(13))
+    (tmp_path / "_manifest.json").write_text("")
+    assert sorted(column(table.read(), "id")) == list(range(13)) and len(table.live_folders()) == 3
+
+
 @pytest.mark.parametrize("tag", ["", "..", "a/b", "*"])
 def test_tags_cannot_leave_the_tables_folder(spark, tmp_path, tag):
     with pytest.raises(ValueError, match="folder name"):
@@ -123,6 +144,45 @@ def test_a_load_that_stops_between_ranges_is_finished_without_doubles(spark, mon
     assert sorted(column(register.read(), "entity_name")) == names
 
 
+def test_ranges_that_move_at_the_same_time_arrive_once(spark, monkeypatch):
+    register, names = database_register(spark, rows_per_transaction=3), list("ABCDEFGHIJKL")
+    statement, all_open, started = register.move_statement, Barrier(4, timeout=60), set()
+
+    def once_all_are_open(staging, columns, number, has_repeats):
+        if number not in started:
+            started.add(number)
+            all_open.wait()
+        return statement(staging, columns, number, has_repeats)
+
+    monkeypatch.setattr(Database, "parallel_moves", lambda database: 4)
+    monkeypatch.setattr(register, "move_statement", once_all_are_open)
+    assert register.append(companies(spark, *names).coalesce(1), "one")
+    assert sorted(column(register.read(), "entity_name")) == names
+
+
+@pytest.mark.parametrize(
+    ("state", "failures", "attempts", "stored"),
+    [("40001", 2, 3, 1), ("40001", 99, jdbc.MOVE_ATTEMPTS, 0), ("23505", 1, 1, 0)],
+    ids=["deadlock", "endless deadlock", "other error"],
+)
+def test_only_a_conflict_is_tried_again(spark, monkeypatch, state, failures, attempts, stored):
+    register, tried = database_register(spark), []
+    note = register._note_statement
+
+    def fail_after_the_insert(step):
+        if step == "one\x000":
+            tried.append(step)
+            if len(tried) <= failures:
+                raise Py4JJavaError("made up", spark._jvm.java.sql.SQLException("made up", state))
+        return note(step)
+
+    monkeypatch.setattr(jdbc, "FIRST_PAUSE_SECONDS", 0)
+    monkeypatch.setattr(register, "_note_statement", fail_after_the_insert)
+    with nullcontext() if stored else pytest.raises(Py4JJavaError):
+        register.append(companies(spark, "Only").coalesce(1), "one")
+    assert (len(tried), register.size_and_last_id()[0]) == (attempts, stored)
+
+
 def test_a_load_of_many_large_ranges_arrives_whole(spark):
     register = database_register(spark)
     blanks = [f"{'date' if name in DATE_COLUMNS else 'string'}(NULL) AS {name}" for name in BUSINESS_COLUMNS[1:]]

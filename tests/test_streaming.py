@@ -2,11 +2,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from regsift.schema import UPDATE_SCHEMA
+from regsift.schema import REGISTER_SCHEMA, UPDATE_SCHEMA
+from regsift.sinks import folder_table
 from regsift.sinks.folder_table import FolderTable
 from regsift.streaming.job import STATE_STORE_CONF, MergingTable, read_feed
 from regsift.streaming.routing import UpdateRouter
-from regsift.streaming.updates import BestRecordKeeper, QualityMonitor, ResendFilter
+from regsift.streaming.updates import BestRecordKeeper, QualityMonitor, ResendFilter, UpdateClassifier
 from tests.odd_tables import START
 from tests.support import bag, column, frame, record
 
@@ -66,6 +67,19 @@ def test_only_a_better_update_replaces_the_stored_one(spark, tmp_path, feed):
     assert winners == [(5, True), (6, False), (6, False)]
 
 
+def test_appended_tables_are_folded_as_batches_arrive(spark, tmp_path, feed, monkeypatch):
+    monkeypatch.setattr(folder_table, "FOLD_AFTER", 2)
+    router, resends = UpdateRouter(spark, str(tmp_path / "routes")), ResendFilter(spark, str(tmp_path / "resends"))
+    classifier = UpdateClassifier(spark, str(tmp_path / "classes"), frame(spark, [], REGISTER_SCHEMA))
+    for first in (1, 3):
+        valid = record(update_id=first, entity_name=f"Mill {first}")
+        stream = feed(valid, valid | {"update_id": first + 1, "entity_type": None})
+        for job in (router, resends, classifier):
+            job.catch_up(stream)
+    tables = [router.staging, router.quarantine, resends.changes, classifier.verdicts]
+    assert [(table.read().count(), len(table.live_folders())) for table in tables] == [(2, 1), (2, 1), (4, 1), (4, 1)]
+
+
 def test_compaction_keeps_the_content_and_ignores_replays(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
