@@ -5,16 +5,18 @@ an insult is not taken for using it. A hit near a form of address or near anothe
 A logistic model turns these counts into a score. ``toxicity_training`` learns terms and weights.
 """
 
+import json
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regsift import files
 from regsift.llm import arrays
 from regsift.llm.corpus import carried, restored, whole_text
 from regsift.llm.lexicon import NO_MATCH, shared_lexicon
@@ -69,6 +71,19 @@ class ToxicityModel:
     weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
     bias: float = PRIOR_BIAS
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a JSON file, in which its terms can be read and amended."""
+        content = asdict(self) | {"weights": dict(zip(PRIOR_WEIGHTS, self.weights))}
+        files.write_text(spark, path, json.dumps(content, ensure_ascii=False, indent=1))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that ``save`` has written. Words that were added by hand are normalized."""
+        content = json.loads(files.read_text(spark, path))
+        terms, harmless = (normalized(pa.array(content[name], pa.string())) for name in ("terms", "harmless"))
+        weights = tuple(content["weights"][name] for name in PRIOR_WEIGHTS)
+        return cls(tuple(filter(None, terms.to_pylist())), tuple(harmless.to_pylist()), weights, content["bias"])
+
     def _count(self, texts: pa.Array) -> pa.Array:
         words, offsets = arrays.split_words(texts)
         numbered = words.dictionary_encode()

@@ -51,6 +51,16 @@ def test_context_ends_with_the_document(spark):
     assert score_toxicity(docs, ToxicityModel(INSULTS)).collect()[1].evidence == (1, 0, 0, 0, 0, 1)
 
 
+def test_a_saved_model_comes_back_and_takes_terms_added_by_hand(spark, tmp_path):
+    model = ToxicityModel(("zörk", "wuzzock"), weights=(5.0, 4.0, 0.5, 2.0, 1.0, -0.25), bias=-2.5)
+    path = tmp_path / "model.json"
+    model.save(spark, str(path))
+    assert ToxicityModel.load(spark, str(path)) == model
+    amended = tmp_path / "amended.json"
+    amended.write_bytes(path.read_bytes().replace(b'"wuzzock"', b'"wuzzock", "Quaxwhiffle!", "?"'))
+    assert ToxicityModel.load(spark, str(amended)).terms == ("zörk", "wuzzock", "quaxwhiffle")
+
+
 def test_a_trained_model_catches_misspellings_that_it_never_saw(spark):
     rng = random.Random(10)
 
