@@ -2,11 +2,18 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last
 return the columns they were given. An empty table passes through every stage.
+
+    python corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regsift import files
 from regsift.llm import bpe
 from regsift.llm.corpus import carried, read_corpus_table, restored, whole_text
 from regsift.llm.mixing import mix_sources
@@ -14,6 +21,8 @@ from regsift.llm.quality import keep_good_documents
 from regsift.llm.simhash import drop_near_duplicates
 from regsift.llm.suffix_dedup import remove_repeated_bytes
 from regsift.llm.workers import prepare_workers
+from regsift.session import build_session
+from regsift.sinks.folder_table import FolderTable
 from regsift.workspace import materialize
 
 
@@ -69,9 +78,50 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is stored as Parquet in the shared folder."""
+def _claim(spark: SparkSession, output: str, sf_dir: str) -> None:
+    """Note the input of an output folder, and refuse one whose stages were made from another."""
+    note = f"{output}/_input.txt"
+    earlier = files.read_text(spark, note) if files.exists(spark, note) else ""
+    if not earlier:
+        files.write_text(spark, note, sf_dir)
+    elif earlier.rstrip("/") != sf_dir.rstrip("/"):
+        raise ValueError(f"{output} holds the stages of {earlier}; choose a new folder for {sf_dir}")
+
+
+def _stored_once(spark: SparkSession, compute: Callable[[], DataFrame], path: str) -> DataFrame:
+    """The table at the path. It is computed only if no earlier attempt has finished it."""
+    table = FolderTable(spark, path, schema="")
+    if not table.has("result"):
+        table.replace(compute(), "result")
+    return spark.read.parquet(*table.live_folders())
+
+
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``. Each result is stored as Parquet and read again.
+
+    Without ``output``, the results are in the shared folder until the application ends. With it they
+    stay there, and a run that was stopped goes on after its last finished stage.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
+    if output:
+        _claim(spark, output, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        compute = partial(stage, spark, docs, sf_dir)
+        docs = _stored_once(spark, compute, f"{output}/{name}") if output else materialize(compute(), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage has left and where they are."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the stages' results; name it again to resume")
+    options, spark = parser.parse_args(arguments), build_session()
+    run(spark, options.tables, options.output)
+    for name, _ in STAGES:
+        (folder,) = FolderTable(spark, f"{options.output}/{name}", schema="").live_folders()
+        print(f"{name}: {spark.read.parquet(folder).count()} rows in {folder}")
+
+
+if __name__ == "__main__":
+    main()
