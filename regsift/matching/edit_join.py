@@ -6,6 +6,9 @@ propose candidates by id, which are then measured. Where a few pairs may be miss
 ``band_keys`` instead, whose work grows far more slowly.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,13 +42,7 @@ def close_pairs(texts: DataFrame, exact: bool = True) -> DataFrame:
     With side 0, ``left`` has the smaller text. Without ``exact`` some pairs may be missing, but none is wrong.
     """
     rows = materialize(numbered(texts), "texts")
-    pairs = deletion_keys.candidates(rows.where("length < long_from"))
-    if not rows.where("length >= long_from").isEmpty():
-        partners = rows.where("length >= long_from - int(long_from * edit_rate)")
-        if exact:
-            pairs = pairs.union(chunk_keys.candidates(partners))
-        else:
-            pairs = pairs.union(band_keys.candidates(partners)).distinct()
+    pairs = _candidates(rows, exact)
     for end in "ab":
         pairs = pairs.join(rows.selectExpr(f"id AS {end}_id", f"row AS {end}", f"edits AS {end}_edits"), f"{end}_id")
     a_first = F.expr("a.side < b.side OR (a.side = b.side AND a.text < b.text)")
@@ -56,6 +53,19 @@ def close_pairs(texts: DataFrame, exact: bool = True) -> DataFrame:
     ).where("distance >= 0 AND left.scope <=> right.scope")
 
 
+def _candidates(rows: DataFrame, exact: bool) -> DataFrame:
+    """The proposals for short and for long texts. Each search stores its keys first, so they run side by side."""
+    search_short = inheritable_thread_target(rows.sparkSession)(deletion_keys.candidates)
+    with ThreadPoolExecutor(1) as pool:
+        short = pool.submit(search_short, rows.where("length < long_from"))
+        if rows.where("length >= long_from").isEmpty():
+            return short.result()
+        partners = rows.where("length >= long_from - int(long_from * edit_rate)")
+        if exact:
+            return chunk_keys.candidates(partners).union(short.result())
+        return band_keys.candidates(partners).union(short.result()).distinct()
+
+
 def numbered(texts: DataFrame) -> DataFrame:
     """Add an ``id``, the text's ``length`` and allowed ``edits``, and ``long_from``, the length of long texts.
 

@@ -18,7 +18,7 @@ from regsift.functions.text import lookup_key, real_number
 from regsift.matching.components import describe_components
 from regsift.matching.edit_join import close_pairs
 from regsift.operators.grouping import as_rows, best_per_group
-from regsift.operators.skew import spread_join, with_group_aggregates
+from regsift.operators.skew import shuffle_width, spread_join, with_group_aggregates
 from regsift.rules import MatchRules
 from regsift.workspace import materialize
 
@@ -156,10 +156,13 @@ def _within_allowed_loss(candidates: DataFrame, weights: _Weights) -> DataFrame:
     )
     loss_left = f"{weights.allowed_loss} * number_length - {weights.number} * number_edits"
     name_budget = F.expr(f"({loss_left}) * name_length DIV ({weights.name} * number_length)")
+    # As a generator the distance is computed once, in all partitions, and not again in a filter below the shuffle.
+    name_edits = F.explode(F.array(distance_within("left.name", "right.name", name_budget)))
     return (
-        measured.withColumn("name_edits", distance_within("left.name", "right.name", name_budget))
-        .where("name_edits >= 0")
+        measured.repartition(shuffle_width(measured), "left", "right")
         .distinct()
+        .withColumn("name_edits", name_edits)
+        .where("name_edits >= 0")
         .selectExpr(
             "left",
             "right",
