@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,8 @@ def deduplicate(records: DataFrame, rules: DedupRules = DedupRules(), summed: Se
     """
     if rules.strategy == "surviving_ids":
         survivors = _by_surviving_ids(records, rules, summed)
+    elif rules.strategy == "fuzzy_match":
+        survivors = _by_similar_spellings(records, rules, summed)
     else:
         survivors = _keep_best(_with_group(records, rules), preference(records, rules.keep), summed)
     return survivors.selectExpr(*[f"`{name}`" for name in records.columns], "group_rows")
@@ -85,12 +88,6 @@ def compare_preferences(records: DataFrame, preferences: Sequence[str]) -> DataF
 
 def _with_group(records: DataFrame, rules: DedupRules) -> DataFrame:
     """Add ``_group``, a text that the strategy's duplicates share; it is null for records that are never merged."""
-    if rules.strategy == "fuzzy_match":
-        group = spelling_key("group.number", "group.name").alias("_group")
-        groups = match_groups(records, rules.match).select("spelling", group)
-        return spread_join(with_spelling(records), groups, ["spelling"]).select(
-            *records.columns, F.coalesce("_group", company_key(real_number("registration_number"))).alias("_group")
-        )
     company, spelling = company_key(), spelling_key("registration_number", "entity_name")
     keys = {"composite": company, "exact_match": spelling, "number_and_name": F.coalesce(spelling, company)}
     return records.withColumn("_group", keys[rules.strategy])
@@ -111,6 +108,26 @@ def _keep_best(
     return best.selectExpr("*", f"explode(array_repeat(true, {repeats})) AS _repeat").withColumns(shares)
 
 
+def _by_similar_spellings(records: DataFrame, rules: DedupRules, summed: Sequence[str]) -> DataFrame:
+    """Records are shuffled once, by spelling. Only the best ones of spellings that have a match go on to a group."""
+    criteria, spelled = preference(records, rules.keep), with_spelling(records)
+    spelling, group = (spelling_key(f"{name}.number", f"{name}.name") for name in ("spelling", "group"))
+    groups = match_groups(records, rules.match).where("group_spellings > 1")
+    groups = groups.select(spelling.alias("_spelling"), group.alias("_group"))
+
+    keyed = spelled.where(F.isnotnull("spelling")).withColumn("_spelling", spelling)
+    best = best_per_group(keyed, ["_spelling"], criteria, records.columns, summed).join(groups, "_spelling", "left")
+    # A generator keeps the filters below out of the join, so that both branches read one and the same shuffle.
+    best = best.withColumn("_group", F.explode(F.array("_group")))
+    matched = best.where(F.isnotnull("_group")).withColumnRenamed("group_rows", "_rows")
+    merged = best_per_group(matched, ["_group"], criteria, records.columns, [*summed, "_rows"])
+
+    exact_key = company_key(real_number("registration_number")).alias("_group")
+    others = _keep_best(spelled.where(F.isnull("spelling")).select(*records.columns, exact_key), criteria, summed)
+    parts = (best.where(F.isnull("_group")), merged.withColumn("group_rows", F.col("_rows")), others)
+    return reduce(DataFrame.union, [part.select(*records.columns, "group_rows") for part in parts])
+
+
 def _by_surviving_ids(records: DataFrame, rules: DedupRules, summed: Sequence[str]) -> DataFrame:
     # A company's best record is also the best of its own spelling, so it is among the candidates.
     candidates = materialize(deduplicate(records, replace(rules, strategy="exact_match"), summed), "candidates")

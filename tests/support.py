@@ -1,5 +1,6 @@
 """Building small inputs, and plain Python versions of what the jobs compute. All records are made up."""
 
+import json
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from regsift.operators.cleansing import cleanse
 from regsift.schema import SOURCE_HEADERS, SOURCE_SCHEMA
 from regsift.sources.tables import TABLE_SCHEMAS, table_path
+from regsift.workspace import materialize
 
 HEADER = ",".join(SOURCE_HEADERS.values())
 
@@ -95,6 +97,39 @@ def largest_partition(rows):
     return max(column(rows.groupBy(F.spark_partition_id()).count(), "count"))
 
 
+def shuffled_bytes(spark, job, folder):
+    """The bytes shuffled while the job builds a DataFrame and its rows are computed, by an event log in the folder."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        job().write.format("noop").mode("overwrite").save()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "events").open() as lines:
+        tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
+def unrelated_records(spark, count):
+    """Stored, cleaned records with scattered numbers and names, each of a company of its own."""
+    own_values = {
+        "entity_id": F.expr("string(id)"),
+        "entity_name": F.expr("upper(base64(unhex(sha1(string(id)))))"),
+        "registration_number": F.expr("concat('AB', 1000000000 + pmod(xxhash64(id), 9000000000))"),
+        "contact_email": F.expr("concat('desk@', md5(string(id)), '.test')"),
+    }
+    records = spark.range(count).crossJoin(clean_records(spark, record())).withColumns(own_values)
+    return materialize(records.drop("id"), "records")
+
+
 def levenshtein(left, right):
     previous = list(range(len(right) + 1))
     for row, a in enumerate(left, start=1):

@@ -132,6 +132,18 @@ def test_numbers_given_out_in_sequence_meet_few_others(spark):
     assert deletion_keys.collisions(materialize(numbered(numbers), "texts")).count() < 400 * 3000
 
 
+def test_crowded_endings_are_split_without_losing_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(deletion_keys, "KEYS_PER_BUCKET", 1500)
+    rng = random.Random(4)
+    texts = sorted({f"{text}B01" for _ in range(12) for text in family(rng, 10, 12, "0123456789")})
+    expected = {pair: 1 for pair in combinations(texts, 2) if similarity(*pair) >= Fraction(3, 4)}
+    rows = frame(spark, [(0, 0, text, 0.25) for text in texts], "scope int, side int, text string, tolerance double")
+    assert bag(close_pairs(rows).selectExpr("left.text AS a", "right.text AS b")) == expected
+
+    placed, _ = deletion_keys.in_buckets(materialize(numbered(rows).where("length < long_from"), "texts"))
+    assert max(bag(placed.select("bucket")).values()) < len(texts)
+
+
 def test_components_follow_long_chains_stars_and_cycles(spark):
     rng = random.Random(2)
     edges = [(node, node + 1) for node in range(150)] + [(200, node) for node in range(200, 260)]
