@@ -10,6 +10,7 @@ from regsift.functions.similarity import longer_length, similarity
 from regsift.functions.text import real_number
 from regsift.operators.dedup import preference
 from regsift.operators.grouping import best_per_group
+from regsift.operators.sieve import sift
 from regsift.operators.skew import spread_join
 from regsift.schema import BUSINESS_COLUMNS, SOURCE_COLUMNS
 
@@ -24,11 +25,14 @@ AGREEMENT_LEVELS = {name: ("equal", "different") for name in BUSINESS_COLUMNS} |
 def pair_records(pairs: DataFrame, records: DataFrame, columns: Sequence[str] = BUSINESS_COLUMNS) -> DataFrame:
     """Each pair whose two source ids are known, with the best record of each id as ``left`` and ``right``.
 
-    Both ends are looked up in one join, so the records are reduced and shuffled only once.
+    Both ends are looked up in one join, so the records are reduced and shuffled only once, and most
+    of those that no pair names are not shuffled at all.
     """
     carried = list(dict.fromkeys([*SOURCE_COLUMNS, *columns]))
-    best = best_per_group(records.where(F.isnotnull("entity_id")), ["entity_id"], preference(records), carried)
     ends = pairs.unpivot(["pair_id", "is_match"], ["left_entity_id", "right_entity_id"], "end", "entity_id")
+    id_hash = F.xxhash64("entity_id")
+    named, _ = sift(records.where(F.isnotnull("entity_id")), id_hash, ends.select(id_hash.alias("hash")))
+    best = best_per_group(named, ["entity_id"], preference(records), carried)
     found = spread_join(ends, best.select("entity_id", F.struct(*columns).alias("record")), ["entity_id"], "inner")
     sides = [F.max(F.when(F.col("end").startswith(end), F.col("record"))).alias(end) for end in ("left", "right")]
     return found.groupBy("pair_id", "is_match").agg(*sides).dropna(subset=["left", "right"])

@@ -6,23 +6,30 @@ grows in step with the records, however large a block is. A company with many pr
 chains of neighbours. The matcher scores the candidates, and chains of matches are the companies.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regsift.functions.entity import company_key
+from regsift.functions.numbers import total
+from regsift.functions.ordering import sort_key
 from regsift.functions.text import real_number
 from regsift.matching.comparisons import compare, letters_and_digits, pair_records
 from regsift.matching.components import connected_components
 from regsift.matching.learning import MatchModel, match_quality
 from regsift.operators.dedup import preference
-from regsift.operators.grouping import as_rows, best_per_group, ensure_row_id
-from regsift.operators.skew import spread_join
+from regsift.operators.grouping import ensure_row_id
+from regsift.operators.sieve import sift
+from regsift.operators.skew import lookup_join, shuffle_width, spread_join, with_group_aggregates
 from regsift.operators.slices import rank_within, sort_into_slices
 from regsift.schema import BUSINESS_COLUMNS, SOURCE_COLUMNS
 from regsift.workspace import materialize
 
 NEIGHBOURS = 4
 NAME_START_LENGTH = 4
+BLOCK_KINDS = ("number", "name", "domain", "founded")
+STRETCH_ROWS = 50_000
+ROWS_PER_TASK = 250_000
+PARTS_PER_TASK = 16
 
 
 def resolve_companies(records: DataFrame, model: MatchModel, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -33,53 +40,88 @@ def resolve_companies(records: DataFrame, model: MatchModel, neighbours: int = N
     """
     values = F.when(company_key().isNotNull(), F.to_json(F.struct(*BUSINESS_COLUMNS)))
     profile = F.unhex(F.md5(F.coalesce(values, F.to_json(F.struct("row_id")))))
-    rows = materialize(ensure_row_id(records).select(*SOURCE_COLUMNS, "row_id", profile.alias("node")), "profiled")
-    profiles = rows.where(company_key().isNotNull()).select("node", *BUSINESS_COLUMNS).distinct()
-    profiles = materialize(profiles, "profiles")
-
-    components = connected_components(_links(candidate_pairs(profiles, neighbours), profiles, model))
-    company_id = F.lower(F.hex(F.coalesce("component", "node"))).alias("company_id")
-    placed = spread_join(rows, components, ["node"]).select(*SOURCE_COLUMNS, "row_id", company_id)
-    placed = materialize(placed, "placed")
-    best = best_per_group(placed, ["company_id"], preference(placed)).selectExpr("row_id", "true AS is_survivor")
-    return placed.join(best, "row_id", "left").drop("row_id").fillna(False, ["is_survivor"])
-
-
-def candidate_pairs(profiles: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """The distinct pairs ``a``, ``b`` of nodes that are at most ``neighbours`` places apart in some block."""
-    texts = profiles.select(
-        "node",
-        letters_and_digits(F.col("entity_name")).alias("name"),
-        letters_and_digits(real_number("registration_number")).alias("number"),
-        F.col("incorporation_date").cast("string").alias("founded"),
-        F.substring_index("contact_email", "@", -1).alias("domain"),
-    )
+    rows = ensure_row_id(records).select(*SOURCE_COLUMNS, "row_id", profile.alias("node"))
+    rows = materialize(rows, "profiled", "zstd")
+    links = candidate_pairs(rows.where(company_key().isNotNull()), neighbours, model)
+    return _with_companies(rows, materialize(connected_components(links), "companies"))
+
+
+def _with_companies(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Name each row's company and mark the best rows. A row that is a company by itself needs no shuffle."""
+    node_hash = F.xxhash64("node")
+    repeated = materialize(rows.groupBy(node_hash.alias("hash")).count().where("count > 1").drop("count"), "repeated")
+    together, alone = sift(rows, node_hash, repeated.union(components.select(node_hash)))
+    merit = sort_key(preference(rows), [*SOURCE_COLUMNS, "row_id"]).alias("merit")
+    placed = spread_join(together, components, ["node"]).select(F.coalesce("component", "node").alias("node"), merit)
+    ranked = with_group_aggregates(placed, ["node"], best=F.min("merit"))
+    ranked = ranked.select("node", "best", *[f"merit.record.{name}" for name in (*SOURCE_COLUMNS, "row_id")])
+
+    def marked(members: DataFrame, is_survivor: str) -> DataFrame:
+        return members.selectExpr(*SOURCE_COLUMNS, "lower(hex(node)) AS company_id", f"{is_survivor} AS is_survivor")
 
-    def block(kind: str, key: Column | str, *order: str) -> dict[str, Column]:
-        return {"block": F.concat(F.lit(f"{kind}:"), key), "order": F.array(*order)}
+    return marked(ranked, "row_id <=> best.record.row_id").union(marked(alone, "true"))
 
-    blocks = as_rows(
-        block("number", "number", "name", "founded"),
-        block("name", "name", "founded", "number"),
-        block("domain", "domain", "name", "founded", "number"),
-        block("founded", F.concat("founded", F.left("name", F.lit(NAME_START_LENGTH))), "name", "number"),
+
+def candidate_pairs(profiles: DataFrame, neighbours: int = NEIGHBOURS, model: MatchModel | None = None) -> DataFrame:
+    """The distinct pairs ``a``, ``b`` of nodes that are at most ``neighbours`` places apart in some block.
+
+    A repeated profile counts once. With a ``model``, pairs are scored where they meet and only matches are kept.
+    """
+    in_order = Window.partitionBy("part", "block", "stretch").orderBy("order", "node")
+    entries = _block_entries(profiles, neighbours).withColumn("previous", F.lag("node").over(in_order))
+    entries = entries.where("NOT node <=> previous").withColumn("left", F.struct("node", *BUSINESS_COLUMNS))
+    nearby = F.array(*[F.lead("left", step).over(in_order) for step in range(neighbours + 1)])
+    met = entries.select("left", nearby.alias("nearby")).select("left", F.explode("nearby").alias("right"))
+    pairs = met.where("left.node != right.node").selectExpr(
+        "least(left.node, right.node) AS a", "greatest(left.node, right.node) AS b", "left", "right"
     )
-    entries = texts.select("node", blocks).where(F.isnotnull("block"))
-    sliced = sort_into_slices(entries, "block", F.struct("order", "node"), ["node"])
-    ranked = rank_within(sliced, "block", {"place": []})
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + neighbours)).alias("place")
-    met = ranked.select("block", following, F.col("node").alias("other")).join(ranked, ["block", "place"])
-    return met.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct()
-
-
-def _links(candidates: DataFrame, profiles: DataFrame, model: MatchModel) -> DataFrame:
-    """The candidates that match. A node has few neighbours in each of few blocks, so no key of these joins is hot."""
-    for node, end in (("a", "left"), ("b", "right")):
-        values = profiles.select(F.col("node").alias(node), F.struct(*BUSINESS_COLUMNS).alias(end))
-        candidates = candidates.join(values, node)
-    # Stored, or the planner would push the filter into the join and repeat each comparison for each of its levels.
-    scored = materialize(model.score(compare(candidates)).select("a", "b", "predicted_match"), "scored-candidates")
-    return scored.where("predicted_match").select("a", "b")
+    if model is not None:
+        # As a generator, or the planner would push the filter down and repeat each comparison for each of its levels.
+        verdict = F.explode(F.array("predicted_match")).alias("is_match")
+        pairs = model.score(compare(pairs)).select("a", "b", verdict).where("is_match")
+    return pairs.select("a", "b").distinct()
+
+
+def _with_block(entries: DataFrame) -> DataFrame:
+    """Add the ``block`` of each entry's ``kind``, null if a value is missing, and its ``order`` in that block."""
+    name, number = letters_and_digits(F.col("entity_name")), letters_and_digits(real_number("registration_number"))
+    founded, domain = F.col("incorporation_date").cast("string"), F.substring_index("contact_email", "@", -1)
+    kinds = {
+        "number": (number, [name, founded]),
+        "name": (name, [founded, number]),
+        "domain": (domain, [name, founded, number]),
+        "founded": (F.concat(founded, F.left(name, F.lit(NAME_START_LENGTH))), [name, number]),
+    }
+    keys = [F.when(F.col("kind") == kind, key) for kind, (key, _) in kinds.items()]
+    orders = [F.when(F.col("kind") == kind, F.array(*order)) for kind, (_, order) in kinds.items()]
+    return entries.withColumns({"block": F.concat("kind", F.lit(":"), F.coalesce(*keys)), "order": F.coalesce(*orders)})
+
+
+def _block_entries(profiles: DataFrame, neighbours: int) -> DataFrame:
+    """The profiles in their blocks, dealt into parts of bounded size. Most blocks of one member are left out."""
+    entries = profiles.select(F.explode(F.lit(list(BLOCK_KINDS))).alias("kind"), *BUSINESS_COLUMNS, "node")
+    # As a generator the block is computed once, and not again in each filter and join condition.
+    keyed = _with_block(entries).select(*entries.columns, F.explode(F.array("block")).alias("block"))
+    keyed = keyed.where(F.isnotnull("block")).select(*entries.columns, F.xxhash64("block").alias("hash"))
+    sizes = materialize(keyed.groupBy("hash").count().where("count > 1"), "block-sizes")
+    entry_count, largest = sizes.agg(total(F.col("count")), F.max("count")).first()
+
+    shared, _ = sift(keyed, F.col("hash"), sizes)
+    shared = shared.withColumn("stretch", F.lit(0).cast("bigint"))
+    if largest and largest > STRETCH_ROWS:
+        large = sizes.where(F.col("count") > STRETCH_ROWS).select("hash")
+        stretches = _in_stretches(lookup_join(keyed, large, ["hash"], "left_semi").distinct(), neighbours)
+        shared = lookup_join(shared, large, ["hash"], "left_anti").unionByName(stretches)
+    width = max(shuffle_width(profiles), entry_count // ROWS_PER_TASK)
+    part = F.pmod(F.xxhash64("hash", "stretch"), F.lit(PARTS_PER_TASK * width)).alias("part")
+    return _with_block(shared.select(part, "stretch", *entries.columns).repartition(width, "part"))
+
+
+def _in_stretches(entries: DataFrame, neighbours: int) -> DataFrame:
+    """Cut sorted blocks into stretches, each followed by the neighbours of its last entry, so that no pair is lost."""
+    sliced = sort_into_slices(_with_block(entries), "block", F.struct("order", "node"), entries.columns)
+    stretches = f"sequence(greatest(place - {neighbours}, 0) DIV {STRETCH_ROWS}, place DIV {STRETCH_ROWS})"
+    return rank_within(sliced, "block", {"place": []}).selectExpr(*entries.columns, f"explode({stretches}) AS stretch")
 
 
 def resolution_quality(resolved: DataFrame, pairs: DataFrame) -> DataFrame:

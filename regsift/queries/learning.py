@@ -47,8 +47,8 @@ def resolve_entities_learned(spark: SparkSession, folder: str, output: str | Non
     training = compare(pair_records(pairs.where(_split() == "train"), records))
     learn_from_verdicts(training).save(spark, f"{output}/model.json")
     model = MatchModel.load(spark, f"{output}/model.json")
-    resolved = store_as_latest(resolve_companies(records, model), f"{output}/records")
-    store_as_latest(resolved.where("is_survivor").drop("is_survivor"), f"{output}/survivors")
+    resolved = store_as_latest(resolve_companies(records, model), f"{output}/records", "zstd")
+    store_as_latest(resolved.where("is_survivor").drop("is_survivor"), f"{output}/survivors", "zstd")
     store_figures(resolution_quality(resolved, pairs.where(_split() == "test")), f"{output}/quality.json")
     return resolved
 

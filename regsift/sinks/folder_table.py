@@ -40,6 +40,7 @@ class FolderTable:
     spark: SparkSession
     path: str
     schema: str | StructType
+    compression: str | None = None
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
@@ -119,12 +120,12 @@ class FolderTable:
         attempt = f"{int(latest[:_DIGITS]) + 1:0{_DIGITS}d}-{kind}-{tag}"
         files.write_text(self.spark, f"{self.path}/{_MANIFEST}", json.dumps({"attempt": attempt, "earlier": earlier}))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{attempt}")
+        writer.parquet(f"{self.path}/{attempt}", compression=self.compression)
         return True
 
 
-def store_as_latest(rows: DataFrame, path: str) -> DataFrame:
+def store_as_latest(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Make the rows the content of the table at the path, in place of an earlier run's, and return them as stored."""
-    table = FolderTable(rows.sparkSession, path, rows.schema)
+    table = FolderTable(rows.sparkSession, path, rows.schema, compression)
     table.replace(rows, uuid.uuid4().hex)
     return table.read()

@@ -56,6 +56,20 @@ def test_a_large_block_stays_connected_through_few_candidates(spark, as_on_a_clu
     assert set(smallest_connected(range(1, size + 1), pairs).values()) == {1}
 
 
+def test_neighbours_meet_across_the_stretches_of_a_block_and_repeats_count_once(spark, monkeypatch):
+    monkeypatch.setattr("regsift.matching.resolution.STRETCH_ROWS", 7)
+    profiles = clean_records(spark, record(), record()).withColumn("node", F.explode(F.lit(list(range(40)))))
+    expected = {(a, b): 1 for a in range(40) for b in range(a + 1, min(a + NEIGHBOURS + 1, 40))}
+    assert bag(candidate_pairs(profiles)) == expected
+
+
+def test_a_full_sieve_changes_no_company(spark, data_dir, monkeypatch):
+    records = cleaned(spark, str(data_dir / "sf0.001")).fillna("", ["entity_id"])
+    expected = companies(resolve_companies(records, BY_FOUNDING_DATE))
+    monkeypatch.setattr("regsift.operators.sieve.SIEVE_WORDS", 1)
+    assert companies(resolve_companies(records, BY_FOUNDING_DATE)) == expected
+
+
 def test_held_out_verdicts_have_no_influence(spark, tmp_path):
     legacy = [record(entity_id="1"), record(entity_id="2", industry=None), record(entity_id="3")]
     folder = write_tables(tmp_path, legacy_entities=legacy, reviewed_pairs=[(5, "1", "2", True), (6, "1", "2", None)])
