@@ -43,12 +43,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def describe_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def describe_components(nodes: DataFrame, edges: DataFrame, key: str = "node") -> DataFrame:
     """For nodes with a ``weight``: their component's ``smallest`` node, ``node_count`` and ``total_weight``.
 
-    Ends of edges that are not among ``nodes`` connect the others but are not counted.
+    Ends of edges that are not among ``nodes`` connect the others but are not counted. Edges name a node
+    by its column ``key``; every pass shuffles those, so long nodes are best given a short one.
     """
-    labelled = materialize(nodes.join(connected_components(edges), "node", "left"), "components")
+    labelled = nodes.join(connected_components(edges).withColumnRenamed("node", key), key, "left")
+    labelled = materialize(labelled.select("node", "weight", "component"), "components", "zstd")
     linked = with_group_aggregates(
         labelled.where(F.isnotnull("component")),
         ["component"],
