@@ -97,8 +97,8 @@ def largest_partition(rows):
     return max(column(rows.groupBy(F.spark_partition_id()).count(), "count"))
 
 
-def shuffled_bytes(spark, job, folder):
-    """The bytes shuffled while the job builds a DataFrame and its rows are computed, by an event log in the folder."""
+def task_metrics(spark, job, folder):
+    """Each task's metrics while the job builds a DataFrame and its rows are computed, by an event log in the folder."""
     context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -114,8 +114,15 @@ def shuffled_bytes(spark, job, folder):
         context.removeSparkListener(log)
         log.stop()
     with (folder / "events").open() as lines:
-        tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
-    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+        return [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
+
+
+def shuffled_bytes(spark, job, folder):
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in task_metrics(spark, job, folder))
+
+
+def rows_read(spark, job, folder):
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, job, folder))
 
 
 def unrelated_records(spark, count):

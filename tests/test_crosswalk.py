@@ -1,6 +1,24 @@
+import pytest
+
+from regsift.operators import skew
+from regsift.operators.register import id_crosswalk
 from regsift.queries.migration import build_id_crosswalk
+from regsift.schema import REGISTER_SCHEMA
 from regsift.sinks.register import FolderRegister
-from tests.support import BLANK_RECORD, bag, record, write_tables
+from regsift.workspace import materialize
+from tests.support import BLANK_RECORD, bag, clean_records, frame, record, rows_read, task_metrics, write_tables
+
+RECORDS = 30_000
+
+
+@pytest.fixture
+def register(spark):
+    return frame(spark, [{"entity_id": 3, "entity_name": "Old", "registration_number": "0"}], REGISTER_SCHEMA)
+
+
+def numbered_records(spark, source_id="id", number="id"):
+    columns = f"string({source_id}) AS entity_id", f"string({number}) AS registration_number", "'Mill' AS entity_name"
+    return materialize(spark.range(0, RECORDS, numPartitions=8).selectExpr(*columns), "records")
 
 
 def test_every_source_id_leads_to_the_row_of_its_company(spark, tmp_path):
@@ -32,3 +50,37 @@ def test_every_source_id_leads_to_the_row_of_its_company(spark, tmp_path):
 
 def test_empty_tables_give_an_empty_crosswalk(spark, tmp_path):
     assert build_id_crosswalk(spark, write_tables(tmp_path)).isEmpty()
+
+
+def test_copies_count_once_and_a_missing_company_counts_as_one_of_its_own(spark, register):
+    known, keyless = record(registration_number="0"), BLANK_RECORD | {"entity_id": "2"}
+    rows = [known, keyless, known | {"entity_id": "3"}, keyless | {"entity_id": "3"}, known | {"entity_id": " "}]
+    assert bag(id_crosswalk(clean_records(spark, *rows, *rows, BLANK_RECORD), register, 3)) == {
+        ("1", "registration", "0", "existing", 3, None, False): 1,
+        ("2", "none", None, "not_loaded", None, None, False): 1,
+        ("3", "registration", "0", "existing", 3, None, True): 1,
+        ("3", "none", None, "not_loaded", None, None, True): 1,
+    }
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_records_and_their_links_are_each_read_in_full_only_once(spark, register, tmp_path):
+    records = numbered_records(spark)
+    assert 2 <= rows_read(spark, lambda: id_crosswalk(records, register, 3), tmp_path) / RECORDS < 2.5
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    ("key", "hot_value", "expected"),
+    [
+        ("source_id", "0", {("existing", True): 1, ("not_loaded", True): 15_000, ("not_loaded", False): 14_999}),
+        ("number", "0", {("existing", False): 15_001, ("not_loaded", False): 14_999}),
+        ("number", "NULL", {("existing", False): 1, ("not_loaded", False): 29_999}),
+    ],
+)
+def test_a_hot_key_at_the_end_of_the_source_is_spread(spark, register, tmp_path, monkeypatch, key, hot_value, expected):
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_LANE", 500)
+    crosswalk = id_crosswalk(numbered_records(spark, **{key: f"if(id < 15000, id, {hot_value})"}), register, 3)
+    tasks = task_metrics(spark, lambda: crosswalk, tmp_path)
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < RECORDS / 3
+    assert bag(crosswalk.select("outcome", "ambiguous")) == expected
