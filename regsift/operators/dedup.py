migrate_entities_compat: count for the report while writing

Symptom: A compat migration of 1,000,000 records read 7,256,293 rows, and read and cleaned its source twice.
Evidence: The report's figures came from two extra scans: all 1,000,000 source records through the whole cleansing again, and the 727,938 stored survivors. Both sets of sums had already passed through a write.
Fix: Observe the figures while the candidates and the survivors are written. That happens in the last stage of each write, where a repeated task counts once. Other migrations save the survivors' scan too. A restarted run counts as it did before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1067 -> 725 s, shuffle 4.46 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.62 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4364 -> 2793 s, shuffle 26.91 -> 26.91 GB, spill 0.00 -> 0.00 GB, read 20.47 -> 15.88 GB, longest task 51 -> 36 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1004 -> 686 s, shuffle 4.49 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.62 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from regsift.functions.entity import company_key, completeness, spelling_key
+from regsift.functions.numbers import total
 from regsift.functions.ordering import greatest_first, greatest_text_first, smallest_first
 from regsift.functions.text import real_number
 from regsift.matching.fuzzy import match_groups, with_spelling
@@ -43,7 +44,9 @@ def preference(records: DataFrame, keep: str = "most_complete") -> list[Column]:
     return most_complete
 
 
-def deduplicate(records: DataFrame, rules: DedupRules = DedupRules(), summed: Sequence[str] = ()) -> DataFrame:
+def deduplicate(
+    records: DataFrame, rules: DedupRules = DedupRules(), summed: Sequence[str] = (), totals: Observation | None = None
+) -> DataFrame:
     """The surviving records, unchanged, with the number of records each stands for as ``group_rows``.
 
     composite: one record per number; among records without a number, one per name.
@@ -53,10 +56,13 @@ def deduplicate(records: DataFrame, rules: DedupRules = DedupRules(), summed: Se
     surviving_ids: the exact_match survivors whose source id is also that of a composite survivor.
 
     Records that the strategy has no key for are never merged. The ``summed`` columns hold whole
-    numbers, and are added up over the records that a survivor stands for.
+    numbers, and are added up over the records that a survivor stands for. Only surviving_ids leaves
+    records that no survivor stands for, so only it takes ``totals``, to report the sums over all records.
     """
+    if totals is not None and not rules.drops_whole_groups:
+        raise ValueError(f"{rules.strategy} reports no totals; add up the survivors' sums instead")
     if rules.strategy == "surviving_ids":
-        survivors = _by_surviving_ids(records, rules, summed)
+        survivors = _by_surviving_ids(records, rules, summed, totals)
     elif rules.strategy == "fuzzy_match":
         survivors = _by_similar_spellings(records, rules, summed)
     else:
@@ -128,9 +134,14 @@ def _by_similar_spellings(records: DataFrame, rules: DedupRules, summed: Sequenc
     return reduce(DataFrame.union, [part.select(*records.columns, "group_rows") for part in parts])
 
 
-def _by_surviving_ids(records: DataFrame, rules: DedupRules, summed: Sequence[str]) -> DataFrame:
+def _by_surviving_ids(
+    records: DataFrame, rules: DedupRules, summed: Sequence[str], totals: Observation | None
+) -> DataFrame:
     # A company's best record is also the best of its own spelling, so it is among the candidates.
-    candidates = materialize(deduplicate(records, replace(rules, strategy="exact_match"), summed), "candidates")
+    candidates = deduplicate(records, replace(rules, strategy="exact_match"), summed)
+    if totals is not None:
+        candidates = candidates.observe(totals, *[total(name).alias(name) for name in summed])
+    candidates = materialize(candidates, "candidates")
     winners = deduplicate(candidates.drop("group_rows", *summed), replace(rules, strategy="composite"))
     with_id = candidates.where("entity_id IS NOT NULL")
     return spread_join(with_id, winners.select("entity_id").distinct(), ["entity_id"], "left_semi")

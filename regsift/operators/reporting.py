@@ -2,11 +2,15 @@
 
 Every source record is *tallied*: it gets columns that say what it adds to each figure. Deduplication
 adds them up along with its own work, so the source is read only once, and all reports derive from
-one row of *counters*. Accumulators would be simpler, but they count twice when a stage is repeated
-after the loss of an executor.
+one row of *counters*. Observing the source would be simpler, but a stage that feeds a shuffle counts
+twice when it is repeated after the loss of an executor. So rows are observed only in the last stage
+of a write, where Spark counts each task once.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regsift.functions.entity import completeness
@@ -41,12 +45,29 @@ def tally(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def observed_row(spark: SparkSession, observation: Observation) -> DataFrame:
+    """What was observed during a finished write, as one row."""
+    return spark.createDataFrame(pa.Table.from_pylist([observation.get]))
+
+
+def _aggregated(rows: DataFrame, aggregates: Sequence[str], write: Callable[[DataFrame], object] | None) -> DataFrame:
+    if write is None:
+        return rows.selectExpr(*aggregates)
+    observation = Observation()
+    write(rows.observe(observation, *map(F.expr, aggregates)))
+    return observed_row(rows.sparkSession, observation)
+
+
 def run_counters(
-    survivors: DataFrame, rules: ValidationRules = ValidationRules(), source: DataFrame | None = None
+    survivors: DataFrame,
+    rules: ValidationRules = ValidationRules(),
+    source: DataFrame | None = None,
+    write: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """The counters of a run, from validated survivors that carry the tallies of their groups.
 
-    If the survivors do not stand for all records, give the tallied ``source`` as well.
+    If the survivors do not stand for all records, give the tallies of the ``source`` as well. If a ``write``
+    is given, it is called at once and must store the survivors, which are counted on their way.
     """
     read = [f"coalesce(sum({name}), 0) AS {name}" for name in TALLIES]
     kept = [
@@ -56,8 +77,8 @@ def run_counters(
         *[f"count_if(NOT is_valid AND NOT {check.flag}) AS {check.counter}" for check in checks(rules)],
     ]
     if source is None:
-        return survivors.selectExpr(*read, *kept)
-    return combine_totals(source.selectExpr(*read), survivors.selectExpr(*kept))
+        return _aggregated(survivors, [*read, *kept], write)
+    return combine_totals(source.selectExpr(*read), _aggregated(survivors, kept, write))
 
 
 def _headline() -> dict[str, Column]:

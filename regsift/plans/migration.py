@@ -4,7 +4,7 @@ import logging
 import uuid
 from dataclasses import asdict
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +58,7 @@ class Migration:
     """One run of the migration. Run it again under the same id and it goes on where it stopped.
 
     The first step stores the validated survivors, so the source is shuffled once and the register,
-    quarantine and report of every attempt come from the same rows. Only audit trails and the report
+    quarantine and report of every attempt come from the same rows. Only audit trails and a restart
     under ``compat`` read the source again. A step that was stopped between its write and its mark is
     safe to repeat.
     """
@@ -122,14 +122,18 @@ class Migration:
 
     @cached_property
     def _counters(self) -> DataFrame:
-        """One row, computed once for the log, the gate and the report."""
+        """One row for the log, the gate and the report. ``_process`` sets it, so only a restart counts here."""
         source = tally(self._stages.cleaned_with_raw) if self.rules.dedup.drops_whole_groups else None
         return self.spark.createDataFrame(run_counters(self.survivors.read(), self.rules.validation, source).toArrow())
 
     def _process(self) -> None:
-        if self.settings.require_records and not self.survivors.has("validated") and self._stages.raw.isEmpty():
+        if self.survivors.has("validated"):
+            return
+        if self.settings.require_records and self._stages.raw.isEmpty():
             raise ValueError(f"the source {self.settings.source.path} has no records")
-        self.survivors.replace(self._stages.tallied, "validated")
+        write = partial(self.survivors.replace, tag="validated")
+        counters = run_counters(self._stages.tallied, self.rules.validation, self._stages.source_tallies, write)
+        self._counters = self.spark.createDataFrame(counters.toArrow())
 
     def _load(self) -> None:
         log_record_counts(summary(self._counters).first())

@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from regsift.operators.cleansing import cleanse, with_raw_copies
 from regsift.operators.dedup import deduplicate
-from regsift.operators.reporting import TALLIES, run_counters, tally
+from regsift.operators.reporting import TALLIES, observed_row, run_counters, tally
 from regsift.operators.validation import accepted, rejected, validate
 from regsift.rules import Rules
 from regsift.schema import SOURCE_HEADERS
@@ -57,9 +57,15 @@ class Stages:
     @cached_property
     def tallied(self) -> DataFrame:
         """The validated survivors, each with the tallies of the records that it stands for."""
-        survivors = deduplicate(tally(self.cleaned_with_raw), self.rules.dedup, summed=TALLIES)
+        survivors, _ = self._survivors_and_totals
         return validate(survivors.drop("group_rows"), self.rules.validation)
 
+    @property
+    def source_tallies(self) -> DataFrame | None:
+        """One row with the tallies of all records; None if the survivors stand for them all."""
+        _, totals = self._survivors_and_totals
+        return None if totals is None else observed_row(self.raw.sparkSession, totals)
+
     @property
     def accepted(self) -> DataFrame:
         """The valid survivors, shaped for the register."""
@@ -73,8 +79,12 @@ class Stages:
     @property
     def counters(self) -> DataFrame:
         """The one row that all reports derive from."""
-        source = tally(self.cleaned_with_raw) if self.rules.dedup.drops_whole_groups else None
-        return run_counters(self.tallied, self.rules.validation, source)
+        return run_counters(self.tallied, self.rules.validation, self.source_tallies)
+
+    @cached_property
+    def _survivors_and_totals(self) -> tuple[DataFrame, Observation | None]:
+        totals = Observation() if self.rules.dedup.drops_whole_groups else None
+        return deduplicate(tally(self.cleaned_with_raw), self.rules.dedup, TALLIES, totals), totals
 
     def _clean(self, records: DataFrame) -> DataFrame:
         return cleanse(records, self.rules.cleansing) if self.cleansing else records

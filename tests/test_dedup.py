@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from regsift.operators.dedup import deduplicate
@@ -87,6 +88,15 @@ def test_surviving_ids_drops_null_ids_and_lets_shared_ids_through(spark):
     assert surviving_ids(records, strategy="surviving_ids") == ["1", "2", "2"]
 
 
+def test_surviving_ids_reports_sums_over_the_records_that_it_drops_too(spark):
+    rows = [record(), record(), record(entity_id="2", entity_name="Loser"), BLANK_RECORD, BLANK_RECORD]
+    records, totals = clean_records(spark, *rows).coalesce(1).withColumn("n", F.lit(5)), Observation()
+    survivors = deduplicate(records, DedupRules("surviving_ids"), ["n"], totals)
+    assert (column(survivors, "n"), totals.get) == ([10], {"n": 25})
+    with pytest.raises(ValueError, match="reports no totals"):
+        deduplicate(records, summed=["n"], totals=Observation())
+
+
 def test_uncleaned_dates_compare_as_text(spark):
     dates = {"1": "12/1/24", "2": "9/1/2", "3": "9/1/20"}
     records = raw_records(spark, *[record(entity_id=key, last_update=text) for key, text in dates.items()])

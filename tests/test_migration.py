@@ -17,7 +17,9 @@ from regsift.settings import AUDIT_TRAILS, MigrationSettings, Source
 from regsift.sinks.csv_copies import audit_copy
 from regsift.sinks.folder_table import FolderTable
 from regsift.sinks.jdbc import Database
-from tests.support import BLANK_RECORD, HEADER, column, csv_line, raw_records, record
+from regsift.sources.tables import table_path
+from tests.odd_tables import odd_tables
+from tests.support import BLANK_RECORD, HEADER, column, csv_line, raw_records, record, rows_read, write_tables
 
 LINES = [
     csv_line(entity_id="1", status="y"),
@@ -42,6 +44,10 @@ def reported(spark, settings, section):
     return dict(metrics)
 
 
+def parquet_source(folder, rows):
+    return Source(table_path(write_tables(folder, legacy_entities=rows), "legacy_entities"), "parquet")
+
+
 def snapshot(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
 
@@ -126,6 +132,41 @@ def test_other_strategies_account_for_every_record(spark, settings, change):
     assert reported(spark, settings, "summary") == expected
 
 
+def test_a_compat_run_reads_neither_source_nor_survivors_for_its_report(spark, settings, tmp_path, caplog):
+    # At level INFO, the register would also be counted for the log.
+    caplog.set_level("WARNING", "regsift")
+    migration = Migration(spark, replace(settings, compat=True))
+    migration.run(until="process")
+
+    def finish():
+        migration.run()
+        return migration.register.read()
+
+    read = rows_read(spark, finish, tmp_path)
+    report = FolderTable(spark, f"{settings.folder('reports')}/rows", "metric string").read()
+    # The survivors are read once for the register and once for the quarantine.
+    assert read == 2 * migration.survivors.read().count() + report.count() + migration.register.read().count()
+    assert reported(spark, settings, "summary")["total_records"] == len(LINES)
+
+
+@pytest.mark.parametrize("compat", [False, True])
+@pytest.mark.parametrize(
+    "rows",
+    [odd_tables()["legacy_entities"] * 2, [BLANK_RECORD, BLANK_RECORD, record(entity_id=None)], []],
+    ids=["awkward and repeated", "no ids", "empty"],
+)
+def test_figures_gathered_while_writing_equal_those_that_a_restart_counts(spark, tmp_path, rows, compat):
+    source = parquet_source(tmp_path / "data", rows)
+    whole, stopped = (MigrationSettings(source, str(tmp_path / name), compat=compat) for name in ("whole", "stopped"))
+    Migration(spark, stopped, "nightly").run(until="process")
+    pages = []
+    for migration in (Migration(spark, whole), Migration(spark, stopped, "nightly")):
+        migration.run()
+        pages.append(migration.report_page().splitlines()[1:])
+    assert pages[0] == pages[1]
+    assert reported(spark, whole, "summary")["total_records"] == len(rows)
+
+
 def test_a_callers_table_may_use_header_names_and_skip_cleansing(spark):
     table = raw_records(spark, record(), record(), BLANK_RECORD, BLANK_RECORD).withColumnsRenamed(SOURCE_HEADERS)
     stages = Stages(table, cleansing=False)
