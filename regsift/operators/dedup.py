dedup_keep_first_last: group once for both preferences

Symptom: Comparing the preferences first and last shuffled 329 MB for 47 MB of input.
Evidence: Every record was copied for each preference before the grouping, and each copy had sort fields for both. 1,000,000 records became 1,724,330 shuffled rows.
Fix: Let best_per_group take several named orders. Each company is grouped once, a winner is kept for each order, and the rows per preference are made after the shuffle. Tasks still reduce their own duplicates first, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 554 -> 529 s, shuffle 3.32 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 38 -> 31 s, peak JVM execution memory of a task 671 -> 336 MB; at 6 GB of input CPU 2106 -> 1627 s, shuffle 20.43 -> 11.96 GB, spill 7.93 -> 0.00 GB, read 2.80 -> 2.80 GB, longest task 60 -> 38 s, peak JVM execution memory of a task 1141 -> 570 MB; with hot keys, at 1 GB of input CPU 496 -> 431 s, shuffle 3.34 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 671 -> 336 MB.

@@ -13,7 +13,7 @@ from regsift.functions.numbers import total
 from regsift.functions.ordering import greatest_first, greatest_text_first, smallest_first
 from regsift.functions.text import real_number
 from regsift.matching.fuzzy import match_groups, with_spelling
-from regsift.operators.grouping import best_per_group
+from regsift.operators.grouping import Criteria, best_per_group
 from regsift.operators.skew import spread_join
 from regsift.rules import DedupRules, require_choice
 from regsift.workspace import materialize
@@ -81,15 +81,10 @@ def deduplicate_within(records: DataFrame, scope: Sequence[str], rules: DedupRul
 
 
 def compare_preferences(records: DataFrame, preferences: Sequence[str]) -> DataFrame:
-    """The composite survivors under each ``keep_preference``, from one scan of the records."""
-    variants = records.withColumn("keep_preference", F.explode(F.lit(list(preferences))))
-    criteria = [
-        F.when(F.col("keep_preference") == keep, criterion)
-        for keep in preferences
-        for criterion in preference(records, keep)
-    ]
-    grouped = variants.withColumn("_group", F.concat(company_key(), F.lit(":"), "keep_preference"))
-    return _keep_best(grouped, criteria).select("keep_preference", *records.columns)
+    """The composite survivors under each ``keep_preference``, from one scan and one grouping of the records."""
+    orders = {keep: preference(records, keep) for keep in preferences}
+    survivors = _keep_best(records.withColumn("_group", company_key()), orders)
+    return survivors.select(F.col("best_by").alias("keep_preference"), *records.columns)
 
 
 def _with_group(records: DataFrame, rules: DedupRules) -> DataFrame:
@@ -100,7 +95,7 @@ def _with_group(records: DataFrame, rules: DedupRules) -> DataFrame:
 
 
 def _keep_best(
-    records: DataFrame, criteria: Sequence[Column], summed: Sequence[str] = (), scope: Sequence[str] = ()
+    records: DataFrame, criteria: Criteria, summed: Sequence[str] = (), scope: Sequence[str] = ()
 ) -> DataFrame:
     """The best record of each ``_group``, and every record without one, in one scan and one shuffle.
 

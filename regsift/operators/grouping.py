@@ -1,6 +1,6 @@
 """General reshaping steps: the best row of each group, rows from columns, total order and row identity."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from regsift.functions.ordering import sort_key
 from regsift.workspace import materialize
 
+# One order of preference, or several by name.
+Criteria = Sequence[Column] | Mapping[str, Sequence[Column]]
+
 
 def best_per_group(
     rows: DataFrame,
     keys: Sequence[str],
-    criteria: Sequence[Column],
+    criteria: Criteria,
     columns: Sequence[str] | None = None,
     summed: Sequence[str] = (),
 ) -> DataFrame:
@@ -21,16 +24,27 @@ def best_per_group(
     The ``summed`` columns are added up over the group instead. Ties on the criteria are decided by
     the columns themselves, so the result does not depend on the order or partitioning of the input.
     Null is a key like any other. Each task reduces its own rows before the shuffle.
+
+    With several named orders, a group is shuffled once and gives a row for each, named in ``best_by``.
     """
     carried = [name for name in columns or rows.columns if name not in (*keys, *summed)]
+
+    def best(order: Sequence[Column]) -> Column:
+        return F.min(sort_key(order, carried)).getField("record")
+
+    if isinstance(criteria, Mapping):
+        labels = [*keys, "best_by"]
+        winners = as_rows(*[{"best_by": F.lit(name), "_best": best(order)} for name, order in criteria.items()])
+    else:
+        labels, winners = keys, best(criteria).alias("_best")
     groups = rows.groupBy(*keys).agg(
-        F.min(sort_key(criteria, carried)).alias("_best"),
+        winners,
         F.expr("count(*) AS group_rows"),
         *[F.expr(f"sum(`{name}`) AS `{name}`") for name in summed],
     )
     return groups.selectExpr(
-        *[f"`{name}`" for name in keys],
-        *[f"_best.record.`{name}`" for name in carried],
+        *[f"`{name}`" for name in labels],
+        *[f"_best.`{name}`" for name in carried],
         *[f"`{name}`" for name in (*summed, "group_rows")],
     )
 

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from regsift.operators.dedup import deduplicate
+from regsift.operators.dedup import compare_preferences, deduplicate
 from regsift.operators.duplicates import audit_trail, dispositions, golden_records, rescuable_companies
 from regsift.operators.validation import validate
 from regsift.rules import DedupRules
+from regsift.workspace import materialize
 from tests.odd_tables import odd_tables
-from tests.support import BLANK_RECORD, bag, clean_records, column, raw_records, record
+from tests.support import BLANK_RECORD, bag, clean_records, column, raw_records, record, task_metrics, unrelated_records
 
 # One company, best record first. Each of the others loses to the first on the criterion that its id names.
 RIVALS = [
@@ -65,6 +66,31 @@ def test_keep_preferences(spark, keep, kept):
     assert surviving_ids(records, keep=keep) == [kept]
 
 
+# Made-up records with missing, repeated and nested ids, and identical ones without any key.
+AWKWARD_IDS = [
+    *[record(entity_id=source_id) for source_id in (None, "9", "91", "91", "10")],
+    record(entity_id="91", industry=None),
+    *[record(entity_id=None, registration_number=None, state=state) for state in (None, "Quebec", "Ontario")],
+    *[BLANK_RECORD] * 3,
+]
+
+
+@pytest.mark.parametrize("rows", [AWKWARD_IDS, odd_tables()["legacy_entities"] * 2, []], ids=["ids", "twice", "empty"])
+def test_compared_preferences_each_keep_what_they_keep_alone(spark, rows):
+    records, preferences = clean_records(spark, *rows).coalesce(2), ["first", "last", "latest"]
+    compared = bag(compare_preferences(records, preferences))
+    alone = {keep: bag(deduplicate(records, DedupRules(keep=keep)).drop("group_rows")) for keep in preferences}
+    assert compared == {(keep, *row): count for keep in preferences for row, count in alone[keep].items()}
+
+
+def test_compared_preferences_shuffle_one_row_per_company_and_task(spark, tmp_path):
+    hot_number = F.expr("if(int(entity_id) < 200, 'N/A', registration_number)")
+    records = unrelated_records(spark, 1000).withColumn("registration_number", hot_number)
+    one_file = materialize(records.coalesce(1), "records")
+    tasks = task_metrics(spark, lambda: compare_preferences(one_file, ["first", "last"]), tmp_path)
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) == 801
+
+
 def test_keys_of_different_kinds_never_meet(spark):
     keys = [("A1", "B"), ("A", "1B"), ("A1B", None), (None, "A1B")]
     records = clean_records(spark, *[record(registration_number=number, entity_name=name) for number, name in keys])
